@@ -1,0 +1,56 @@
+"""Folders on whichever file system Spark itself reads and writes."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+VERSION_PREFIX = "version="
+
+
+def child_path(parent: str, name: str) -> str:
+    """A path directly under ``parent``. Names come from rule files, so they must not lead anywhere else."""
+    if not name.strip("."):
+        raise ValueError(f"{name!r} cannot name a folder")
+    return f"{parent.rstrip('/')}/{quote(name, safe='=')}"
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute_path(self) -> str:
+        return self._file_system.makeQualified(self._location).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._location.suffix(f"/{name}"))
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
+        entries = self._file_system.listStatus(self._location) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
+    def next_version(self) -> "Folder":
+        """The first numbered subfolder after all that exist, finished or not."""
+        taken = self.names(VERSION_PREFIX)
+        number = int(taken[-1].removeprefix(VERSION_PREFIX)) + 1 if taken else 1
+        return Folder(self.spark, f"{self.path}/{VERSION_PREFIX}{number:09d}")
+
+    def add_folder(self, name: str) -> None:
+        self._file_system.mkdirs(self._location.suffix(f"/{name}"))
+
+    def add_marker(self, name: str) -> None:
+        self._file_system.createNewFile(self._location.suffix(f"/{name}"))

@@ -1,0 +1,50 @@
+"""Intermediate data, kept in the cluster's shared checkpoint folder so that it outlives any executor."""
+
+import functools
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firstsight.sinks.folders import child_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="firstsight-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _process_folder().name
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A location in the shared folder that nothing else uses."""
+    return child_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
+    """Compute a frame once and continue from the written result.
+
+    Besides cutting lineage, this gives Spark the result's true size, by which it then chooses joins.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a frame whose partitions and row order must be kept."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
