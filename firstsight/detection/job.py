@@ -96,8 +96,10 @@ class DetectionJob:
     def find(self, clock: RunClock) -> Findings:
         return find_anomalies(self.book, clock, self.marks.load(), self.months, self.alert_every_run)
 
-    def run(self, clock: RunClock) -> Marks:
-        """Do one run and return the marks that it leaves."""
-        findings = self.find(clock)
+    def commit(self, findings: Findings, clock: RunClock) -> Marks:
+        """Store the anomalies, then move the marks and return them."""
         self.sink.write(findings.anomalies, clock.day)
         return self.marks.advance(findings.marks)
+
+    def run(self, clock: RunClock) -> Marks:
+        return self.commit(self.find(clock), clock)

@@ -13,7 +13,8 @@ SELECT
     min(ts) FILTER (is_today) AS ts,
     count(DISTINCT record_id) FILTER (is_today AND inbound) AS inbound_records,
     count(DISTINCT record_id) FILTER (is_today AND NOT inbound) AS outbound_records,
-    count(DISTINCT lower(trim(if(inbound, recipient_address, sender_address), ' '))) FILTER (is_today) AS inside_addresses
+    count(DISTINCT lower(trim(if(inbound, recipient_address, sender_address), ' '))) FILTER (is_today)
+        AS inside_addresses
 FROM crossing
 GROUP BY ALL
 HAVING bool_or(is_today) AND NOT bool_or(in_baseline)

@@ -14,6 +14,7 @@ missed AS (
 SELECT
     * EXCLUDE (key),
     (
-        SELECT min(e.ts) FROM desk_events AS e WHERE e.key = missed.key AND e.is_timely AND e.event_day > missed.event_day
+        SELECT min(e.ts) FROM desk_events AS e
+        WHERE e.key = missed.key AND e.is_timely AND e.event_day > missed.event_day
     ) AS next_timely_ts
 FROM missed

@@ -37,7 +37,8 @@ def nested_group_new_access(spark: SparkSession, data_dir: str, clock: RunClock
     links = materialize(links.where(F.col("before") | F.col("now")), "memberships")
 
     def links_of(kind: str) -> DataFrame:
-        by_time = links.where(F.col("member_kind") == kind).unpivot(["source", "target"], ["before", "now"], "at", "holds")
+        of_kind = links.where(F.col("member_kind") == kind)
+        by_time = of_kind.unpivot(["source", "target"], ["before", "now"], "at", "holds")
         return by_time.where("holds").select("at", "source", "target")
 
     direct = links_of("account").toDF("at", "account", "target")

@@ -39,9 +39,7 @@ def source_row_funnel(spark: SparkSession, data_dir: str, clock: RunClock = DEFA
         fate = F.when(source.feed.accepts(events.columns), fate_by_time).otherwise("filtered")
         return events.select(fate.alias("fate"))
 
-    counts = (
-        scan_sources(book, book.sources, fates, "fate string")
-        .groupBy(SOURCE_ID)
-        .agg(F.count("*").alias("total_rows"), *[F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in FATES])
-    )
+    per_fate = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in FATES]
+    sources = scan_sources(book, book.sources, fates, "fate string").groupBy(SOURCE_ID)
+    counts = sources.agg(F.count("*").alias("total_rows"), *per_fate)
     return source_list(book).select(SOURCE_ID).join(counts, SOURCE_ID, "left").fillna(0)

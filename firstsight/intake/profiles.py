@@ -48,8 +48,8 @@ def approx_heavy_actors(spark: SparkSession, data_dir: str, share: float = 0.01)
     One frequent-items sketch per table replaces a shuffle of all actors. Its error is a small fraction of
     ``share``, so cutting at three quarters of it keeps both promises.
     """
-    actor = F.coalesce(*[F.when(F.col("source_table").isin(tables), F.col(name)) for name, tables in ACTOR_COLUMNS.items()])
-    actors = filled(FolderStore(spark, data_dir).all_events().withColumn("actor", actor), ["actor"])
+    by_table = [F.when(F.col("source_table").isin(tables), F.col(name)) for name, tables in ACTOR_COLUMNS.items()]
+    actors = filled(FolderStore(spark, data_dir).all_events().withColumn("actor", F.coalesce(*by_table)), ["actor"])
     reported, tracked = round(2 / share), round(100 / share)
     tables = actors.groupBy("source_table").agg(
         F.call_function("approx_top_k", F.col("actor"), F.lit(reported), F.lit(tracked)).alias("top"),

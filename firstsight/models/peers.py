@@ -57,7 +57,7 @@ def rank_hosts(usage: DataFrame, members: DataFrame) -> DataFrame:
     company_score = COMPANY_VOTES * F.count("*") / max(members.count(), 1)
     company = usage.groupBy(HOST).agg(company_score.alias("score"))
     peer_use = join_on(usage, members, [ACCOUNT]).groupBy("peer_group", HOST).count()
-    groups = join_on(peer_use, company, [HOST]).select("peer_group", HOST, (F.col("count") + F.col("score")).alias("score"))
+    groups = join_on(peer_use, company, [HOST]).withColumn("score", F.col("count") + F.col("score")).drop("count")
     return number_rows_per(stack([groups, company]), ["peer_group"], [F.desc("score"), HOST], "position")
 
 

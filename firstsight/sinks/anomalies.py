@@ -22,6 +22,7 @@ ANOMALY_SCHEMA = (
     "ts timestamp_ntz, record_id bigint, recent_keys bigint, baseline_keys bigint, baseline_from string, "
     "run_time timestamp_ntz, run_day date"
 )
+REVIEW_ORDERS = ("newest", "actor")
 
 
 class AnomalySink(Protocol):
@@ -88,3 +89,9 @@ def as_columns(anomalies: DataFrame, rule: Rule) -> DataFrame:
     keys = {name: F.get("key_values", position) for position, name in enumerate(rule.key_fields)}
     context = {name: F.get("context_values", position) for position, name in enumerate(rule.context_fields)}
     return anomalies.where(F.col("anomaly_code") == rule.code).withColumns({**keys, **context})
+
+
+def in_review_order(anomalies: DataFrame, order: str = "newest") -> DataFrame:
+    """Sort anomalies newest first, or by actor and newest first within each actor."""
+    leading = {"newest": [F.desc("ts"), "target_value"], "actor": ["target_value", F.desc("ts")]}
+    return anomalies.orderBy(*leading[order], "uuid")

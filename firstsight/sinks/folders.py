@@ -43,6 +43,10 @@ class Folder:
         entries = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def subfolders(self) -> list[str]:
+        entries = self._file_system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def next_version(self) -> "Folder":
         """The first numbered subfolder after all that exist, finished or not."""
         taken = self.names(VERSION_PREFIX)

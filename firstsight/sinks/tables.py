@@ -160,6 +160,16 @@ class VersionedTable:
         version.add_marker(COMPLETE_MARKER)
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The superseded folders of all versioned tables at or below ``path``."""
+    folder = Folder(spark, path)
+    versions = folder.names(VERSION_PREFIX)
+    if not versions:
+        return [old for name in folder.subfolders() for old in superseded_versions(spark, f"{path}/{name}")]
+    partitions = (name for version in versions for name in Folder(spark, f"{path}/{version}").names() if "=" in name)
+    return VersionedTable(spark, path, partition_by=next(partitions, "").partition("=")[0] or None).superseded()
+
+
 def stored_as(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the versioned table at ``path``, and read them back."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)

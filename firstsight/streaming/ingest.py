@@ -24,7 +24,9 @@ class IngestRouting(StreamJob):
         by_time = F.when(is_timely(), "accepted").otherwise("late")
         route = F.when(feed.accepts(events.columns), by_time).otherwise("filtered")
         super().__init__(events.select("*", route.alias("route"), event_day()), folder)
-        self.outputs = {name: AppendTable(self.spark, self.path(name), self.events.schema, "event_day") for name in ROUTES}
+        self.outputs = {
+            name: AppendTable(self.spark, self.path(name), self.events.schema, "event_day") for name in ROUTES
+        }
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch.distinct(), "batch")

@@ -7,7 +7,7 @@ batch reads only the part that it touches. Each batch is first aggregated, which
 
 import math
 from abc import ABC, abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,7 @@ class StreamJob(ABC):
 
 def days_touched(rows: DataFrame, reach: timedelta = timedelta(0)) -> Column:
     """A partition filter for the ``event_day`` values of the rows and for the days within ``reach`` of them."""
-    days: list[date] = [row.event_day for row in collect_bounded(rows.select("event_day").distinct(), "days")]
+    days = [row.event_day for row in collect_bounded(rows.select("event_day").distinct(), "days")]
     margin = math.ceil(reach / timedelta(days=1))
-    return F.col("event_day").isin(sorted({day + timedelta(shift) for day in days for shift in range(-margin, margin + 1)}))
+    touched = {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
+    return F.col("event_day").isin(sorted(touched))

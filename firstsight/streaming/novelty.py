@@ -27,7 +27,7 @@ def _after_baseline(clock: RunClock) -> Period:
 
 
 def _stored_once(keys: DataFrame, path: str) -> DataFrame:
-    """The distinct keys as they were stored at the first start, so that a restart judges by the same baseline."""
+    """The distinct keys as they were stored at the first start, so that a restart uses the same baseline."""
     table = VersionedTable(keys.sparkSession, path, keys.schema)
     if not table.exists():
         table.replace(keys.distinct())
@@ -98,7 +98,7 @@ class RuleBookStream(StreamJob):
 
 
 class RollingNovelty(StreamJob):
-    """Judge each day by the month before it, learning the baseline from the stream itself.
+    """Compare each day with the month before it, learning the baseline from the stream itself.
 
     The stream must deliver whole days in date order. All that is remembered of a key is its latest active day,
     and only while a coming day's baseline can still reach back to it.

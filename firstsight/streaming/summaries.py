@@ -45,7 +45,8 @@ class LiveBaseline(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str, keys: Sequence[str]):
         super().__init__(events.select(*keys, "ts"), folder)
-        table = VersionedTable(self.spark, self.path("baseline"), f"{text_columns(keys)}, last_occurrence timestamp_ntz")
+        schema = f"{text_columns(keys)}, last_occurrence timestamp_ntz"
+        table = VersionedTable(self.spark, self.path("baseline"), schema)
         self.baseline = UpsertTable(table, keys, highest=["last_occurrence"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -47,7 +47,8 @@ def unit_peer_novelty(spark: SparkSession, data_dir: str, clock: RunClock = DEFA
         return asof_join(rows, units, ACCOUNT, "change").select(*rows.columns, F.col("change.new_ou").alias("unit"))
 
     new = materialize(new_today(logons, ACCOUNT_HOST, clock), "new-logons")
-    visits = narrow_to(within(logons, clock.baseline), new.select("device_host").distinct(), ["device_host"], new.count())
+    entered = new.select("device_host").distinct()
+    visits = narrow_to(within(logons, clock.baseline), entered, ["device_host"], new.count())
     peers = (
         filled(with_unit(visits.select(*ACCOUNT_HOST, "ts").distinct()), ["unit"])
         .groupBy("device_host", "unit")

@@ -93,7 +93,7 @@ def baseline_horizon_sweep(
 def stale_baseline_impact(
     spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, age: timedelta = timedelta(weeks=1)
 ) -> DataFrame:
-    """Today's mail pairs that a baseline built ``age`` ago would judge differently from a fresh one."""
+    """Today's mail pairs that a baseline built ``age`` ago would treat differently from a fresh one."""
     fresh, stale = clock.baseline, clock.earlier(age).baseline
     mail = within(MAIL.read(spark, data_dir), fresh, stale, clock.today)
     pairs = mail.groupBy(MAIL_PAIR).agg(
