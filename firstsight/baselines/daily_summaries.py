@@ -10,7 +10,7 @@ from firstsight.clock import DEFAULT_CLOCK, Period, RunClock, within
 from firstsight.functions.times import event_day, moment, month_earlier
 from firstsight.operators.novelty import merge_occurrences, occurrences
 from firstsight.operators.sessions import number_sessions
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import VersionedTable, stored_as
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, RunClock, within
+from firstsight.folders import child_path
 from firstsight.functions.frames import stack
 from firstsight.functions.keys import stable_id
 from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on, narrow_to, with_match_flag
 from firstsight.operators.novelty import merge_occurrences, occurrences
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, ACCOUNT_HOST_TYPE, MAIL, MAIL_PAIR, WINDOWS_EVENTS
 from firstsight.sources.reviews import mail_labels

@@ -63,7 +63,7 @@ class Baselines:
     def keys(self) -> DataFrame:
         """``BASELINE_KEY`` for each baseline row and rule, repeats included."""
         frames = (
-            part.rows.select(F.lit(number).alias("baseline_no"), per_rule(rules, with_context=False))
+            part.rows.selectExpr(f"{number} AS baseline_no", per_rule(rules, with_context=False))
             for number, part in enumerate(self.parts)
             if not part.is_empty and (rules := self.book.rules_of(part.anomaly_class))
         )

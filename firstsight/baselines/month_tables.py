@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstsight.clock import DEFAULT_CLOCK, Period, RunClock, within
+from firstsight.folders import child_path
 from firstsight.functions.frames import stack_or_empty, text_columns
 from firstsight.functions.keys import stable_id
 from firstsight.functions.times import moment
 from firstsight.operators.novelty import occurrences
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import SOURCE_ID, scan_sources
+from firstsight.scratch import scratch_path
 from firstsight.session import run_concurrently
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import scratch_path
 from firstsight.sinks.tables import VersionedTable
 
 RETENTION = timedelta(days=1)

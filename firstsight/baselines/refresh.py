@@ -12,7 +12,7 @@ from firstsight.functions.frames import stack, text_columns
 from firstsight.functions.keys import any_of
 from firstsight.functions.times import moment
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import VersionedTable
 from firstsight.sources.feeds import ACCOUNT_ADDRESS, ACCOUNT_HOST, VPN_ATTEMPTS, WINDOWS_EVENTS
 

@@ -10,7 +10,7 @@ from firstsight.functions.frames import filled
 from firstsight.functions.keys import distinct_sketch
 from firstsight.functions.times import event_day
 from firstsight.operators.bloom import build_filter, certainly_absent
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import VersionedTable, stored_as
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 

@@ -16,19 +16,21 @@ from firstsight.clock import RunClock
 from firstsight.detection.catalog_runs import catalog_sink
 from firstsight.detection.failover import find_with_failover
 from firstsight.detection.job import DetectionJob
+from firstsight.folders import child_path
+from firstsight.functions.quoting import quoted
 from firstsight.functions.times import moment
 from firstsight.intake.archive import ArchiveStore
 from firstsight.jobs import JOBS
 from firstsight.plans.reports import quarantine_rejected
 from firstsight.plans.rulebook import UNROUTED, RuleBook
+from firstsight.scratch import scratch_scope
 from firstsight.session import build_session
 from firstsight.settings import SITE_ZONE
 from firstsight.sinks.anomalies import REVIEW_ORDERS, RoutedAnomalies, in_review_order
-from firstsight.sinks.folders import child_path
+from firstsight.sinks.marks import MarkTable
 from firstsight.sinks.tables import superseded_versions
-from firstsight.sources.catalogs import CatalogStore, configured_connections, quoted, register_catalog
+from firstsight.sources.catalogs import CatalogStore, configured_connections, register_catalog
 from firstsight.sources.configs import MONTH, REALTIME, WRITE, read_config_files
-from firstsight.sources.marks import MarkTable
 from firstsight.sources.rules import read_rule_file
 from firstsight.sources.stores import EventStore, FolderStore
 from firstsight.streaming.job import StreamStore
@@ -42,7 +44,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(spark or build_session(), options) or 0
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        return options.command(spark, options) or 0
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -7,8 +7,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.keys import all_of, any_of
-from firstsight.functions.times import LATENESS_LIMIT, moment, months_before
+from firstsight.functions.keys import any_of
+from firstsight.functions.quoting import time_literal
+from firstsight.functions.times import LATENESS_LIMIT, months_before
 from firstsight.settings import DEFAULT_RUN_TIME
 
 TICK = timedelta(microseconds=1)
@@ -31,23 +32,19 @@ class Period:
 
     def holds(self) -> Column:
         """Whether a row belongs to the period; never null."""
-        tests = []
+        tests = ["true"]
         if self.start:
-            tests.append(F.col("ts") >= moment(self.start))
+            tests.append(f"ts >= {time_literal(self.start)}")
         if self.end:
-            tests.append(F.col("ts") <= moment(self.end))
+            tests.append(f"ts <= {time_literal(self.end)}")
         if self.happened_after:
-            tests += [F.col("end_time").isNotNull(), F.col("end_time") > moment(self.happened_after)]
-        return all_of(tests)
+            tests.append(f"end_time IS NOT NULL AND end_time > {time_literal(self.happened_after)}")
+        return F.expr(" AND ".join(tests))
 
     def holds_day(self) -> Column:
         """Whether an ``event_day`` partition can hold rows of the period."""
-        tests = []
-        if self.start:
-            tests.append(F.col("event_day") >= self.start.date())
-        if self.end:
-            tests.append(F.col("event_day") <= self.end.date())
-        return all_of(tests)
+        first, last = self.start or datetime.min, self.end or datetime.max
+        return F.expr(f"event_day BETWEEN DATE '{first.date()}' AND DATE '{last.date()}'")
 
 
 ALL_TIME = Period()

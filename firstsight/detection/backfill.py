@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import Period, within
 from firstsight.functions.times import is_timely, months_before
 from firstsight.operators.daily import daily_novelty, with_day_has_baseline
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, MAIL_PAIR, WINDOWS_EVENTS
 

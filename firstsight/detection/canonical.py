@@ -17,8 +17,8 @@ from firstsight.functions.names import (
 from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import key_presence
+from firstsight.scratch import materialize
 from firstsight.settings import MAIL_DOMAIN
-from firstsight.sinks.scratch import materialize
 from firstsight.sources.feeds import (
     ACCOUNT_ADDRESS,
     ACCOUNT_HOST,

@@ -10,7 +10,7 @@ from firstsight.clock import DEFAULT_CLOCK, TICK, RunClock, within
 from firstsight.functions.frames import text_columns
 from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, UNIX_ATTEMPTS
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import find_anomalies
 from firstsight.detection.runs import count_by_destination
+from firstsight.folders import Folder, child_path
+from firstsight.functions.quoting import quoted
 from firstsight.plans.rulebook import UNROUTED, RuleBook, load_rulebook
+from firstsight.scratch import scratch_path
 from firstsight.session import run_concurrently
 from firstsight.sinks.anomalies import ANOMALY_SCHEMA, AnomalyTable, RoutedAnomalies
-from firstsight.sinks.folders import Folder, child_path
-from firstsight.sinks.scratch import scratch_path
 from firstsight.sinks.tables import CatalogTable
-from firstsight.sources.catalogs import CatalogStore, quoted
+from firstsight.sources.catalogs import CatalogStore
 from firstsight.sources.configs import CATALOG_SUFFIX
 from firstsight.sources.stores import table_path
 

@@ -13,8 +13,8 @@ from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import Findings, find_anomalies
 from firstsight.detection.standard_rules import NEW_ADDRESS
 from firstsight.plans.rulebook import RuleBook
+from firstsight.scratch import materialize
 from firstsight.sinks.anomalies import as_columns
-from firstsight.sinks.scratch import materialize
 from firstsight.sources.feeds import VPN_ATTEMPTS
 from firstsight.sources.schemas import SchemaMismatch
 from firstsight.sources.stores import EventStore

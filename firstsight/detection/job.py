@@ -9,15 +9,16 @@ from firstsight.baselines.known import Baselines
 from firstsight.baselines.month_tables import MonthStore
 from firstsight.clock import RunClock
 from firstsight.detection.matchers import MATCHERS, RecentKeys
+from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack
 from firstsight.functions.keys import stable_id
 from firstsight.functions.times import moment
 from firstsight.plans.rulebook import RuleBook
 from firstsight.plans.scans import RULE_KEY, rule_rows_by_source
+from firstsight.scratch import materialize, scratch_scope
 from firstsight.sinks.anomalies import ANOMALY_SCHEMA, AnomalySink, AnomalyTable
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import materialize
-from firstsight.sources.marks import MARK_KEY, Marks, MarkTable
+from firstsight.sinks.marks import MarkTable
+from firstsight.sources.marks import MARK_KEY, Marks
 
 
 @dataclass(frozen=True)
@@ -102,4 +103,5 @@ class DetectionJob:
         return self.marks.advance(findings.marks)
 
     def run(self, clock: RunClock) -> Marks:
-        return self.commit(self.find(clock), clock)
+        with scratch_scope(self.book.spark):
+            return self.commit(self.find(clock), clock)

@@ -9,12 +9,12 @@ from firstsight.baselines.month_tables import MonthStore, build_month_tables
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import DetectionJob, find_anomalies
 from firstsight.detection.standard_rules import MAIL_CONTEXT, NEW_RECIPIENT
+from firstsight.folders import child_path
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
+from firstsight.scratch import scratch_path
 from firstsight.sinks.anomalies import AnomalyTable, RoutedAnomalies, as_columns
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import scratch_path
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.marks import marks_in_files
 from firstsight.sources.stores import FolderStore, read_table

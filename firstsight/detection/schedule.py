@@ -10,14 +10,15 @@ from firstsight.baselines.month_tables import MonthStore, build_month_tables
 from firstsight.clock import DEFAULT_CLOCK, RunClock, within
 from firstsight.detection.job import DetectionJob
 from firstsight.detection.standard_rules import NEW_HOST, NEW_RECIPIENT
+from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame
 from firstsight.plans.rulebook import RuleBook, Source, load_sources
 from firstsight.plans.scans import SOURCE_ID, SOURCE_SCHEMA, scan_sources
+from firstsight.scratch import scratch_path
 from firstsight.sinks.anomalies import as_columns
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import scratch_path
+from firstsight.sinks.marks import MarkTable
 from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, MAIL_PAIR, WINDOWS_EVENTS
-from firstsight.sources.marks import MARK_KEY, MarkTable, marks_in_files
+from firstsight.sources.marks import MARK_KEY, marks_in_files
 from firstsight.sources.stores import FolderStore, read_table
 
 

@@ -1,5 +1,8 @@
 """Folders on whichever file system Spark itself reads and writes."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -53,6 +56,16 @@ class Folder:
         number = int(taken[-1].removeprefix(VERSION_PREFIX)) + 1 if taken else 1
         return Folder(self.spark, f"{self.path}/{VERSION_PREFIX}{number:09d}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator["Folder"]:
+        """Make a subfolder with a new, random name, and remove it when the block ends."""
+        made = Folder(self.spark, child_path(self.path, f"run-{uuid.uuid4().hex}"))
+        self._file_system.mkdirs(made._location)
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._location, True)
+
     def add_folder(self, name: str) -> None:
         self._file_system.mkdirs(self._location.suffix(f"/{name}"))
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstsight.functions.keys import all_of
+from firstsight.functions.quoting import quoted
 
 METADATA_ROW_LIMIT = 100_000
 
@@ -20,7 +21,7 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def text_columns(names: Iterable[str]) -> str:
     """The schema text for string columns of these names."""
-    return ", ".join(f"`{name}` string" for name in names)
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firstsight.functions.quoting import time_literal
+
 DateLike = TypeVar("DateLike", bound=date)
 
 EPOCH = datetime(1970, 1, 1)
@@ -15,7 +17,7 @@ LATENESS_LIMIT = timedelta(days=1)
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``lit`` would read the value in the zone of the Python process."""
-    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+    return F.expr(time_literal(value))
 
 
 def months_before(value: DateLike, months: int = 1) -> DateLike:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.operators.distances import short_distances
 from firstsight.operators.novelty import key_presence
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 
 

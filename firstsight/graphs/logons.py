@@ -12,8 +12,8 @@ from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import new_rows_today, new_today
 from firstsight.operators.pagerank import pagerank
 from firstsight.operators.reach import timed_reach
+from firstsight.scratch import materialize
 from firstsight.settings import LOCAL_ADDRESSES
-from firstsight.sinks.scratch import materialize
 from firstsight.sources.feeds import ACCOUNT_HOST, WINDOWS_LOGONS
 
 ROUTE = ["source", "target"]

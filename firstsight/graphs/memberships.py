@@ -9,7 +9,7 @@ from firstsight.clock import DEFAULT_CLOCK, Period, RunClock, within
 from firstsight.functions.frames import filled, stack
 from firstsight.operators.joins import join_on
 from firstsight.operators.reach import transitive_closure
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import Feed
 
 MEMBERSHIP_CHANGES = Feed(

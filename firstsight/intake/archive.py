@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, within
 from firstsight.functions.times import event_day
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EVENT_ID, EventStore, FolderStore

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import ALL_TIME, Period, within
 from firstsight.functions.frames import filled
 from firstsight.functions.times import LATENESS_LIMIT, event_day, is_timely, seconds_between
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.stores import EVENT_ID, FolderStore
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import ALL_TIME
+from firstsight.folders import child_path
 from firstsight.functions.names import company_account, is_named
 from firstsight.operators.daily import daily_novelty
 from firstsight.operators.joins import join_on
@@ -16,8 +17,7 @@ from firstsight.operators.ranking import number_rows
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details
 from firstsight.plans.validation import LISTLIKE
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import stored_as
 
 ACCOUNT_DAY = ["account", "event_day"]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
+from firstsight.folders import child_path
 from firstsight.functions.frames import filled, stack
 from firstsight.operators.communities import communities
 from firstsight.operators.joins import join_on, with_match_flag
 from firstsight.operators.ranking import number_rows_per
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import stored_as
 from firstsight.sources.feeds import ACCOUNT_HOST, WINDOWS_LOGONS
 

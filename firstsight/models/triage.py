@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import TICK
+from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import local_frame
 from firstsight.functions.names import folded, mail_domain
 from firstsight.functions.times import event_day, moment
 from firstsight.operators.daily import daily_novelty
 from firstsight.operators.joins import join_on
+from firstsight.scratch import materialize, scratch_path
 from firstsight.settings import MAIL_DOMAIN
-from firstsight.sinks.folders import Folder, child_path
-from firstsight.sinks.scratch import materialize, scratch_path
 from firstsight.sinks.tables import stored_as
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.reviews import mail_labels

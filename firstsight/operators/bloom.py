@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.keys import all_of, key_hash
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 
 WORDS = [f"word_{position}" for position in range(8)]
 

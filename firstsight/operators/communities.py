@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.operators.joins import join_on
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 
 
 def communities(links: DataFrame, member: str, item: str, passes: int = 3) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.frames import stack
 from firstsight.operators.joins import join_on
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

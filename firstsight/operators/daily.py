@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.times import event_day, is_timely
 from firstsight.operators.joins import join_on, narrow_to
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 
 
 def key_days(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

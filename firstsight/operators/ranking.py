@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.frames import collect_bounded, local_frame
 from firstsight.operators.joins import join_on
-from firstsight.sinks.scratch import checkpointed
+from firstsight.scratch import checkpointed
 
 # ``monotonically_increasing_id`` keeps the row's index within its partition in the lower 33 bits.
 INDEX_IN_PARTITION = (1 << 33) - 1

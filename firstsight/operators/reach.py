@@ -11,7 +11,7 @@ from firstsight.functions.frames import stack
 from firstsight.functions.times import slot_number
 from firstsight.operators.joins import join_on
 from firstsight.operators.timejoins import join_following
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 
 
 def transitive_closure(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.keys import look_up, stable_id
 from firstsight.plans.rulebook import load_sources
 from firstsight.plans.scans import source_list
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.stores import read_table
 

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.clock import Period, within
 from firstsight.functions.frames import local_frame, stack_or_empty
+from firstsight.functions.quoting import text_array, text_literal
 from firstsight.plans.rulebook import Rule, RuleBook, Source
 from firstsight.session import run_concurrently
 
@@ -36,36 +37,29 @@ def scan_sources(
     book: RuleBook, sources: Sequence[Source], scan: Callable[[Source], DataFrame], schema: str
 ) -> DataFrame:
     """Stack ``scan(source)``, a frame of ``schema``, over the sources, labelling each row with its source."""
-    frames = (
-        scan(source).withColumns(
-            {
-                "anomaly_class": F.lit(source.anomaly_class),
-                "product": F.lit(source.product),
-                "source_table": F.lit(source.feed.table),
-                "database_name": F.lit(source.feed.database),
-            }
-        )
-        for source in sources
-    )
-    return stack_or_empty(book.spark, frames, f"{schema}, {SOURCE_SCHEMA}")
+
+    def labelled(source: Source) -> DataFrame:
+        labels = zip([*SOURCE_ID, "database_name"], [*source.id, source.feed.database])
+        return scan(source).selectExpr("*", *[f"{text_literal(value)} AS {name}" for name, value in labels])
+
+    return stack_or_empty(book.spark, run_concurrently(book.spark, labelled, sources), f"{schema}, {SOURCE_SCHEMA}")
 
 
 def source_list(book: RuleBook) -> DataFrame:
     """One row per source, for reports that must also show sources without events."""
-    rows = [(item.anomaly_class, item.product, item.feed.table, item.feed.database) for item in book.sources]
-    return local_frame(book.spark, rows, SOURCE_SCHEMA)
+    return local_frame(book.spark, [(*source.id, source.feed.database) for source in book.sources], SOURCE_SCHEMA)
 
 
-def per_rule(rules: Sequence[Rule], with_context: bool = True) -> Column:
-    """A generator that repeats a row for each rule with its ``anomaly_code``, ``key_values`` and context."""
+def per_rule(rules: Sequence[Rule], with_context: bool = True) -> str:
+    """A generator expression that repeats a row for each rule with its ``anomaly_code``, ``key_values`` and context."""
 
-    def fields(rule: Rule) -> list[Column]:
-        key = [F.lit(rule.code).alias("anomaly_code"), F.array(*rule.key_fields).alias("key_values")]
-        if not with_context:
-            return key
-        return [*key, F.array(*rule.context_fields).cast("array<string>").alias("context_values")]
+    def entry(rule: Rule) -> str:
+        fields = [f"{text_literal(rule.code)} AS anomaly_code", f"{text_array(rule.key_fields)} AS key_values"]
+        if with_context:
+            fields.append(f"{text_array(rule.context_fields)} AS context_values")
+        return f"struct({', '.join(fields)})"
 
-    return F.inline(F.array(*[F.struct(*fields(rule)) for rule in rules]))
+    return f"inline(array({', '.join(map(entry, rules))}))"
 
 
 def rule_rows_by_source(book: RuleBook, periods_of: Callable[[Source], Sequence[Period]]) -> DataFrame:
@@ -73,7 +67,7 @@ def rule_rows_by_source(book: RuleBook, periods_of: Callable[[Source], Sequence[
 
     def scan(source: Source) -> DataFrame:
         events = within(source.feed.rows(book.store), *periods_of(source))
-        return events.select("record_id", "ts", "end_time", per_rule(book.rules_of(source.anomaly_class)))
+        return events.selectExpr("record_id", "ts", "end_time", per_rule(book.rules_of(source.anomaly_class)))
 
     return scan_sources(book, book.watched_sources, scan, RULE_ROW_SCHEMA)
 

@@ -4,13 +4,18 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstsight.sinks.folders import child_path
+from firstsight.folders import Folder, child_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -29,7 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing else uses."""
-    return child_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return child_path(_scope_folder.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate data in a folder of its own, which is removed when the block ends.
+
+    A job that runs every few minutes would otherwise fill the shared folder. Frames that were materialized inside
+    the block cannot be read after it.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, label: str = "step") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +37,5 @@ def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     """Apply a Spark action to each item from a few threads, so that small jobs don't queue behind large ones."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each call gets its own copy of the caller's job properties; a shared copy would mix up execution ids.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1 +1 @@
-"""Where jobs keep results, state and intermediate data. Nothing here overwrites or deletes a file."""
+"""The tables in which jobs keep results and state. Nothing here overwrites or deletes a file."""

@@ -8,12 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack_or_empty
 from firstsight.plans.rulebook import Rule, RuleBook
 from firstsight.plans.scans import RULE_SCOPE
+from firstsight.scratch import materialize
 from firstsight.session import run_concurrently
-from firstsight.sinks.folders import child_path
-from firstsight.sinks.scratch import materialize
 from firstsight.sinks.tables import Appendable, AppendTable
 
 ANOMALY_SCHEMA = (

@@ -1,5 +1,6 @@
 """Parquet and catalog tables with the few repeatable writes that the jobs need. One writer per table."""
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -8,18 +9,23 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstsight.folders import VERSION_PREFIX, Folder
 from firstsight.functions.frames import as_struct, local_frame
-from firstsight.sinks.folders import VERSION_PREFIX, Folder
 
 COMPLETE_MARKER = "_COMPLETE"
+# Hadoop stages a write's files under this number, and commits all that it finds there.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
-def _writer(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-    if partition_by is None:
-        return rows.write
-    laid_out = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    return laid_out.write.partitionBy(partition_by)
+def _writer(rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks.
+
+    With an attempt number of its own, a write does not also commit the files that a killed one left staged.
+    """
+    if partition_by is not None:
+        rows = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    writer = rows.write.option(ATTEMPT_OPTION, secrets.randbits(31))
+    return writer if partition_by is None else writer.partitionBy(partition_by)
 
 
 class Appendable(ABC):
@@ -129,7 +135,7 @@ class VersionedTable:
         if current is None:
             self.replace(rows)
         else:
-            rows.write.mode("append").parquet(current.path)
+            _writer(rows).mode("append").parquet(current.path)
 
     def superseded(self) -> list[str]:
         """The version folders that no read uses any more, for the storage's clean-up job."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.frames import collect_bounded
 from firstsight.functions.keys import key_hash
+from firstsight.functions.quoting import quoted
 from firstsight.functions.times import wall_clock
 from firstsight.settings import SITE_ZONE
 from firstsight.sources.configs import CATALOG_SUFFIX
@@ -57,10 +58,6 @@ def register_catalog(spark: SparkSession, connection: Connection, plugin: str, o
     spark.conf.set(setting, plugin)
 
 
-def quoted(*name_parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name_parts)
-
-
 def own_catalog(database: str) -> str:
     """Where ``register_catalog`` puts the tables of a database."""
     return quoted(database + CATALOG_SUFFIX, database)

@@ -3,52 +3,24 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.frames import collect_bounded, local_frame
+from firstsight.functions.frames import collect_bounded
 from firstsight.functions.times import wall_clock
 from firstsight.settings import SITE_ZONE
-from firstsight.sinks.tables import VersionedTable
 
 Marks = Mapping[tuple[str, str], datetime]
 
 MARK_KEY = ["database_name", "source_table"]
-MARK_SCHEMA = "database_name string, source_table string, mark timestamp_ntz"
 TIME_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 MINUTES_BEFORE_OFFSET = r"([T ]\d\d:\d\d)(?=[Z+-])"
 
 
-def _latest(marks: DataFrame) -> Marks:
-    latest = marks.dropna().groupBy(MARK_KEY).agg(F.max("mark"))
-    return {(database, table): mark for database, table, mark in collect_bounded(latest, "marks")}
-
-
 def marks_in_files(files: DataFrame, zone: str = SITE_ZONE) -> Marks:
     """The latest readable time among JSON mark files, as site time. Empty and damaged files are passed over."""
     text = F.try_variant_get(F.try_parse_json("file_text"), "$.last_occurrence", "string")
     with_seconds = F.regexp_replace(text, MINUTES_BEFORE_OFFSET, "$1:00")
     instant = F.when(text.rlike(TIME_WITH_OFFSET), with_seconds.try_cast("timestamp_ltz"))
-    return _latest(files.select(*MARK_KEY, wall_clock(instant, zone).alias("mark")))
-
-
-class MarkTable:
-    """The stored marks, to the microsecond. All marks of a run are saved together or not at all."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, MARK_SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def load(self) -> Marks:
-        return {(database, table): mark for database, table, mark in collect_bounded(self.read(), "marks")}
-
-    def advance(self, reached: Marks) -> Marks:
-        """Move marks forward and return them all. One that is absent from ``reached``, or earlier there, stays."""
-        stored = self.load()
-        marks = {**stored, **{key: max(mark, stored.get(key, mark)) for key, mark in reached.items()}}
-        if marks != stored:
-            rows = [(*key, mark) for key, mark in marks.items()]
-            self._table.replace(local_frame(self._table.spark, rows, MARK_SCHEMA).coalesce(1))
-        return marks
+    latest = files.groupBy(MARK_KEY).agg(wall_clock(F.max(instant), zone))
+    return {(database, table): mark for database, table, mark in collect_bounded(latest, "marks") if mark}

@@ -1,4 +1,4 @@
-"""The declared layout of the event tables."""
+"""The declared layout of the tables."""
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -35,6 +35,14 @@ EVENT_SCHEMAS = {
 
 EVENT_TABLES = tuple(EVENT_SCHEMAS)
 
+# The tables that steer detection or comment on it. Unlike an event table, they have no columns of a site's own.
+CONTROL_SCHEMAS = {
+    "rule_lines": "line_no bigint, line_text string",
+    "source_configs": "config_name string, config_text string",
+    "saved_marks": "file_name string, database_name string, source_table string, file_text string",
+    "mail_reviews": "review_id bigint, record_id bigint, reviewed_at timestamp_ntz, verdict string",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table cannot serve as an event table."""

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.folders import child_path
 from firstsight.functions.frames import stack
 from firstsight.session import run_concurrently
-from firstsight.sinks.folders import child_path
-from firstsight.sources.schemas import EVENT_TABLES, require_common_fields
+from firstsight.sources.schemas import CONTROL_SCHEMAS, EVENT_TABLES, require_common_fields
 
 EVENT_ID = ["source_table", "record_id"]
 
@@ -20,7 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(CONTROL_SCHEMAS[name]) if name in CONTROL_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 class EventStore(ABC):

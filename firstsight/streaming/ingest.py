@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.frames import stack
 from firstsight.functions.times import event_day, is_timely
+from firstsight.scratch import materialize
 from firstsight.session import run_concurrently
-from firstsight.sinks.scratch import materialize
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import Feed
 from firstsight.streaming.job import StreamJob, days_touched

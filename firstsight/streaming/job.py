@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded
-from firstsight.sinks.folders import child_path
+from firstsight.scratch import scratch_scope
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EventStore
 
@@ -76,7 +77,8 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", self.path("position")).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             self.compact()
 

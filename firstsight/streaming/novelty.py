@@ -16,7 +16,7 @@ from firstsight.operators.novelty import OCCURRENCE_COLUMNS, never_seen, occurre
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import RULE_KEY, rule_rows, with_rule_details, without_cold_products
 from firstsight.plans.validation import LISTLIKE
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.stores import EventStore
 from firstsight.streaming.job import StreamJob, StreamStore

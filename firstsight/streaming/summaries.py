@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.frames import text_columns
 from firstsight.functions.times import is_timely, month_earlier
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, ACCOUNT_HOST_TYPE, UNIX_ATTEMPTS, WINDOWS_EVENTS, pooled
 from firstsight.streaming.job import StreamJob, StreamStore

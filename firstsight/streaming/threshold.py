@@ -9,7 +9,7 @@ from firstsight.functions.frames import filled, text_columns
 from firstsight.functions.times import event_day, is_timely, slot_number
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.feeds import WINDOWS_FAILURES
 from firstsight.streaming.job import StreamJob, StreamStore, days_touched

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.frames import filled, stack
 from firstsight.functions.times import event_day
 from firstsight.operators.timejoins import join_following
-from firstsight.sinks.scratch import materialize, scratch_path
+from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import VPN_GRANTS, WINDOWS_LOGONS
 from firstsight.streaming.job import StreamJob, StreamStore, days_touched

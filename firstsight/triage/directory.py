@@ -10,7 +10,7 @@ from firstsight.functions.frames import filled
 from firstsight.operators.joins import join_on, narrow_to
 from firstsight.operators.novelty import new_today
 from firstsight.operators.timejoins import asof_join
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import ACCOUNT_HOST, MEMBER_GRANTS, UNIT_CHANGES, WINDOWS_EVENTS, WINDOWS_LOGONS
 from firstsight.sources.stores import FolderStore
 

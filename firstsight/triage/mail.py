@@ -9,7 +9,7 @@ from firstsight.functions.frames import filled
 from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on, with_match_flag
 from firstsight.operators.novelty import key_presence, never_seen
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 
 

@@ -15,7 +15,7 @@ from firstsight.operators.ranking import number_rows
 from firstsight.operators.sessions import number_sessions
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY
-from firstsight.sinks.scratch import scratch_path
+from firstsight.scratch import scratch_path
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 

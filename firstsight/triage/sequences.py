@@ -11,7 +11,7 @@ from firstsight.functions.times import event_day, slot_number
 from firstsight.operators.daily import with_known
 from firstsight.operators.novelty import new_rows_today, occurrences
 from firstsight.operators.timejoins import asof_join, count_preceding, join_following
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import ACCOUNT_ADDRESS, ACCOUNT_HOST, VPN_DENIALS, VPN_GRANTS, WINDOWS_LOGONS
 from firstsight.sources.stores import FolderStore
 

@@ -12,7 +12,7 @@ from firstsight.operators.joins import narrow_to
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
-from firstsight.sinks.scratch import materialize
+from firstsight.scratch import materialize
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.reviews import mail_labels
 
