@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.baselines.month_tables import MonthStore
-from firstsight.clock import TICK, Period, RunClock, within
+from firstsight.clock import Period, RunClock, within
 from firstsight.functions.frames import local_frame, stack, stack_or_empty
-from firstsight.functions.times import moment
 from firstsight.plans.rulebook import RuleBook, Source
 from firstsight.plans.scans import per_rule
 from firstsight.session import run_concurrently
@@ -44,18 +43,20 @@ class Baselines:
     def resolve(cls, book: RuleBook, clock: RunClock, months: MonthStore | None = None) -> "Baselines":
         """All products of a class share its month table. Without one, each is judged by its own raw month."""
 
-        def choose(anomaly_class: str) -> list[tuple]:
-            products = book.products_of(anomaly_class)
+        def of_class(anomaly_class: str) -> list[Baseline]:
+            def baseline(products: Sequence[str], origin: str, rows: DataFrame) -> Baseline:
+                return Baseline(anomaly_class, products, origin, rows, rows.isEmpty())
+
+            def of_product(product: str) -> Baseline:
+                sources = book.sources_of(anomaly_class, product)
+                return baseline([product], "source", _raw(book, sources, clock.baseline))
+
             stored = _from_month_table(book, anomaly_class, clock, months) if months else None
-            if stored is not None:
-                return [(anomaly_class, products, "month_table", stored)]
-            return [
-                (anomaly_class, [name], "source", _raw(book, book.sources_of(anomaly_class, name), clock.baseline))
-                for name in products
-            ]
+            if stored is None:
+                return run_concurrently(book.spark, of_product, book.products_of(anomaly_class))
+            return [baseline(book.products_of(anomaly_class), "month_table", stored)]
 
-        choices = [choice for chosen in run_concurrently(book.spark, choose, book.classes) for choice in chosen]
-        return cls(book, run_concurrently(book.spark, lambda choice: Baseline(*choice, choice[-1].isEmpty()), choices))
+        return cls(book, [part for parts in run_concurrently(book.spark, of_class, book.classes) for part in parts])
 
     def only(self, kind: str) -> "Baselines":
         return replace(self, book=self.book.only(kind))
@@ -97,15 +98,10 @@ def _from_month_table(book: RuleBook, anomaly_class: str, clock: RunClock, month
     if table is None:
         return None
     columns = book.key_columns(anomaly_class)
-    builds = [built_at for built_at in table.builds() if built_at <= clock.run_time]
-    stored = table.read(builds[-1]) if builds else None
-    if stored is None or not set(columns) <= set(stored.columns):
+    build = table.newest(clock.run_time, columns)
+    if build is None:
         log.warning("no usable build of the month table of %s; reading its sources instead", anomaly_class)
         return None
-    # A key is known while its last occurrence is inside the month, however long ago it first occurred.
-    known = stored.where(F.col("last_occurrence") >= moment(clock.baseline.start)).select(*columns)
-    built_until = replace(clock, run_time=builds[-1]).midnight
-    if built_until >= clock.baseline.end:
-        return known
-    missing = Period(max(built_until + TICK, clock.baseline.start), clock.baseline.end)
-    return known.unionByName(_raw(book, book.sources_of(anomaly_class), missing))
+    known = build.known_in(clock.baseline).select(*columns)
+    missing = build.missing_from(clock.baseline)
+    return known.unionByName(_raw(book, book.sources_of(anomaly_class), missing)) if missing else known

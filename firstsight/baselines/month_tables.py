@@ -1,24 +1,27 @@
 """The nightly job: condense the trailing month of each class into its month table."""
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firstsight.clock import DEFAULT_CLOCK, Period, RunClock, within
-from firstsight.folders import child_path
-from firstsight.functions.frames import stack_or_empty, text_columns
+from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
+from firstsight.folders import Folder, child_path
+from firstsight.functions.frames import stack, stack_or_empty, text_columns
 from firstsight.functions.keys import stable_id
 from firstsight.functions.times import moment
-from firstsight.operators.novelty import occurrences
+from firstsight.operators.novelty import merge_occurrences, occurrences
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import SOURCE_ID, scan_sources
 from firstsight.scratch import scratch_path
 from firstsight.session import run_concurrently
 from firstsight.sinks.tables import VersionedTable
 
+NIGHTLY_BUILD = time(2, 0)
 RETENTION = timedelta(days=1)
 BUILD_LABEL = "%Y%m%dT%H%M%S%f"
 
@@ -28,6 +31,22 @@ MONTH_ROWS_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Build:
+    """The stored rows of one build, which reach up to the midnight ``until``."""
+
+    rows: DataFrame
+    until: datetime
+
+    def known_in(self, month: Period) -> DataFrame:
+        """A key is known while its last occurrence is inside the month, however long ago it first occurred."""
+        return self.rows.where(F.col("last_occurrence") >= moment(month.start))
+
+    def missing_from(self, month: Period) -> Period | None:
+        """The end of the month that the build does not cover, if there is one."""
+        return Period(max(self.until + TICK, month.start), month.end) if self.until < month.end else None
+
+
 class MonthTable:
     """Builds of a condensed month, one partition each. A build becomes visible only once it is complete."""
 
@@ -36,8 +55,7 @@ class MonthTable:
 
     def add(self, rows: DataFrame, built_at: datetime) -> None:
         """Append a build. Adding the same build again takes the place of the first copy."""
-        label = built_at.strftime(BUILD_LABEL)
-        self._table.replace(rows.withColumns({"built_at": moment(built_at), "build": F.lit(label)}), [label])
+        self._table.replace_partition(rows.withColumn("built_at", moment(built_at)), built_at.strftime(BUILD_LABEL))
 
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
         """Remove the builds that are ``retention`` old or older. No row is rewritten."""
@@ -46,13 +64,21 @@ class MonthTable:
             self._table.drop_partitions(expired)
 
     def builds(self) -> list[datetime]:
-        """When the stored, non-empty builds were made, oldest first."""
+        """When the stored builds were made, oldest first."""
         return [datetime.strptime(label, BUILD_LABEL) for label in self._table.partitions()]
 
     def read(self, built_at: datetime | None = None) -> DataFrame:
         """One build, or all of them."""
         return self._table.read([built_at.strftime(BUILD_LABEL)] if built_at else None)
 
+    def newest(self, now: datetime, columns: Sequence[str]) -> Build | None:
+        """The latest build made up to ``now``, provided that it has all the columns."""
+        built_at = max((built_at for built_at in self.builds() if built_at <= now), default=None)
+        if built_at is None:
+            return None
+        rows = self.read(built_at)
+        return Build(rows, RunClock(built_at).midnight) if set(columns) <= set(rows.columns) else None
+
 
 @dataclass(frozen=True)
 class MonthStore:
@@ -68,39 +94,54 @@ class MonthStore:
         return MonthTable(book.spark, child_path(folder, anomaly_class))
 
 
-def condense_month(book: RuleBook, anomaly_class: str, clock: RunClock) -> DataFrame:
-    """One row per source and combination of the class's carried columns, with first and last occurrence."""
+def condense(book: RuleBook, anomaly_class: str, period: Period, previous: Build | None = None) -> DataFrame:
+    """One row per source and combination of the class's carried columns, with first and last occurrence.
+
+    With a ``previous`` build, only the events that came after it are read. The combinations and their last
+    occurrences are the same either way, but a first occurrence may then lie before the period.
+    """
     carried = book.carried_columns(anomaly_class)
-    month = Period(clock.baseline.start, clock.midnight)
+    group = [*SOURCE_ID, *carried]
+    if previous:
+        missing = previous.missing_from(period)
+        added = [condense(book, anomaly_class, missing)] if missing else []
+        return merge_occurrences(stack([previous.known_in(period), *added]), group)
     events = scan_sources(
         book,
         book.sources_of(anomaly_class),
-        lambda source: within(source.feed.rows(book.store), month).select(*carried, "ts"),
+        lambda source: within(source.feed.rows(book.store), period).select(*carried, "ts"),
         f"{text_columns(carried)}, ts timestamp_ntz",
     )
-    row_id = stable_id(moment(clock.run_time), *SOURCE_ID, F.array(*carried))
-    return occurrences(events, [*SOURCE_ID, *carried]).withColumn("uuid", row_id)
+    return occurrences(events, group)
 
 
-def build_month_tables(book: RuleBook, clock: RunClock, months: MonthStore) -> list[str]:
-    """Add this run's build to the month table of every class that has one. Returns those classes."""
+def build_month_tables(book: RuleBook, clock: RunClock, months: MonthStore, incremental: bool = False) -> None:
+    """Add this run's build to the month table of every class that has one, then remove the expired builds.
+
+    An ``incremental`` build starts from the one before and so reads a day of events, not a month. A class whose
+    sources have changed since, or whose rules need a further column, is built in full all the same.
+    """
+    month = Period(clock.baseline.start, clock.midnight)
 
     def build(anomaly_class: str) -> None:
         table = months.table_of(book, anomaly_class)
-        table.add(condense_month(book, anomaly_class, clock), clock.run_time)
+        carried = book.carried_columns(anomaly_class)
+        sources_id = hashlib.sha256(repr(book.sources_of(anomaly_class)).encode()).hexdigest()[:16]
+        previous = table.newest(clock.run_time, carried) if incremental else None
+        if previous and previous.rows.where(F.col("sources_id") == sources_id).isEmpty():
+            previous = None
+        labels = {
+            "uuid": stable_id(moment(clock.run_time), *SOURCE_ID, F.array(*carried)),
+            "sources_id": F.lit(sources_id),
+        }
+        table.add(condense(book, anomaly_class, month, previous).withColumns(labels), clock.run_time)
         table.expire(clock.run_time)
 
-    classes = [name for name in book.classes if name in book.month_tables]
-    run_concurrently(book.spark, build, classes)
-    return classes
+    run_concurrently(book.spark, build, book.classes_with_month_table)
 
 
-def baseline_build(
-    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
-) -> DataFrame:
-    """Run the nightly job and return what it stored, with each class's carried columns as one list."""
-    book = load_rulebook(spark, data_dir)
-    months = MonthStore(output or scratch_path(spark, "month-tables"))
+def stored_builds(book: RuleBook, clock: RunClock, months: MonthStore) -> DataFrame:
+    """What one run stored in all month tables, with each class's carried columns as one list."""
 
     def stored(anomaly_class: str) -> DataFrame:
         build = months.table_of(book, anomaly_class).read(clock.run_time)
@@ -113,6 +154,30 @@ def baseline_build(
             "uuid",
         )
 
-    built = build_month_tables(book, clock, months)
-    filled = [name for name in built if clock.run_time in months.table_of(book, name).builds()]
-    return stack_or_empty(spark, run_concurrently(spark, stored, filled), MONTH_ROWS_SCHEMA)
+    builds = run_concurrently(book.spark, stored, book.classes_with_month_table)
+    return stack_or_empty(book.spark, builds, MONTH_ROWS_SCHEMA)
+
+
+def baseline_build(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Condense the past month of every source into its class's month table, and return what was stored."""
+    book = load_rulebook(spark, data_dir)
+    months = MonthStore(output or scratch_path(spark, "month-tables"))
+    build_month_tables(book, clock, months)
+    return stored_builds(book, clock, months)
+
+
+def baseline_build_incremental(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Make the month tables from last night's and one day of events, and return what was stored.
+
+    Last night's tables are built first if ``output`` does not exist yet.
+    """
+    book = load_rulebook(spark, data_dir)
+    months = MonthStore(output or scratch_path(spark, "month-tables"))
+    if not Folder(spark, months.root).exists():
+        build_month_tables(book, clock.earlier(timedelta(days=1)).at(NIGHTLY_BUILD), months)
+    build_month_tables(book, clock, months, incremental=True)
+    return stored_builds(book, clock, months).drop("uuid")

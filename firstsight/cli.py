@@ -26,11 +26,12 @@ from firstsight.plans.rulebook import UNROUTED, RuleBook
 from firstsight.scratch import scratch_scope
 from firstsight.session import build_session
 from firstsight.settings import SITE_ZONE
-from firstsight.sinks.anomalies import REVIEW_ORDERS, RoutedAnomalies, in_review_order
+from firstsight.sinks.anomalies import REVIEW_ORDERS, RoutedAnomalies, review_order
 from firstsight.sinks.marks import MarkTable
 from firstsight.sinks.tables import superseded_versions
 from firstsight.sources.catalogs import CatalogStore, configured_connections, register_catalog
 from firstsight.sources.configs import MONTH, REALTIME, WRITE, read_config_files
+from firstsight.sources.marks import marks_in_files, read_mark_files
 from firstsight.sources.rules import read_rule_file
 from firstsight.sources.stores import EventStore, FolderStore
 from firstsight.streaming.job import StreamStore
@@ -63,7 +64,8 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
 def baseline(spark: SparkSession, options: argparse.Namespace) -> None:
     """Condense the past month into the month tables. Schedule it once a night."""
     book = _book(_store(spark, options, options.events[0]), options)
-    build_month_tables(book, RunClock(options.run_time), _months(options))
+    book = book.without_context() if options.keys_only else book
+    build_month_tables(book, RunClock(options.run_time), _months(options), options.incremental)
 
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,26 +81,35 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
             sink = catalog_sink(book, _store(spark, options, CATALOGS), child_path(anomalies, UNROUTED))
         else:
             sink = RoutedAnomalies.under(book, anomalies)
-        return DetectionJob(book, sink, MarkTable(spark, child_path(options.state, "marks")), _months(options))
+        return DetectionJob(book, sink, _marks(spark, options), _months(options))
 
     served = find_with_failover(stores, lambda store: job_on(store).find(clock))
     job = job_on(stores[served.store])
     job.commit(served.findings, clock)
     if options.show:
         raised = job.sink.read().where((F.col("run_day") == clock.day) & (F.col("run_time") == moment(clock.run_time)))
-        in_review_order(raised, options.show).select("ts", "anomaly", "product", "key_values").show(truncate=False)
+        raised.orderBy(review_order(options.show)).select("ts", "anomaly", "product", "key_values").show(truncate=False)
+
+
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over marks from a folder of JSON files, so that detection resumes from there. None moves backwards."""
+    book = RuleBook.configured(_store(spark, options, options.events[0]), _configs(spark, options))
+    files = read_mark_files(spark, options.mark_files, {source.mark_key for source in book.sources})
+    _marks(spark, options).advance(marks_in_files(files))
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the never-seen rules continuously on the files that arrive in a folder of event tables."""
+    """Run the never-seen rules on the files that arrive in a folder of event tables, until midnight. Start it daily."""
     folder = options.events[0]
     book = _book(FolderStore(spark, folder), options)
     clock = RunClock(options.run_time)
     job = RuleBookStream(book, StreamStore(spark, folder), child_path(options.state, f"stream-{clock.day}"), clock)
-    if options.once:
-        job.catch_up()
-    else:
-        job.start(timedelta(seconds=options.every)).awaitTermination()
+    if not job.book.sources:
+        raise SystemExit("nothing to watch: no never-seen rule has a source with a baseline")
+    rest_of_day = clock.midnight + timedelta(days=1) - _now()
+    if not options.once and rest_of_day > timedelta(0):
+        job.run_for(rest_of_day, timedelta(seconds=options.every))
+    job.catch_up()
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,6 +150,10 @@ def _months(options: argparse.Namespace) -> MonthStore:
     return MonthStore(child_path(options.state, "months"))
 
 
+def _marks(spark: SparkSession, options: argparse.Namespace) -> MarkTable:
+    return MarkTable(spark, child_path(options.state, "marks"))
+
+
 def _store(spark: SparkSession, options: argparse.Namespace, location: str) -> EventStore:
     if location.startswith(ARCHIVE_PREFIX):
         return ArchiveStore(spark, location.removeprefix(ARCHIVE_PREFIX))
@@ -198,13 +213,19 @@ def _parser() -> argparse.ArgumentParser:
 
     deployment = _deployment_options()
     command(validate, deployment)
-    command(baseline, deployment)
+
+    add = command(baseline, deployment)
+    add("--incremental", action="store_true", help="start from the previous build and read only the events since")
+    add("--keys-only", action="store_true", help="leave out the context columns, which detection does not need")
 
     add = command(detect, deployment)
     add("--baseline-until", choices=["midnight", "recent_window"], default="midnight")
     add("--write-to-catalogs", action="store_true", help="append anomalies to database tables, not to --state")
     add("--show", choices=REVIEW_ORDERS, help="print the first of the run's anomalies in this order")
 
+    add = command(adopt, deployment)
+    add("--mark-files", required=True, help="a folder with a subfolder DATABASE_read_TABLE for each source")
+
     add = command(watch, deployment)
     add("--every", type=int, default=300, metavar="SECONDS", help="how often to look for new files")
     add("--once", action="store_true", help="process what has arrived, then stop")

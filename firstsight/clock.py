@@ -1,18 +1,21 @@
 """The periods that one run compares, all derived from a single explicit run time."""
 
 from dataclasses import dataclass, replace
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.keys import any_of
+from firstsight.functions.keys import all_of, any_of
 from firstsight.functions.quoting import time_literal
 from firstsight.functions.times import LATENESS_LIMIT, months_before
-from firstsight.settings import DEFAULT_RUN_TIME
+from firstsight.settings import DEFAULT_RUN_TIME, SITE_ZONE
 
 TICK = timedelta(microseconds=1)
+# Where ``ts`` is computed from a stored instant, that instant is kept under this name.
+ARRIVAL_INSTANT = "ts_instant"
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,31 @@ class Period:
         first, last = self.start or datetime.min, self.end or datetime.max
         return F.expr(f"event_day BETWEEN DATE '{first.date()}' AND DATE '{last.date()}'")
 
+    def holds_instant(self) -> Column:
+        """Whether an ``ARRIVAL_INSTANT`` can lie in the period, even if a bound is in an hour that clocks repeat."""
+
+        def readings(bound: datetime) -> list[datetime]:
+            return [bound.replace(tzinfo=ZoneInfo(SITE_ZONE), fold=fold).astimezone(UTC) for fold in (0, 1)]
+
+        tests = []
+        if self.start:
+            tests.append(F.col(ARRIVAL_INSTANT) >= min(readings(self.start)))
+        if self.end:
+            tests.append(F.col(ARRIVAL_INSTANT) <= max(readings(self.end)))
+        return all_of(tests)
+
 
 ALL_TIME = Period()
 
 
 def within(events: DataFrame, *periods: Period) -> DataFrame:
-    """The rows in any of the periods. Of a table laid out by ``event_day``, other days are not opened."""
+    """The rows in any of the periods.
+
+    The bounds are repeated for the day partition and the stored instant of a table that has them, so that the
+    storage can skip all other rows.
+    """
+    if ARRIVAL_INSTANT in events.columns:
+        events = events.where(any_of(period.holds_instant() for period in periods))
     if "event_day" in events.columns:
         events = events.where(any_of(period.holds_day() for period in periods))
     return events.where(any_of(period.holds() for period in periods))

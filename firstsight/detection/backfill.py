@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import Period, within
-from firstsight.functions.times import is_timely, months_before
-from firstsight.operators.daily import daily_novelty, with_day_has_baseline
+from firstsight.functions.times import event_day, is_timely, months_before
+from firstsight.operators.daily import first_days, new_key_days, with_day_has_baseline
+from firstsight.operators.joins import join_on
 from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, MAIL_PAIR, WINDOWS_EVENTS
@@ -24,7 +25,7 @@ def novelty_backfill(
     if day:
         mail = within(mail, Period.of_days(months_before(day), day))
     earliest = F.min(F.when(is_timely(), F.struct("ts", "record_id", "message_id"))).alias("earliest")
-    unseen = daily_novelty(mail, MAIL_PAIR, earliest).where(~F.col("known") & F.isnotnull("earliest"))
+    unseen = new_key_days(mail, MAIL_PAIR, earliest).where("timely")
     anomalies = (
         with_day_has_baseline(unseen.where(F.col("event_day") == day) if day else unseen, mail)
         .where("has_baseline")
@@ -38,15 +39,17 @@ def novelty_backfill(
 def missed_novelty_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """New logon pairs that entered the baseline without an alert, because all their first events came too late."""
     logons = WINDOWS_EVENTS.read(spark, data_dir)
-    late_records = F.count_distinct(F.when(~is_timely(), F.col("record_id"))).alias("late_records")
-    from_this_day_on = Window.partitionBy(ACCOUNT_HOST).orderBy(F.desc("event_day"))
+    pair_day = ["event_day", *ACCOUNT_HOST]
+    from_this_month_on = Window.partitionBy(ACCOUNT_HOST).orderBy(F.desc("event_day"))
     missed = (
-        daily_novelty(logons, ACCOUNT_HOST, late_records)
-        .withColumn("next_timely_ts", F.min("first_timely").over(from_this_day_on))
-        .where(~F.col("known") & F.isnull("first_timely"))
+        first_days(logons, ACCOUNT_HOST)
+        .withColumn("next_timely_ts", F.min("first_timely").over(from_this_month_on))
+        .where(~F.col("known") & ~F.col("timely"))
     )
+    late = logons.where(~is_timely()).groupBy(event_day(), *ACCOUNT_HOST)
+    counted = join_on(missed, late.agg(F.count_distinct("record_id").alias("late_records")), pair_day)
     return (
-        with_day_has_baseline(missed, logons)
+        with_day_has_baseline(counted, logons)
         .where("has_baseline")
-        .select("event_day", *ACCOUNT_HOST, F.col("first_arrival").alias("ts"), "late_records", "next_timely_ts")
+        .select(*pair_day, F.col("first_arrival").alias("ts"), "late_records", "next_timely_ts")
     )

@@ -1,11 +1,11 @@
 """Single runs of the detection job."""
 
-from datetime import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.baselines.month_tables import MonthStore, build_month_tables
+from firstsight.baselines.month_tables import NIGHTLY_BUILD, MonthStore, build_month_tables
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import DetectionJob, find_anomalies
 from firstsight.detection.standard_rules import MAIL_CONTEXT, NEW_RECIPIENT
@@ -19,7 +19,6 @@ from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.marks import marks_in_files
 from firstsight.sources.stores import FolderStore, read_table
 
-NIGHTLY_BUILD = time(2, 0)
 REPORTED = [*RULE_KEY, "anomaly", "target_value", "ts"]
 
 
@@ -60,6 +59,15 @@ def detect_with_month_table(
     return job.sink.read().select(*REPORTED, "baseline_from")
 
 
+def detect_without_repeats(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """Run all never-seen rules against a baseline that reaches up to the recent window.
+
+    A key is then new in a single run of the day, also for a consumer that keeps no anomaly table to compare with.
+    """
+    book = load_rulebook(spark, data_dir).only(LISTLIKE).without_context()
+    return find_anomalies(book, replace(clock, baseline_until="recent_window")).anomalies.select(*REPORTED)
+
+
 def mail_new_recipients(
     spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firstsight.functions.quoting import quoted
+
 # 2 ** 14 registers: at most 16 kB per sketch, and a standard error below one percent.
 SKETCH_PRECISION = 14
 
@@ -29,12 +31,14 @@ def look_up(table: Mapping[str, object], key: Column, value_type: str = "string"
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of a key. Spark's hashes skip nulls, so their positions are hashed too."""
-    return F.xxhash64(*keys, *[F.isnull(key) for key in keys])
+    names = [quoted(key) for key in keys]
+    parts = [*names, *(f"{name} IS NULL" for name in names)]
+    return F.expr(f"xxhash64({', '.join(parts)})")
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """A mergeable HyperLogLog sketch of a group's values. Hashing first makes null and empty text count."""
-    return F.hll_sketch_agg(F.xxhash64(value), SKETCH_PRECISION)
+def distinct_sketch(*keys: str) -> Column:
+    """A mergeable HyperLogLog sketch of a group's keys. Hashing first makes null and empty text count."""
+    return F.hll_sketch_agg(key_hash(keys), SKETCH_PRECISION)
 
 
 def stable_id(*parts: Column | str) -> Column:

@@ -42,6 +42,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(18, 6)")).cast("long")
 
 
+def in_seconds(length: timedelta) -> str:
+    """A length as the text that windows, watermarks and triggers take."""
+    return f"{int(length.total_seconds())} seconds"
+
+
 def slot_number(ts: Column, length: timedelta) -> Column:
     """Which slot of the given length, counted from the epoch, a time falls into."""
     return F.floor(seconds_between(moment(EPOCH), ts) / length.total_seconds())

@@ -7,7 +7,7 @@ from firstsight.intake import accounting, archive, lateness, profiles
 from firstsight.models import outliers, peers, triage
 from firstsight.plans import reports
 from firstsight.sources import configs, rules
-from firstsight.streaming import novelty, summaries, threshold, tunnels
+from firstsight.streaming import ingest, novelty, summaries, threshold, tunnels, windows
 from firstsight.triage import directory, mail, overview, sequences
 from firstsight.tuning import backtests, design, sizing
 
@@ -19,6 +19,7 @@ JOBS = {
         edits.baseline_add_field,
         edits.baseline_purge_malicious,
         month_tables.baseline_build,
+        month_tables.baseline_build_incremental,
         refresh.baseline_refresh_retention,
         refresh.baseline_roll_forward,
         sketches.approx_novelty_screen,
@@ -39,6 +40,7 @@ JOBS = {
         runs.detect_first_run,
         runs.detect_resume_from_marks,
         runs.detect_with_month_table,
+        runs.detect_without_repeats,
         runs.mail_new_recipients,
         runs.threshold_rules,
         runs.anomaly_sink_routing,
@@ -65,17 +67,22 @@ JOBS = {
         reports.class_field_pool,
         configs.source_config_load,
         rules.rules_load,
+        ingest.stream_ingest_routing,
+        novelty.stream_new_recipients,
+        novelty.stream_rolling_novelty,
         novelty.stream_all_rules,
         summaries.stream_five_minute_occurrence,
         summaries.stream_baseline_upsert,
         threshold.stream_sliding_threshold,
         tunnels.stream_vpn_logon_match,
+        windows.stream_window_alerts,
         directory.grant_before_new_host,
         directory.unit_peer_novelty,
         mail.anomaly_actor_context,
         mail.anomaly_digest_by_actor,
         mail.novelty_reasons,
         overview.anomaly_feed_newest_first,
+        overview.anomalies_by_actor,
         overview.cross_class_actor_alerts,
         overview.anomaly_incidents,
         sequences.new_address_then_new_host,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import ALL_TIME
 from firstsight.folders import child_path
 from firstsight.functions.names import company_account, is_named
-from firstsight.operators.daily import daily_novelty
+from firstsight.operators.daily import new_key_days
 from firstsight.operators.joins import join_on
 from firstsight.operators.ranking import number_rows
 from firstsight.plans.rulebook import RuleBook, load_rulebook
@@ -28,9 +28,9 @@ WARM_UP_DAYS = 7
 def daily_anomaly_counts(book: RuleBook) -> DataFrame:
     """Per account, day and never-seen rule whose actor is an account: the ``anomalies`` it would have raised."""
     book = book.only(LISTLIKE).where(lambda rule: rule.targets_an_account)
-    unseen = with_rule_details(daily_novelty(rule_rows(book, ALL_TIME), RULE_KEY).where(~F.col("known")), book)
+    unseen = with_rule_details(new_key_days(rule_rows(book, ALL_TIME), RULE_KEY), book)
     counts = unseen.groupBy(*RULE_SCOPE, company_account("target_value").alias("account"), "event_day")
-    counts = materialize(counts.agg(F.count("first_timely").alias("anomalies")), "daily-anomalies")
+    counts = materialize(counts.agg(F.count_if("timely").alias("anomalies")), "daily-anomalies")
     starts = counts.groupBy(RULE_SCOPE).agg(F.min("event_day").alias("first_day"))
     return (
         counts.join(F.broadcast(starts), RULE_SCOPE)

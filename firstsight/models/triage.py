@@ -17,8 +17,8 @@ from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import local_frame
 from firstsight.functions.names import folded, mail_domain
 from firstsight.functions.times import event_day, moment
-from firstsight.operators.daily import daily_novelty
-from firstsight.operators.joins import join_on
+from firstsight.operators.daily import new_key_days
+from firstsight.operators.joins import join_on, narrow_to
 from firstsight.scratch import materialize, scratch_path
 from firstsight.settings import MAIL_DOMAIN
 from firstsight.sinks.tables import stored_as
@@ -62,8 +62,9 @@ def _facets() -> dict[str, Column]:
 def mail_alerts(mail: DataFrame) -> DataFrame:
     """The records whose pair is absent from their day's baseline, once each."""
     records = mail.select("record_id", "ts", event_day(), *MAIL_PAIR, "client_hostname", "event_id", "total_bytes")
-    unseen = daily_novelty(mail, MAIL_PAIR).where(~F.col("known"))
-    return join_on(records, unseen, [*MAIL_PAIR, "event_day"], "left_semi").distinct()
+    pair_day = [*MAIL_PAIR, "event_day"]
+    unseen = materialize(new_key_days(mail, MAIL_PAIR).select(pair_day), "new-pairs")
+    return join_on(narrow_to(records, unseen, pair_day, unseen.count()).distinct(), unseen, pair_day, "left_semi")
 
 
 def alert_features(alerts: DataFrame, mail: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Novelty for every day of history at once, each day judged by its own trailing month.
 
-A day's baseline runs from one calendar month before its midnight through that midnight. Whether a key is in
-it follows from the key's previous active day, so no month is ever joined to a day. A window here holds at
-most one row per calendar day, however hot the key.
+A day's baseline runs from one calendar month before its midnight through that midnight. It thus holds all earlier
+days of the same calendar month, and a key can be new only on its first day in a month. History is reduced to one row
+per key and month, which is compared with the key's previous row. No month is ever joined to a day, and a window holds
+twelve rows a year, however hot the key.
 """
 
 from collections.abc import Sequence
@@ -11,37 +12,78 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.times import event_day, is_timely
-from firstsight.operators.joins import join_on, narrow_to
+from firstsight.operators.joins import narrow_to, with_match_flag
 from firstsight.scratch import materialize
 
+DAYS_OF_A_MONTH = "sequence(1, 31)"
 
-def key_days(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """One row per key and ``event_day``, with its ``first_arrival`` and, if there is one, ``first_timely``."""
-    return events.groupBy(*keys, event_day()).agg(
-        F.min("ts").alias("first_arrival"), F.min(F.when(is_timely(), F.col("ts"))).alias("first_timely"), *measures
+
+def key_months(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per key and calendar month, with its ``first_arrival``, ``last_arrival`` and ``first_timely``.
+
+    ``event_day`` is the day of the first arrival, and ``timely`` tells whether the key had a timely row on that day.
+    """
+    months = events.groupBy(*keys, F.trunc(event_day(), "month").alias("month")).agg(
+        F.min("ts").alias("first_arrival"),
+        F.max("ts").alias("last_arrival"),
+        F.min(F.when(is_timely(), F.col("ts"))).alias("first_timely"),
+        *measures,
     )
+    first_day = F.col("first_arrival").cast("date")
+    timely = F.col("first_timely").cast("date").eqNullSafe(first_day)
+    return months.withColumns({"event_day": first_day, "timely": timely})
+
 
+def in_days_baseline(keys: Sequence[str], until: str = "last_arrival") -> Column:
+    """Whether the baseline of a row's ``event_day`` has its key.
 
-def in_days_baseline(keys: Sequence[str]) -> Column:
-    """For one row per key and day: whether that day's baseline has the key."""
-    previous_day = F.lag("event_day").over(Window.partitionBy(*keys).orderBy("event_day"))
+    Each row stands for the key's arrivals from ``first_arrival``, which is on that day, to the column ``until``.
+    """
+    previous_day = F.lag(until).over(Window.partitionBy(*keys).orderBy("event_day")).cast("date")
     seen_in_month = F.coalesce(previous_day >= F.add_months("event_day", -1), F.lit(False))
     return seen_in_month | (F.col("first_arrival") == F.col("event_day").cast("timestamp_ntz"))
 
 
-def daily_novelty(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """``key_days`` with ``known``, which tells whether the day's baseline has the key."""
-    return key_days(events, keys, *measures).withColumn("known", in_days_baseline(keys))
+def first_days(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``key_months`` with ``known``, which tells whether the baseline of ``event_day`` has the key."""
+    return key_months(events, keys, *measures).withColumn("known", in_days_baseline(keys))
+
+
+def new_key_days(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Every key and ``event_day`` on which it occurs although the day's baseline lacks it."""
+    return first_days(events, keys, *measures).where(~F.col("known"))
+
+
+def active_key_days(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key and ``event_day`` on which it occurs, with ``known`` and ``timely``.
+
+    ``first_arrival`` is that of the month. The days travel through the shuffles as the bits of one number.
+    """
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(event_day()))
+    months = first_days(
+        events,
+        keys,
+        F.bit_or(day_bit).alias("active_days"),
+        F.bit_or(F.when(is_timely(), day_bit).otherwise(0)).alias("timely_days"),
+    )
+    days = months.withColumn("day", F.explode(F.expr(DAYS_OF_A_MONTH))).where(F.bit_get("active_days", "day") == 1)
+    return days.select(
+        *keys,
+        "first_arrival",
+        F.date_add("month", F.col("day") - 1).alias("event_day"),
+        (F.col("known") | (F.col("day") > F.dayofmonth("event_day"))).alias("known"),
+        (F.bit_get("timely_days", "day") == 1).alias("timely"),
+    )
 
 
-def with_known(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``known`` to a selection of the events, which has the keys and ``event_day``.
+def with_is_new(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_new`` to a selection of the events: whether the baseline of the row's ``event_day`` lacks its key.
 
     While the selection is small, only the history of its own keys is shuffled.
     """
     rows = materialize(rows, "selected-events")
-    history = daily_novelty(narrow_to(events, rows, keys, rows.count()), keys)
-    return join_on(rows, history.select(*keys, "event_day", "known"), [*keys, "event_day"])
+    unseen = new_key_days(narrow_to(events, rows, keys, rows.count()), keys)
+    return with_match_flag(rows, unseen, [*keys, "event_day"], "is_new")
 
 
 def with_day_has_baseline(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -50,4 +92,5 @@ def with_day_has_baseline(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     The broadcast side has one row per calendar day.
     """
     days = arrivals.groupBy(event_day()).agg(F.min("ts").alias("first_arrival"))
-    return rows.join(F.broadcast(days.select("event_day", in_days_baseline([]).alias("has_baseline"))), "event_day")
+    judged = days.select("event_day", in_days_baseline([], until="event_day").alias("has_baseline"))
+    return rows.join(F.broadcast(judged), "event_day")

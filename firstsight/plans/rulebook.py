@@ -134,6 +134,10 @@ class RuleBook:
     def only(self, kind: str) -> "RuleBook":
         return self.where(lambda rule: rule.kind == kind)
 
+    def without_context(self) -> "RuleBook":
+        """The same rules, carrying their keys only."""
+        return replace(self, rules=[replace(rule, context_fields=()) for rule in self.rules])
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
@@ -143,6 +147,10 @@ class RuleBook:
         """The classes that have a rule."""
         return _unique(rule.anomaly_class for rule in self.rules)
 
+    @property
+    def classes_with_month_table(self) -> list[str]:
+        return [name for name in self.classes if name in self.month_tables]
+
     @property
     def watched_sources(self) -> list[Source]:
         """The sources that some rule applies to."""

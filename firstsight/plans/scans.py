@@ -23,6 +23,7 @@ SOURCE_ID = ["anomaly_class", "product", "source_table"]
 SOURCE_SCHEMA = "anomaly_class string, product string, source_table string, database_name string"
 RULE_SCOPE = ["anomaly_code", "product"]
 RULE_KEY = [*RULE_SCOPE, "key_values"]
+RULE_KEY_SCHEMA = "anomaly_code string, product string, key_values array<string>"
 RULE_ROW_SCHEMA = (
     "record_id bigint, ts timestamp_ntz, end_time timestamp_ntz, "
     "anomaly_code string, key_values array<string>, context_values array<string>"
@@ -74,8 +75,7 @@ def rule_rows_by_source(book: RuleBook, periods_of: Callable[[Source], Sequence[
 
 def rule_rows(book: RuleBook, *periods: Period) -> DataFrame:
     """``RULE_KEY``, ``ts`` and ``end_time`` for each event in the periods and each rule of its class."""
-    keys_only = replace(book, rules=[replace(rule, context_fields=()) for rule in book.rules])
-    return rule_rows_by_source(keys_only, lambda _: periods).select(*RULE_KEY, "ts", "end_time")
+    return rule_rows_by_source(book.without_context(), lambda _: periods).select(*RULE_KEY, "ts", "end_time")
 
 
 def with_rule_details(keyed: DataFrame, book: RuleBook) -> DataFrame:

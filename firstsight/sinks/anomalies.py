@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack_or_empty
 from firstsight.plans.rulebook import Rule, RuleBook
-from firstsight.plans.scans import RULE_SCOPE
+from firstsight.plans.scans import RULE_KEY, RULE_SCOPE
 from firstsight.scratch import materialize
 from firstsight.session import run_concurrently
 from firstsight.sinks.tables import Appendable, AppendTable
@@ -91,7 +91,7 @@ def as_columns(anomalies: DataFrame, rule: Rule) -> DataFrame:
     return anomalies.where(F.col("anomaly_code") == rule.code).withColumns({**keys, **context})
 
 
-def in_review_order(anomalies: DataFrame, order: str = "newest") -> DataFrame:
-    """Sort anomalies newest first, or by actor and newest first within each actor."""
+def review_order(by: str) -> list[Column | str]:
+    """Sort keys that put the ``newest`` anomalies first, or go by ``actor`` and newest first within each."""
     leading = {"newest": [F.desc("ts"), "target_value"], "actor": ["target_value", F.desc("ts")]}
-    return anomalies.orderBy(*leading[order], "uuid")
+    return [*leading[by], *RULE_KEY]

@@ -103,7 +103,7 @@ class VersionedTable:
         return next(self._complete_versions(), None) is not None
 
     def partitions(self) -> list[str]:
-        """The values of the partitions that have rows, as sorted text."""
+        """The values of the partitions that have files, as sorted text."""
         return sorted(value for value, folder in self._live_folders().items() if Folder(self.spark, folder).names())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -124,6 +124,12 @@ class VersionedTable:
         _writer(rows, self.partition_by).parquet(version.path)
         self._publish(version, partitions)
 
+    def replace_partition(self, rows: DataFrame, value: object) -> None:
+        """Replace one partition by rows that lack the partition column. They are written without a shuffle."""
+        version = Folder(self.spark, self.path).next_version()
+        _writer(rows).parquet(f"{version.path}/{self.partition_by}={value}")
+        self._publish(version, [value])
+
     def drop_partitions(self, partitions: Iterable[object]) -> None:
         self._publish(Folder(self.spark, self.path).next_version(), partitions)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.clock import ARRIVAL_INSTANT
 from firstsight.functions.frames import collect_bounded
 from firstsight.functions.keys import key_hash
 from firstsight.functions.quoting import quoted
@@ -84,6 +85,8 @@ class CatalogStore(EventStore):
     def table(self, table: str, database: str | None = None) -> DataFrame:
         rows = self.spark.table(self.qualified_name(table, database)).withColumnRenamed(self.time_column, "ts")
         zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        if "ts" in zoned:
+            rows = rows.withColumn(ARRIVAL_INSTANT, F.col("ts"))
         rows = rows.withColumns({name: wall_clock(F.col(name), SITE_ZONE) for name in zoned})
         if "record_id" not in rows.columns:
             rows = rows.withColumn("record_id", key_hash(rows.columns))

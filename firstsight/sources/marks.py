@@ -1,14 +1,16 @@
 """Marks: for each database and table, the arrival time up to which detection has read."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.functions.frames import collect_bounded
+from firstsight.folders import Folder, child_path
+from firstsight.functions.frames import collect_bounded, stack_or_empty, text_columns
 from firstsight.functions.times import wall_clock
 from firstsight.settings import SITE_ZONE
+from firstsight.sources.configs import CATALOG_SUFFIX
 
 Marks = Mapping[tuple[str, str], datetime]
 
@@ -17,6 +19,20 @@ TIME_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:
 MINUTES_BEFORE_OFFSET = r"([T ]\d\d:\d\d)(?=[Z+-])"
 
 
+def read_mark_files(spark: SparkSession, folder: str, tables: Iterable[tuple[str, str]]) -> DataFrame:
+    """``MARK_KEY`` and ``file_text`` of the JSON files in each table's subfolder ``<catalog>_<table>``."""
+
+    def files_of(database: str, table: str) -> DataFrame | None:
+        path = child_path(folder, f"{database.lower()}{CATALOG_SUFFIX}_{table}")
+        if not Folder(spark, path).exists():
+            return None
+        texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+        return texts.select(F.lit(database), F.lit(table), "value").toDF(*MARK_KEY, "file_text")
+
+    found = (files for key in tables if (files := files_of(*key)) is not None)
+    return stack_or_empty(spark, found, text_columns([*MARK_KEY, "file_text"]))
+
+
 def marks_in_files(files: DataFrame, zone: str = SITE_ZONE) -> Marks:
     """The latest readable time among JSON mark files, as site time. Empty and damaged files are passed over."""
     text = F.try_variant_get(F.try_parse_json("file_text"), "$.last_occurrence", "string")

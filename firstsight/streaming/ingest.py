@@ -1,15 +1,15 @@
 """Take in a stream exactly once and route each row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import stack
 from firstsight.functions.times import event_day, is_timely
-from firstsight.scratch import materialize
+from firstsight.scratch import materialize, scratch_path
 from firstsight.session import run_concurrently
 from firstsight.sinks.tables import AppendTable
-from firstsight.sources.feeds import Feed
-from firstsight.streaming.job import StreamJob, days_touched
+from firstsight.sources.feeds import VPN_ATTEMPTS, Feed
+from firstsight.streaming.job import StreamJob, StreamStore, days_touched
 
 ROUTES = ("accepted", "late", "filtered")
 
@@ -39,3 +39,10 @@ class IngestRouting(StreamJob):
 
     def result(self) -> DataFrame:
         return stack(run_concurrently(self.spark, AppendTable.read, self.outputs.values()))
+
+
+def stream_ingest_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the gateway stream exactly once, and list each record with the route that it took."""
+    records = StreamStore(spark, data_dir).table(VPN_ATTEMPTS.table)
+    routed = IngestRouting(records, output or scratch_path(spark, "gateway-intake"), VPN_ATTEMPTS).catch_up()
+    return routed.select("record_id", "ts", "operation", "target_user_name", "route")

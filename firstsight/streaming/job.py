@@ -1,4 +1,4 @@
-"""What all streaming jobs share.
+"""What the streaming jobs that accept rows in any order share.
 
 Security logs arrive days out of order, and no row may be dropped for it. A watermark would have to drop such
 rows, and Spark's state store without one grows for ever. So these jobs keep their state in tables, of which a
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded
+from firstsight.functions.times import in_seconds
 from firstsight.scratch import scratch_scope
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EventStore
@@ -62,9 +63,13 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return child_path(self.folder, name)
 
-    def start(self, every: timedelta) -> StreamingQuery:
-        """Run until stopped, looking for new rows at this interval."""
-        return self._start(processingTime=f"{int(every.total_seconds())} seconds")
+    def run_for(self, duration: timedelta, every: timedelta) -> None:
+        """Look for new rows at an interval, then stop. A batch that is cut short is replayed at the next start."""
+        query = self._start(processingTime=in_seconds(every))
+        try:
+            query.awaitTermination(math.ceil(duration.total_seconds()))
+        finally:
+            query.stop()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the saved position, stop, and return the result."""

@@ -11,13 +11,14 @@ from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
 from firstsight.functions.frames import stack, text_columns
 from firstsight.functions.keys import stable_id
 from firstsight.functions.times import is_timely, months_before
-from firstsight.operators.daily import in_days_baseline, key_days, with_day_has_baseline
+from firstsight.operators.daily import in_days_baseline, key_months, with_day_has_baseline
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, never_seen, occurrences
 from firstsight.plans.rulebook import RuleBook, load_rulebook
-from firstsight.plans.scans import RULE_KEY, rule_rows, with_rule_details, without_cold_products
+from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, rule_rows, with_rule_details, without_cold_products
 from firstsight.plans.validation import LISTLIKE
 from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
+from firstsight.sources.feeds import ACCOUNT_ADDRESS, MAIL, MAIL_PAIR, VPN_ATTEMPTS
 from firstsight.sources.stores import EventStore
 from firstsight.streaming.job import StreamJob, StreamStore
 
@@ -26,7 +27,12 @@ def _after_baseline(clock: RunClock) -> Period:
     return Period(clock.baseline.end + TICK)
 
 
-def _stored_once(keys: DataFrame, path: str) -> DataFrame:
+def live_keys(book: RuleBook, live: EventStore, clock: RunClock) -> DataFrame:
+    """``RULE_KEY`` and ``ts`` for each rule and each timely row of ``live`` that came after the baseline."""
+    return rule_rows(replace(book, store=live), _after_baseline(clock)).where(is_timely()).drop("end_time")
+
+
+def fixed_baseline(keys: DataFrame, path: str) -> DataFrame:
     """The distinct keys as they were stored at the first start, so that a restart uses the same baseline."""
     table = VersionedTable(keys.sparkSession, path, keys.schema)
     if not table.exists():
@@ -50,7 +56,7 @@ class NewKeyAlerts(StreamJob):
         self.details = ["ts", "record_id", *context]
         live = within(events, _after_baseline(clock)).where(is_timely())
         super().__init__(live.select(*self.keys, *self.details), folder)
-        self.baseline = _stored_once(within(history, clock.baseline).select(self.keys), self.path("baseline"))
+        self.baseline = fixed_baseline(within(history, clock.baseline).select(self.keys), self.path("baseline"))
         self.cold_start = self.baseline.isEmpty()
         self.alerts = AppendTable(self.spark, self.path("anomalies"), self._identified(self.events).schema)
 
@@ -74,12 +80,11 @@ class RuleBookStream(StreamJob):
 
     def __init__(self, book: RuleBook, live: EventStore, folder: str, clock: RunClock = DEFAULT_CLOCK):
         self.book = without_cold_products(book.only(LISTLIKE), clock.baseline)
-        keys = rule_rows(replace(self.book, store=live), _after_baseline(clock)).where(is_timely())
-        super().__init__(keys.drop("end_time"), folder)
-        self.baseline = _stored_once(rule_rows(self.book, clock.baseline).select(RULE_KEY), self.path("baseline"))
-        schema = f"anomaly_code string, product string, key_values array<string>, {OCCURRENCE_COLUMNS}"
+        super().__init__(live_keys(self.book, live, clock), folder)
+        self.baseline = fixed_baseline(rule_rows(self.book, clock.baseline).select(RULE_KEY), self.path("baseline"))
+        schema = f"{RULE_KEY_SCHEMA}, {OCCURRENCE_COLUMNS}, anomaly string"
         self.anomalies = UpsertTable(
-            VersionedTable(self.spark, self.path("anomalies"), f"{schema}, anomaly string"),
+            VersionedTable(self.spark, self.path("anomalies"), schema),
             keys=[*RULE_KEY, "anomaly"],
             lowest=["first_occurrence"],
             highest=["last_occurrence"],
@@ -100,7 +105,7 @@ class RuleBookStream(StreamJob):
 class RollingNovelty(StreamJob):
     """Compare each day with the month before it, learning the baseline from the stream itself.
 
-    The stream must deliver whole days in date order. All that is remembered of a key is its latest active day,
+    The stream must deliver whole days in date order. All that is remembered of a key is its latest arrival,
     and only while a coming day's baseline can still reach back to it.
     """
 
@@ -109,7 +114,7 @@ class RollingNovelty(StreamJob):
         super().__init__(events.select(*self.keys, "ts", "end_time"), folder)
         columns = text_columns(keys)
         self.learned = VersionedTable(
-            self.spark, self.path("baseline"), f"{columns}, first_arrival timestamp_ntz, batch_id bigint, through date"
+            self.spark, self.path("baseline"), f"{columns}, last_arrival timestamp_ntz, batch_id bigint, through date"
         )
         self.anomalies = VersionedTable(
             self.spark, self.path("anomalies"), f"event_day date, {columns}, ts timestamp_ntz", "event_day"
@@ -120,26 +125,27 @@ class RollingNovelty(StreamJob):
         progress = learned.select("batch_id", "through").first()
         if progress and progress.batch_id >= batch_id:
             return
-        days = materialize(key_days(batch, self.keys), "batch")
-        first_day, last_day = days.select(F.min("event_day"), F.max("event_day")).first()
+        months = materialize(key_months(batch, self.keys), "batch")
+        last_active_day = F.col("last_arrival").cast("date")
+        first_day, last_day = months.select(F.min("event_day"), F.max(last_active_day)).first()
         if first_day is None:
             return
         if progress and first_day <= progress.through:
             raise ValueError(f"rows of {first_day} arrived after the days through {progress.through} were closed")
 
-        history = stack([days, learned.withColumn("event_day", F.col("first_arrival").cast("date"))])
-        unseen = history.withColumn("known", in_days_baseline(self.keys))
-        unseen = unseen.where(~F.col("known") & F.isnotnull("first_timely"))
-        judged = with_day_has_baseline(unseen, history.select(F.col("first_arrival").alias("ts")))
+        history = stack([months, learned.withColumn("event_day", last_active_day)])
+        unseen = history.withColumn("known", in_days_baseline(self.keys)).where(~F.col("known") & F.col("timely"))
+        arrivals = history.select(F.explode(F.array_compact(F.array("first_arrival", "last_arrival"))).alias("ts"))
+        judged = with_day_has_baseline(unseen, arrivals)
         self.anomalies.replace(
             judged.where("has_baseline").select("event_day", *self.keys, F.col("first_timely").alias("ts"))
         )
 
         # Written last: until then a replay finds the old baseline and replaces the same days once more.
         reach_of_next_day = months_before(last_day + timedelta(days=1))
-        remembered = history.where(F.col("event_day") >= reach_of_next_day).groupBy(self.keys)
+        remembered = history.where(last_active_day >= reach_of_next_day).groupBy(self.keys)
         self.learned.replace(
-            remembered.agg(F.max("first_arrival").alias("first_arrival")).withColumns(
+            remembered.agg(F.max("last_arrival").alias("last_arrival")).withColumns(
                 {"batch_id": F.lit(batch_id).cast("long"), "through": F.lit(last_day)}
             )
         )
@@ -148,6 +154,21 @@ class RollingNovelty(StreamJob):
         return self.anomalies.read()
 
 
+def stream_new_recipients(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Alert once on each pair in the mail stream that the month before the job's first start lacks."""
+    mail, history = MAIL.rows(StreamStore(spark, data_dir)), MAIL.read(spark, data_dir)
+    job = NewKeyAlerts(mail, output or scratch_path(spark, "mail-stream"), history, MAIL_PAIR, ["message_id"], clock)
+    return job.catch_up().select(*MAIL_PAIR, "record_id", "ts", "message_id")
+
+
+def stream_rolling_novelty(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find each day's new remote access addresses in a stream that delivers whole days in date order."""
+    attempts = VPN_ATTEMPTS.rows(StreamStore(spark, data_dir, files_per_batch=None))
+    return RollingNovelty(attempts, output or scratch_path(spark, "rolling-novelty"), ACCOUNT_ADDRESS).catch_up()
+
+
 def stream_all_rules(
     spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:

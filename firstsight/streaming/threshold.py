@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import filled, text_columns
-from firstsight.functions.times import event_day, is_timely, slot_number
+from firstsight.functions.times import event_day, in_seconds, is_timely, slot_number
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
 from firstsight.scratch import materialize, scratch_path
@@ -57,7 +57,7 @@ class SlidingThreshold(StreamJob):
 
 
 def _per_window(sightings: DataFrame) -> DataFrame:
-    window = F.window("first_occurrence", f"{WINDOW.seconds} seconds", f"{SLIDE.seconds} seconds")
+    window = F.window("first_occurrence", in_seconds(WINDOW), in_seconds(SLIDE))
     return sightings.withColumn("window_start", window.start)
 
 

@@ -1,0 +1,61 @@
+"""Five-minute detection on Spark's own streaming state, for feeds that deliver their rows nearly in order."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firstsight.clock import DEFAULT_CLOCK, RunClock
+from firstsight.folders import child_path
+from firstsight.functions.times import EPOCH, in_seconds, moment, seconds_between, wall_clock
+from firstsight.operators.joins import join_on
+from firstsight.operators.novelty import OCCURRENCE_COLUMNS, occurrences
+from firstsight.plans.rulebook import load_rulebook
+from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, rule_rows, without_cold_products
+from firstsight.plans.validation import LISTLIKE
+from firstsight.scratch import scratch_path
+from firstsight.sinks.tables import AppendTable
+from firstsight.streaming.job import StreamStore
+from firstsight.streaming.novelty import fixed_baseline, live_keys
+
+WINDOW_ALERT_SCHEMA = f"window_start timestamp_ntz, {RULE_KEY_SCHEMA}, {OCCURRENCE_COLUMNS}"
+
+
+def closed_window_alerts(keys: DataFrame, baseline: DataFrame, length: timedelta, patience: timedelta) -> DataFrame:
+    """From a stream of ``RULE_KEY`` and ``ts``: one row per window and key that the static baseline lacks.
+
+    A window is judged once, when the stream has moved ``patience`` past its end, and its state is then freed. Rows
+    that come later still are not counted. Grouping comes first, so a hot key reaches the join as a single row.
+    """
+    # A watermark needs an instant. Reading site time as UTC gives one that no time zone setting can shift.
+    instant = F.timestamp_seconds(seconds_between(moment(EPOCH), F.col("ts")))
+    watched = keys.withColumn("instant", instant).withWatermark("instant", in_seconds(patience))
+    windows = occurrences(watched, [F.window("instant", in_seconds(length)), *RULE_KEY])
+    return join_on(windows, baseline, RULE_KEY, "left_anti").select(
+        wall_clock(F.col("window.start"), "UTC").alias("window_start"), *RULE_KEY, "first_occurrence", "last_occurrence"
+    )
+
+
+def stream_window_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    patience: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """For each finished five-minute window since the baseline, the keys of all never-seen rules that it lacks.
+
+    A key is reported for every window in which it is active. Windows that are still open follow when the job is run
+    again with the same ``output``.
+    """
+    book = without_cold_products(load_rulebook(spark, data_dir).only(LISTLIKE), clock.baseline)
+    output = output or scratch_path(spark, "window-alerts")
+    table = AppendTable(spark, child_path(output, "alerts"), WINDOW_ALERT_SCHEMA)
+    if book.sources:
+        baseline = fixed_baseline(rule_rows(book, clock.baseline).select(RULE_KEY), child_path(output, "baseline"))
+        # A backlog is taken in one batch, or its newest file could close the windows of the others.
+        keys = live_keys(book, StreamStore(spark, data_dir, files_per_batch=None), clock)
+        writer = closed_window_alerts(keys, baseline, clock.recent_length, patience).writeStream.format("parquet")
+        writer = writer.option("checkpointLocation", child_path(output, "position")).trigger(availableNow=True)
+        writer.start(table.path).awaitTermination()
+    return table.read()

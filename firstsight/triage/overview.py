@@ -1,4 +1,4 @@
-"""Today's anomalies of all rules, arranged for review."""
+"""The anomalies of all rules, arranged for review."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, RunClock
+from firstsight.detection.job import find_anomalies
 from firstsight.detection.today import todays_anomalies
 from firstsight.functions.frames import filled
 from firstsight.functions.names import company_account, is_named
@@ -16,6 +17,7 @@ from firstsight.operators.sessions import number_sessions
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY
 from firstsight.scratch import scratch_path
+from firstsight.sinks.anomalies import review_order
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -28,11 +30,18 @@ def anomaly_feed_newest_first(
     Reading the files in the order of their names gives the feed in order.
     """
     anomalies = todays_anomalies(load_rulebook(spark, data_dir), clock).select(*RULE_KEY, "target_value", "ts")
-    feed = number_rows(anomalies, [F.desc("ts"), "target_value", *RULE_KEY], "feed_position")
+    feed = number_rows(anomalies, review_order("newest"), "feed_position")
     feed.write.options(**JSON_OPTIONS).json(output or scratch_path(spark, "feed"))
     return feed
 
 
+def anomalies_by_actor(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """One run's anomalies of both kinds of rule as a numbered queue, in which each actor's stand together."""
+    anomalies = find_anomalies(load_rulebook(spark, data_dir).without_context(), clock).anomalies
+    listed = anomalies.select("target_value", *RULE_KEY, "anomaly", "ts")
+    return number_rows(listed, review_order("actor"), "queue_position")
+
+
 def cross_class_actor_alerts(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """People who are the actor of anomalies in more than one event class today."""
     book = load_rulebook(spark, data_dir).where(lambda rule: rule.targets_an_account)

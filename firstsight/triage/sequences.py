@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.functions.frames import filled
 from firstsight.functions.times import event_day, slot_number
-from firstsight.operators.daily import with_known
+from firstsight.operators.daily import with_is_new
 from firstsight.operators.novelty import new_rows_today, occurrences
 from firstsight.operators.timejoins import asof_join, count_preceding, join_following
 from firstsight.scratch import materialize
@@ -56,7 +56,7 @@ def denials_before_new_address(
 
     counted = count_preceding(grants.select(record).distinct(), denials, ["target_user_name"], look_back, "denied")
     suspects = counted.where(F.col("denied.count") >= min_denials).withColumn("event_day", event_day())
-    new = with_known(suspects, grants, ACCOUNT_ADDRESS).where(~F.col("known"))
+    new = with_is_new(suspects, grants, ACCOUNT_ADDRESS).where("is_new")
     return count_preceding(new, denials, ACCOUNT_ADDRESS, look_back, "denied_here").select(
         *record,
         F.col("denied.count").alias("denials"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstsight.clock import ALL_TIME
 from firstsight.functions.times import event_day, is_timely, slot_number
-from firstsight.operators.daily import daily_novelty, in_days_baseline, with_day_has_baseline, with_known
+from firstsight.operators.daily import active_key_days, in_days_baseline, with_day_has_baseline, with_is_new
 from firstsight.operators.joins import narrow_to
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details
@@ -20,17 +20,17 @@ from firstsight.sources.reviews import mail_labels
 def rule_backtest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per never-seen rule, product and day: the active keys, and the anomalies and actors it would have raised."""
     book = load_rulebook(spark, data_dir).only(LISTLIKE)
-    keys = with_rule_details(daily_novelty(rule_rows(book, ALL_TIME), RULE_KEY), book)
-    is_new = F.isnotnull("first_timely") & ~F.col("known")
+    keys = with_rule_details(active_key_days(rule_rows(book, ALL_TIME), RULE_KEY), book)
+    is_new = F.col("timely") & ~F.col("known")
     days = keys.groupBy(*RULE_SCOPE, "event_day").agg(
         F.min("first_arrival").alias("first_arrival"),
-        F.count("first_timely").alias("active_keys"),
+        F.count_if("timely").alias("active_keys"),
         F.count_if(is_new).alias("anomalies"),
         F.count_distinct(F.when(is_new, F.struct("target_value"))).alias("actors"),
     )
-    active_days = days.withColumn("cold_start", ~in_days_baseline(RULE_SCOPE)).where(F.col("active_keys") > 0)
+    days = days.withColumn("cold_start", ~in_days_baseline(RULE_SCOPE, until="event_day"))
     raised = [F.when(F.col("cold_start"), 0).otherwise(F.col(name)).alias(name) for name in ("anomalies", "actors")]
-    return active_days.select(*RULE_SCOPE, "event_day", "active_keys", *raised, "cold_start")
+    return days.where(F.col("active_keys") > 0).select(*RULE_SCOPE, "event_day", "active_keys", *raised, "cold_start")
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str, slot: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -70,9 +70,9 @@ def rule_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = materialize(mail_labels(spark, data_dir), "labels")
     records = mail.select("record_id", *MAIL_PAIR, event_day(), is_timely().alias("timely"))
     labelled = narrow_to(records, labels, ["record_id"], labels.count()).distinct().join(labels, "record_id")
-    judged = with_day_has_baseline(with_known(labelled, mail, MAIL_PAIR), mail)
+    judged = with_day_has_baseline(with_is_new(labelled, mail, MAIL_PAIR), mail)
 
-    flagged, malicious = F.col("timely") & F.col("has_baseline") & ~F.col("known"), F.col("malicious")
+    flagged, malicious = F.col("timely") & F.col("has_baseline") & F.col("is_new"), F.col("malicious")
     true_alerts = F.count_if(flagged & malicious)
     return judged.groupBy(F.trunc("event_day", "week").alias("week_start")).agg(
         true_alerts.alias("true_alerts"),

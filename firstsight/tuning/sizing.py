@@ -12,10 +12,13 @@ from firstsight.functions.keys import distinct_sketch
 from firstsight.functions.times import moment
 from firstsight.operators.novelty import first_in, key_presence, last_in
 from firstsight.plans.rulebook import Source, load_rulebook
-from firstsight.plans.scans import RULE_SCOPE, rule_rows, scan_sources, with_rule_details
+from firstsight.plans.scans import RULE_SCOPE, scan_sources
 from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, MAIL_PAIR, WINDOWS_EVENTS
 
 HORIZON_DAYS = (1, 3, 7, 14, 21, 30, 45)
+SKETCH_SCHEMA = "anomaly_code string, source_rows bigint, keys binary, actors binary"
+# The sketches of all scanning tasks are first merged in this many groups, so that no task has to merge them all.
+MERGE_GROUPS = 256
 
 
 def baseline_size_report(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
@@ -48,11 +51,25 @@ def baseline_size_report(spark: SparkSession, data_dir: str, clock: RunClock = D
 def approx_rule_cardinality(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Estimate the keys and actors in each rule's baseline. Only sketches are shuffled, and no keys."""
     book = load_rulebook(spark, data_dir)
-    month = with_rule_details(rule_rows(book, clock.baseline), book)
-    estimates = month.groupBy(RULE_SCOPE).agg(
-        F.count("*").alias("source_rows"),
-        F.hll_sketch_estimate(distinct_sketch(F.to_json("key_values"))).alias("approx_keys"),
-        F.hll_sketch_estimate(distinct_sketch("target_value")).alias("approx_actors"),
+
+    def sketches(source: Source) -> DataFrame:
+        per_rule = [
+            F.struct(
+                F.lit(rule.code).alias("anomaly_code"),
+                F.count("*").alias("source_rows"),
+                distinct_sketch(*rule.key_fields).alias("keys"),
+                distinct_sketch(rule.target_field).alias("actors"),
+            )
+            for rule in book.rules_of(source.anomaly_class)
+        ]
+        shares = within(source.feed.rows(book.store), clock.baseline).groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        return shares.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+
+    shares = scan_sources(book, book.watched_sources, sketches, SKETCH_SCHEMA)
+    estimates = shares.groupBy(RULE_SCOPE).agg(
+        F.sum("source_rows").alias("source_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("actors")).alias("approx_actors"),
     )
     applications = [(rule.code, product) for rule, product in book.applications]
     everything = local_frame(spark, applications, "anomaly_code string, product string")

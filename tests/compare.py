@@ -1,6 +1,8 @@
-"""Compare a job's result with what DuckDB computes from the same files."""
+"""Look at results, plans and stored files, and compare results with what DuckDB computes from the same tables."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,11 +31,28 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return in_order(connection.sql(sql).fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """The Parquet files at any depth, each with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*.parquet")}
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         assert frame.columns == relation.columns
         expected = in_order(relation.fetchall())
+    assert expected, "these tables give the statement nothing to return"
     actual = rows_of(frame)
     for found, wanted in zip(actual, expected):
         assert found == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)

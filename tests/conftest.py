@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -19,7 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Not the site's zone, and one that changes to summer time within the tested month: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # The tests run much code once each, which the JVM's quick compiler suits best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)
@@ -28,6 +31,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes settings of the session until the test ends."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(before)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Seven weeks of a small company's logs."""

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from firstsight.sources.schemas import EVENT_SCHEMAS
 
@@ -63,13 +64,12 @@ class Site:
     def __init__(self, folder: Path):
         self.folder = folder
         self.path = str(folder)
-        self._file_numbers = count()
 
     def add(self, table: str, rows: Iterable[Mapping]) -> "Site":
         folder = self.folder / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(list(rows), SCHEMAS[table])
-        pq.write_table(content, folder / f"part-{next(self._file_numbers):05d}.parquet")
+        pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
         return self
 
     def configure(self, rules: Sequence[str], **configs: Mapping | str) -> "Site":
