@@ -143,7 +143,7 @@ def _configs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _book(store: EventStore, options: argparse.Namespace) -> RuleBook:
     book = RuleBook.configured(store, _configs(store.spark, options))
-    return book.with_rule_file(read_rule_file(store.spark, options.rules))
+    return book.with_rule_file(read_rule_file(store.spark, options.rules)).require_rules()
 
 
 def _months(options: argparse.Namespace) -> MonthStore:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import Findings, find_anomalies
 from firstsight.detection.standard_rules import NEW_ADDRESS
-from firstsight.plans.rulebook import RuleBook
+from firstsight.plans.rulebook import NoUsableRule, RuleBook
 from firstsight.scratch import materialize
 from firstsight.sinks.anomalies import as_columns
 from firstsight.sources.feeds import VPN_ATTEMPTS
@@ -49,7 +49,7 @@ def find_with_failover(stores: Mapping[str, EventStore], find: Callable[[EventSt
         try:
             findings = find(store)
             return Served(replace(findings, anomalies=materialize(findings.anomalies, "anomalies")), name, passed_over)
-        except (PySparkException, Py4JJavaError, SchemaMismatch) as error:
+        except (PySparkException, Py4JJavaError, SchemaMismatch, NoUsableRule) as error:
             passed_over[name] = _reason(error)
             log.warning("event store %s passed over: %s", name, passed_over[name])
     raise NoStoreAvailable(passed_over)

@@ -18,6 +18,8 @@ WORDS = [f"word_{position}" for position in range(8)]
 
 # Two bytes of filter per key; about one unseen key in a thousand then passes for seen.
 KEYS_PER_BLOCK = 32
+# This many blocks make a broadcast table of some sixty megabytes.
+BROADCAST_BLOCK_LIMIT = 500_000
 
 
 def _bits(fingerprint: str) -> dict[str, Column]:
@@ -29,25 +31,42 @@ def _bits(fingerprint: str) -> dict[str, Column]:
     }
 
 
+def _block_count(key_count: int) -> int:
+    return max(1, math.ceil(key_count / KEYS_PER_BLOCK))
+
+
+def _blocks(fingerprints: DataFrame, block_count: int) -> DataFrame:
+    return fingerprints.groupBy(F.pmod("fingerprint", F.lit(block_count)).alias("block")).agg(
+        *[F.bit_or(bit).alias(word) for word, bit in _bits("fingerprint").items()]
+    )
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, block_count: int, found: bool) -> DataFrame:
+    """The rows for which it is ``found`` or not that all their bits are set."""
+    probes = rows.withColumn("fingerprint", key_hash(keys))
+    probed = probes.withColumn("block", F.pmod("fingerprint", F.lit(block_count))).join(blocks, "block", "left")
+    all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits("fingerprint").items())
+    return probed.where(F.coalesce(all_set, F.lit(False)) == found).select(*rows.columns)
+
+
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per block in use: its number, its ``WORDS`` and the filter's ``block_count``."""
     fingerprints = materialize(rows.select(key_hash(keys).alias("fingerprint")).distinct(), "fingerprints")
-    block_count = F.lit(max(1, math.ceil(fingerprints.count() / KEYS_PER_BLOCK))).cast("long")
-    return (
-        fingerprints.groupBy(F.pmod("fingerprint", block_count).alias("block"))
-        .agg(*[F.bit_or(bit).alias(word) for word, bit in _bits("fingerprint").items()])
-        .withColumn("block_count", block_count)
-    )
+    block_count = _block_count(fingerprints.count())
+    return _blocks(fingerprints, block_count).withColumn("block_count", F.lit(block_count).cast("long"))
 
 
 def certainly_absent(candidates: DataFrame, stored_filter: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates that the filter proves it was not built from."""
     any_block = stored_filter.select("block_count").first()
-    if any_block is None:
-        return candidates
-    probes = candidates.withColumn("fingerprint", key_hash(keys)).withColumn(
-        "block", F.pmod("fingerprint", F.lit(any_block.block_count))
-    )
-    all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits("fingerprint").items())
-    probed = probes.join(stored_filter, "block", "left")
-    return probed.where(~F.coalesce(all_set, F.lit(False))).select(*candidates.columns)
+    return _probe(candidates, keys, stored_filter, any_block.block_count, found=False) if any_block else candidates
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """The rows whose key may be among the ``wanted_count`` keys of ``wanted``, by a filter that is broadcast.
+
+    Its size is capped, whatever the count. More keys only make it let more other rows through.
+    """
+    block_count = min(_block_count(wanted_count), BROADCAST_BLOCK_LIMIT)
+    blocks = _blocks(wanted.select(key_hash(keys).alias("fingerprint")), block_count)
+    return _probe(rows, keys, F.broadcast(blocks), block_count, found=True)

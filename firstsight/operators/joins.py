@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.keys import all_of, key_hash
+from firstsight.functions.keys import key_hash
+from firstsight.functions.quoting import quoted
+from firstsight.operators.bloom import possibly_among
 
 # Two million 8-byte hashes make a broadcast table of some tens of megabytes, however long the keys are.
 BROADCAST_HASH_LIMIT = 2_000_000
+# With this many keys, the largest Bloom filter that is broadcast still stops four in five other rows.
+BROADCAST_FILTER_LIMIT = 50_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,7 +23,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     partitions and leaves the hot key to one task.
     """
     renamed = {key: f"right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -31,10 +35,12 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], int
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
     """Drop, while scanning, rows whose key cannot be in ``wanted``, which has at most ``wanted_count`` rows.
 
-    No matching row is lost, but others may remain, so an exact join has to follow. If ``wanted`` is too large
-    to broadcast, all rows remain.
+    No matching row is lost, but others may remain, so an exact join has to follow. Few keys are broadcast as hashes,
+    more as a Bloom filter; with still more, all rows remain.
     """
-    if wanted_count > BROADCAST_HASH_LIMIT:
+    if wanted_count > BROADCAST_FILTER_LIMIT:
         return rows
+    if wanted_count > BROADCAST_HASH_LIMIT:
+        return possibly_among(rows, wanted, keys, wanted_count)
     hashes = wanted.select(key_hash(keys).alias("wanted_hash"))
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("wanted_hash"), "left_semi")

@@ -1,37 +1,53 @@
-"""PageRank by power iteration."""
+"""PageRank by power iteration, arranged so that no iteration waits for a total over all nodes.
+
+Each iteration passes rank along the links and then gives every node an even share of what is left, which includes the
+rank of nodes without outgoing links. The final rank is therefore a sum over iterations: that iteration's even share,
+times what one unit placed on every node has become after the remaining steps. These flows do not depend on the shares,
+so several steps run as one query, in which Spark shuffles the links once.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.frames import stack
+from firstsight.functions.frames import collect_bounded, stack
 from firstsight.operators.joins import join_on
 from firstsight.scratch import materialize
 
+STEPS_PER_QUERY = 4
+
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``rank`` of every ``node`` of distinct ``source``-``target`` links, starting from equal ranks.
-
-    A node without outgoing links spreads its rank over all nodes. Ranks always sum to one, so that even share
-    is whatever did not travel along a link: one number per iteration, not a link to every node.
-    """
-    links = materialize(links, "links")
-    ends = stack(
-        links.select(F.col(end).alias("node"), F.lit(int(end == "source")).alias("out_links"))
-        for end in ("source", "target")
-    )
-    state = materialize(
-        ends.groupBy("node").agg(F.sum("out_links").alias("out_links"), F.lit(0.0).alias("received")), "ranks"
-    )
-
-    def ranks(nodes: DataFrame) -> DataFrame:
-        even_share = nodes.select(F.try_divide(1 - damping * F.sum("received"), F.count("*"))).scalar()
-        return nodes.select("node", "out_links", (even_share + damping * F.col("received")).alias("rank"))
-
-    for _ in range(iterations):
-        shares = ranks(state).select(F.col("node").alias("source"), F.try_divide("rank", "out_links").alias("received"))
-        sent = join_on(links, shares, ["source"]).select(F.col("target").alias("node"), "received")
-        merged = stack([state.withColumn("received", F.lit(0.0)), sent]).groupBy("node")
-        state = materialize(
-            merged.agg(F.max("out_links").alias("out_links"), F.sum("received").alias("received")), "ranks"
-        )
-    return ranks(state).drop("out_links")
+    """The ``rank`` of every ``node`` of distinct ``source``-``target`` links, starting from equal ranks."""
+    out_links = links.groupBy("source").agg((damping / F.count("*")).alias("weight"))
+    flows = _flows(materialize(join_on(links, out_links, ["source"]), "links"), iterations)
+    totals = dict(collect_bounded(flows.groupBy("steps").agg(F.sum("flow")), "steps"))
+    shares = _even_shares(totals, iterations) if totals else []
+    share = F.get(F.lit(shares).cast("array<double>"), iterations - F.col("steps"))
+    return flows.groupBy("node").agg(F.sum(share * F.col("flow")).alias("rank"))
+
+
+def _flows(links: DataFrame, iterations: int) -> DataFrame:
+    """Per ``node`` and number of ``steps``, the ``flow`` that arrives if every node starts with one unit."""
+    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    pending = [nodes.withColumns({"flow": F.lit(1.0), "steps": F.lit(0)})]
+    latest, stored = pending[0], []
+    for steps in range(1, iterations + 1):
+        if len(pending) == STEPS_PER_QUERY:
+            stored.append(materialize(stack(pending), "flows"))
+            latest, pending = stored[-1].where(F.col("steps") == steps - 1), []
+        sent = join_on(links, latest.withColumnRenamed("node", "source"), ["source"])
+        arrived = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(flow * weight) AS flow"))
+        latest = arrived.withColumn("steps", F.lit(steps))
+        pending.append(latest)
+    return stack([*stored, materialize(stack(pending), "flows")])
+
+
+def _even_shares(totals: Mapping[int, float], iterations: int) -> list[float]:
+    """What every node is given at the start and in each iteration, so that the ranks always sum to one."""
+    shares = []
+    for _ in range(iterations + 1):
+        passed_on = sum(share * totals.get(age, 0.0) for age, share in enumerate(reversed(shares), start=1))
+        shares.append((1 - passed_on) / totals[0])
+    return shares

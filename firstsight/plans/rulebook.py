@@ -23,6 +23,10 @@ UNROUTED = "unrouted"
 ACCOUNT_FIELDS = ("target_user_name", "attacker_user_name", "sender_address")
 
 
+class NoUsableRule(ValueError):
+    """Not one rule is valid, as when a store has lost its tables or a configuration is damaged."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """``key_fields`` is the key under test, ``target_field`` its actor, ``context_fields`` are carried along."""
@@ -128,6 +132,12 @@ class RuleBook:
                 log.info("rule line %d skipped: %s", line.line_no, line.problem)
         return replace(self, rules=[Rule.from_row(line) for line in lines if not line.problem])
 
+    def require_rules(self) -> "RuleBook":
+        """Refuse a book without rules, with which a run would look just like one that found nothing."""
+        if not self.rules:
+            raise NoUsableRule(f"no rule is valid for the {len(self.sources)} sources found")
+        return self
+
     def where(self, wanted: Callable[[Rule], bool]) -> "RuleBook":
         return replace(self, rules=[rule for rule in self.rules if wanted(rule)])
 

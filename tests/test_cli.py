@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from firstsight.cli import main
+from firstsight.detection.failover import NoStoreAvailable
 from firstsight.scratch import shared_folder
 from firstsight.sinks.tables import VersionedTable
 from tests.compare import rows_of
@@ -66,6 +67,11 @@ def test_validation_fails_only_for_a_file_with_a_bad_rule(command, tmp_path, cap
     assert "cell_count" in capsys.readouterr().out
 
 
+def test_detection_without_any_source_is_an_error_and_not_a_quiet_run(command):
+    with pytest.raises(NoStoreAvailable, match="catalogs: no rule is valid for the 0 sources"):
+        command("detect", "--events", "catalogs")
+
+
 def test_watch_finishes_a_day_that_is_over(spark, command, output):
     assert command("watch") == 0
     stored = VersionedTable(spark, f"{output}/stream-2025-03-31/anomalies").read()

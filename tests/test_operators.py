@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from firstsight.clock import TICK
 from firstsight.functions.frames import local_frame
 from firstsight.functions.times import months_before
-from firstsight.operators.bloom import build_filter, certainly_absent
+from firstsight.operators.bloom import BROADCAST_BLOCK_LIMIT, build_filter, certainly_absent, possibly_among
 from firstsight.operators.daily import active_key_days, new_key_days
-from firstsight.operators.joins import BROADCAST_HASH_LIMIT, join_on, narrow_to, with_match_flag
+from firstsight.operators.joins import BROADCAST_FILTER_LIMIT, BROADCAST_HASH_LIMIT, join_on, narrow_to, with_match_flag
 from firstsight.operators.novelty import never_seen
 from firstsight.operators.ranking import number_rows, number_rows_per
 from firstsight.operators.timejoins import asof_join, count_preceding, join_following
@@ -36,8 +36,8 @@ def test_null_equals_null_in_joins(spark):
     assert rows_of(with_match_flag(left, right, ["x", "y"], "found").where("found")) == [(None, "a", True)]
 
 
-@pytest.mark.parametrize("candidate_count", [4, BROADCAST_HASH_LIMIT + 1])
-def test_never_seen_is_a_set_difference_with_and_without_a_broadcast(spark, candidate_count):
+@pytest.mark.parametrize("candidate_count", [4, BROADCAST_HASH_LIMIT + 1, BROADCAST_FILTER_LIMIT + 1])
+def test_never_seen_is_a_set_difference_whatever_is_broadcast(spark, candidate_count):
     recent = local_frame(spark, [(None, "a"), ("a", None), ("a", "b"), ("b", "a")], "x string, y string")
     known = local_frame(spark, [(None, "a"), ("a", "b"), ("a", "b"), ("a", ""), ("c", "c")], "x string, y string")
     assert rows_of(never_seen(recent, known, ["x", "y"], candidate_count)) == rows_of(recent.subtract(known))
@@ -45,8 +45,18 @@ def test_never_seen_is_a_set_difference_with_and_without_a_broadcast(spark, cand
 
 def test_too_many_keys_are_not_broadcast(spark):
     rows = spark.range(5)
-    assert narrow_to(rows, spark.range(2), ["id"], 2).count() == 2
-    assert narrow_to(rows, spark.range(2), ["id"], BROADCAST_HASH_LIMIT + 1) is rows
+    assert narrow_to(rows, spark.range(2), ["id"], BROADCAST_HASH_LIMIT).count() == 2
+    assert narrow_to(rows, spark.range(2), ["id"], BROADCAST_FILTER_LIMIT).count() == 2
+    assert narrow_to(rows, spark.range(2), ["id"], BROADCAST_FILTER_LIMIT + 1) is rows
+
+
+def test_fullest_broadcast_filter_loses_no_key_and_stops_four_in_five_others(spark, monkeypatch):
+    monkeypatch.setattr("firstsight.operators.bloom.BROADCAST_BLOCK_LIMIT", BROADCAST_BLOCK_LIMIT // 1000)
+    count = BROADCAST_FILTER_LIMIT // 1000
+    passed = possibly_among(spark.range(2 * count), spark.range(count), ["id"], count)
+    wanted, others = passed.select(F.count_if(F.col("id") < count), F.count_if(F.col("id") >= count)).first()
+    assert wanted == count
+    assert others < count / 5
 
 
 @pytest.mark.parametrize("forward", [False, True])

@@ -10,7 +10,7 @@ from firstsight.clock import DEFAULT_CLOCK
 from firstsight.detection.job import find_anomalies
 from firstsight.detection.matchers import MATCHERS
 from firstsight.detection.today import todays_anomalies
-from firstsight.operators.joins import join_on
+from firstsight.operators.joins import BROADCAST_FILTER_LIMIT, join_on
 from firstsight.plans.rulebook import load_rulebook
 from tests.compare import plan_of, rows_of
 
@@ -44,9 +44,12 @@ def test_detection_filters_the_month_by_recent_keys_before_it_shuffles(book, kin
     assert not any("message_id" in scan or "end_time" in scan for scan in scans_of(plan, "mail_tracking"))
 
 
-def test_a_backlog_too_large_to_broadcast_is_joined_by_shuffle_with_the_same_result(book, monkeypatch):
+@pytest.mark.parametrize("filter_limit", [BROADCAST_FILTER_LIMIT, 1])
+def test_a_backlog_too_large_to_broadcast_as_hashes_gives_the_same_result(book, monkeypatch, filter_limit):
+    book = book.where(lambda rule: rule.anomaly_class == "Logons")
     expected = rows_of(find_anomalies(book, DEFAULT_CLOCK).anomalies)
     monkeypatch.setattr("firstsight.operators.joins.BROADCAST_HASH_LIMIT", 1)
+    monkeypatch.setattr("firstsight.operators.joins.BROADCAST_FILTER_LIMIT", filter_limit)
     anomalies = find_anomalies(book, DEFAULT_CLOCK).anomalies
     assert "BroadcastHashJoin LeftSemi" not in plan_of(anomalies)
     assert rows_of(anomalies) == expected
