@@ -71,7 +71,7 @@ def baseline_purge_malicious(
     stored = baseline.read()
 
     malicious = materialize(mail_labels(spark, data_dir, clock.run_time).where("malicious"), "malicious-records")
-    records = narrow_to(month.select("record_id", *MAIL_PAIR), malicious, ["record_id"], malicious.count()).distinct()
+    records = narrow_to(month.select("record_id", *MAIL_PAIR), malicious, ["record_id"]).distinct()
     tainted = records.join(malicious, "record_id").groupBy(MAIL_PAIR).agg(F.count("*").alias("malicious_records"))
     today = within(mail, clock.today).select(MAIL_PAIR).distinct()
     purged = (

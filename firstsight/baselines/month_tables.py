@@ -1,6 +1,5 @@
 """The nightly job: condense the trailing month of each class into its month table."""
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
 from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import stack, stack_or_empty, text_columns
-from firstsight.functions.keys import stable_id
+from firstsight.functions.keys import short_digest, stable_id
 from firstsight.functions.times import moment
 from firstsight.operators.novelty import merge_occurrences, occurrences
 from firstsight.plans.rulebook import RuleBook, load_rulebook
@@ -126,7 +125,7 @@ def build_month_tables(book: RuleBook, clock: RunClock, months: MonthStore, incr
     def build(anomaly_class: str) -> None:
         table = months.table_of(book, anomaly_class)
         carried = book.carried_columns(anomaly_class)
-        sources_id = hashlib.sha256(repr(book.sources_of(anomaly_class)).encode()).hexdigest()[:16]
+        sources_id = short_digest(book.sources_of(anomaly_class))
         previous = table.newest(clock.run_time, carried) if incremental else None
         if previous and previous.rows.where(F.col("sources_id") == sources_id).isEmpty():
             previous = None

@@ -1,44 +1,25 @@
 """The command line: the scheduled jobs, the continuous job, and any other job by name."""
 
 import argparse
-import functools
 import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.baselines.month_tables import MonthStore, build_month_tables
 from firstsight.clock import RunClock
-from firstsight.detection.catalog_runs import catalog_sink
-from firstsight.detection.failover import find_with_failover
-from firstsight.detection.job import DetectionJob
-from firstsight.folders import child_path
-from firstsight.functions.quoting import quoted
+from firstsight.deployment import ARCHIVE_PREFIX, CATALOGS, CatalogAccess, Deployment
 from firstsight.functions.times import moment
-from firstsight.intake.archive import ArchiveStore
 from firstsight.jobs import JOBS
-from firstsight.plans.reports import quarantine_rejected
-from firstsight.plans.rulebook import UNROUTED, RuleBook
 from firstsight.scratch import scratch_scope
 from firstsight.session import build_session
 from firstsight.settings import SITE_ZONE
-from firstsight.sinks.anomalies import REVIEW_ORDERS, RoutedAnomalies, review_order
-from firstsight.sinks.marks import MarkTable
+from firstsight.sinks.anomalies import REVIEW_ORDERS, review_order
 from firstsight.sinks.tables import superseded_versions
-from firstsight.sources.catalogs import CatalogStore, configured_connections, register_catalog
-from firstsight.sources.configs import MONTH, REALTIME, WRITE, read_config_files
-from firstsight.sources.marks import marks_in_files, read_mark_files
-from firstsight.sources.rules import read_rule_file
-from firstsight.sources.stores import EventStore, FolderStore
-from firstsight.streaming.job import StreamStore
-from firstsight.streaming.novelty import RuleBookStream
-
-CATALOGS = "catalogs"
-ARCHIVE_PREFIX = "archive:"
+from firstsight.sources.configs import MONTH, REALTIME, WRITE
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -52,58 +33,35 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check a rule file. Rejected lines are shown and quarantined, and make the exit status 1."""
-    lines = read_rule_file(spark, options.rules)
-    checked = RuleBook.configured(_store(spark, options, options.events[0]), _configs(spark, options)).check(lines)
-    quarantine_rejected(checked, lines, child_path(options.state, "rejected_rules"))
-    rejected = checked.where(F.isnotnull("problem")).select("line_no", "anomaly_code", "problem").orderBy("line_no")
+    rejected = _deployment(spark, options).rejected_rules()
     count = rejected.count()
-    rejected.show(count, truncate=False)
+    rejected.orderBy("line_no").show(count, truncate=False)
     return int(count > 0)
 
 
 def baseline(spark: SparkSession, options: argparse.Namespace) -> None:
     """Condense the past month into the month tables. Schedule it once a night."""
-    book = _book(_store(spark, options, options.events[0]), options)
-    book = book.without_context() if options.keys_only else book
-    build_month_tables(book, RunClock(options.run_time), _months(options), options.incremental)
+    _deployment(spark, options).build_baseline(RunClock(options.run_time), options.incremental, options.keys_only)
 
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all rules on what arrived since the last run. Schedule it every few minutes."""
     clock = RunClock(options.run_time, baseline_until=options.baseline_until)
-    stores = {location: _store(spark, options, location) for location in options.events}
-    anomalies = child_path(options.state, "anomalies")
-
-    @functools.cache
-    def job_on(store: EventStore) -> DetectionJob:
-        book = _book(store, options)
-        if options.write_to_catalogs:
-            sink = catalog_sink(book, _store(spark, options, CATALOGS), child_path(anomalies, UNROUTED))
-        else:
-            sink = RoutedAnomalies.under(book, anomalies)
-        return DetectionJob(book, sink, _marks(spark, options), _months(options))
-
-    served = find_with_failover(stores, lambda store: job_on(store).find(clock))
-    job = job_on(stores[served.store])
-    job.commit(served.findings, clock)
+    sink = _deployment(spark, options).detect(clock, options.write_to_catalogs)
     if options.show:
-        raised = job.sink.read().where((F.col("run_day") == clock.day) & (F.col("run_time") == moment(clock.run_time)))
+        raised = sink.read().where((F.col("run_day") == clock.day) & (F.col("run_time") == moment(clock.run_time)))
         raised.orderBy(review_order(options.show)).select("ts", "anomaly", "product", "key_values").show(truncate=False)
 
 
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take over marks from a folder of JSON files, so that detection resumes from there. None moves backwards."""
-    book = RuleBook.configured(_store(spark, options, options.events[0]), _configs(spark, options))
-    files = read_mark_files(spark, options.mark_files, {source.mark_key for source in book.sources})
-    _marks(spark, options).advance(marks_in_files(files))
+    _deployment(spark, options).adopt_marks(options.mark_files)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the never-seen rules on the files that arrive in a folder of event tables, until midnight. Start it daily."""
-    folder = options.events[0]
-    book = _book(FolderStore(spark, folder), options)
     clock = RunClock(options.run_time)
-    job = RuleBookStream(book, StreamStore(spark, folder), child_path(options.state, f"stream-{clock.day}"), clock)
+    job = _deployment(spark, options).stream(clock)
     if not job.book.sources:
         raise SystemExit("nothing to watch: no never-seen rule has a source with a baseline")
     rest_of_day = clock.midnight + timedelta(days=1) - _now()
@@ -136,34 +94,16 @@ def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
         print(path)
 
 
-def _configs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
     paths = {REALTIME: options.sources, MONTH: options.month_tables, WRITE: options.anomaly_tables}
-    return read_config_files(spark, {name: path for name, path in paths.items() if path})
-
-
-def _book(store: EventStore, options: argparse.Namespace) -> RuleBook:
-    book = RuleBook.configured(store, _configs(store.spark, options))
-    return book.with_rule_file(read_rule_file(store.spark, options.rules)).require_rules()
-
-
-def _months(options: argparse.Namespace) -> MonthStore:
-    return MonthStore(child_path(options.state, "months"))
-
-
-def _marks(spark: SparkSession, options: argparse.Namespace) -> MarkTable:
-    return MarkTable(spark, child_path(options.state, "marks"))
-
-
-def _store(spark: SparkSession, options: argparse.Namespace, location: str) -> EventStore:
-    if location.startswith(ARCHIVE_PREFIX):
-        return ArchiveStore(spark, location.removeprefix(ARCHIVE_PREFIX))
-    if location != CATALOGS:
-        return FolderStore(spark, location)
-    if options.catalog_plugin is None:
-        return CatalogStore(spark, quoted, options.time_column)
-    for connection in configured_connections(_configs(spark, options)):
-        register_catalog(spark, connection, options.catalog_plugin, dict(options.catalog_option))
-    return CatalogStore(spark, time_column=options.time_column)
+    return Deployment(
+        spark,
+        rule_file=options.rules,
+        config_files={name: path for name, path in paths.items() if path},
+        events=options.events,
+        state=options.state,
+        catalogs=CatalogAccess(options.catalog_plugin, dict(options.catalog_option), options.time_column),
+    )
 
 
 def _now() -> datetime:
@@ -191,7 +131,7 @@ def _deployment_options() -> argparse.ArgumentParser:
         "--events",
         required=True,
         nargs="+",
-        help=f"a folder of tables, {ARCHIVE_PREFIX}FOLDER or {CATALOGS}; detect tries further ones as standbys",
+        help=f"a folder of tables, {ARCHIVE_PREFIX}FOLDER or {CATALOGS}; further ones are standbys",
     )
     add("--state", required=True, help="shared folder for month tables, marks and anomalies")
     add("--run-time", type=_site_time, default=_now(), help="ISO 8601 site time; the default is now")

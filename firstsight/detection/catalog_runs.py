@@ -1,6 +1,5 @@
 """Detection that reads events from, and appends anomalies to, databases registered with Spark."""
 
-import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import find_anomalies
 from firstsight.detection.runs import count_by_destination
 from firstsight.folders import Folder, child_path
+from firstsight.functions.keys import short_digest
 from firstsight.functions.quoting import quoted
 from firstsight.plans.rulebook import UNROUTED, RuleBook, load_rulebook
 from firstsight.scratch import scratch_path
@@ -39,7 +39,7 @@ def register_parquet_databases(book: RuleBook, data_dir: str, warehouse: str) ->
     folders, so that several sites can be registered side by side.
     """
     spark = book.spark
-    tag = hashlib.sha256(f"{data_dir}\n{warehouse}".encode()).hexdigest()[:8]
+    tag = short_digest(data_dir, warehouse)
     store = CatalogStore(spark, lambda database: quoted(f"{database}{CATALOG_SUFFIX}_{tag}"))
     tables = sorted({source.mark_key for source in book.sources})
     destinations = {book.destination(rule, product) for rule, product in book.applications} - {UNROUTED}

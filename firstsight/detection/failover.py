@@ -1,8 +1,9 @@
-"""Keep detecting from a standby store while the primary one cannot be read."""
+"""Keep working from a standby store while the primary one cannot be read."""
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,6 @@ from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import Findings, find_anomalies
 from firstsight.detection.standard_rules import NEW_ADDRESS
 from firstsight.plans.rulebook import NoUsableRule, RuleBook
-from firstsight.scratch import materialize
 from firstsight.sinks.anomalies import as_columns
 from firstsight.sources.feeds import VPN_ATTEMPTS
 from firstsight.sources.schemas import SchemaMismatch
@@ -21,6 +21,8 @@ from firstsight.sources.stores import EventStore
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 class NoStoreAvailable(RuntimeError):
     def __init__(self, reasons: Mapping[str, str]):
@@ -30,25 +32,24 @@ class NoStoreAvailable(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Served:
-    """Findings, the store that they all come from, and why each store before it was passed over."""
+class Served(Generic[Result]):
+    """A result, the store that all of it comes from, and why each store before that one was passed over."""
 
-    findings: Findings
+    result: Result
     store: str
     passed_over: Mapping[str, str]
 
 
-def find_with_failover(stores: Mapping[str, EventStore], find: Callable[[EventStore], Findings]) -> Served:
-    """Run ``find`` on the first of the named stores on which it succeeds.
+def with_failover(stores: Mapping[str, EventStore], work: Callable[[EventStore], Result]) -> Served[Result]:
+    """Do ``work`` on the first of the named stores on which it succeeds.
 
-    The anomalies are computed in full before a store is accepted. Damage deep inside a file, which no probe
-    would notice, thus also leads to the next store, and no result ever mixes two stores.
+    ``work`` has to do all its reading before it returns. Damage deep inside a file, which no probe would notice, then
+    also leads to the next store, and no result ever mixes two stores.
     """
     passed_over = {}
     for name, store in stores.items():
         try:
-            findings = find(store)
-            return Served(replace(findings, anomalies=materialize(findings.anomalies, "anomalies")), name, passed_over)
+            return Served(work(store), name, passed_over)
         except (PySparkException, Py4JJavaError, SchemaMismatch, NoUsableRule) as error:
             passed_over[name] = _reason(error)
             log.warning("event store %s passed over: %s", name, passed_over[name])
@@ -57,10 +58,12 @@ def find_with_failover(stores: Mapping[str, EventStore], find: Callable[[EventSt
 
 def new_addresses_with_failover(stores: Mapping[str, EventStore], clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The remote access rule's anomalies from the first readable store, which ``served_by`` names."""
-    served = find_with_failover(
-        stores, lambda store: find_anomalies(RuleBook.of_one_rule(store, NEW_ADDRESS, VPN_ATTEMPTS), clock)
-    )
-    anomalies = as_columns(served.findings.anomalies, NEW_ADDRESS)
+
+    def find(store: EventStore) -> Findings:
+        return find_anomalies(RuleBook.of_one_rule(store, NEW_ADDRESS, VPN_ATTEMPTS), clock).computed()
+
+    served = with_failover(stores, find)
+    anomalies = as_columns(served.result.anomalies, NEW_ADDRESS)
     return anomalies.select(*NEW_ADDRESS.key_fields, "ts", F.lit(served.store).alias("served_by"))
 
 

@@ -1,5 +1,6 @@
 """The frequent job: read what arrived since the marks, match the rules, store anomalies, then move the marks."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from firstsight.sinks.anomalies import ANOMALY_SCHEMA, AnomalySink, AnomalyTable
 from firstsight.sinks.marks import MarkTable
 from firstsight.sources.marks import MARK_KEY, Marks
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -28,6 +31,10 @@ class Findings:
     anomalies: DataFrame
     marks: Marks
 
+    def computed(self) -> "Findings":
+        """The same findings, no longer dependent on the event store."""
+        return Findings(materialize(self.anomalies, "anomalies"), self.marks)
+
 
 def read_recent(book: RuleBook, clock: RunClock, marks: Marks) -> RecentKeys:
     """Read each source from its mark and reduce the events to keys."""
@@ -59,6 +66,7 @@ def find_anomalies(
     many runs find it. With ``alert_every_run`` it depends on the run time instead of the day.
     """
     recent = read_recent(book, clock, marks or {})
+    log.info("run at %s read %d keys from %d tables", clock.run_time, recent.size, len(recent.newest))
     no_anomalies = local_frame(book.spark, [], ANOMALY_SCHEMA)
     if recent.size == 0:
         return Findings(no_anomalies, {})

@@ -28,7 +28,7 @@ def match_never_seen(recent: RecentKeys, baselines: Baselines) -> DataFrame:
     A product without any baseline is new, not anomalous, and gives nothing.
     """
     candidates = baselines.assign(recent.rows).where(~F.col("cold_start"))
-    unseen = never_seen(candidates, baselines.keys(), BASELINE_KEY, recent.size)
+    unseen = never_seen(candidates, baselines.keys(), BASELINE_KEY, at_most=recent.size)
     pooled = unseen.groupBy(*RULE_KEY, "baseline_from").agg(F.min("earliest").alias("earliest"))
     return with_rule_details(pooled, baselines.book).select(
         "*", "earliest.ts", "earliest.record_id", "earliest.context_values"
@@ -44,7 +44,7 @@ def match_threshold(recent: RecentKeys, baselines: Baselines) -> DataFrame:
         .agg(F.count_distinct("key_values").alias("recent_keys"), F.min("earliest.ts").alias("ts"))
         .where(F.col("recent_keys") >= F.col("threshold"))
     )
-    known = narrow_to(with_rule_details(baselines.keys(), baselines.book), flagged, actor, recent.size)
+    known = narrow_to(with_rule_details(baselines.keys(), baselines.book), flagged, actor, at_most=recent.size)
     usual = known.groupBy(actor).agg(F.count_distinct("key_values").alias("baseline_keys"))
     return (
         join_on(flagged, usual, actor, "left")

@@ -1,5 +1,6 @@
 """Comparing and identifying keys in which null is a value like any other."""
 
+import hashlib
 import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
@@ -49,3 +50,8 @@ def stable_id(*parts: Column | str) -> Column:
     columns = [F.col(part) if isinstance(part, str) else part for part in parts]
     numbered = F.struct(*[column.alias(str(position)) for position, column in enumerate(columns)])
     return F.sha2(F.to_json(numbered, {"ignoreNullFields": "false"}), 256)
+
+
+def short_digest(*settings: object) -> str:
+    """A short name for some settings, by which to tell whether stored data was made with them."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]

@@ -25,7 +25,7 @@ def late_row_quarantine(
     """Keep, whole and once each, the rows that the lateness limit hides from detection, and list them."""
     hidden = within(FolderStore(spark, data_dir).all_events(), period).where(~is_timely()).distinct()
     reason = F.when(F.isnull("end_time"), "no_end_time").otherwise("late")
-    rows = hidden.select("*", reason.alias("reason"), _lag_seconds().alias("lag_seconds"), event_day())
+    rows = hidden.withColumns({"reason": reason, "lag_seconds": _lag_seconds(), "event_day": event_day()})
     quarantine = AppendTable(spark, output or scratch_path(spark, "late-rows"), rows.schema, "event_day")
     quarantine.append_new(rows, EVENT_ID, among=period.holds_day())
     return quarantine.read().select(*EVENT_ID, "ts", "end_time", "reason", "lag_seconds")

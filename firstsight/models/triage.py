@@ -64,7 +64,7 @@ def mail_alerts(mail: DataFrame) -> DataFrame:
     records = mail.select("record_id", "ts", event_day(), *MAIL_PAIR, "client_hostname", "event_id", "total_bytes")
     pair_day = [*MAIL_PAIR, "event_day"]
     unseen = materialize(new_key_days(mail, MAIL_PAIR).select(pair_day), "new-pairs")
-    return join_on(narrow_to(records, unseen, pair_day, unseen.count()).distinct(), unseen, pair_day, "left_semi")
+    return join_on(narrow_to(records, unseen, pair_day).distinct(), unseen, pair_day, "left_semi")
 
 
 def alert_features(alerts: DataFrame, mail: DataFrame) -> DataFrame:

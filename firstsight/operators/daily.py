@@ -82,7 +82,7 @@ def with_is_new(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> Data
     While the selection is small, only the history of its own keys is shuffled.
     """
     rows = materialize(rows, "selected-events")
-    unseen = new_key_days(narrow_to(events, rows, keys, rows.count()), keys)
+    unseen = new_key_days(narrow_to(events, rows, keys), keys)
     return with_match_flag(rows, unseen, [*keys, "event_day"], "is_new")
 
 

@@ -32,12 +32,14 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], int
     return join_on(rows, others.select(*keys, F.lit(True).alias(into)), keys, "left").fillna({into: False})
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
-    """Drop, while scanning, rows whose key cannot be in ``wanted``, which has at most ``wanted_count`` rows.
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
+    """Drop, while scanning, rows whose key cannot be in ``wanted``.
 
     No matching row is lost, but others may remain, so an exact join has to follow. Few keys are broadcast as hashes,
-    more as a Bloom filter; with still more, all rows remain.
+    more as a Bloom filter; with still more, all rows remain. ``wanted`` is counted to decide that, unless it is known
+    to have ``at_most`` so many rows.
     """
+    wanted_count = wanted.count() if at_most is None else at_most
     if wanted_count > BROADCAST_FILTER_LIMIT:
         return rows
     if wanted_count > BROADCAST_HASH_LIMIT:

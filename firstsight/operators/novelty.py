@@ -58,13 +58,15 @@ def new_today(events: DataFrame, keys: Sequence[Column | str], clock: RunClock,
     return presence.where(F.isnull("last_seen")).drop("last_seen")
 
 
-def never_seen(candidates: DataFrame, baseline: DataFrame, keys: Sequence[str], candidate_count: int) -> DataFrame:
+def never_seen(
+    candidates: DataFrame, baseline: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """The candidates whose key the baseline lacks.
 
-    While the candidates are few, as in a five-minute run, the baseline is scanned but hardly any of it is
-    shuffled. ``candidates`` is read twice, so it should be materialized.
+    While the candidates are few, as in a five-minute run, the baseline is scanned but hardly any of it is shuffled.
+    They are read more than once, so they should be materialized. ``at_most``, a bound on their number, saves a count.
     """
-    known = narrow_to(baseline.select(*keys), candidates, keys, candidate_count).distinct()
+    known = narrow_to(baseline.select(*keys), candidates, keys, at_most).distinct()
     return join_on(candidates, known, keys, "left_anti")
 
 

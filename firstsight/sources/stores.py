@@ -57,5 +57,5 @@ class FolderStore(EventStore):
         if table not in self._opened:
             rows = read_table(self.spark, self.data_dir, table)
             require_common_fields(table, rows.schema)
-            self._opened[table] = rows
+            self._opened.setdefault(table, rows)
         return self._opened[table]

@@ -35,7 +35,8 @@ class StreamStore(EventStore):
     def table(self, table: str, database: str | None = None) -> DataFrame:
         # Written as a pattern, the name may be that of a single file as well as of a folder.
         pattern = f"{self.data_dir.rstrip('/')}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(EVENT_SCHEMAS[table]).options(**self.options).parquet(pattern)
+        reader = self.spark.readStream.schema(EVENT_SCHEMAS[table]).options(**self.options)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
+from firstsight.folders import child_path
 from firstsight.functions.frames import stack, text_columns
-from firstsight.functions.keys import stable_id
+from firstsight.functions.keys import short_digest, stable_id
 from firstsight.functions.times import is_timely, months_before
 from firstsight.operators.daily import in_days_baseline, key_months, with_day_has_baseline
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, never_seen, occurrences
@@ -32,7 +33,7 @@ def live_keys(book: RuleBook, live: EventStore, clock: RunClock) -> DataFrame:
     return rule_rows(replace(book, store=live), _after_baseline(clock)).where(is_timely()).drop("end_time")
 
 
-def fixed_baseline(keys: DataFrame, path: str) -> DataFrame:
+def _stored_once(keys: DataFrame, path: str) -> DataFrame:
     """The distinct keys as they were stored at the first start, so that a restart uses the same baseline."""
     table = VersionedTable(keys.sparkSession, path, keys.schema)
     if not table.exists():
@@ -40,6 +41,12 @@ def fixed_baseline(keys: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def fixed_baseline(book: RuleBook, clock: RunClock, folder: str) -> DataFrame:
+    """The month's distinct ``RULE_KEY``, stored at the first start and again if the rules or sources have changed."""
+    path = child_path(folder, f"baseline-{short_digest(book.rules, book.sources)}")
+    return _stored_once(rule_rows(book, clock.baseline).select(RULE_KEY), path)
+
+
 class NewKeyAlerts(StreamJob):
     """Append one alert per key that a fixed month of ``history`` lacks, from the first timely row that shows it."""
 
@@ -56,7 +63,7 @@ class NewKeyAlerts(StreamJob):
         self.details = ["ts", "record_id", *context]
         live = within(events, _after_baseline(clock)).where(is_timely())
         super().__init__(live.select(*self.keys, *self.details), folder)
-        self.baseline = fixed_baseline(within(history, clock.baseline).select(self.keys), self.path("baseline"))
+        self.baseline = _stored_once(within(history, clock.baseline).select(self.keys), self.path("baseline"))
         self.cold_start = self.baseline.isEmpty()
         self.alerts = AppendTable(self.spark, self.path("anomalies"), self._identified(self.events).schema)
 
@@ -68,7 +75,7 @@ class NewKeyAlerts(StreamJob):
             return
         earliest = batch.groupBy(self.keys).agg(F.min(F.struct(*self.details)).alias("earliest"))
         candidates = materialize(earliest.select(*self.keys, "earliest.*"), "batch")
-        unseen = never_seen(candidates, self.baseline, self.keys, candidates.count())
+        unseen = never_seen(candidates, self.baseline, self.keys)
         self.alerts.append_new(self._identified(unseen), ["uuid"])
 
     def result(self) -> DataFrame:
@@ -81,7 +88,7 @@ class RuleBookStream(StreamJob):
     def __init__(self, book: RuleBook, live: EventStore, folder: str, clock: RunClock = DEFAULT_CLOCK):
         self.book = without_cold_products(book.only(LISTLIKE), clock.baseline)
         super().__init__(live_keys(self.book, live, clock), folder)
-        self.baseline = fixed_baseline(rule_rows(self.book, clock.baseline).select(RULE_KEY), self.path("baseline"))
+        self.baseline = fixed_baseline(self.book, clock, folder)
         schema = f"{RULE_KEY_SCHEMA}, {OCCURRENCE_COLUMNS}, anomaly string"
         self.anomalies = UpsertTable(
             VersionedTable(self.spark, self.path("anomalies"), schema),
@@ -92,7 +99,7 @@ class RuleBookStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         candidates = materialize(occurrences(batch, RULE_KEY), "batch")
-        unseen = never_seen(candidates, self.baseline, RULE_KEY, candidates.count())
+        unseen = never_seen(candidates, self.baseline, RULE_KEY)
         self.anomalies.upsert(with_rule_details(unseen, self.book))
 
     def compact(self) -> None:

@@ -11,7 +11,7 @@ from firstsight.functions.times import EPOCH, in_seconds, moment, seconds_betwee
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, occurrences
 from firstsight.plans.rulebook import load_rulebook
-from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, rule_rows, without_cold_products
+from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, without_cold_products
 from firstsight.plans.validation import LISTLIKE
 from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
@@ -52,7 +52,7 @@ def stream_window_alerts(
     output = output or scratch_path(spark, "window-alerts")
     table = AppendTable(spark, child_path(output, "alerts"), WINDOW_ALERT_SCHEMA)
     if book.sources:
-        baseline = fixed_baseline(rule_rows(book, clock.baseline).select(RULE_KEY), child_path(output, "baseline"))
+        baseline = fixed_baseline(book, clock, output)
         # A backlog is taken in one batch, or its newest file could close the windows of the others.
         keys = live_keys(book, StreamStore(spark, data_dir, files_per_batch=None), clock)
         writer = closed_window_alerts(keys, baseline, clock.recent_length, patience).writeStream.format("parquet")

@@ -48,7 +48,7 @@ def unit_peer_novelty(spark: SparkSession, data_dir: str, clock: RunClock = DEFA
 
     new = materialize(new_today(logons, ACCOUNT_HOST, clock), "new-logons")
     entered = new.select("device_host").distinct()
-    visits = narrow_to(within(logons, clock.baseline), entered, ["device_host"], new.count())
+    visits = narrow_to(within(logons, clock.baseline), entered, ["device_host"], at_most=new.count())
     peers = (
         filled(with_unit(visits.select(*ACCOUNT_HOST, "ts").distinct()), ["unit"])
         .groupBy("device_host", "unit")

@@ -18,8 +18,8 @@ def anomaly_actor_context(spark: SparkSession, data_dir: str, clock: RunClock =
     mail = filled(MAIL.read(spark, data_dir), ["sender_address"])
     recent = within(mail, clock.recent).groupBy(*MAIL_PAIR, *MAIL_CONTEXT).agg(F.min("ts").alias("ts"))
     recent = materialize(recent, "recent-mail")
-    unseen = never_seen(recent.select(MAIL_PAIR).distinct(), within(mail, clock.baseline), MAIL_PAIR, recent.count())
-    unseen = materialize(unseen, "new-pairs")
+    unseen = never_seen(recent.select(MAIL_PAIR), within(mail, clock.baseline), MAIL_PAIR)
+    unseen = materialize(unseen.distinct(), "new-pairs")
     senders = unseen.groupBy("sender_address").agg(F.count("*").alias("sender_new_pairs"))
     return join_on(with_match_flag(recent, unseen, MAIL_PAIR, "is_new"), senders, ["sender_address"])
 

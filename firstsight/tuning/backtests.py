@@ -69,7 +69,7 @@ def rule_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     mail = MAIL.read(spark, data_dir)
     labels = materialize(mail_labels(spark, data_dir), "labels")
     records = mail.select("record_id", *MAIL_PAIR, event_day(), is_timely().alias("timely"))
-    labelled = narrow_to(records, labels, ["record_id"], labels.count()).distinct().join(labels, "record_id")
+    labelled = narrow_to(records, labels, ["record_id"]).distinct().join(labels, "record_id")
     judged = with_day_has_baseline(with_is_new(labelled, mail, MAIL_PAIR), mail)
 
     flagged, malicious = F.col("timely") & F.col("has_baseline") & F.col("is_new"), F.col("malicious")

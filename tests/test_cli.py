@@ -39,9 +39,10 @@ def command(spark, events, output):
 
 def test_nightly_build_then_detection_from_a_standby(spark, command, events, output, tmp_path, capsys):
     scratch_before = set(Path(shared_folder(spark)).iterdir())
-    assert command("baseline", "--run-time", "2025-03-30T02:00", "--keys-only") == 0
+    with_standby = ["--events", tmp_path / "gone", events.path]
+    assert command("baseline", "--run-time", "2025-03-30T02:00", "--keys-only", *with_standby) == 0
     assert command("baseline", "--run-time", "2025-03-31T02:00", "--keys-only", "--incremental") == 0
-    assert command("detect", "--events", tmp_path / "gone", events.path, "--show", "newest") == 0
+    assert command("detect", "--show", "newest", *with_standby) == 0
     assert "[ann, h2]" in capsys.readouterr().out
     stored = spark.read.parquet(f"{output}/anomalies/findings.shell_logons")
     assert rows_of(stored, "key_values", "baseline_from", "run_time") == [(["ann", "h2"], "month_table", at("12:00"))]

@@ -13,19 +13,22 @@ import pytest
 from firstsight.clock import DEFAULT_CLOCK, TICK, within
 from firstsight.detection.failover import NoStoreAvailable, new_addresses_with_failover
 from firstsight.detection.job import find_anomalies
+from firstsight.detection.runs import mail_new_recipients
 from firstsight.detection.standard_rules import NEW_ADDRESS, NEW_HOST
 from firstsight.functions.frames import local_frame, text_columns
 from firstsight.functions.quoting import quoted
+from firstsight.functions.times import event_day
 from firstsight.intake.archive import DEFAULT_DELIVERIES, ArchiveStore, event_archive_load
 from firstsight.intake.lateness import late_row_quarantine
 from firstsight.plans.rulebook import RuleBook
 from firstsight.settings import SITE_ZONE
 from firstsight.sources.catalogs import CatalogStore, Connection, configured_connections, register_catalog
-from firstsight.sources.feeds import ACCOUNT_ADDRESS, WINDOWS_EVENTS, Feed
+from firstsight.sources.feeds import ACCOUNT_ADDRESS, MAIL, WINDOWS_EVENTS, Feed
 from firstsight.sources.schemas import CONTROL_SCHEMAS, SchemaMismatch
-from firstsight.sources.stores import FolderStore
+from firstsight.sources.stores import FolderStore, table_path
+from firstsight.streaming.novelty import stream_new_recipients
 from tests.compare import files_in, plan_of, rows_of
-from tests.tables import Site, access, at, logon, stored_in
+from tests.tables import Site, access, at, letter, logon, stored_in
 
 ATTEMPTS = [access("03-10 09:00", "ann", "198.51.100.1"), access("11:56", "ann", "198.51.100.2")]
 
@@ -132,6 +135,15 @@ def test_overlapping_deliveries_reach_the_archive_once_and_rewrite_nothing(spark
     assert re.search(r"PartitionFilters: .*event_day#\d+ >= 2025-03-31", plan_of(recent))
 
 
+@pytest.mark.parametrize("job", [mail_new_recipients, stream_new_recipients, late_row_quarantine])
+def test_a_table_may_be_partitioned_by_day(spark, site, tmp_path, job):
+    late = letter("03-10 09:00", "ann", "bob", end_time=None)
+    letters = [late, letter("11:56", "ann", "bob"), letter("11:56", "ann", "cy")]
+    flat = MAIL.read(spark, Site(tmp_path / "flat").add("mail_tracking", letters).path)
+    flat.select("*", event_day()).write.partitionBy("event_day").parquet(table_path(site.path, MAIL.table))
+    assert job(spark, site.completed().path).count() == 1
+
+
 def test_archive_refuses_a_table_with_wrong_types(spark, site, output):
     DAMAGES["other columns"](next(site.completed().folder.glob("vpn_access.parquet/*")))
     with pytest.raises(SchemaMismatch, match="vpn_access needs the columns record_id:bigint, ts:timestamp_ntz"):

@@ -74,6 +74,14 @@ def test_anomaly_times_widen_as_rows_arrive_out_of_order(spark, site, output):
     assert rows_of(anomalies) == [("M1", "Hub", ["ann", None], "New pair", at("08:00"), at("10:00"))]
 
 
+def test_rule_added_between_starts_gets_a_baseline_of_its_own(spark, site, output):
+    site.configure([MAIL_RULE], realtime=MAIL_SOURCE).add("mail_tracking", [HISTORY])
+    stream_all_rules(spark, site.path, output=output)
+    added = "Mail;M2;New sender;;listlike;sender_address;sender_address;sender_address;;;"
+    site.add("rule_lines", [{"line_no": 3, "line_text": added}]).add("mail_tracking", [letter("09:00", "ann", "cy")])
+    assert rows_of(stream_all_rules(spark, site.path, output=output), "anomaly_code") == [("M1",)]
+
+
 @pytest.mark.parametrize("job", [stream_new_recipients, stream_all_rules, stream_window_alerts])
 def test_stream_without_a_baseline_raises_nothing(spark, site, job):
     site.configure([MAIL_RULE], realtime=MAIL_SOURCE)
