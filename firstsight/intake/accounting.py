@@ -1,10 +1,12 @@
 """What a run reads from its sources, and where all their other rows go."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.clock import DEFAULT_CLOCK, RunClock, within
-from firstsight.functions.times import moment
+from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
+from firstsight.functions.times import event_day, moment
 from firstsight.operators.novelty import occurrences
 from firstsight.plans.rulebook import Source, load_sources
 from firstsight.plans.scans import SOURCE_ID, scan_sources, source_list
@@ -43,3 +45,27 @@ def source_row_funnel(spark: SparkSession, data_dir: str, clock: RunClock = DEFA
     sources = scan_sources(book, book.sources, fates, "fate string").groupBy(SOURCE_ID)
     counts = sources.agg(F.count("*").alias("total_rows"), *per_fate)
     return source_list(book).select(SOURCE_ID).join(counts, SOURCE_ID, "left").fillna(0)
+
+
+def source_volume_check(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, weeks: int = 4, low_below: float = 0.5
+) -> DataFrame:
+    """Each source's rows so far today, against the median of the same hours on this weekday in past weeks.
+
+    A source that has stalled raises no anomalies, which is easily mistaken for a quiet day.
+    """
+    book = load_sources(spark, data_dir)
+    spans = [Period(run.midnight + TICK, run.run_time) for run in clock.series(weeks + 1, timedelta(weeks=1))]
+
+    def days(source: Source) -> DataFrame:
+        return within(source.feed.rows(book.store), *spans).select(event_day())
+
+    counts = scan_sources(book, book.sources, days, "event_day date").groupBy(*SOURCE_ID, "event_day").count()
+    expected = source_list(book).withColumn("event_day", F.explode(F.lit([span.end.date() for span in spans])))
+    rows, is_today = F.zeroifnull("count"), F.col("event_day") == clock.day
+    return (
+        expected.join(counts, [*SOURCE_ID, "event_day"], "left")
+        .groupBy(SOURCE_ID)
+        .agg(F.max(F.when(is_today, rows)).alias("today_rows"), F.median(F.when(~is_today, rows)).alias("usual_rows"))
+        .withColumn("is_low", F.col("today_rows") < low_below * F.col("usual_rows"))
+    )

@@ -54,6 +54,7 @@ JOBS = {
         memberships.nested_group_new_access,
         accounting.recent_groups_union,
         accounting.source_row_funnel,
+        accounting.source_volume_check,
         archive.event_archive_load,
         lateness.late_row_quarantine,
         lateness.approx_lag_quantiles,
@@ -88,6 +89,7 @@ JOBS = {
         sequences.new_address_then_new_host,
         sequences.denials_before_new_address,
         backtests.rule_backtest_volume,
+        backtests.novelty_recurrence,
         backtests.threshold_calibration,
         backtests.rule_review_outcomes,
         design.candidate_key_novelty,

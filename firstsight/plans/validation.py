@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.keys import any_of, look_up
-from firstsight.sources.rules import RULE_COLUMNS
 
 LISTLIKE = "listlike"
 AGGREGATE = "aggregate"
@@ -36,7 +35,7 @@ def check_rules(rules: DataFrame, text_columns: Mapping[str, Sequence[str]]) ->
     usable = look_up(text_columns, F.col("anomaly_class"), "array<string>")
     empty_cells = [F.isnull(cell) for cell in REQUIRED_CELLS] + [F.size(cell) == 0 for cell in REQUIRED_LISTS]
     problems = {
-        "cell_count": F.col("cell_count") != len(RULE_COLUMNS),
+        "cell_count": ~F.col("fits_header"),
         "missing_value": any_of(empty_cells),
         "repeated_code": F.col("line_no") > F.min("line_no").over(Window.partitionBy("anomaly_code")),
         "unknown_type": F.isnull("rule_kind"),

@@ -42,7 +42,7 @@ class Appendable(ABC):
     def append_new(self, rows: DataFrame, ids: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose non-null ``ids`` are not stored yet, so that a repeated write adds nothing.
 
-        ``among`` names the partitions in which equal ids can lie; the others are not read.
+        ``among`` selects the stored rows that can have equal ids; the others are not read.
         """
         stored = self.read() if among is None else self.read().where(among)
         self.append(rows.join(stored.select(*ids), list(ids), "left_anti"))
@@ -144,10 +144,15 @@ class VersionedTable:
             _writer(rows).mode("append").parquet(current.path)
 
     def superseded(self) -> list[str]:
-        """The version folders that no read uses any more, for the storage's clean-up job."""
-        live = [f"{folder}/" for folder in self._live_folders().values()]
-        versions = [version.path for version in self._complete_versions()]
-        return sorted(path for path in versions if not any(folder.startswith(f"{path}/") for folder in live))
+        """The version folders that no read needs any more, for the storage's clean-up job.
+
+        A version that only drops a partition is needed for as long as an older one holds that partition. Versions from
+        the newest complete one on are never listed, since they may be in the making.
+        """
+        versions = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names(VERSION_PREFIX)]
+        newest = next((version.path for version in self._complete_versions()), "")
+        needed = [live for live, *older in self._folders().values() if older or Folder(self.spark, live).names()]
+        return [path for path in versions if path < newest and not any(live.startswith(path) for live in needed)]
 
     def _complete_versions(self) -> Iterator[Folder]:
         """Newest first."""
@@ -156,15 +161,18 @@ class VersionedTable:
             if root.holds(f"{name}/{COMPLETE_MARKER}"):
                 yield Folder(self.spark, f"{self.path}/{name}")
 
-    def _live_folders(self) -> dict[str, str]:
-        """The newest folder of each partition, by partition value."""
-        live = {}
+    def _folders(self) -> dict[str, list[str]]:
+        """By partition value, the folders that hold the partition. The first is the one in force."""
+        folders = {}
         for version in self._complete_versions():
             if self.partition_by is None:
-                return {"": version.path}
+                return {"": [version.path]}
             for name in version.names(f"{self.partition_by}="):
-                live.setdefault(name.partition("=")[2], f"{version.path}/{name}")
-        return live
+                folders.setdefault(name.partition("=")[2], []).append(f"{version.path}/{name}")
+        return folders
+
+    def _live_folders(self) -> dict[str, str]:
+        return {value: folders[0] for value, folders in self._folders().items()}
 
     def _publish(self, version: Folder, partitions: Iterable[object]) -> None:
         for value in partitions:

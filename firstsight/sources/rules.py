@@ -1,25 +1,30 @@
 """The rule file: one semicolon-separated rule per line, below a header."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.keys import look_up
 from firstsight.sources.stores import read_table
 
-# The cells of a line, in order, under the names they have once loaded.
-RULE_COLUMNS = (
-    "anomaly_class",
-    "anomaly_code",
-    "rule_name",
-    "description",
-    "rule_type",
-    "key_fields",
-    "target_field",
-    "req_fields",
-    "write_database",
-    "write_table",
-    "threshold",
-)
+# The header's usual titles, in their usual order, with the names that their cells have once loaded.
+RULE_COLUMNS = {
+    "anomaly_class": "anomaly_class",
+    "anomaly_code": "anomaly_code",
+    "name": "rule_name",
+    "desc": "description",
+    "type": "rule_type",
+    "fields": "key_fields",
+    "target_field": "target_field",
+    "req_fields": "req_fields",
+    "write_database": "write_database",
+    "write_table": "write_table",
+    "threshold": "threshold",
+}
+# Titles that rule files also spell in other ways.
+TITLE_PATTERNS = {"anomaly_code": r"(\w+_)?anomaly_code", "threshold": "th?reshold"}
+BYTE_ORDER_MARK = "\ufeff"
 
 # Short names that rule authors may write for event columns.
 COLUMN_ALIASES = {
@@ -35,8 +40,8 @@ QUOTED_CELL = r'\A"(?:[^"]++|"")*+"\z'
 THRESHOLD_DIGITS = r"\A[0-9]{1,9}\z"
 
 
-def _raw_cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(CELL_AND_SEPARATOR))
+def _cells(line: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(CELL_AND_SEPARATOR)), _cell_value)
 
 
 def _cell_value(raw: Column) -> Column:
@@ -55,14 +60,18 @@ def _column_list(cell: Column) -> Column:
     return F.array_distinct(F.array_remove(names, ""))
 
 
+def _titles(lines: DataFrame) -> list[str]:
+    header = lines.where(F.col("line_no") == 1).select(_cells(F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)))).first()
+    return [title or "" for title in header[0]] if header else list(RULE_COLUMNS)
+
+
 def parse_rules(lines: DataFrame) -> DataFrame:
-    """Turn ``line_no`` and ``line_text`` into ``line_no``, ``RULE_COLUMNS`` and ``cell_count``.
+    """Turn ``line_no`` and ``line_text`` into ``line_no``, the ``RULE_COLUMNS`` and ``fits_header``.
 
-    The header and blank lines are left out. Every other line gives a row, whether it is a usable rule or not.
+    The header, line 1, says which cell is which; a column that it lacks is null. Every other line that is not blank
+    gives a row, whether it is a usable rule or not.
     """
-    cells = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != "")).select(
-        "line_no", F.transform(_raw_cells(F.col("line_text")), _cell_value).alias("cells")
-    )
+    titles = _titles(lines)
     readers = {
         "key_fields": _column_list,
         "target_field": _column_name,
@@ -70,23 +79,26 @@ def parse_rules(lines: DataFrame) -> DataFrame:
         "threshold": lambda cell: F.when(cell.rlike(THRESHOLD_DIGITS), cell.try_cast("int")),
     }
     columns = []
-    for position, name in enumerate(RULE_COLUMNS):
-        cell = F.get("cells", position)
-        columns.append((readers[name](cell) if name in readers else cell).alias(name))
-    return cells.select("line_no", *columns, F.size("cells").alias("cell_count"))
+    for usual_title, name in RULE_COLUMNS.items():
+        pattern = TITLE_PATTERNS.get(usual_title, usual_title)
+        positions = [position for position, title in enumerate(titles) if re.fullmatch(pattern, title)]
+        cell = F.get("cells", positions[0]) if positions else F.lit(None).cast("string")
+        columns.append(readers[name](cell) if name in readers else cell)
+
+    rules = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    return (
+        rules.withColumn("cells", _cells(F.col("line_text")))
+        .select("line_no", *columns, F.size("cells") == len(titles))
+        .toDF("line_no", *RULE_COLUMNS.values(), "fits_header")
+    )
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a UTF-8 rule file. A file without the last column gets an empty threshold."""
-    text = spark.read.text(path, wholetext=True).select(F.split("value", r"\r?\n").alias("lines"))
-    lacks_threshold = F.size(_raw_cells(F.col("lines")[0])) == len(RULE_COLUMNS) - 1
-    lines = text.select(lacks_threshold.alias("lacks_threshold"), F.posexplode("lines").alias("position", "line"))
-    padded = F.when(F.col("lacks_threshold") & (F.trim("line") != ""), F.concat("line", F.lit(";")))
-    return lines.select(
-        (F.col("position") + 1).cast("long").alias("line_no"), F.coalesce(padded, "line").alias("line_text")
-    )
+    """The lines of a UTF-8 rule file as ``line_no`` and ``line_text``."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
+    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line_text"))
 
 
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule file as typed rules with full column names, valid or not."""
-    return parse_rules(read_table(spark, data_dir, "rule_lines")).drop("cell_count")
+    return parse_rules(read_table(spark, data_dir, "rule_lines")).drop("fits_header")

@@ -9,7 +9,7 @@ from firstsight.scratch import materialize, scratch_path
 from firstsight.session import run_concurrently
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import VPN_ATTEMPTS, Feed
-from firstsight.streaming.job import StreamJob, StreamStore, days_touched
+from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
 
 ROUTES = ("accepted", "late", "filtered")
 
@@ -17,7 +17,7 @@ ROUTES = ("accepted", "late", "filtered")
 class IngestRouting(StreamJob):
     """Write each record, whole, to one of the ``ROUTES``: by the feed's conditions first, then by lateness.
 
-    Copies of a record share its day, so however far apart they arrive, only that day's stored ids are consulted.
+    Copies of a record share its ``ts``, so however far apart they come, only the ids stored for that time are read.
     """
 
     def __init__(self, events: DataFrame, folder: str, feed: Feed):
@@ -30,10 +30,10 @@ class IngestRouting(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch.distinct(), "batch")
-        touched = days_touched(records)
+        nearby = Vicinity.of(records).holds()
 
         def deliver(route: str) -> None:
-            self.outputs[route].append_new(records.where(F.col("route") == route), ["record_id"], among=touched)
+            self.outputs[route].append_new(records.where(F.col("route") == route), ["record_id"], among=nearby)
 
         run_concurrently(self.spark, deliver, ROUTES)
 

@@ -7,7 +7,9 @@ batch reads only the part that it touches. Each batch is first aggregated, which
 
 import math
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded
-from firstsight.functions.times import in_seconds
+from firstsight.functions.times import EPOCH, in_seconds, moment
 from firstsight.scratch import scratch_scope
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EventStore
@@ -89,9 +91,25 @@ class StreamJob(ABC):
             self.compact()
 
 
-def days_touched(rows: DataFrame, reach: timedelta = timedelta(0)) -> Column:
-    """A partition filter for the ``event_day`` values of the rows and for the days within ``reach`` of them."""
-    days = [row.event_day for row in collect_bounded(rows.select("event_day").distinct(), "days")]
-    margin = math.ceil(reach / timedelta(days=1))
-    touched = {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
-    return F.col("event_day").isin(sorted(touched))
+@dataclass(frozen=True)
+class Vicinity:
+    """The days and the span of time in which stored rows can matter to a batch.
+
+    The days select partitions, which is enough for a straggler. The span lets a batch that arrives in order skip
+    all but the latest files of its day.
+    """
+
+    days: Sequence[date]
+    start: datetime
+    end: datetime
+
+    @classmethod
+    def of(cls, batch: DataFrame, time_column: str = "ts", reach: timedelta = timedelta(0)) -> "Vicinity":
+        per_day = batch.groupBy("event_day").agg(F.min(time_column), F.max(time_column))
+        spans = [(first - reach, last + reach) for _, first, last in collect_bounded(per_day, "days")]
+        days = {day for start, end in spans for day in range(start.toordinal(), end.toordinal() + 1)}
+        bounds = [bound for span in spans for bound in span] or [EPOCH]
+        return cls([date.fromordinal(day) for day in sorted(days)], min(bounds), max(bounds))
+
+    def holds(self, time_column: str = "ts") -> Column:
+        return F.col("event_day").isin(self.days) & F.col(time_column).between(moment(self.start), moment(self.end))

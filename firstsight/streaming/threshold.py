@@ -12,7 +12,7 @@ from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences,
 from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.feeds import WINDOWS_FAILURES
-from firstsight.streaming.job import StreamJob, StreamStore, days_touched
+from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
 
 WINDOW = timedelta(minutes=5)
 SLIDE = timedelta(minutes=1)
@@ -44,7 +44,8 @@ class SlidingThreshold(StreamJob):
         self.sightings.append(fresh)
 
         cell = ["window_start", self.actor]
-        nearby = _per_window(self.sightings.read().where(days_touched(fresh, WINDOW)))
+        vicinity = Vicinity.of(fresh, "first_occurrence", reach=WINDOW)
+        nearby = _per_window(self.sightings.read().where(vicinity.holds("first_occurrence")))
         touched = join_on(nearby, _per_window(fresh).select(cell).distinct(), cell, "left_semi")
         counts = merge_occurrences(touched, cell, F.count_distinct(self.counted).alias("distinct_values"))
         self.alerts.upsert(counts.where(F.col("distinct_values") >= self.threshold))

@@ -11,7 +11,7 @@ from firstsight.operators.timejoins import join_following
 from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import VPN_GRANTS, WINDOWS_LOGONS
-from firstsight.streaming.job import StreamJob, StreamStore, days_touched
+from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
 
 TUNNEL = ["target_user_name", "tunnel_address"]
 MATCH_SCHEMA = (
@@ -23,8 +23,8 @@ MATCH_SCHEMA = (
 class TunnelMatches(StreamJob):
     """Match each logon with the grants that lent its account the logon's origin address shortly before.
 
-    Both sides are stored by day as they arrive. A batch is matched with the stored rows of its own and the
-    neighbouring days, so it does not matter which side comes first, or by how long.
+    Both sides are stored by day as they arrive. A batch is matched with the stored rows that are near it in time,
+    so it does not matter which side comes first, or by how long.
     """
 
     def __init__(self, grants: DataFrame, logons: DataFrame, folder: str, max_delay: timedelta = timedelta(minutes=30)):
@@ -50,10 +50,10 @@ class TunnelMatches(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(batch.distinct(), "batch")
-        touched = days_touched(fresh, self.max_delay)
-        earlier = self.arrived.read().where(touched)
+        vicinity = Vicinity.of(fresh, reach=self.max_delay)
+        earlier = self.arrived.read().where(vicinity.holds())
         found = stack([self._pairs(fresh, stack([fresh, earlier])), self._pairs(earlier, fresh)])
-        self.matches.append_new(found.distinct(), ["grant_id", "logon_id"], among=touched)
+        self.matches.append_new(found.distinct(), ["grant_id", "logon_id"], among=vicinity.holds("logon_ts"))
         self.arrived.append(fresh)
 
     def _pairs(self, with_grants: DataFrame, with_logons: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Replay rules over all history, to see what they would have raised."""
+"""Replay rules over the past, to see what they would have raised and what became of it."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstsight.clock import ALL_TIME
+from firstsight.clock import ALL_TIME, DEFAULT_CLOCK, Period, RunClock
 from firstsight.functions.times import event_day, is_timely, slot_number
 from firstsight.operators.daily import active_key_days, in_days_baseline, with_day_has_baseline, with_is_new
 from firstsight.operators.joins import narrow_to
 from firstsight.plans.rulebook import load_rulebook
-from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details
+from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details, without_cold_products
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.scratch import materialize
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
@@ -33,6 +33,32 @@ def rule_backtest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.where(F.col("active_keys") > 0).select(*RULE_SCOPE, "event_day", "active_keys", *raised, "cold_start")
 
 
+def novelty_recurrence(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, age: timedelta = timedelta(weeks=1)
+) -> DataFrame:
+    """Per never-seen rule and product: the anomalies of the day ``age`` ago, and how many came back on a later day.
+
+    A rule whose new keys mostly turn into habits reports routine change, such as new staff, and not incidents.
+    """
+    then = clock.earlier(age)
+    afterwards = Period(then.midnight + timedelta(days=1), clock.run_time)
+    book = without_cold_products(load_rulebook(spark, data_dir).only(LISTLIKE), then.baseline)
+    keys = (
+        rule_rows(book, Period(then.baseline.start, clock.run_time))
+        .groupBy(RULE_KEY)
+        .agg(
+            (F.bool_or(then.today.holds()) & ~F.bool_or(then.baseline.holds())).alias("was_new"),
+            F.bool_or(afterwards.holds()).alias("came_back"),
+        )
+    )
+    return (
+        keys.where("was_new")
+        .groupBy(RULE_SCOPE)
+        .agg(F.count("*").alias("anomalies"), F.count_if("came_back").alias("recurred"))
+        .withColumn("recurrence_rate", F.col("recurred") / F.col("anomalies"))
+    )
+
+
 def threshold_calibration(spark: SparkSession, data_dir: str, slot: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Per aggregate rule and product, the alerts and actors that each possible threshold would have raised.
 

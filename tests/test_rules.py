@@ -2,12 +2,14 @@
 
 import pytest
 
+from firstsight.functions.frames import local_frame
 from firstsight.plans.reports import rules_validate
 from firstsight.plans.rulebook import UNROUTED, load_rulebook
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.sources.configs import source_config_load
 from firstsight.sources.feeds import ACCOUNT_HOST, Feed
 from firstsight.sources.rules import parse_rules, read_rule_file, rules_load
+from firstsight.sources.schemas import CONTROL_SCHEMAS
 from tests.compare import in_order, rows_of
 from tests.tables import RULE_HEADER, logon, stored_in
 
@@ -69,8 +71,17 @@ def test_rule_file_may_have_a_byte_order_mark_windows_lines_and_no_threshold(spa
     path = tmp_path / "rules.csv"
     lines = [RULE_HEADER.removesuffix(";threshold"), "Mail;M1;Новый;;Списочная;duser;duser;duser;found;mail", ""]
     path.write_bytes("\r\n".join(lines).encode(encoding))
-    rules = parse_rules(read_rule_file(spark, str(path)))
-    assert rows_of(rules, "line_no", "rule_name", "write_table", "cell_count") == [(2, "Новый", "mail", 11)]
+    rules = parse_rules(read_rule_file(spark, str(path))).where("fits_header")
+    assert rows_of(rules, "line_no", "anomaly_class", "rule_name", "threshold") == [(2, "Mail", "Новый", None)]
+
+
+def test_header_says_which_cell_is_which(spark):
+    lines = enumerate(["\ufefftreshold; owner ;;site_anomaly_code;fields", "3;ann;;M1;duser", "3;ann"], start=1)
+    rules = parse_rules(local_frame(spark, lines, CONTROL_SCHEMAS["rule_lines"]))
+    assert rows_of(rules, "anomaly_code", "key_fields", "threshold", "rule_name", "fits_header") == [
+        ("M1", ["target_user_name"], 3, None, True),
+        (None, [], 3, None, False),
+    ]
 
 
 def test_configuration_is_flattened_without_connection_details(spark, site):

@@ -73,12 +73,19 @@ def test_deleting_the_superseded_versions_changes_no_table(spark, output, rows):
         whole.replace(content)
         parted.replace(content)
     parted.drop_partitions(["b"])
-    old = superseded_versions(spark, output)
-    assert len(old) == 4
-    for path in old:
-        shutil.rmtree(path)
-    assert rows_of(whole.read()) == [(4, "b")]
-    assert rows_of(parted.read()) == [(1, "a")]
+    parted.replace(rows((6, "d")))
+    parted.drop_partitions(["d"])
+    parted.replace(rows((5, "c")))
+    Path(whole.path, "version=000000004").mkdir()
+
+    # The drop of d can go once d itself is gone. The drop of b must stay, as the first version still holds an old b.
+    for listed in (5, 1, 0):
+        old = superseded_versions(spark, output)
+        assert len(old) == listed
+        for path in old:
+            shutil.rmtree(path)
+        assert rows_of(whole.read()) == [(4, "b")]
+        assert rows_of(parted.read()) == [(1, "a"), (5, "c")]
 
 
 def test_upserts_may_come_in_any_order_and_twice(spark, output, rows):
