@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.keys import all_of, any_of
 from firstsight.functions.quoting import time_literal
-from firstsight.functions.times import LATENESS_LIMIT, months_before
+from firstsight.functions.times import EPOCH, LATENESS_LIMIT, MINUTE, months_before
 from firstsight.settings import DEFAULT_RUN_TIME, SITE_ZONE
 
 TICK = timedelta(microseconds=1)
@@ -49,6 +49,11 @@ class Period:
         first, last = self.start or datetime.min, self.end or datetime.max
         return F.expr(f"event_day BETWEEN DATE '{first.date()}' AND DATE '{last.date()}'")
 
+    def holds_minute(self) -> Column:
+        """Whether an ``event_minute`` overlaps the period."""
+        first, last = self.start or datetime.min, self.end or datetime.max
+        return F.expr(f"event_minute BETWEEN {(first - EPOCH) // MINUTE} AND {(last - EPOCH) // MINUTE}")
+
     def holds_instant(self) -> Column:
         """Whether an ``ARRIVAL_INSTANT`` can lie in the period, even if a bound is in an hour that clocks repeat."""
 
@@ -64,19 +69,25 @@ class Period:
 
 
 ALL_TIME = Period()
+# The columns by which storage can skip rows outside a period, as it cannot by ``ts`` itself.
+INDEX_TESTS = {
+    "event_day": Period.holds_day,
+    "event_minute": Period.holds_minute,
+    ARRIVAL_INSTANT: Period.holds_instant,
+}
 
 
 def within(events: DataFrame, *periods: Period) -> DataFrame:
     """The rows in any of the periods.
 
-    The bounds are repeated for the day partition and the stored instant of a table that has them, so that the
-    storage can skip all other rows.
+    The bounds are repeated for each index column that the table has. Rows that were stored without it are kept.
     """
-    if ARRIVAL_INSTANT in events.columns:
-        events = events.where(any_of(period.holds_instant() for period in periods))
-    if "event_day" in events.columns:
-        events = events.where(any_of(period.holds_day() for period in periods))
-    return events.where(any_of(period.holds() for period in periods))
+    indexed = [
+        F.isnull(column) | any_of(map(test, periods))
+        for column, test in INDEX_TESTS.items()
+        if column in events.columns
+    ]
+    return events.where(all_of([any_of(period.holds() for period in periods), *indexed]))
 
 
 @dataclass(frozen=True)

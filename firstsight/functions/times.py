@@ -4,7 +4,7 @@ import calendar
 from datetime import date, datetime, timedelta
 from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.quoting import time_literal
@@ -12,6 +12,7 @@ from firstsight.functions.quoting import time_literal
 DateLike = TypeVar("DateLike", bound=date)
 
 EPOCH = datetime(1970, 1, 1)
+MINUTE = timedelta(minutes=1)
 LATENESS_LIMIT = timedelta(days=1)
 
 
@@ -52,6 +53,14 @@ def slot_number(ts: Column, length: timedelta) -> Column:
     return F.floor(seconds_between(moment(EPOCH), ts) / length.total_seconds())
 
 
+def with_time_index(rows: DataFrame, ts: str = "ts") -> DataFrame:
+    """Add ``event_day``, to partition a stored table by, and ``event_minute``, to skip files within a day by.
+
+    Spark makes no use of Parquet's statistics for a ``timestamp_ntz`` column, but it does for an integer.
+    """
+    return rows.withColumns({"event_minute": slot_number(F.col(ts), MINUTE), "event_day": F.col(ts).cast("date")})
+
+
 def is_timely(limit: timedelta = LATENESS_LIMIT) -> Column:
     """Whether a row arrived less than ``limit`` after its event; false without an ``end_time``."""
     return F.coalesce(F.col("end_time") > F.col("ts") - F.lit(limit), F.lit(False))

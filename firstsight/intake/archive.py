@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, within
-from firstsight.functions.times import event_day
+from firstsight.functions.times import with_time_index
 from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.schemas import EVENT_SCHEMAS
@@ -20,7 +20,7 @@ DEFAULT_DELIVERIES = (Period(end=DEFAULT_CLOCK.midnight + OVERLAP - TICK), Perio
 
 
 class ArchiveStore(EventStore):
-    """The archive as an event store. A job opens only the days that its periods touch."""
+    """The archive as an event store. A job reads only the days and minutes that its periods touch."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
@@ -31,7 +31,8 @@ class ArchiveStore(EventStore):
         return self.spark.read.parquet(self.path)
 
     def table(self, table: str, database: str | None = None) -> DataFrame:
-        return self._rows.where(F.col("source_table") == table).select(*EVENT_SCHEMAS[table].names, "event_day")
+        rows = self._rows.where(F.col("source_table") == table)
+        return rows.select(*EVENT_SCHEMAS[table].names, "event_minute", "event_day")
 
 
 def event_archive_load(
@@ -39,14 +40,15 @@ def event_archive_load(
 ) -> DataFrame:
     """Merge deliveries, which may overlap, into the archive, and count what it holds per table and day.
 
-    Copies of a row share its day, so a delivery is compared with its own days only. No stored file is rewritten.
+    Copies of a row share its ``ts``, so a delivery is compared with its own period only. No stored file is rewritten.
     """
-    events = FolderStore(spark, data_dir).all_events().withColumn("event_day", event_day())
+    events = with_time_index(FolderStore(spark, data_dir).all_events())
     archive = AppendTable(
         spark, output or scratch_path(spark, "archive"), events.schema, "event_day", sort_by=["source_table", "ts"]
     )
     for delivery in deliveries:
-        archive.append_new(within(events, delivery).distinct(), EVENT_ID, among=delivery.holds_day())
+        same_time = delivery.holds_day() & delivery.holds_minute()
+        archive.append_new(within(events, delivery).distinct(), EVENT_ID, among=same_time)
 
     table_day = ["source_table", "event_day"]
     offered = within(events, *deliveries).groupBy(table_day).agg(F.count("*").alias("offered_rows"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import stack
-from firstsight.functions.times import event_day, is_timely
+from firstsight.functions.times import is_timely, with_time_index
 from firstsight.scratch import materialize, scratch_path
 from firstsight.session import run_concurrently
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import VPN_ATTEMPTS, Feed
-from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
+from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 
 ROUTES = ("accepted", "late", "filtered")
 
@@ -23,14 +23,14 @@ class IngestRouting(StreamJob):
     def __init__(self, events: DataFrame, folder: str, feed: Feed):
         by_time = F.when(is_timely(), "accepted").otherwise("late")
         route = F.when(feed.accepts(events.columns), by_time).otherwise("filtered")
-        super().__init__(events.select("*", route.alias("route"), event_day()), folder)
+        super().__init__(with_time_index(events.withColumn("route", route)), folder)
         self.outputs = {
             name: AppendTable(self.spark, self.path(name), self.events.schema, "event_day") for name in ROUTES
         }
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch.distinct(), "batch")
-        nearby = Vicinity.of(records).holds()
+        nearby = vicinity(records)
 
         def deliver(route: str) -> None:
             self.outputs[route].append_new(records.where(F.col("route") == route), ["record_id"], among=nearby)

@@ -7,17 +7,16 @@ batch reads only the part that it touches. Each batch is first aggregated, which
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstsight.clock import TICK, Period
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded
-from firstsight.functions.times import EPOCH, in_seconds, moment
+from firstsight.functions.times import EPOCH, MINUTE, in_seconds
 from firstsight.scratch import scratch_scope
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EventStore
@@ -91,25 +90,18 @@ class StreamJob(ABC):
             self.compact()
 
 
-@dataclass(frozen=True)
-class Vicinity:
-    """The days and the span of time in which stored rows can matter to a batch.
+def vicinity(batch: DataFrame, reach: timedelta = timedelta(0)) -> Column:
+    """A filter on the time index for the stored rows that can lie within ``reach`` of a row of the batch.
 
-    The days select partitions, which is enough for a straggler. The span lets a batch that arrives in order skip
+    The days select partitions, which is enough for a straggler. The minutes let a batch that arrives in order skip
     all but the latest files of its day.
     """
-
-    days: Sequence[date]
-    start: datetime
-    end: datetime
-
-    @classmethod
-    def of(cls, batch: DataFrame, time_column: str = "ts", reach: timedelta = timedelta(0)) -> "Vicinity":
-        per_day = batch.groupBy("event_day").agg(F.min(time_column), F.max(time_column))
-        spans = [(first - reach, last + reach) for _, first, last in collect_bounded(per_day, "days")]
-        days = {day for start, end in spans for day in range(start.toordinal(), end.toordinal() + 1)}
-        bounds = [bound for span in spans for bound in span] or [EPOCH]
-        return cls([date.fromordinal(day) for day in sorted(days)], min(bounds), max(bounds))
-
-    def holds(self, time_column: str = "ts") -> Column:
-        return F.col("event_day").isin(self.days) & F.col(time_column).between(moment(self.start), moment(self.end))
+    per_day = batch.groupBy("event_day").agg(F.min("event_minute"), F.max("event_minute"))
+    spans = [
+        (EPOCH + first * MINUTE - reach, EPOCH + (last + 1) * MINUTE - TICK + reach)
+        for _, first, last in sorted(collect_bounded(per_day, "days"))
+    ]
+    if not spans:
+        return F.lit(False)
+    days = {date.fromordinal(day) for start, end in spans for day in range(start.toordinal(), end.toordinal() + 1)}
+    return F.col("event_day").isin(sorted(days)) & Period(spans[0][0], spans[-1][1]).holds_minute()

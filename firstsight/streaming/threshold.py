@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import filled, text_columns
-from firstsight.functions.times import event_day, in_seconds, is_timely, slot_number
+from firstsight.functions.times import MINUTE, in_seconds, is_timely, with_time_index
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
 from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.feeds import WINDOWS_FAILURES
-from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
+from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 
 WINDOW = timedelta(minutes=5)
-SLIDE = timedelta(minutes=1)
 
 
 class SlidingThreshold(StreamJob):
     """Alert on each window in which an ``actor`` has at least ``threshold`` distinct values of ``counted``.
 
-    Sightings are stored once per actor, value and minute. A batch recounts just the windows that it falls into.
-    Counts only ever grow, so an alert is raised at once and raised higher by later rows.
+    A window starts every minute, and sightings are stored once per actor, value and minute. A batch recounts just the
+    windows that it falls into. Counts only ever grow, so an alert is raised at once and raised higher by later rows.
     """
 
     def __init__(self, events: DataFrame, folder: str, actor: str, counted: str, threshold: int):
         super().__init__(filled(events, [actor, counted]).where(is_timely()).select(actor, counted, "ts"), folder)
         self.actor, self.counted, self.threshold = actor, counted, threshold
-        sighting = f"{text_columns([actor, counted])}, {OCCURRENCE_COLUMNS}, event_day date"
+        sighting = f"{text_columns([actor, counted])}, {OCCURRENCE_COLUMNS}, event_minute bigint, event_day date"
         self.sightings = AppendTable(self.spark, self.path("sightings"), sighting, "event_day")
         alert = f"window_start timestamp_ntz, {text_columns([actor])}, distinct_values bigint, {OCCURRENCE_COLUMNS}"
         self.alerts = UpsertTable(
@@ -39,13 +38,12 @@ class SlidingThreshold(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        minute = slot_number(F.col("ts"), SLIDE).alias("minute")
-        fresh = materialize(occurrences(batch, [self.actor, self.counted, event_day(), minute]), "batch")
+        sighting = [self.actor, self.counted, "event_minute", "event_day"]
+        fresh = materialize(occurrences(with_time_index(batch), sighting), "batch")
         self.sightings.append(fresh)
 
         cell = ["window_start", self.actor]
-        vicinity = Vicinity.of(fresh, "first_occurrence", reach=WINDOW)
-        nearby = _per_window(self.sightings.read().where(vicinity.holds("first_occurrence")))
+        nearby = _per_window(self.sightings.read().where(vicinity(fresh, WINDOW)))
         touched = join_on(nearby, _per_window(fresh).select(cell).distinct(), cell, "left_semi")
         counts = merge_occurrences(touched, cell, F.count_distinct(self.counted).alias("distinct_values"))
         self.alerts.upsert(counts.where(F.col("distinct_values") >= self.threshold))
@@ -58,7 +56,7 @@ class SlidingThreshold(StreamJob):
 
 
 def _per_window(sightings: DataFrame) -> DataFrame:
-    window = F.window("first_occurrence", in_seconds(WINDOW), in_seconds(SLIDE))
+    window = F.window("first_occurrence", in_seconds(WINDOW), in_seconds(MINUTE))
     return sightings.withColumn("window_start", window.start)
 
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import filled, stack
-from firstsight.functions.times import event_day
+from firstsight.functions.times import with_time_index
 from firstsight.operators.timejoins import join_following
 from firstsight.scratch import materialize, scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.feeds import VPN_GRANTS, WINDOWS_LOGONS
-from firstsight.streaming.job import StreamJob, StreamStore, Vicinity
+from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 
 TUNNEL = ["target_user_name", "tunnel_address"]
 MATCH_SCHEMA = (
     "grant_id bigint, logon_id bigint, target_user_name string, outside_address string, device_host string, "
-    "grant_ts timestamp_ntz, logon_ts timestamp_ntz, event_day date"
+    "grant_ts timestamp_ntz, logon_ts timestamp_ntz, event_minute bigint, event_day date"
 )
 
 
@@ -36,24 +36,23 @@ class TunnelMatches(StreamJob):
                 "target_user_name",
                 F.col(tunnel_address).alias("tunnel_address"),
                 F.col(place).alias("place"),
-                event_day(),
             )
 
         both = [
             side(grants, "grant", "target_address", "attacker_address"),
             side(logons, "logon", "attacker_address", "device_host"),
         ]
-        super().__init__(stack(both), folder)
+        super().__init__(with_time_index(stack(both)), folder)
         self.max_delay = max_delay
         self.arrived = AppendTable(self.spark, self.path("arrived"), self.events.schema, "event_day", ["side"])
         self.matches = AppendTable(self.spark, self.path("matches"), MATCH_SCHEMA, "event_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(batch.distinct(), "batch")
-        vicinity = Vicinity.of(fresh, reach=self.max_delay)
-        earlier = self.arrived.read().where(vicinity.holds())
+        nearby = vicinity(fresh, self.max_delay)
+        earlier = self.arrived.read().where(nearby)
         found = stack([self._pairs(fresh, stack([fresh, earlier])), self._pairs(earlier, fresh)])
-        self.matches.append_new(found.distinct(), ["grant_id", "logon_id"], among=vicinity.holds("logon_ts"))
+        self.matches.append_new(found.distinct(), ["grant_id", "logon_id"], among=nearby)
         self.arrived.append(fresh)
 
     def _pairs(self, with_grants: DataFrame, with_logons: DataFrame) -> DataFrame:
@@ -62,14 +61,12 @@ class TunnelMatches(StreamJob):
             return chosen.toDF(*TUNNEL, f"{name}_id", f"{name}_ts", place)
 
         grants, logons = side(with_grants, "grant", "outside_address"), side(with_logons, "logon", "device_host")
-        return (
-            join_following(grants, logons, TUNNEL, "grant_ts", "logon_ts", self.max_delay)
-            .where(F.col("logon_ts").between(F.col("grant_ts"), F.col("grant_ts") + F.lit(self.max_delay)))
-            .withColumn("event_day", F.col("logon_ts").cast("date"))
-        )
+        pairs = join_following(grants, logons, TUNNEL, "grant_ts", "logon_ts", self.max_delay)
+        in_time = F.col("logon_ts").between(F.col("grant_ts"), F.col("grant_ts") + F.lit(self.max_delay))
+        return with_time_index(pairs.where(in_time), "logon_ts")
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("event_day")
+        return self.matches.read().drop("event_minute", "event_day")
 
 
 def stream_vpn_logon_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

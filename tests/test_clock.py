@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, within
-from firstsight.functions.frames import local_frame
-from firstsight.functions.times import moment, month_earlier, months_before
+from firstsight.functions.frames import local_frame, stack
+from firstsight.functions.times import moment, month_earlier, months_before, with_time_index
 from tests.tables import at
 
 
@@ -51,6 +51,11 @@ def test_a_month_back_stops_at_the_end_of_a_shorter_month(spark, day, earlier):
     assert spark.range(1).select(month_earlier(moment(start))).first()[0] == expected
 
 
+def test_rows_without_a_time_index_survive_being_pooled_with_indexed_ones(spark):
+    plain = local_frame(spark, [(at("03-10 09:00"),), (at("01-10 09:00"),)], "ts timestamp_ntz")
+    assert within(stack([with_time_index(plain), plain]), DEFAULT_CLOCK.baseline).count() == 2
+
+
 def test_series_ends_with_the_run_itself():
     runs = DEFAULT_CLOCK.series(3, timedelta(hours=1))
     assert [run.run_time for run in runs] == [at("10:00"), at("11:00"), at("12:00")]

@@ -1,18 +1,21 @@
 """Properties of the physical plans that small tables would never reveal."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from firstsight.baselines.month_tables import NIGHTLY_BUILD, MonthStore, build_month_tables
-from firstsight.clock import DEFAULT_CLOCK
+from firstsight.clock import DEFAULT_CLOCK, within
 from firstsight.detection.job import find_anomalies
 from firstsight.detection.matchers import MATCHERS
 from firstsight.detection.today import todays_anomalies
+from firstsight.functions.times import moment, with_time_index
 from firstsight.operators.joins import BROADCAST_FILTER_LIMIT, join_on
 from firstsight.plans.rulebook import load_rulebook
 from tests.compare import plan_of, rows_of
+from tests.tables import at
 
 
 @pytest.fixture
@@ -62,6 +65,18 @@ def test_month_table_spares_detection_the_raw_month(book, output):
     assert not scans_of(plan_of(find_anomalies(book, DEFAULT_CLOCK, months=months).anomalies), "group_actions")
 
 
+def test_time_index_lets_a_run_skip_all_but_the_latest_files(spark, output, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    ts = moment(at("03-30 12:00")) + F.col("id") * F.lit(timedelta(seconds=1))
+    hourly_files = spark.range(0, 24 * 3600, numPartitions=24).select(ts.alias("ts"), ts.alias("end_time"))
+    with_time_index(hourly_files).write.partitionBy("event_day").parquet(output)
+
+    recent = within(spark.read.parquet(output), DEFAULT_CLOCK.recent)
+    assert len(recent.collect()) == 300
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3600
+
+
 def test_hot_key_is_split_over_tasks_when_joined_to_its_own_total(spark, session_settings):
     session_settings(
         {
