@@ -39,8 +39,7 @@ def baseline_daily_partials(
 
     With ``day``, as in a nightly run, only that day's events are read and only its summaries replaced.
     """
-    mail = MAIL.read(spark, data_dir)
-    summaries = summarise_days(within(mail, Period.of_days(day, day)) if day else mail, MAIL_PAIR)
+    summaries = summarise_days(within(MAIL.read(spark, data_dir), Period.of_day(day)), MAIL_PAIR)
     table = VersionedTable(spark, output or scratch_path(spark, "mail-days"), summaries.schema, "event_day")
     table.replace(summaries, [day] if day else [])
     return merge_month(table.read(), MAIL_PAIR, clock)

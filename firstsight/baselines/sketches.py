@@ -43,7 +43,7 @@ def approx_actor_fanout(
     yesterday = clock.day - timedelta(days=1)
     month = Period.of_days(clock.baseline.start.date(), yesterday)
     week = Period.of_days(clock.day - timedelta(weeks=1), yesterday)
-    mail = within(filled(MAIL.read(spark, data_dir), MAIL_PAIR), Period.of_days(day, day) if day else month)
+    mail = within(filled(MAIL.read(spark, data_dir), MAIL_PAIR), Period.of_day(day) if day else month)
     sketches = mail.groupBy("sender_address", event_day()).agg(distinct_sketch("recipient_address").alias("recipients"))
     table = VersionedTable(spark, output or scratch_path(spark, "fanout-sketches"), sketches.schema, "event_day")
     table.replace(sketches, [day] if day else [])

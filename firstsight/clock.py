@@ -33,6 +33,11 @@ class Period:
     def of_days(cls, first: date, last: date) -> "Period":
         return cls(datetime.combine(first, time.min), datetime.combine(last, time.max))
 
+    @classmethod
+    def of_day(cls, day: date | None) -> "Period":
+        """One day or, for a job that is given none, all time."""
+        return cls.of_days(day, day) if day else cls()
+
     def holds(self) -> Column:
         """Whether a row belongs to the period; never null."""
         tests = ["true"]

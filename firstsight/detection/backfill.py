@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import Period, within
+from firstsight.functions.keys import hash_first
 from firstsight.functions.times import event_day, is_timely, months_before
 from firstsight.operators.daily import first_days, new_key_days, with_day_has_baseline
 from firstsight.operators.joins import join_on
@@ -40,7 +41,7 @@ def missed_novelty_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """New logon pairs that entered the baseline without an alert, because all their first events came too late."""
     logons = WINDOWS_EVENTS.read(spark, data_dir)
     pair_day = ["event_day", *ACCOUNT_HOST]
-    from_this_month_on = Window.partitionBy(ACCOUNT_HOST).orderBy(F.desc("event_day"))
+    from_this_month_on = Window.partitionBy(hash_first(ACCOUNT_HOST)).orderBy(F.desc("event_day"))
     missed = (
         first_days(logons, ACCOUNT_HOST)
         .withColumn("next_timely_ts", F.min("first_timely").over(from_this_month_on))

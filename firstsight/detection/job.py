@@ -12,7 +12,7 @@ from firstsight.clock import RunClock
 from firstsight.detection.matchers import MATCHERS, RecentKeys
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack
-from firstsight.functions.keys import stable_id
+from firstsight.functions.keys import hash_first, stable_id
 from firstsight.functions.times import moment
 from firstsight.plans.rulebook import RuleBook
 from firstsight.plans.scans import RULE_KEY, rule_rows_by_source
@@ -40,13 +40,13 @@ def read_recent(book: RuleBook, clock: RunClock, marks: Marks) -> RecentKeys:
     """Read each source from its mark and reduce the events to keys."""
     keys = (
         rule_rows_by_source(book, lambda source: [clock.unread(marks.get(source.mark_key))])
-        .groupBy(*RULE_KEY, *MARK_KEY)
+        .groupBy(*hash_first(RULE_KEY), *MARK_KEY)
         .agg(
             F.min(F.struct("ts", "source_table", "record_id", "context_values")).alias("earliest"),
             F.max("ts").alias("newest"),
         )
     )
-    keys = materialize(keys, "recent-keys")
+    keys = materialize(keys.drop("key_hash"), "recent-keys")
     totals = keys.groupBy(MARK_KEY).agg(F.max("newest").alias("newest"), F.count("*").alias("size"))
     tables = collect_bounded(totals, "source tables")
     newest = {(row.database_name, row.source_table): row.newest for row in tables}

@@ -37,6 +37,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The same groups as ``keys`` make, for a step that sorts by them.
+
+    Spark sorts fastest when the first column tells most rows apart, which a rule's code or a hot actor does not.
+    """
+    return [key_hash(keys).alias("key_hash"), *keys] if keys else []
+
+
 def distinct_sketch(*keys: str) -> Column:
     """A mergeable HyperLogLog sketch of a group's keys. Hashing first makes null and empty text count."""
     return F.hll_sketch_agg(key_hash(keys), SKETCH_PRECISION)

@@ -1,22 +1,20 @@
 """The archive: all event tables in one, laid out by day, for month scans and backfills."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.clock import DEFAULT_CLOCK, TICK, Period, within
-from firstsight.functions.times import with_time_index
+from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
+from firstsight.functions.times import event_day, with_time_index
 from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
 from firstsight.sources.schemas import EVENT_SCHEMAS
 from firstsight.sources.stores import EVENT_ID, EventStore, FolderStore
 
 OVERLAP = timedelta(hours=6)
-# All of history up to the morning of the run, then everything from the evening before.
-DEFAULT_DELIVERIES = (Period(end=DEFAULT_CLOCK.midnight + OVERLAP - TICK), Period(DEFAULT_CLOCK.midnight - OVERLAP))
 
 
 class ArchiveStore(EventStore):
@@ -35,27 +33,39 @@ class ArchiveStore(EventStore):
         return rows.select(*EVENT_SCHEMAS[table].names, "event_minute", "event_day")
 
 
-def event_archive_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: Sequence[Period] = DEFAULT_DELIVERIES
-) -> DataFrame:
-    """Merge deliveries, which may overlap, into the archive, and count what it holds per table and day.
+def load_archive(store: EventStore, path: str, deliveries: Sequence[Period]) -> DataFrame:
+    """Merge deliveries, which may overlap, into the archive, and count what it holds per table and day of theirs.
 
     Copies of a row share its ``ts``, so a delivery is compared with its own period only. No stored file is rewritten.
     """
-    events = with_time_index(FolderStore(spark, data_dir).all_events())
-    archive = AppendTable(
-        spark, output or scratch_path(spark, "archive"), events.schema, "event_day", sort_by=["source_table", "ts"]
-    )
+    events = store.all_events()
+    archive = AppendTable(store.spark, path, with_time_index(events).schema, "event_day", ["source_table", "ts"])
     for delivery in deliveries:
         same_time = delivery.holds_day() & delivery.holds_minute()
-        archive.append_new(within(events, delivery).distinct(), EVENT_ID, among=same_time)
+        archive.append_new(with_time_index(within(events, delivery).distinct()), EVENT_ID, among=same_time)
 
     table_day = ["source_table", "event_day"]
-    offered = within(events, *deliveries).groupBy(table_day).agg(F.count("*").alias("offered_rows"))
+    offered = within(events, *deliveries).groupBy("source_table", event_day()).agg(F.count("*").alias("offered_rows"))
     stored = (
-        archive.read()
+        within(archive.read(), *deliveries)
         .groupBy(table_day)
         .agg(F.count("*").alias("stored_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
     dropped = (F.col("offered_rows") - F.col("stored_rows")).alias("copies_dropped")
     return stored.join(offered, table_day).select(*stored.columns, dropped)
+
+
+def event_archive_load(
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Load all history up to this morning into the archive, then all from yesterday evening on.
+
+    With ``day``, as in a nightly run, only that day is loaded.
+    """
+    whole = [Period(end=clock.midnight + OVERLAP - TICK), Period(clock.midnight - OVERLAP)]
+    deliveries = [Period.of_day(day)] if day else whole
+    return load_archive(FolderStore(spark, data_dir), output or scratch_path(spark, "archive"), deliveries)

@@ -1,9 +1,11 @@
 """Events that reach the store long after they happened."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.clock import ALL_TIME, Period, within
+from firstsight.clock import Period, within
 from firstsight.functions.frames import filled
 from firstsight.functions.times import LATENESS_LIMIT, event_day, is_timely, seconds_between
 from firstsight.scratch import scratch_path
@@ -20,9 +22,13 @@ def _lag_seconds() -> Column:
 
 
 def late_row_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = ALL_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None
 ) -> DataFrame:
-    """Keep, whole and once each, the rows that the lateness limit hides from detection, and list them."""
+    """Keep, whole and once each, the rows that the lateness limit hides from detection, and list them.
+
+    With ``day``, as in a nightly run, only that day's events are read.
+    """
+    period = Period.of_day(day)
     hidden = within(FolderStore(spark, data_dir).all_events(), period).where(~is_timely()).distinct()
     reason = F.when(F.isnull("end_time"), "no_end_time").otherwise("late")
     rows = hidden.withColumns({"reason": reason, "lag_seconds": _lag_seconds(), "event_day": event_day()})

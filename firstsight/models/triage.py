@@ -2,7 +2,7 @@
 
 import logging
 import math
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstsight.clock import TICK
+from firstsight.clock import DEFAULT_CLOCK, TICK, RunClock
 from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import local_frame
 from firstsight.functions.names import folded, mail_domain
@@ -27,7 +27,6 @@ from firstsight.sources.reviews import mail_labels
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CUTOFF = datetime(2025, 3, 17)
 FAMILIARITY_DAYS = 14
 ROWS_PER_TRAINING_TASK = 500_000
 UNINFORMED_SCORE = 0.5
@@ -113,14 +112,19 @@ def quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def alert_triage_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    held_out: timedelta = timedelta(weeks=2),
 ) -> DataFrame:
-    """Train on the alerts and verdicts before ``cutoff``, then score each later alert from 0 to 1.
+    """Train on the alerts and verdicts up to ``held_out`` before today, then score each later alert from 0 to 1.
 
     The model, the scores and their quality against all verdicts are stored under ``output``.
     """
     mail = MAIL.read(spark, data_dir)
     output = output or scratch_path(spark, "alert-triage")
+    cutoff = clock.midnight - held_out
     is_later = F.col("ts") >= moment(cutoff)
     labels = mail_labels(spark, data_dir, until=cutoff - TICK)
     alerts = mail_alerts(mail).join(labels, "record_id", "left").where(is_later | F.isnotnull("malicious"))

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstsight.functions.keys import hash_first
 from firstsight.functions.times import event_day, is_timely
 from firstsight.operators.joins import narrow_to, with_match_flag
 from firstsight.scratch import materialize
 
-DAYS_OF_A_MONTH = "sequence(1, 31)"
-
 
 def key_months(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key and calendar month, with its ``first_arrival``, ``last_arrival`` and ``first_timely``.
@@ -39,7 +38,7 @@ def in_days_baseline(keys: Sequence[str], until: str = "last_arrival") -> Column
 
     Each row stands for the key's arrivals from ``first_arrival``, which is on that day, to the column ``until``.
     """
-    previous_day = F.lag(until).over(Window.partitionBy(*keys).orderBy("event_day")).cast("date")
+    previous_day = F.lag(until).over(Window.partitionBy(hash_first(keys)).orderBy("event_day")).cast("date")
     seen_in_month = F.coalesce(previous_day >= F.add_months("event_day", -1), F.lit(False))
     return seen_in_month | (F.col("first_arrival") == F.col("event_day").cast("timestamp_ntz"))
 
@@ -66,8 +65,8 @@ def active_key_days(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.bit_or(day_bit).alias("active_days"),
         F.bit_or(F.when(is_timely(), day_bit).otherwise(0)).alias("timely_days"),
     )
-    days = months.withColumn("day", F.explode(F.expr(DAYS_OF_A_MONTH))).where(F.bit_get("active_days", "day") == 1)
-    return days.select(
+    days = months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+    return days.where(F.bit_get("active_days", "day") == 1).select(
         *keys,
         "first_arrival",
         F.date_add("month", F.col("day") - 1).alias("event_day"),

@@ -13,7 +13,7 @@ from firstsight.functions.quoting import quoted
 from firstsight.functions.times import wall_clock
 from firstsight.settings import SITE_ZONE
 from firstsight.sources.configs import CATALOG_SUFFIX
-from firstsight.sources.schemas import require_common_fields
+from firstsight.sources.schemas import COMMON_FIELDS, require_common_fields
 from firstsight.sources.stores import EventStore
 
 CONNECTION_FIELDS = ("database", "host", "port", "user", "password")
@@ -67,8 +67,9 @@ def own_catalog(database: str) -> str:
 class CatalogStore(EventStore):
     """Tables or views of any name. ``namespace`` gives the qualified name of a configured database.
 
-    ``time_column`` is the tables' name for the arrival time. Rows without a ``record_id`` get a hash of their
-    content, which serves as well to break ties and to recognise copies.
+    ``time_column`` is the tables' name for the arrival time. Instants are read as site time, and all further columns
+    as text, so that any of them can be a key. Rows without a ``record_id`` get a hash of their content, which serves as
+    well to break ties and to recognise copies.
     """
 
     def __init__(self, spark: SparkSession, namespace: Namespace = own_catalog, time_column: str = "ts"):
@@ -84,11 +85,14 @@ class CatalogStore(EventStore):
 
     def table(self, table: str, database: str | None = None) -> DataFrame:
         rows = self.spark.table(self.qualified_name(table, database)).withColumnRenamed(self.time_column, "ts")
-        zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
-        if "ts" in zoned:
+        types = dict(rows.dtypes)
+        common = {column.name for column in COMMON_FIELDS}
+        if types.get("ts") == "timestamp":
             rows = rows.withColumn(ARRIVAL_INSTANT, F.col("ts"))
-        rows = rows.withColumns({name: wall_clock(F.col(name), SITE_ZONE) for name in zoned})
-        if "record_id" not in rows.columns:
-            rows = rows.withColumn("record_id", key_hash(rows.columns))
+        zoned = {name: wall_clock(F.col(quoted(name)), SITE_ZONE) for name in types if types[name] == "timestamp"}
+        texts = {name: F.col(quoted(name)).cast("string") for name in types.keys() - common if types[name] != "string"}
+        rows = rows.withColumns(zoned).withColumns(texts)
+        if "record_id" not in types:
+            rows = rows.withColumn("record_id", key_hash(list(types)))
         require_common_fields(table, rows.schema)
         return rows

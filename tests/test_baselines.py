@@ -79,6 +79,7 @@ def test_build_is_kept_until_its_successor_is_complete_and_repeating_adds_nothin
     table = months.table_of(book, NEW_HOST.anomaly_class)
     build_month_tables(book, NIGHT_BEFORE, months)
 
+    # A damaged file, made up for the test.
     unreadable = site.folder / "windows_logons.parquet" / "part-99999.parquet"
     unreadable.write_text("made-up content that is no table")
     with pytest.raises(Exception, match="part-99999"):

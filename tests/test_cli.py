@@ -6,6 +6,7 @@ import pytest
 
 from firstsight.cli import main
 from firstsight.detection.failover import NoStoreAvailable
+from firstsight.jobs import JOBS
 from firstsight.scratch import shared_folder
 from firstsight.sinks.tables import VersionedTable
 from tests.compare import rows_of
@@ -68,6 +69,24 @@ def test_validation_fails_only_for_a_file_with_a_bad_rule(command, tmp_path, cap
     assert "cell_count" in capsys.readouterr().out
 
 
+@pytest.fixture
+def databases(spark, events):
+    """The example's databases in the session's catalog."""
+    for database in ("events", "findings"):
+        spark.sql(f"CREATE DATABASE {database}")
+    for folder in events.folder.iterdir():
+        spark.catalog.createTable(f"events.{folder.stem}", str(folder))
+    yield
+    for database in ("events", "findings"):
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_detection_reads_from_and_appends_to_databases(spark, command, databases):
+    for _ in range(2):
+        assert command("detect", "--events", "catalogs", "--write-to-catalogs", "--run-time", "2025-03-31T11:00") == 0
+    assert rows_of(spark.table("findings.mail"), "key_values") == [(["ann", "cy"],)]
+
+
 def test_detection_without_any_source_is_an_error_and_not_a_quiet_run(command):
     with pytest.raises(NoStoreAvailable, match="catalogs: no rule is valid for the 0 sources"):
         command("detect", "--events", "catalogs")
@@ -79,6 +98,11 @@ def test_watch_finishes_a_day_that_is_over(spark, command, output):
     assert rows_of(stored, "key_values") == [(["ann", "cy"],)]
 
 
+def test_readme_lists_every_job():
+    readme = (EXAMPLES.parent / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_any_job_runs_by_name(spark, events, output):
     arguments = ["run", "novelty_reasons", "--data", events.path, "--run-time", "2025-03-31T12:00"]
     assert main([*arguments, "--save", output], spark) == 0

@@ -30,7 +30,7 @@ def hosts_by_account(data_dir: str) -> dict[str, set[str]]:
 
 
 def test_triage_ranks_later_malicious_alerts_above_benign_ones(spark, large_sample_dir, output):
-    scores = dict(rows_of(alert_triage_model(spark, large_sample_dir, output), "record_id", "score"))
+    scores = dict(rows_of(alert_triage_model(spark, large_sample_dir, output=output), "record_id", "score"))
     labels = {record: label for record, label in sql_rows(LABELS, large_sample_dir) if record in scores}
     malicious, benign = ([scores[record] for record in labels if labels[record] is label] for label in (True, False))
     area = fmean((high > low) + (high == low) / 2 for high in malicious for low in benign)

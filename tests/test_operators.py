@@ -26,7 +26,8 @@ START = at("03-09 01:30")
 def timed_rows(seed: int, count: int) -> list[tuple]:
     """Times on a coarse grid, so that many are equal or lie exactly on the border of a slot."""
     chance = random.Random(seed)
-    return [(chance.choice(KEYS), START + timedelta(seconds=150 * chance.randrange(60)), id) for id in range(count)]
+    step = timedelta(seconds=150)
+    return [(chance.choice(KEYS), START + step * chance.randrange(60), row_id) for row_id in range(count)]
 
 
 def test_null_equals_null_in_joins(spark):
@@ -64,22 +65,22 @@ def test_asof_join_finds_the_nearest_fact(spark, forward):
     probes, facts = timed_rows(1, 120) * 2, timed_rows(2, 50)
 
     def nearest(key, ts):
-        own = [(time, id) for other, time, id in facts if other == key and (time >= ts if forward else time <= ts)]
+        own = [fact[1:] for fact in facts if fact[0] == key and (fact[1] >= ts if forward else fact[1] <= ts)]
         return (min if forward else max)(own)[1] if own else None
 
     joined = asof_join(local_frame(spark, probes, TIMED), local_frame(spark, facts, TIMED), ["key"], "found", forward)
-    assert rows_of(joined, "id", "found.id") == in_order((id, nearest(key, ts)) for key, ts, id in probes)
+    assert rows_of(joined, "id", "found.id") == in_order((row_id, nearest(key, ts)) for key, ts, row_id in probes)
 
 
 def test_count_preceding_includes_the_start_and_excludes_the_end(spark):
     probes, facts, length = timed_rows(3, 100), timed_rows(4, 200), timedelta(minutes=10)
 
     def preceding(key, ts):
-        times = [time for other, time, _ in facts if other == key and ts - length <= time < ts]
+        times = [other_ts for other, other_ts, _ in facts if other == key and ts - length <= other_ts < ts]
         return len(times), min(times, default=None)
 
     counted = count_preceding(local_frame(spark, probes, TIMED), local_frame(spark, facts, TIMED), ["key"], length, "n")
-    assert rows_of(counted, "id", "n.*") == in_order((id, *preceding(key, ts)) for key, ts, id in probes)
+    assert rows_of(counted, "id", "n.*") == in_order((row_id, *preceding(key, ts)) for key, ts, row_id in probes)
 
 
 def test_join_following_meets_every_close_pair_once(spark):
@@ -88,10 +89,10 @@ def test_join_following_meets_every_close_pair_once(spark):
     pairs = join_following(first, local_frame(spark, later, TIMED), ["key"], "first_ts", "ts", length)
     close = pairs.where(F.col("ts").between(F.col("first_ts"), F.col("first_ts") + F.lit(length)))
     expected = [
-        (first_id, id)
+        (first_id, row_id)
         for key, ts, first_id in earlier
-        for other, time, id in later
-        if key == other and ts <= time <= ts + length
+        for other, other_ts, row_id in later
+        if key == other and ts <= other_ts <= ts + length
     ]
     assert rows_of(close, "first_id", "id") == in_order(expected)
 
@@ -106,7 +107,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, session_setting
     assert numbered.rdd.getNumPartitions() > 1
     assert [(row.number, row.id) for row in numbered.collect()] == [(n, row[2]) for n, row in enumerate(ordered, 1)]
 
-    groups = ([id for other, _, id in ordered if other == key] for key in set(KEYS))
+    groups = ([row_id for other, _, row_id in ordered if other == key] for key in set(KEYS))
     expected = in_order(pair for ids in groups for pair in enumerate(ids, 1))
     assert rows_of(number_rows_per(frame, ["key"], ["ts", "id"], "number"), "number", "id") == expected
 

@@ -97,6 +97,7 @@ def test_configuration_is_flattened_without_connection_details(spark, site):
 
 
 def test_document_of_another_shape_counts_as_empty(spark, site):
+    # Made up for the test, and all but the last malformed on purpose.
     documents = {
         "cut_off": '{"Class": {"Product": {"database": "d", "tables": {"t": {}',
         "array": "[]",

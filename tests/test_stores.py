@@ -10,20 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firstsight.clock import DEFAULT_CLOCK, TICK, within
+from firstsight.clock import DEFAULT_CLOCK, TICK, Period, within
 from firstsight.detection.failover import NoStoreAvailable, new_addresses_with_failover
 from firstsight.detection.job import find_anomalies
 from firstsight.detection.runs import mail_new_recipients
 from firstsight.detection.standard_rules import NEW_ADDRESS, NEW_HOST
-from firstsight.functions.frames import local_frame, text_columns
+from firstsight.functions.frames import local_frame
 from firstsight.functions.quoting import quoted
 from firstsight.functions.times import event_day
-from firstsight.intake.archive import DEFAULT_DELIVERIES, ArchiveStore, event_archive_load
+from firstsight.intake.archive import ArchiveStore, event_archive_load, load_archive
 from firstsight.intake.lateness import late_row_quarantine
 from firstsight.plans.rulebook import RuleBook
 from firstsight.settings import SITE_ZONE
 from firstsight.sources.catalogs import CatalogStore, Connection, configured_connections, register_catalog
-from firstsight.sources.feeds import ACCOUNT_ADDRESS, MAIL, WINDOWS_EVENTS, Feed
+from firstsight.sources.feeds import MAIL, WINDOWS_EVENTS, Feed
 from firstsight.sources.schemas import CONTROL_SCHEMAS, SchemaMismatch
 from firstsight.sources.stores import FolderStore, table_path
 from firstsight.streaming.novelty import stream_new_recipients
@@ -40,6 +40,7 @@ def spoil_pages(file: Path) -> None:
     file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
 
 
+# Damage that is made up for the tests.
 DAMAGES = {
     "not parquet": lambda file: file.write_text("made-up content that is no table"),
     "spoiled pages": spoil_pages,
@@ -98,15 +99,15 @@ def test_database_at_two_addresses_is_refused(spark):
         configured_connections(configs_of(spark, a=product, b={**product, "port": "2"}))
 
 
-def test_catalog_table_may_hold_instants_under_another_name_and_lack_record_ids(spark, output):
-    instants = [row["ts"].replace(tzinfo=ZoneInfo(SITE_ZONE)) for row in ATTEMPTS]
-    rows = [(instant, instant, "ann", row["attacker_address"]) for instant, row in zip(instants, ATTEMPTS)]
-    table = local_frame(spark, rows, f"`timestamp` timestamp, end_time timestamp, {text_columns(ACCOUNT_ADDRESS)}")
-    table.write.saveAsTable("default.gateway_view", path=output)
+def test_catalog_table_may_hold_instants_and_numbers_and_lack_record_ids(spark, output):
+    instants = [at(time).replace(tzinfo=ZoneInfo(SITE_ZONE)) for time in ("03-10 09:00", "11:56")]
+    rows = [(instant, instant, "ann", address) for address, instant in enumerate(instants)]
+    schema = "`timestamp` timestamp, end_time timestamp, target_user_name string, attacker_address bigint"
+    local_frame(spark, rows, schema).write.saveAsTable("default.gateway_view", path=output)
 
     store = CatalogStore(spark, quoted, time_column="timestamp")
     anomalies = find_anomalies(RuleBook.of_one_rule(store, NEW_ADDRESS, Feed("gateway_view")), DEFAULT_CLOCK).anomalies
-    assert rows_of(anomalies, "key_values", "ts") == [(["ann", "198.51.100.2"], at("11:56"))]
+    assert rows_of(anomalies, "key_values", "ts") == [(["ann", "1"], at("11:56"))]
     recent = within(store.table("gateway_view", "default"), DEFAULT_CLOCK.recent)
     assert "GreaterThanOrEqual(timestamp," in plan_of(recent)
 
@@ -115,10 +116,10 @@ def test_overlapping_deliveries_reach_the_archive_once_and_rewrite_nothing(spark
     old, overlapping = logon("03-10 09:00", "ann", "h1", record_id=1), logon("03-30 20:00", "ann", "h2")
     site.add("windows_logons", [old, old, overlapping, logon("11:56", "ann", "h3")])
     site.add("vpn_access", [access("03-10 09:00", "ann", None, record_id=1)]).completed()
-    event_archive_load(spark, site.path, output, DEFAULT_DELIVERIES[:1])
+    load_archive(FolderStore(spark, site.path), output, [Period(end=at("06:00"))])
     before = files_in(output)
 
-    counts = event_archive_load(spark, site.path, output)
+    counts = event_archive_load(spark, site.path, output=output)
     assert rows_of(counts, "source_table", "event_day", "stored_rows", "copies_dropped") == [
         ("vpn_access", date(2025, 3, 10), 1, 0),
         ("windows_logons", date(2025, 3, 10), 1, 1),
@@ -147,14 +148,14 @@ def test_a_table_may_be_partitioned_by_day(spark, site, tmp_path, job):
 def test_archive_refuses_a_table_with_wrong_types(spark, site, output):
     DAMAGES["other columns"](next(site.completed().folder.glob("vpn_access.parquet/*")))
     with pytest.raises(SchemaMismatch, match="vpn_access needs the columns record_id:bigint, ts:timestamp_ntz"):
-        event_archive_load(spark, site.path, output)
+        event_archive_load(spark, site.path, output=output)
 
 
 def test_late_rows_are_quarantined_whole_and_once(spark, site, output):
     late = logon("08:00", "ann", "h1", end_time=at("03-30 08:00"))
     in_time = [logon("08:00", "cy", "h1", end_time=end_time) for end_time in (at("03-30 08:00") + TICK, at("09:00"))]
     site.add("unix_logons", [late, late, logon("08:00", "bob", "h1", end_time=None), *in_time]).completed()
-    for _ in range(2):
-        late_row_quarantine(spark, site.path, output)
+    for day in (DEFAULT_CLOCK.day, None):
+        late_row_quarantine(spark, site.path, output, day)
     stored = spark.read.parquet(output).select("target_user_name", "reason", "lag_seconds")
     assert rows_of(stored) == [("ann", "late", 86400), ("bob", "no_end_time", None)]
