@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from firstsight.baselines.month_tables import MonthStore
 from firstsight.clock import Period, RunClock, within
-from firstsight.functions.frames import local_frame, stack, stack_or_empty
+from firstsight.functions.frames import stack, stack_or_empty
+from firstsight.functions.keys import look_up
 from firstsight.plans.rulebook import RuleBook, Source
 from firstsight.plans.scans import per_rule
 from firstsight.session import run_concurrently
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 
 BASELINE_KEY = ["baseline_no", "anomaly_code", "key_values"]
 KNOWN_KEY_SCHEMA = "baseline_no int, anomaly_code string, key_values array<string>"
-ASSIGNMENT_SCHEMA = "anomaly_code string, product string, baseline_no int, baseline_from string, cold_start boolean"
+BASELINE_BY_PRODUCT = "map<string, struct<baseline_no: int, baseline_from: string, cold_start: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -71,18 +72,15 @@ class Baselines:
         return stack_or_empty(self.book.spark, frames, KNOWN_KEY_SCHEMA)
 
     def assign(self, keyed: DataFrame) -> DataFrame:
-        """Keep the rows of the book's rules and add ``baseline_no``, ``baseline_from`` and ``cold_start``.
-
-        The broadcast side has one row per rule and product.
-        """
-        rows = [
-            (rule.code, product, number, part.origin, part.is_empty)
-            for number, part in enumerate(self.parts)
-            for rule in self.book.rules_of(part.anomaly_class)
-            for product in part.products
-        ]
-        assignments = local_frame(self.book.spark, rows, ASSIGNMENT_SCHEMA)
-        return keyed.join(F.broadcast(assignments), ["anomaly_code", "product"])
+        """Keep the rows of the book's rules and add ``baseline_no``, ``baseline_from`` and ``cold_start``."""
+        by_rule = {rule.code: {} for rule in self.book.rules}
+        for number, part in enumerate(self.parts):
+            described = {"baseline_no": number, "baseline_from": part.origin, "cold_start": part.is_empty}
+            for rule in self.book.rules_of(part.anomaly_class):
+                by_rule[rule.code].update(dict.fromkeys(part.products, described))
+        baseline = F.try_element_at(look_up(by_rule, F.col("anomaly_code"), BASELINE_BY_PRODUCT), "product")
+        assigned = keyed.withColumn("baseline", baseline).where(F.isnotnull("baseline"))
+        return assigned.select("*", "baseline.*").drop("baseline")
 
 
 def _raw(book: RuleBook, sources: Sequence[Source], period: Period) -> DataFrame:

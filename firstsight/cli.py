@@ -49,7 +49,7 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     clock = RunClock(options.run_time, baseline_until=options.baseline_until)
     sink = _deployment(spark, options).detect(clock, options.write_to_catalogs)
     if options.show:
-        raised = sink.read().where((F.col("run_day") == clock.day) & (F.col("run_time") == moment(clock.run_time)))
+        raised = sink.read(clock.day).where(F.col("run_time") == moment(clock.run_time))
         raised.orderBy(review_order(options.show)).select("ts", "anomaly", "product", "key_values").show(truncate=False)
 
 

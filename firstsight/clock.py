@@ -1,5 +1,6 @@
 """The periods that one run compares, all derived from a single explicit run time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal
@@ -38,26 +39,39 @@ class Period:
         """One day or, for a job that is given none, all time."""
         return cls.of_days(day, day) if day else cls()
 
+    @classmethod
+    def spanning(cls, periods: Sequence["Period"]) -> "Period":
+        """From the first start to the last end."""
+        return cls(min(period.bounds[0] for period in periods), max(period.bounds[1] for period in periods))
+
+    @property
+    def bounds(self) -> tuple[datetime, datetime]:
+        return self.start or datetime.min, self.end or datetime.max
+
+    def touches(self, day: date) -> bool:
+        start, end = self.bounds
+        return start.date() <= day <= end.date()
+
     def holds(self) -> Column:
         """Whether a row belongs to the period; never null."""
-        tests = ["true"]
+        tests = []
         if self.start:
             tests.append(f"ts >= {time_literal(self.start)}")
         if self.end:
             tests.append(f"ts <= {time_literal(self.end)}")
         if self.happened_after:
             tests.append(f"end_time IS NOT NULL AND end_time > {time_literal(self.happened_after)}")
-        return F.expr(" AND ".join(tests))
+        return F.expr(" AND ".join(tests) or "true")
 
-    def holds_day(self) -> Column:
-        """Whether an ``event_day`` partition can hold rows of the period."""
-        first, last = self.start or datetime.min, self.end or datetime.max
-        return F.expr(f"event_day BETWEEN DATE '{first.date()}' AND DATE '{last.date()}'")
+    def holds_day(self, column: str = "event_day") -> Column:
+        """The column form of ``touches``."""
+        start, end = self.bounds
+        return F.expr(f"{column} BETWEEN DATE '{start.date()}' AND DATE '{end.date()}'")
 
     def holds_minute(self) -> Column:
         """Whether an ``event_minute`` overlaps the period."""
-        first, last = self.start or datetime.min, self.end or datetime.max
-        return F.expr(f"event_minute BETWEEN {(first - EPOCH) // MINUTE} AND {(last - EPOCH) // MINUTE}")
+        start, end = self.bounds
+        return F.expr(f"event_minute BETWEEN {(start - EPOCH) // MINUTE} AND {(end - EPOCH) // MINUTE}")
 
     def holds_instant(self) -> Column:
         """Whether an ``ARRIVAL_INSTANT`` can lie in the period, even if a bound is in an hour that clocks repeat."""

@@ -27,7 +27,7 @@ def catalog_sink(book: RuleBook, store: CatalogStore, unrouted_path: str) -> Rou
         if destination == UNROUTED:
             return AnomalyTable.at(book.spark, unrouted_path)
         database, _, table = destination.partition(".")
-        return AnomalyTable(CatalogTable(book.spark, store.qualified_name(table, database), ANOMALY_SCHEMA))
+        return AnomalyTable(CatalogTable(book.spark, store.qualified_name(table, database), ANOMALY_SCHEMA, "run_day"))
 
     return RoutedAnomalies(book, open_table)
 

@@ -17,6 +17,7 @@ from firstsight.functions.times import moment
 from firstsight.plans.rulebook import RuleBook
 from firstsight.plans.scans import RULE_KEY, rule_rows_by_source
 from firstsight.scratch import materialize, scratch_scope
+from firstsight.session import side_by_side
 from firstsight.sinks.anomalies import ANOMALY_SCHEMA, AnomalySink, AnomalyTable
 from firstsight.sinks.marks import MarkTable
 from firstsight.sources.marks import MARK_KEY, Marks
@@ -65,19 +66,20 @@ def find_anomalies(
     An anomaly's ``uuid`` depends on its rule, product, key and day, so a sink keeps it once a day however
     many runs find it. With ``alert_every_run`` it depends on the run time instead of the day.
     """
-    recent = read_recent(book, clock, marks or {})
+    recent, baselines = side_by_side(
+        book.spark, lambda: read_recent(book, clock, marks or {}), lambda: Baselines.resolve(book, clock, months)
+    )
     log.info("run at %s read %d keys from %d tables", clock.run_time, recent.size, len(recent.newest))
     no_anomalies = local_frame(book.spark, [], ANOMALY_SCHEMA)
     if recent.size == 0:
         return Findings(no_anomalies, {})
-    baselines = Baselines.resolve(book, clock, months)
     matches = [match(recent, baselines.only(kind)) for kind, match in MATCHERS.items() if book.only(kind).rules]
     anomalies = (
         stack([no_anomalies, *matches])
         .withColumns({"run_time": moment(clock.run_time), "run_day": F.lit(clock.day)})
         .withColumn("uuid", stable_id(*RULE_KEY, "run_time" if alert_every_run else "run_day"))
     )
-    return Findings(anomalies.select(*no_anomalies.columns), recent.newest)
+    return Findings(anomalies.to(no_anomalies.schema), recent.newest)
 
 
 @dataclass(frozen=True)

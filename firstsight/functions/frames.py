@@ -16,7 +16,8 @@ METADATA_ROW_LIMIT = 100_000
 
 
 def as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    """The schema as files give it back, in which anything may be null."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
 def text_columns(names: Iterable[str]) -> str:

@@ -41,13 +41,12 @@ def load_archive(store: EventStore, path: str, deliveries: Sequence[Period]) ->
     events = store.all_events()
     archive = AppendTable(store.spark, path, with_time_index(events).schema, "event_day", ["source_table", "ts"])
     for delivery in deliveries:
-        same_time = delivery.holds_day() & delivery.holds_minute()
-        archive.append_new(with_time_index(within(events, delivery).distinct()), EVENT_ID, among=same_time)
+        archive.append_new(with_time_index(within(events, delivery).distinct()), EVENT_ID, among=[delivery])
 
     table_day = ["source_table", "event_day"]
     offered = within(events, *deliveries).groupBy("source_table", event_day()).agg(F.count("*").alias("offered_rows"))
     stored = (
-        within(archive.read(), *deliveries)
+        within(archive.read(deliveries), *deliveries)
         .groupBy(table_day)
         .agg(F.count("*").alias("stored_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

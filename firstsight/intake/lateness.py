@@ -26,15 +26,15 @@ def late_row_quarantine(
 ) -> DataFrame:
     """Keep, whole and once each, the rows that the lateness limit hides from detection, and list them.
 
-    With ``day``, as in a nightly run, only that day's events are read.
+    With ``day``, as in a nightly run, only that day's events are read and listed.
     """
     period = Period.of_day(day)
     hidden = within(FolderStore(spark, data_dir).all_events(), period).where(~is_timely()).distinct()
     reason = F.when(F.isnull("end_time"), "no_end_time").otherwise("late")
     rows = hidden.withColumns({"reason": reason, "lag_seconds": _lag_seconds(), "event_day": event_day()})
     quarantine = AppendTable(spark, output or scratch_path(spark, "late-rows"), rows.schema, "event_day")
-    quarantine.append_new(rows, EVENT_ID, among=period.holds_day())
-    return quarantine.read().select(*EVENT_ID, "ts", "end_time", "reason", "lag_seconds")
+    quarantine.append_new(rows, EVENT_ID, among=[period])
+    return quarantine.read([period]).select(*EVENT_ID, "ts", "end_time", "reason", "lag_seconds")
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

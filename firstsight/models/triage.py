@@ -1,7 +1,6 @@
 """Learn from analysts' verdicts which new-pair mail alerts are likely to be malicious."""
 
 import logging
-import math
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,7 +27,8 @@ from firstsight.sources.reviews import mail_labels
 log = logging.getLogger(__name__)
 
 FAMILIARITY_DAYS = 14
-ROWS_PER_TRAINING_TASK = 500_000
+MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 100_000
 UNINFORMED_SCORE = 0.5
 
 
@@ -91,7 +91,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
     if malicious in (0, total):
         return None
     # The forest samples rows by position, so a fixed layout makes training repeatable.
-    laid_out = examples.repartition(math.ceil(total / ROWS_PER_TRAINING_TASK), "record_id")
+    laid_out = examples.repartition(max(MIN_TRAINING_TASKS, total // ROWS_PER_TRAINING_TASK), "record_id")
     laid_out = laid_out.sortWithinPartitions("record_id").withColumn("label", F.col("malicious").cast("double"))
     assembler = VectorAssembler(inputCols=[*_own_features(), *_facets()], outputCol="features")
     forest = RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=5, seed=17)

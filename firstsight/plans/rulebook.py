@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from firstsight.functions.frames import collect_bounded
 from firstsight.plans.validation import LISTLIKE, check_rules
-from firstsight.session import run_concurrently
+from firstsight.session import run_concurrently, side_by_side
 from firstsight.sources.configs import MONTH, REALTIME, SHARED_PRODUCT, WRITE, configured_tables
 from firstsight.sources.feeds import Feed
 from firstsight.sources.rules import parse_rules
@@ -114,6 +114,11 @@ class RuleBook:
 
     def check(self, rule_lines: DataFrame) -> DataFrame:
         """Every line of a rule file, parsed, with its ``rule_kind`` and ``problem``."""
+        rules, columns = side_by_side(self.spark, lambda: parse_rules(rule_lines), self._usable_columns)
+        return check_rules(rules, columns)
+
+    def _usable_columns(self) -> dict[str, list[str]]:
+        """For each class, the string columns that all its sources have."""
 
         def text_columns(source: Source) -> set[str]:
             events = self.store.table(source.feed.table, source.feed.database)
@@ -122,7 +127,7 @@ class RuleBook:
         common: dict[str, set[str]] = {}
         for source, columns in zip(self.sources, run_concurrently(self.spark, text_columns, self.sources)):
             common[source.anomaly_class] = common.get(source.anomaly_class, columns) & columns
-        return check_rules(parse_rules(rule_lines), {name: sorted(columns) for name, columns in common.items()})
+        return {name: sorted(columns) for name, columns in common.items()}
 
     def with_rule_file(self, rule_lines: DataFrame) -> "RuleBook":
         """Take the valid rules of a file, in line order. One bad rule does not stop the others."""

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and a way to submit independent jobs side by side."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -39,3 +40,8 @@ def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         # Each call gets its own copy of the caller's job properties; a shared copy would mix up execution ids.
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, first: Callable[[], Item], second: Callable[[], Result]) -> tuple[Item, Result]:
+    """Do two steps at once, of which neither needs the other's result."""
+    return tuple(run_concurrently(spark, operator.call, [first, second]))

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.clock import Period
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack_or_empty
 from firstsight.plans.rulebook import Rule, RuleBook
@@ -29,8 +30,8 @@ class AnomalySink(Protocol):
     def write(self, anomalies: DataFrame, run_day: date) -> None:
         """Store those of one run's anomalies whose ``uuid`` is not stored yet."""
 
-    def read(self) -> DataFrame:
-        """All stored anomalies."""
+    def read(self, run_day: date | None = None) -> DataFrame:
+        """The stored anomalies of one day's runs, or of all."""
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,13 @@ class AnomalyTable:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "AnomalyTable":
-        return cls(AppendTable(spark, path, ANOMALY_SCHEMA, partition_by="run_day"))
+        return cls(AppendTable(spark, path, ANOMALY_SCHEMA, day_column="run_day"))
 
     def write(self, anomalies: DataFrame, run_day: date) -> None:
-        self.table.append_new(anomalies, ["uuid"], among=F.col("run_day") == run_day)
+        self.table.append_new(anomalies, ["uuid"], among=[Period.of_day(run_day)])
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, run_day: date | None = None) -> DataFrame:
+        return self.table.read([Period.of_day(run_day)])
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,9 @@ class RoutedAnomalies:
         addressed = collect_bounded(routed.select("destination").distinct(), "destinations")
         run_concurrently(spark, deliver, [row.destination for row in addressed])
 
-    def read(self) -> DataFrame:
+    def read(self, run_day: date | None = None) -> DataFrame:
         def labelled(destination: str) -> DataFrame:
-            return self.open_table(destination).read().withColumn("destination", F.lit(destination))
+            return self.open_table(destination).read(run_day).withColumn("destination", F.lit(destination))
 
         destinations = sorted({destination for _, _, destination in self._routes()})
         tables = run_concurrently(self.book.spark, labelled, destinations)

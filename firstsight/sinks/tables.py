@@ -4,13 +4,16 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstsight.clock import ALL_TIME, Period
 from firstsight.folders import VERSION_PREFIX, Folder
 from firstsight.functions.frames import as_struct, local_frame
+from firstsight.functions.keys import any_of
 
 COMPLETE_MARKER = "_COMPLETE"
 # Hadoop stages a write's files under this number, and commits all that it finds there.
@@ -29,44 +32,52 @@ def _writer(rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[
 
 
 class Appendable(ABC):
-    """A table that only grows."""
+    """A table that only grows. If it has a ``day_column``, it is divided by that date."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
+    def read(self, periods: Sequence[Period] = (ALL_TIME,)) -> DataFrame:
+        """At least the rows of the periods; none before the first write."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
 
-    def append_new(self, rows: DataFrame, ids: Sequence[str], among: Column | None = None) -> None:
+    def append_new(self, rows: DataFrame, ids: Sequence[str], among: Sequence[Period] = (ALL_TIME,)) -> None:
         """Add the rows whose non-null ``ids`` are not stored yet, so that a repeated write adds nothing.
 
-        ``among`` selects the stored rows that can have equal ids; the others are not read.
+        ``among`` are the periods in which equal ids can lie; the others are not read.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        self.append(rows.join(stored.select(*ids), list(ids), "left_anti"))
+        self.append(rows.join(self.read(among).select(*ids), list(ids), "left_anti"))
 
 
 @dataclass(frozen=True)
 class AppendTable(Appendable):
-    """A plain Parquet folder."""
+    """A plain Parquet folder. Reading a period does not even list the files of other days."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    partition_by: str | None = None
+    day_column: str | None = None
     sort_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
+    def read(self, periods: Sequence[Period] = (ALL_TIME,)) -> DataFrame:
         schema = as_struct(self.schema)
-        if not Folder(self.spark, self.path).exists():
+        folders = self._folders(periods)
+        if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        return rows.where(Period.spanning(periods).holds_minute()) if "event_minute" in schema.names else rows
 
     def append(self, rows: DataFrame) -> None:
-        ordered = rows.select(*as_struct(self.schema).names)
-        _writer(ordered, self.partition_by, self.sort_by).mode("append").parquet(self.path)
+        ordered = rows.to(as_struct(self.schema))
+        _writer(ordered, self.day_column, self.sort_by).mode("append").parquet(self.path)
+
+    def _folders(self, periods: Sequence[Period]) -> list[str]:
+        root = Folder(self.spark, self.path)
+        if self.day_column is None:
+            return [self.path] if root.exists() else []
+        days = {name: date.fromisoformat(name.partition("=")[2]) for name in root.names(f"{self.day_column}=")}
+        return [f"{self.path}/{name}" for name, day in days.items() if any(period.touches(day) for period in periods)]
 
 
 @dataclass(frozen=True)
@@ -76,13 +87,15 @@ class CatalogTable(Appendable):
     spark: SparkSession
     name: str
     schema: StructType | str
+    day_column: str
 
-    def read(self) -> DataFrame:
-        exists = self.spark.catalog.tableExists(self.name)
-        return self.spark.table(self.name) if exists else local_frame(self.spark, [], self.schema)
+    def read(self, periods: Sequence[Period] = (ALL_TIME,)) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name):
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.table(self.name).where(any_of(period.holds_day(self.day_column) for period in periods))
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*as_struct(self.schema).names).write.mode("append").saveAsTable(self.name)
+        rows.to(as_struct(self.schema)).write.mode("append").saveAsTable(self.name)
 
 
 @dataclass(frozen=True)
@@ -116,7 +129,7 @@ class VersionedTable:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             return reader.parquet(*folders).drop("version")
-        return reader.schema(self.schema).parquet(*folders).select(*as_struct(self.schema).names)
+        return reader.schema(self.schema).parquet(*folders).to(as_struct(self.schema))
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the table, or those partitions that have rows or are listed in ``partitions``."""

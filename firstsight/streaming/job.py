@@ -7,9 +7,9 @@ batch reads only the part that it touches. Each batch is first aggregated, which
 
 import math
 from abc import ABC, abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,18 +90,13 @@ class StreamJob(ABC):
             self.compact()
 
 
-def vicinity(batch: DataFrame, reach: timedelta = timedelta(0)) -> Column:
-    """A filter on the time index for the stored rows that can lie within ``reach`` of a row of the batch.
+def vicinity(batch: DataFrame, reach: timedelta = timedelta(0)) -> list[Period]:
+    """For each day of a batch with a time index, the period that lies within ``reach`` of its rows.
 
-    The days select partitions, which is enough for a straggler. The minutes let a batch that arrives in order skip
-    all but the latest files of its day.
+    A batch that arrives in order thus consults only the latest files of its day, and a straggler adds just its own day.
     """
     per_day = batch.groupBy("event_day").agg(F.min("event_minute"), F.max("event_minute"))
-    spans = [
-        (EPOCH + first * MINUTE - reach, EPOCH + (last + 1) * MINUTE - TICK + reach)
-        for _, first, last in sorted(collect_bounded(per_day, "days"))
+    return [
+        Period(EPOCH + first * MINUTE - reach, EPOCH + (last + 1) * MINUTE - TICK + reach)
+        for _, first, last in collect_bounded(per_day, "days")
     ]
-    if not spans:
-        return F.lit(False)
-    days = {date.fromordinal(day) for start, end in spans for day in range(start.toordinal(), end.toordinal() + 1)}
-    return F.col("event_day").isin(sorted(days)) & Period(spans[0][0], spans[-1][1]).holds_minute()

@@ -43,7 +43,7 @@ class SlidingThreshold(StreamJob):
         self.sightings.append(fresh)
 
         cell = ["window_start", self.actor]
-        nearby = _per_window(self.sightings.read().where(vicinity(fresh, WINDOW)))
+        nearby = _per_window(self.sightings.read(vicinity(fresh, WINDOW)))
         touched = join_on(nearby, _per_window(fresh).select(cell).distinct(), cell, "left_semi")
         counts = merge_occurrences(touched, cell, F.count_distinct(self.counted).alias("distinct_values"))
         self.alerts.upsert(counts.where(F.col("distinct_values") >= self.threshold))

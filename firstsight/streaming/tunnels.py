@@ -50,7 +50,7 @@ class TunnelMatches(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(batch.distinct(), "batch")
         nearby = vicinity(fresh, self.max_delay)
-        earlier = self.arrived.read().where(nearby)
+        earlier = self.arrived.read(nearby)
         found = stack([self._pairs(fresh, stack([fresh, earlier])), self._pairs(earlier, fresh)])
         self.matches.append_new(found.distinct(), ["grant_id", "logon_id"], among=nearby)
         self.arrived.append(fresh)

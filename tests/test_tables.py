@@ -1,6 +1,7 @@
 """Stored tables and intermediate data, also when a write is repeated or cut short."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from firstsight.clock import DEFAULT_CLOCK, Period
 from firstsight.folders import child_path
 from firstsight.functions.frames import local_frame
 from firstsight.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
@@ -29,13 +31,15 @@ def failing(frame):
     return frame.repartition(1).withColumn("id", F.raise_error("made-up failure").cast("long"))
 
 
-@pytest.mark.parametrize("partition_by", [None, "part"])
-def test_append_new_adds_each_id_once(spark, output, rows, partition_by):
-    table = AppendTable(spark, output, SCHEMA, partition_by)
-    assert table.read().columns == ["id", "part"]
-    table.append_new(rows((1, "a"), (2, "b")), ["id"])
-    table.append_new(rows((2, "b"), (3, "b")), ["id"], among=F.col("part") == "b")
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "b")]
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_append_new_adds_each_id_once(spark, output, day_column):
+    schema, first, second = "day date, id bigint", date(2025, 3, 30), date(2025, 3, 31)
+    table = AppendTable(spark, output, schema, day_column)
+    assert table.read().columns == ["day", "id"]
+    table.append_new(local_frame(spark, [(first, 1), (second, 2)], schema), ["id"])
+    table.append_new(local_frame(spark, [(second, 2), (second, 3)], schema), ["id"], among=[Period.of_day(second)])
+    assert rows_of(table.read()) == [(first, 1), (second, 2), (second, 3)]
+    assert not any(f"day={first}" in file for file in table.read([DEFAULT_CLOCK.recent]).inputFiles())
 
 
 def test_files_staged_by_a_killed_write_are_not_committed_by_the_next(spark, output, rows):
