@@ -14,6 +14,7 @@ from firstsight.detection.today import todays_anomalies
 from firstsight.functions.times import moment, with_time_index
 from firstsight.operators.joins import BROADCAST_FILTER_LIMIT, join_on
 from firstsight.plans.rulebook import load_rulebook
+from firstsight.plans.validation import LISTLIKE
 from tests.compare import plan_of, rows_of
 from tests.tables import at
 
@@ -47,6 +48,13 @@ def test_detection_filters_the_month_by_recent_keys_before_it_shuffles(book, kin
     assert not any("message_id" in scan or "end_time" in scan for scan in scans_of(plan, "mail_tracking"))
 
 
+def test_all_sources_share_one_broadcast_of_the_recent_keys(book):
+    anomalies = find_anomalies(book.only(LISTLIKE), DEFAULT_CLOCK).anomalies
+    anomalies.collect()
+    executed = plan_of(anomalies).partition("== Initial Plan ==")[0]
+    assert executed.count("ReusedExchange") >= executed.count("BroadcastHashJoin LeftSemi") - 1 > 0
+
+
 @pytest.mark.parametrize("filter_limit", [BROADCAST_FILTER_LIMIT, 1])
 def test_a_backlog_too_large_to_broadcast_as_hashes_gives_the_same_result(book, monkeypatch, filter_limit):
     book = book.where(lambda rule: rule.anomaly_class == "Logons")
