@@ -93,7 +93,7 @@ def _raw(book: RuleBook, sources: Sequence[Source], period: Period) -> DataFrame
 
 
 def _from_month_table(book: RuleBook, anomaly_class: str, clock: RunClock, months: MonthStore) -> DataFrame | None:
-    """The class's newest build, topped up with the events that came after it; null if no build can serve."""
+    """The class's newest build, topped up with the events that came after it; ``None`` if no build can serve."""
     table = months.table_of(book, anomaly_class)
     if table is None:
         return None

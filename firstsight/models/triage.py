@@ -86,7 +86,7 @@ def alert_features(alerts: DataFrame, mail: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a forest to features with a ``malicious`` label; null unless both verdicts occur."""
+    """Fit a forest to features with a ``malicious`` label; ``None`` unless both verdicts occur."""
     total, malicious = examples.select(F.count("*"), F.count_if("malicious")).first()
     if malicious in (0, total):
         return None

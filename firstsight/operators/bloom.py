@@ -18,7 +18,7 @@ WORDS = [f"word_{position}" for position in range(8)]
 
 # Two bytes of filter per key; about one unseen key in a thousand then passes for seen.
 KEYS_PER_BLOCK = 32
-# This many blocks make a broadcast table of some sixty megabytes.
+# This many blocks make a broadcast table of some seventy megabytes.
 BROADCAST_BLOCK_LIMIT = 500_000
 
 

@@ -1,7 +1,9 @@
 """The detection job: what it reports, what it remembers, and how it gets over failures."""
 
+import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -20,7 +22,8 @@ from firstsight.sinks.marks import MarkTable
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.marks import MARK_KEY, marks_in_files
 from firstsight.sources.stores import FolderStore
-from tests.compare import rows_of
+from firstsight.triage.overview import anomaly_feed_newest_first
+from tests.compare import in_order, rows_of
 from tests.tables import at, letter, logon, stored_in
 
 HISTORY = letter("03-10 09:00", "ann", "bob")
@@ -132,6 +135,17 @@ def test_rules_with_different_keys_share_a_destination_and_the_rest_is_unrouted(
     assert rows_of(shared) == [("Host", ["h2"], ["bob"]), ("Pair", ["bob", "h2"], [])]
 
 
+def test_feed_files_hold_the_whole_feed_in_the_order_of_their_names(spark, odd_dir, output, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    feed = anomaly_feed_newest_first(spark, odd_dir, output=output)
+    files = sorted(Path(output).glob("part-*.json"))
+    lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert len(files) > 1
+    assert [line["feed_position"] for line in lines] == list(range(1, len(lines) + 1))
+    exported = [(line["feed_position"], line["key_values"], datetime.fromisoformat(line["ts"])) for line in lines]
+    assert in_order(exported) == rows_of(feed, "feed_position", "key_values", "ts")
+
+
 def test_applying_a_run_to_the_cases_twice_changes_nothing(spark, output):
     cases = CaseTable(spark, output, ["key"])
     schema = "key string, first_ts timestamp_ntz, last_ts timestamp_ntz, records bigint"

@@ -112,6 +112,13 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, session_setting
     assert rows_of(number_rows_per(frame, ["key"], ["ts", "id"], "number"), "number", "id") == expected
 
 
+def test_numbered_rows_do_not_depend_on_any_executors_shuffle_files(spark):
+    numbered = number_rows(spark.range(500).repartition(4), [F.desc("id")], "number")
+    lineage = numbered.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "ShuffledRowRDD" not in lineage
+
+
 def test_each_day_is_judged_by_its_own_trailing_month(spark):
     chance = random.Random(8)
     days = ["2023-12-31", "2024-01-01", "2024-01-29", "2024-01-30", "2024-01-31", "2024-02-01", "2024-02-28"]
