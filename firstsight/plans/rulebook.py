@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from firstsight.functions.frames import collect_bounded
-from firstsight.plans.validation import LISTLIKE, check_rules
+from firstsight.plans.validation import LISTLIKE, RESERVED_COLUMNS, check_rules
 from firstsight.session import run_concurrently, side_by_side
 from firstsight.sources.configs import MONTH, REALTIME, SHARED_PRODUCT, WRITE, configured_tables
 from firstsight.sources.feeds import Feed
@@ -118,11 +118,11 @@ class RuleBook:
         return check_rules(rules, columns)
 
     def _usable_columns(self) -> dict[str, list[str]]:
-        """For each class, the string columns that all its sources have."""
+        """For each class, the string columns that all its sources have and that a month table can keep."""
 
         def text_columns(source: Source) -> set[str]:
             events = self.store.table(source.feed.table, source.feed.database)
-            return {name for name, kind in events.dtypes if kind == "string"}
+            return {name for name, kind in events.dtypes if kind == "string"} - RESERVED_COLUMNS
 
         common: dict[str, set[str]] = {}
         for source, columns in zip(self.sources, run_concurrently(self.spark, text_columns, self.sources)):

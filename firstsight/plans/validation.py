@@ -22,6 +22,21 @@ KIND_BY_TYPE = {
 REQUIRED_CELLS = ("anomaly_class", "anomaly_code", "rule_name", "rule_type", "target_field")
 REQUIRED_LISTS = ("key_fields", "req_fields")
 
+# Month tables keep a rule's columns under their own names beside these, so no rule may use one of them.
+RESERVED_COLUMNS = {
+    "anomaly_class",
+    "product",
+    "source_table",
+    "database_name",
+    "first_occurrence",
+    "last_occurrence",
+    "uuid",
+    "sources_id",
+    "built_at",
+    "build",
+    "version",
+}
+
 
 def _exceeds(names: Column | str, allowed: Column | str) -> Column:
     return F.size(F.array_except(names, allowed)) > 0

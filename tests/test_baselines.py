@@ -15,6 +15,7 @@ from firstsight.detection.job import find_anomalies
 from firstsight.detection.standard_rules import NEW_HOST
 from firstsight.operators.novelty import occurrences
 from firstsight.plans.rulebook import RuleBook
+from firstsight.plans.validation import RESERVED_COLUMNS
 from firstsight.sinks.anomalies import as_columns
 from firstsight.sinks.tables import VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, ACCOUNT_HOST_TYPE, MAIL_PAIR, WINDOWS_EVENTS, WINDOWS_LOGONS
@@ -89,6 +90,7 @@ def test_build_is_kept_until_its_successor_is_complete_and_repeating_adds_nothin
     for _ in range(2):
         build_month_tables(book, NIGHT, months)
     assert rows_of(table.read(), "device_host", "built_at") == [("usual", NIGHT.run_time)]
+    assert set(table.read().columns) - RESERVED_COLUMNS == set(ACCOUNT_HOST)
 
 
 def test_incremental_build_reads_only_the_new_day(spark, site, months):

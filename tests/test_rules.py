@@ -1,15 +1,17 @@
 """Reading and checking rule files and source configurations."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstsight.functions.frames import local_frame
 from firstsight.plans.reports import rules_validate
 from firstsight.plans.rulebook import UNROUTED, load_rulebook
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.sources.configs import source_config_load
-from firstsight.sources.feeds import ACCOUNT_HOST, Feed
+from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, Feed
 from firstsight.sources.rules import parse_rules, read_rule_file, rules_load
-from firstsight.sources.schemas import CONTROL_SCHEMAS
+from firstsight.sources.schemas import CONTROL_SCHEMAS, EVENT_SCHEMAS
+from firstsight.sources.stores import table_path
 from tests.compare import in_order, rows_of
 from tests.tables import RULE_HEADER, logon, stored_in
 
@@ -54,6 +56,15 @@ def test_each_line_gets_its_first_problem_and_is_quarantined_once(spark, site, o
     assert rows_of(spark.read.parquet(output), "line_text", "problem") == rejected
 
 
+def test_column_that_a_month_table_would_overwrite_is_not_usable(spark, site):
+    rules = [f"Mail;{column};Name;;listlike;{column};{column};{column};;;" for column in ("uuid", "subject")]
+    site.configure(rules, realtime={"Mail": SOURCES["Mail"]})
+    mail = local_frame(spark, [], EVENT_SCHEMAS[MAIL.table]).withColumns({"uuid": F.lit(""), "subject": F.lit("")})
+    mail.write.parquet(table_path(site.path, MAIL.table))
+    problems = rows_of(rules_validate(spark, site.path), "anomaly_code", "problem")
+    assert problems == [("subject", None), ("uuid", "unknown_column")]
+
+
 def test_book_holds_the_valid_rules_and_routes_them(spark, site):
     write = {"Logons": {"Both": stored_in("alerts", logons={})}}
     book = load_rulebook(spark, site.configure(list(PROBLEMS), realtime=SOURCES, write=write).completed().path)
