@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstsight.llm.arrays import GOLDEN, Groups, mix, offsets_of, ranges, segment_sums
 from firstsight.llm.backoff_automaton import ROOT, BackoffAutomaton
 from firstsight.llm.batches import Columns, map_rows
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, summary_totals, tally, with_answers
+from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
 from firstsight.llm.words import LOWER_CASE, Words
 
 # The hashes of the marks before and after a text. The start is a history only; the end is a token like any other.
@@ -71,9 +71,9 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
     blocks = into_blocks(rows, lambda rows: len(Words(rows["text"])) + 2 * len(rows))
     summaries = {}
     for size in range(order, 0, -1):
-        answers = tally(blocks, partial(_ask, size=size, order=order), _merge, _summarize)
-        summaries[size] = Summary(*summary_totals(answers, len(Summary._fields)))
-        blocks = with_answers(blocks, answers, f"answers_{size}")
+        counted = tally(blocks, partial(_ask, size=size, order=order), _merge, _summarize)
+        summaries[size] = Summary(*counted.summary(len(Summary._fields)))
+        blocks = counted.attach(blocks, f"answers_{size}")
     return map_rows(blocks, partial(_score_block, summaries=summaries), RESULT)
 
 

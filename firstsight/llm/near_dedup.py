@@ -27,7 +27,7 @@ from firstsight.llm.signatures import (
     min_hashes,
     shingle_sets,
 )
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally, with_answers
+from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
 from firstsight.operators.joins import join_on, narrow_to
 
 # Small enough for a slab's shingles to stay in the processor's cache through all permutations.
@@ -118,5 +118,5 @@ def _meetings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
         return groups[once], doc_ids[docs[once]], holder_counts.sum(axis=(1, 2))[docs[once]]
 
     blocks = into_blocks(signatures, lambda rows: len(rows) * index.key_count, "payload", SIGNATURE_BLOCK_BYTES)
-    answers = tally(blocks, lambda block: indexed(block)[2:], merge)
-    return map_rows(with_answers(blocks, answers), meet, "group bigint, doc_id bigint, centrality bigint")
+    answered = tally(blocks, lambda block: indexed(block)[2:], merge).attach(blocks)
+    return map_rows(answered, meet, "group bigint, doc_id bigint, centrality bigint")

@@ -19,7 +19,7 @@ from firstsight.functions.frames import stack
 from firstsight.llm.arrays import Groups, ranges, run_starts
 from firstsight.llm.batches import Columns, map_rows, map_slabs
 from firstsight.llm.corpus import one_row_per_id, settle
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally, with_answers
+from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
 from firstsight.llm.words import WORD_PATTERN, Words, ngram_hashes
 from firstsight.operators.joins import join_on, narrow_to
 
@@ -85,7 +85,7 @@ def _walks(docs: DataFrame, k: int, bits: int) -> DataFrame:
         return *(column[firsts] for column in coordinates), np.diff(firsts, append=len(repeated))
 
     blocks = into_blocks(docs, lambda rows: len(Words(rows["text"])))
-    answered = with_answers(blocks, tally(blocks, ask, _first_occurrences))
+    answered = tally(blocks, ask, _first_occurrences).attach(blocks)
     found = map_rows(answered, walks, "doc_id bigint, start int, source bigint, source_start int, edges int")
     return found.withColumn("section", F.expr(f"source_start DIV {SECTION}"))
 

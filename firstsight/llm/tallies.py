@@ -6,7 +6,8 @@ It then sends each shard of the key range one row with a packed array, and gets
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -15,18 +16,25 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.llm.arrays import Groups, offsets_of
-from firstsight.llm.batches import Columns, map_batches, map_rows, map_slabs
+from firstsight.llm.arrays import Groups, mix, offsets_of, run_starts
+from firstsight.llm.batches import Columns, map_rows, map_slabs
 from firstsight.llm.corpus import settle
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_000_000
+# Parcels then hold some hundreds of keys at least, and three levels serve a thousand million shards.
+FAN_OUT = 1024
+PARCELS = "shard int, block bigint, parcel binary"
 
 Values = Sequence[np.ndarray]
+Ask = Callable[[dict], tuple[np.ndarray, Values]]
 
 
 def into_blocks(
-    frame: DataFrame, count_keys: Callable[[pa.RecordBatch], int], sized_by: str = "text", block_bytes: int = BLOCK_BYTES
+    frame: DataFrame,
+    count_keys: Callable[[pa.RecordBatch], int],
+    sized_by: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Store the rows in compressed blocks, each with an id ``block`` and the most keys that it may ask about."""
 
@@ -45,54 +53,97 @@ def block_rows(block: dict) -> pa.RecordBatch:
     return pa.ipc.open_stream(block["content"], options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+@dataclass(frozen=True)
+class Tally:
+    """The ``answers`` to all blocks, and a ``summary`` for each shard among the rows of ``final_answers``."""
+
+    answers: DataFrame
+    final_answers: DataFrame
+
+    def attach(self, blocks: DataFrame, into: str = "answers") -> DataFrame:
+        """Give each block its answers, for ``corpus_totals``."""
+        in_key_order = F.sort_array(F.collect_list(F.struct("shard", "parcel")))["parcel"]
+        gathered = self.answers.repartition("block").groupBy("block").agg(in_key_order.alias(into))
+        return blocks.join(gathered.hint("merge"), "block", "left")
+
+    def summary(self, length: int) -> list[int]:
+        sums = self.final_answers.agg(*[F.sum(F.col("summary")[item]) for item in range(length)])
+        return [total or 0 for total in sums.first()]
+
+
 def tally(
     blocks: DataFrame,
-    ask: Callable[[dict], tuple[np.ndarray, Values]],
+    ask: Ask,
     merge: Callable[[Groups, Values], Values],
     summarize: Callable[[Values], list[int]] = lambda totals: [],
-) -> DataFrame:
-    """The answers to all blocks, for ``with_answers``.
+    keys_per_shard: int = KEYS_PER_SHARD,
+    fan_out: int = FAN_OUT,
+) -> Tally:
+    """Total the keys of all blocks.
 
     ``ask`` gives a block's distinct keys, which are 64-bit hashes in ascending order, and integer columns of values.
-    ``merge`` reduces the values of equal keys from several blocks. One row of each shard has the ``summary`` that
-    ``summarize`` makes of the shard's totals.
+    ``merge`` reduces the values of equal keys and must be associative. ``summarize`` describes a shard's totals.
+
+    With more than ``fan_out`` shards the parcels would become tiny. The key range is then cut into fewer zones of
+    several shards each, which merge what they get and ask the next, finer level just as blocks do.
     """
     key_count = blocks.agg(F.sum("key_count")).first()[0] or 0
-    shards = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(key_count / KEYS_PER_SHARD))
-    width = np.uint64((2**64 - 1) // shards)
-
-    def questions(block: dict) -> Columns:
-        keys, values = ask(block)
-        lowest_keys = np.arange(shards, dtype=np.uint64) * width
-        cuts = np.append(np.searchsorted(keys, lowest_keys), len(keys))
-        asked = np.flatnonzero(np.diff(cuts))
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[cuts[asked]] = keys[cuts[asked]] - lowest_keys[asked]
-        return asked, [block["block"]] * len(asked), pack([gaps.view(np.int64), *values], np.unique(cuts))
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if batches := list(batches):
-            asked = pa.concat_batches(batches)
-            (gaps, *values), cuts = unpack(asked["parcel"].to_pylist())
-            keys = np.cumsum(gaps)
-            keys -= np.repeat(keys[cuts[:-1]] - gaps[cuts[:-1]], np.diff(cuts))
-            groups = Groups(keys)
-            totals = merge(groups, values)
-            # Most keys occur in one block only, so answering with what differs leaves mostly zeros.
-            changes = [own ^ total[groups.inverse] for own, total in zip(values, totals)]
-            summaries = [summarize(totals)] + [None] * (len(asked) - 1)
-            yield asked["shard"], asked["block"], pack(changes, cuts), summaries
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    shards = max(min(cores, fan_out), math.ceil(key_count / keys_per_shard))
+
+    def level(askers: DataFrame, ask: Ask, zones: int) -> Tally:
+        layout = Layout(zones, lanes=math.ceil(shards / zones))
 
-    parcels = "shard int, block bigint, parcel binary"
-    by_shard = map_rows(blocks, questions, parcels).repartitionById(shards, "shard")
-    return settle(map_batches(by_shard, answers, f"{parcels}, summary array<bigint>"), "answers")
+        def ask_further(inbox: dict) -> tuple[np.ndarray, Values]:
+            groups, values, _ = layout.opened(inbox)
+            return groups.keys, merge(groups, values)
 
+        def answer(inbox: dict) -> Columns:
+            groups, values, cuts = layout.opened(inbox)
+            totals = corpus_totals(merge(groups, values), inbox.get("answers"))
+            # Most keys occur in one block only, so answering with what differs leaves mostly zeros.
+            parcels = pack([own ^ total[groups.inverse] for own, total in zip(values, totals)], cuts)
+            summaries = [summarize(totals)] + [None] * (len(parcels) - 1)
+            return [inbox["block"]] * len(parcels), [sent["block"] for sent in inbox["asked"]], parcels, summaries
+
+        questions = map_rows(askers, lambda block: layout.parcels(block["block"], *ask(block)), PARCELS)
+        by_shard = questions.repartitionById(zones * layout.lanes, "shard").groupBy("shard")
+        inboxes = by_shard.agg(F.collect_list(F.struct("block", "parcel"))).toDF("block", "asked")
+        further = None
+        if layout.lanes > 1:
+            inboxes = settle(inboxes, "relays")
+            further = level(inboxes, ask_further, min(zones * fan_out, shards))
+            inboxes = further.attach(inboxes)
+        answers = settle(map_rows(inboxes, answer, f"{PARCELS}, summary array<bigint>"), "answers")
+        return Tally(answers, further.final_answers if further else answers)
+
+    return level(blocks, ask, min(fan_out, shards))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The key range cut into ``zones``, each served by ``lanes`` shards. A parcel holds the gaps between its keys."""
+
+    zones: int
+    lanes: int
+
+    def parcels(self, block: int, keys: np.ndarray, values: Values) -> Columns:
+        zone = (keys >> 32) * np.uint64(self.zones) >> 32
+        firsts = run_starts(zone)
+        gaps = np.diff(keys, prepend=np.uint64(0))
+        gaps[firsts] = keys[firsts] - self._origin(zone[firsts])
+        shards = zone[firsts] * self.lanes + mix(np.array([block])) % self.lanes
+        return shards, [block] * len(firsts), pack([gaps.view(np.int64), *values], np.append(firsts, len(keys)))
 
-def with_answers(blocks: DataFrame, answers: DataFrame, into: str = "answers") -> DataFrame:
-    """Give each block its answers, for ``corpus_totals``."""
-    in_key_order = F.sort_array(F.collect_list(F.struct("shard", "parcel")))["parcel"]
-    gathered = answers.repartition("block").groupBy("block").agg(in_key_order.alias(into))
-    return blocks.join(gathered.hint("merge"), "block", "left")
+    def opened(self, inbox: dict) -> tuple[Groups, Values, np.ndarray]:
+        """The keys and values of all parcels to one shard, and the cuts between the parcels."""
+        (gaps, *values), cuts = unpack([sent["parcel"] for sent in inbox["asked"]])
+        keys = np.cumsum(gaps)
+        keys -= np.repeat(keys[cuts[:-1]] - gaps[cuts[:-1]], np.diff(cuts))
+        return Groups(keys.view(np.uint64) + self._origin(inbox["block"] // self.lanes)), values, cuts
+
+    def _origin(self, zone: np.ndarray | int) -> np.ndarray | int:
+        return (zone << 32) // self.zones << 32
 
 
 def corpus_totals(own: Values, answers: list[bytes] | None) -> Values:
@@ -100,11 +151,6 @@ def corpus_totals(own: Values, answers: list[bytes] | None) -> Values:
     return [values ^ change for values, change in zip(own, unpack(answers)[0])] if answers else own
 
 
-def summary_totals(answers: DataFrame, length: int) -> list[int]:
-    """The sum of all shards' summaries."""
-    return [total or 0 for total in answers.agg(*[F.sum(F.col("summary")[item]) for item in range(length)]).first()]
-
-
 def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:
     """Compress the rows between each two cuts, byte plane by byte plane and without planes that are all zero."""
     bits_used = np.array([np.bitwise_or.reduce(column) for column in columns], np.int64)

@@ -5,13 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firstsight.llm.arrays import Groups
 from firstsight.llm.batches import map_rows, slab_bounds
 from firstsight.llm.corpus import one_row_per_id
-from firstsight.llm.tallies import block_rows, corpus_totals, into_blocks, pack, tally, unpack, with_answers
+from firstsight.llm.tallies import block_rows, corpus_totals, into_blocks, pack, tally, unpack
 from firstsight.llm.words import WORD_PATTERN, Words
 from tests.compare import rows_of
 from tests.llm.corpora import documents
@@ -48,22 +49,27 @@ def test_parcels_round_trip(rows):
     assert np.array_equal(unpacked, columns) and np.array_equal(found_cuts, cuts)
 
 
-def test_each_block_learns_the_corpus_counts_of_its_words(spark):
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["direct", "through two levels of relays"])
+def test_each_block_learns_the_corpus_counts_of_its_words(spark, fan_out):
     texts = [f"hot w{number % 7} hot u{number}" for number in range(200)] + [None]
 
     def ask(block):
         groups = Groups(Words(block_rows(block)["text"]).hashes())
         return groups.keys, [groups.sizes]
 
+    def merge(groups, values):
+        return [groups.total(values[0])]
+
     def counted(block):
         words = Words(block_rows(block)["text"])
         groups = Groups(words.hashes())
         return words.spelled(groups.examples).split(), corpus_totals([groups.sizes], block["answers"])[0]
 
     blocks = into_blocks(documents(spark, enumerate(texts)).select("text"), lambda rows: 4 * len(rows), block_bytes=500)
-    answers = tally(blocks, ask, lambda groups, values: [groups.total(values[0])])
-    found = map_rows(with_answers(blocks, answers), counted, "word string, total bigint")
-    assert set(rows_of(found)) == set(Counter(" ".join(texts[:-1]).split()).items())
+    totals = tally(blocks, ask, merge, lambda counts: [len(counts[0])], keys_per_shard=40, fan_out=fan_out)
+    expected = Counter(" ".join(texts[:-1]).split())
+    assert set(rows_of(map_rows(totals.attach(blocks), counted, "word string, total bigint"))) == set(expected.items())
+    assert totals.summary(1) == [len(expected)]
 
 
 def test_one_row_per_id_keeps_the_greatest_text_and_no_row_without_an_id(spark):
