@@ -49,7 +49,7 @@ class BackoffAutomaton:
     def traverse(self, labels: np.ndarray) -> np.ndarray:
         """The weight of each label when all are read from left to right.
 
-        A lane first reads the ``memory`` labels before its own, which puts it in the state that the lane before ends in.
+        A lane first reads the ``memory`` labels before its own, and so starts where the lane before it ends.
         """
         lanes = -(-len(labels) // LANE)
         padded = np.pad(labels, (self.memory, lanes * LANE - len(labels)), constant_values=self.start_label)

@@ -82,14 +82,16 @@ class Tokenizer:
         return np.frombuffer(b"".join(map(self._memo.__getitem__, pieces)), np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encode_pieces(self.pattern.findall(text or "", concurrent=False)) for text in texts.to_pylist()]
+        pieces = (self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist())
+        encoded = list(map(self._encode_pieces, pieces))
         return as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self._spellings) - 1
         tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        return pc.binary_join(as_lists(tokens, offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())), b"")
+        offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
+        return pc.binary_join(as_lists(tokens, offsets), b"")
 
     def encode_again(self, old_text: str, old_ids: list[int], new_text: str) -> list[int]:
         """The ids of a changed text. Only the pieces from the first to the last that differ are encoded."""

@@ -56,7 +56,8 @@ def links_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, tile
         own = F.when(is_loose, own_slice("loose")).otherwise(F.col("loose") + own_slice("settled"))
         partners = F.sequence(F.lit(0), F.when(is_loose, total).otherwise(F.col("loose")) - 1)
         tiles = F.transform(partners, lambda other: F.least(own, other) * total + F.greatest(own, other))
-        seats = join_on(divided, groups.where("loose > 0"), ["group"]).select(*found.columns, F.explode(tiles).alias("tile"))
+        unsettled = join_on(divided, groups.where("loose > 0"), ["group"])
+        seats = unsettled.select(*found.columns, F.explode(tiles).alias("tile"))
         found = found.unionByName(_forests(seats, payloads, matcher))
     return found.where("doc_id != root").selectExpr("doc_id AS source", "root AS target")
 

@@ -18,10 +18,9 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 # Elements that structure running text, and those that lay out a page.
-PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre section table tbody td tfoot th thead tr ul".split()
-)
+PROSE_TAGS = HEADINGS.union(TABLE_TAGS, "blockquote dd dl dt figcaption figure hgroup li ol p pre section ul".split())
 LAYOUT_TAGS = frozenset(
     "address article aside center details dialog div fieldset footer form header main menu nav summary".split()
 )

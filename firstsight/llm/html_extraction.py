@@ -7,6 +7,7 @@ al., "Web news extraction via path ratios", 2013. Each page is judged alone, so
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from math import prod
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ FURNITURE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments
     complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr header
     login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Tags and roles that mark the article itself, and the factors for text within them and for text under the headline.
 ARTICLE_MARKS = frozenset(("article", "main"))
@@ -54,17 +56,23 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     blocks = [block for block in page.blocks if block.element not in furniture]
     headline = next((block for block in blocks if block.element.tag == "h1"), None)
     story = _story(headline, _text_lengths(page.elements, blocks)) if headline else None
-    paths, weights = _tag_paths(page.elements), _weights(page.elements, story)
+    announced = _within(page.elements, lambda element: element is story)
+    marked = _within(page.elements, lambda element: not ARTICLE_MARKS.isdisjoint((element.tag, *element.names)))
 
-    by_path = defaultdict(list)
+    def weight(block: Block) -> int:
+        return ARTICLE_WEIGHT ** (block.element in marked) * HEADLINE_WEIGHT ** (block.element in announced)
+
+    paths, by_path = _tag_paths(page.elements), defaultdict(list)
     for block in blocks:
         by_path[paths[block.element]].append(block)
-    fused = {path: _fused_ratios(own) * max(weights[block.element] for block in own) for path, own in by_path.items()}
+    fused = {path: _fused_ratios(own) * max(map(weight, own)) for path, own in by_path.items()}
     inherited = _smoothed(page.elements, paths, by_path, fused)
     limit = threshold * max(fused.values(), default=0)
-    chosen = {path for path, own in by_path.items() if 0 < limit <= fused[path] + inherited[path] * _unlinked_share(own)}
-    has_story = any(weights[block.element] % HEADLINE_WEIGHT == 0 for path in chosen for block in by_path[path])
-    return "\n".join(block.text for block in blocks if paths[block.element] in chosen or has_story and block is headline)
+    scores = {path: fused[path] + inherited[path] * _unlinked_share(own) for path, own in by_path.items()}
+    chosen = {block.element for block in blocks if 0 < limit <= scores[paths[block.element]]}
+    if chosen & announced:
+        chosen.add(headline.element)
+    return "\n".join(block.text for block in blocks if block.element in chosen)
 
 
 def _text_lengths(elements: list[Element], blocks: list[Block]) -> Counter:
@@ -89,18 +97,16 @@ def _furniture(page: Page, lengths: Counter) -> set[Element]:
             holds_main.update((element, element.parent))
         if element.tag == "h1" or element in holds_headline:
             holds_headline.add(element.parent)
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
+    in_article = _within(page.elements, lambda element: element.tag == "article")
+
+    def is_furniture(element: Element) -> bool:
         signs = FURNITURE_NAMES.intersection(element.names) | FURNITURE_TAGS.intersection([element.tag])
-        if element.parent in in_article:
-            signs -= {"header"}
+        if not signs or signs == {"header"} and element in in_article or element in holds_main:
+            return False
         dominant = element.tag in ("div", "form", "section") and 2 * lengths[element] > lengths[page.elements[0]]
-        wraps = element in holds_main or element in holds_headline and (dominant or element.tag == "article")
-        if element.parent in furniture or signs and not wraps:
-            furniture.add(element)
-    return furniture
+        return not (element in holds_headline and (dominant or element.tag == "article"))
+
+    return _within(page.elements, is_furniture)
 
 
 def _story(headline: Block, lengths: Counter) -> Element:
@@ -121,16 +127,13 @@ def _tag_paths(elements: list[Element]) -> dict[Element, int]:
     return paths
 
 
-def _weights(elements: list[Element], story: Element | None) -> dict[Element, int]:
-    marked, announced = set(), set()
+def _within(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The elements that pass the test or lie in one that does."""
+    found = set()
     for element in elements:
-        if element.parent in marked or not ARTICLE_MARKS.isdisjoint((element.tag, *element.names)):
-            marked.add(element)
-        if element.parent in announced or element is story:
-            announced.add(element)
-    return {
-        element: ARTICLE_WEIGHT ** (element in marked) * HEADLINE_WEIGHT ** (element in announced) for element in elements
-    }
+        if element.parent in found or test(element):
+            found.add(element)
+    return found
 
 
 def _container(element: Element) -> Element:

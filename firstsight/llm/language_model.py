@@ -169,9 +169,9 @@ def _automaton(ngrams: BlockNgrams, summaries: dict[int, Summary]) -> BackoffAut
         if size < order:
             failure_targets.append(first_state[size - 1] + suffixes)
         followers, mass = counts.followers, counts.mass
-    start_state = first_state[order - 1] + ngrams.starts[order - 1]
+    start = ngrams.starts[1], first_state[order - 1] + ngrams.starts[order - 1]
     tables = map(np.concatenate, (arc_targets, arc_weights, failure_targets, failure_weights))
-    return BackoffAutomaton(order - 1, label_count, ngrams.starts[1], start_state, pd.Index(np.concatenate(arcs)), *tables)
+    return BackoffAutomaton(order - 1, label_count, *start, pd.Index(np.concatenate(arcs)), *tables)
 
 
 def _score_block(block: dict, summaries: dict[int, Summary]) -> Columns:

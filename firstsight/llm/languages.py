@@ -77,8 +77,8 @@ class LanguageProfiles:
 
     def word_scores(self, spellings: Spellings) -> np.ndarray:
         """For each distinct word and language, how much less likely that is than the word's best language."""
-        sums = (segment_sums(self.ngrams.take(features, axis=0), spellings.offsets) for features in spellings.features())
-        scores = sum(sums) / LONGEST_NGRAM
+        by_position = sum(self.ngrams.take(features, axis=0) for features in spellings.features())
+        scores = segment_sums(by_position, spellings.offsets) / LONGEST_NGRAM
         candidates = self.writes[np.maximum.reduceat(spellings.scripts, spellings.offsets[:-1])]
         candidates |= ~candidates.any(axis=1, keepdims=True)
         scores -= np.where(candidates, scores, -np.inf).max(axis=1, keepdims=True)
@@ -94,7 +94,8 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
         langs = pc.unique(rows["lang"])
         texts = (rows["text"].filter(pc.equal(rows["lang"], lang)) for lang in langs)
         features, counts = zip(*(_feature_counts(own, shared_scripts.value) for own in texts))
-        return langs.take(owners(offsets_of(list(map(len, features))))), np.concatenate(features), np.concatenate(counts)
+        lang_numbers = owners(offsets_of(list(map(len, features))))
+        return langs.take(lang_numbers), np.concatenate(features), np.concatenate(counts)
 
     labelled = examples.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     partial = map_slabs(labelled, counted, "lang string, feature int, count double", slab_bytes=12 << 20)

@@ -16,14 +16,14 @@ RESULT = "doc_id bigint, text string, n_lines bigint, n_removed bigint, runs arr
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
-    """Delete each maximal run of lines that also starts earlier, if it has ``min_lines`` lines or ``min_chars`` characters.
+    """Delete each maximal run of lines that also starts earlier and reaches ``min_lines`` or ``min_chars``.
 
     Earlier means in a smaller ``doc_id`` or further up in the same document, so the first copy stays. A short line
     such as "Yes." therefore goes only as part of a longer repeat. White space around a line does not count; blank lines
     are not numbered, do not interrupt a run and always stay.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the deleted ``runs``, which may overlap. A
-    null text becomes empty. Ids are treated as in ``one_row_per_id``, and no other column is read.
+    Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the deleted ``runs``, which may overlap.
+    A null text becomes empty. Ids are treated as in ``one_row_per_id``, and no other column is read.
     """
     docs = one_row_per_id(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     stretches = settle(_repeated_stretches(docs), "stretches")

@@ -120,7 +120,7 @@ class HammingIndex:
 
 
 def jaccard_matcher(packed: list[bytes], threshold: Fraction) -> Callable[[int, np.ndarray], np.ndarray]:
-    """An exact test of the similarity of some shingle sets. Shingles that only one set has are counted, not compared."""
+    """An exact test of the similarity of some sets. Shingles that only one has are counted, not compared."""
     sizes = np.array([len(shingles) // 8 for shingles in packed])
     shingles = Groups(np.frombuffer(b"".join(packed), np.uint64))
     is_shared = shingles.sizes[shingles.inverse] > 1

@@ -76,7 +76,8 @@ def _walks(docs: DataFrame, k: int, bits: int) -> DataFrame:
 
     def walks(block: dict) -> Columns:
         edges = edges_of(block)
-        sources, source_offsets = (total[edges.groups.inverse] for total in corpus_totals(edges.firsts, block["answers"]))
+        earliest = corpus_totals(edges.firsts, block["answers"])
+        sources, source_offsets = (column[edges.groups.inverse] for column in earliest)
         repeated = np.flatnonzero(sources < edges.doc_ids)
         coordinates = [column[repeated] for column in (edges.doc_ids, edges.offsets, sources, source_offsets)]
         doc_ids, offsets, sources, source_offsets = coordinates
@@ -110,8 +111,9 @@ def unitigs(walks: DataFrame) -> DataFrame:
     )
     along = Window.partitionBy("source", "section").orderBy("head")
     covered = nodes.withColumn("walkers", F.sum("entering").over(along))
-    borders = covered.where("branches OR walkers = 0 OR walkers = entering").withColumn("tail", F.lead("head").over(along))
-    return borders.where("walkers > 0").select("source", "section", "head", "tail")
+    borders = covered.where("branches OR walkers = 0 OR walkers = entering")
+    paths = borders.withColumn("tail", F.lead("head").over(along))
+    return paths.where("walkers > 0").select("source", "section", "head", "tail")
 
 
 def _verify(docs: DataFrame, walks: DataFrame, paths: DataFrame, k: int) -> DataFrame:

@@ -25,7 +25,7 @@ CHUNK = 2048
 
 
 def earlier_copies(sequences: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """For each ``doc_id`` and ``position``, the greatest ``length`` for which the symbols from there also start earlier.
+    """For each ``doc_id`` and ``position``, the ``length`` of the longest run from there that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or at a smaller position of the same. Positions without a copy are left out.
     """
@@ -161,7 +161,7 @@ def _resolve_chunk(entries: pa.Table) -> pa.Table:
 
 
 def _depth_to_earlier(origins: list[tuple], lcp: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's common prefix with the nearest earlier suffix before it, and whether it reached the border instead."""
+    """Each entry's common prefix with the nearest earlier suffix before it, or else with the border, and which."""
     depths, at_border, waiting = [], [], []
     for origin, depth in zip(origins, lcp):
         while waiting and waiting[-1][0] > origin:

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 from firstsight.llm.decontamination import (
     MASKS,
@@ -46,7 +46,8 @@ def test_overlaps_equal_brute_force(spark):
         part = item[chance.choice([0, 0, chance.randrange(len(item))]) :][: chance.randint(10, 30)]
         damaged = replaced(part, (place for place in range(len(part)) if chance.random() < 0.15))
         docs.append(prose(("before", number), chance.randint(0, 70)) + damaged + prose(("after", number), number % 3))
-    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlaps_by_brute_force(doc, item)}
+    pairs = product(range(len(docs)), range(len(items)))
+    expected = {(doc, item) for doc, item in pairs if overlaps_by_brute_force(docs[doc], items[item])}
     benchmark = documents(spark, enumerate(map(text_of, items)), ITEMS)
     found = find_overlaps(documents(spark, enumerate(map(text_of, docs))), benchmark)
     assert set(rows_of(found, "doc_id", "item_id")) == expected
@@ -70,7 +71,8 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(flag_contaminated(documents(spark, [(1, text_of(ITEM))]), documents(spark, [], ITEMS)))[0][1] is False
+    (verdict,) = flag_contaminated(documents(spark, [(1, text_of(ITEM))]), documents(spark, [], ITEMS)).collect()
+    assert verdict.contaminated is False
     assert flag_contaminated(documents(spark, []), documents(spark, [(1, text_of(ITEM))], ITEMS)).collect() == []
 
 

@@ -17,7 +17,7 @@ PARAGRAPHS = [
     "Ferries will run daily from June, the council said, and fares stay as they were. A second pier may follow.",
 ]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
-LINKS = "<ul>" + "".join(f'<li><a href="/{word}">More about {word}</a></li>' for word in ("us", "sport", "jobs")) + "</ul>"
+LINKS = "<ul>{}</ul>".format("".join(f'<li><a href="/">More about {word}</a></li>' for word in ("us", "sport", "jobs")))
 NOTICE = "We use cookies to improve this site. By staying, you agree."
 REMARK = "I was there, and I must say, it was a fine day. Still, who pays for all this? Nobody asked us, as usual."
 
@@ -48,8 +48,9 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_short_parts_of_the_article_are_kept_with_it():
-    parts = "<h2>Costs</h2><ul><li>Stone<li>Steel</ul><blockquote><p>At last</p></blockquote><table><tr><td>9<td>10</table>"
-    page = f'<div class="a">{BODY}{parts}<div class="code"><pre>x  = 1</pre></div></div><div class="b"><h2>Else</h2></div>'
+    parts = "<h2>Costs</h2><ul><li>Stone<li>Steel</ul><blockquote><p>At last</p></blockquote>"
+    parts += '<table><tr><td>9<td>10</table><div class="code"><pre>x  = 1</pre></div>'
+    page = f'<div class="a">{BODY}{parts}</div><div class="b"><h2>Else</h2></div>'
     assert main_text(page).split("\n") == [*PARAGRAPHS, "Costs", "Stone", "Steel", "At last", "9", "10", "x = 1"]
 
 

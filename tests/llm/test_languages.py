@@ -17,7 +17,8 @@ JAPANESE = "天気が良かったので、子供たちと町を歩きました
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), ("ja", JAPANESE), (None, "ohne"), ("en", None), ("xx", "1")]
+    rows = [("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), ("ja", JAPANESE)]
+    rows += [(None, "ohne"), ("en", None), ("xx", "1")]
     return learn_languages(documents(spark, rows, LABELLED))
 
 

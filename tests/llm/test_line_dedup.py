@@ -52,7 +52,7 @@ def test_intervals_across_chunk_borders_give_the_longest_earlier_copies(sequence
 def test_deleted_lines_equal_brute_force(spark):
     chance = random.Random(6)
     choices = ["a", "b", "twenty characters ...", LONG_LINE, None]
-    docs = [[chance.choice(choices) or f"only {doc} {line}" for line in range(chance.randint(1, 9))] for doc in range(60)]
+    docs = [[chance.choice(choices) or f"only {doc} {at}" for at in range(chance.randint(1, 9))] for doc in range(60)]
     deleted = {
         (doc, line)
         for doc, at, length in copies_by_brute_force(docs)

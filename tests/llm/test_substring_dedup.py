@@ -40,8 +40,8 @@ def test_unitigs_end_at_gaps_and_branches_but_not_where_a_walk_leaves_the_graph(
 def test_odd_rows(spark):
     passage, long = prose("passage", 13), prose("long", 100_000)
     rows = [(1, None), (2, " \n"), (3, text_of(passage, passage)), (3, text_of(passage, passage)), (None, "nameless")]
-    rows += [(4, "Before\t" + "\n".join(passage) + "  after\n"), (5, text_of(passage[:12])), (6, text_of(passage).upper())]
-    rows += [(7, text_of(long)), (8, text_of(["new"], long[1:]))]
+    rows += [(4, "Before\t" + "\n".join(passage) + "  after\n"), (5, text_of(passage[:12]))]
+    rows += [(6, text_of(passage).upper()), (7, text_of(long)), (8, text_of(["new"], long[1:]))]
     found = by_id(remove_repeated_spans(documents(spark, rows)))
     assert {doc_id: row[1:] for doc_id, row in found.items() if row.n_removed} == {
         4: ("Before\tafter\n", 15, 13, [(1, 13)]),
