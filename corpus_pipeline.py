@@ -31,7 +31,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep the smallest id. Texts without words all stay. A repeated id stays once, and a null id goes."""
+    """Of near copies, keep the smallest id. Wordless texts all stay. A repeated id stays once, and a null id goes."""
     return drop_near_duplicates(for_text_work(docs))
 
 
