@@ -6,7 +6,7 @@ It then sends each shard of the key range one row with a packed array, and gets
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.llm.arrays import Groups, mix, offsets_of, run_starts
-from firstsight.llm.batches import Columns, map_rows, map_slabs
+from firstsight.llm.batches import Columns, map_batches, map_rows, map_slabs
 from firstsight.llm.corpus import settle
 
 BLOCK_BYTES = 4 << 20
@@ -25,6 +25,7 @@ KEYS_PER_SHARD = 1_000_000
 # Parcels then hold some hundreds of keys at least, and three levels serve a thousand million shards.
 FAN_OUT = 1024
 PARCELS = "shard int, block bigint, parcel binary"
+ANSWERS = f"{PARCELS}, summary array<bigint>"
 
 Values = Sequence[np.ndarray]
 Ask = Callable[[dict], tuple[np.ndarray, Values]]
@@ -107,19 +108,24 @@ def tally(
             return [inbox["block"]] * len(parcels), [sent["block"] for sent in inbox["asked"]], parcels, summaries
 
         questions = map_rows(askers, lambda block: layout.parcels(block["block"], *ask(block)), PARCELS)
-        by_shard = questions.repartitionById(zones * layout.lanes, "shard").groupBy("shard")
-        inboxes = by_shard.agg(F.collect_list(F.struct("block", "parcel"))).toDF("block", "asked")
-        further = None
-        if layout.lanes > 1:
-            inboxes = settle(inboxes, "relays")
-            further = level(inboxes, ask_further, min(zones * fan_out, shards))
-            inboxes = further.attach(inboxes)
-        answers = settle(map_rows(inboxes, answer, f"{PARCELS}, summary array<bigint>"), "answers")
-        return Tally(answers, further.final_answers if further else answers)
+        by_shard = questions.repartitionById(zones * layout.lanes, "shard")
+        if layout.lanes == 1:
+            answers = settle(map_batches(by_shard, lambda batches: map(answer, _inbox(batches)), ANSWERS), "answers")
+            return Tally(answers, answers)
+        inboxes = by_shard.groupBy("shard").agg(F.collect_list(F.struct("block", "parcel")))
+        relays = settle(inboxes.toDF("block", "asked"), "relays")
+        further = level(relays, ask_further, min(zones * fan_out, shards))
+        return Tally(settle(map_rows(further.attach(relays), answer, ANSWERS), "answers"), further.final_answers)
 
     return level(blocks, ask, min(fan_out, shards))
 
 
+def _inbox(batches: Iterator[pa.RecordBatch]) -> list[dict]:
+    """A shard's parcels in the form of a relay's row, if it has any. Gathered here, they need no room in the JVM."""
+    asked = [sent for batch in batches for sent in batch.to_pylist()]
+    return [{"block": asked[0]["shard"], "asked": asked}] if asked else []
+
+
 @dataclass(frozen=True)
 class Layout:
     """The key range cut into ``zones``, each served by ``lanes`` shards. A parcel holds the gaps between its keys."""
