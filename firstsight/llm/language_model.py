@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstsight.llm.arrays import GOLDEN, Groups, mix, offsets_of, ranges, segment_sums
 from firstsight.llm.backoff_automaton import ROOT, BackoffAutomaton
 from firstsight.llm.batches import Columns, map_rows
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
+from firstsight.llm.tallies import Values, block_rows, into_blocks, read_answers, tally
 from firstsight.llm.words import LOWER_CASE, Words
 
 # The hashes of the marks before and after a text. The start is a history only; the end is a token like any other.
@@ -31,10 +31,9 @@ class Counts(NamedTuple):
 
     ``count`` is the number of occurrences for the longest n-grams, and of distinct preceding tokens for the others.
     ``followers`` and ``mass`` are the number and the summed counts of the n-grams that extend this one. So that each
-    extension is counted once, only its ``owner`` reports it: the first block that holds it.
+    extension is counted once, only the block that owns it reports it.
     """
 
-    owner: np.ndarray
     count: np.ndarray
     followers: np.ndarray | None = None
     mass: np.ndarray | None = None
@@ -110,25 +109,23 @@ class BlockNgrams:
             if size < order:
                 hashes = mix(np.roll(hashes, 1) * GOLDEN + tokens)
                 hashes[starts] = START
-        self._totals = {}
+        self._answers = {}
 
     def own_counts(self, size: int) -> Values:
         """This block's share of the ``Counts``. It needs the totals of the next longer n-grams."""
-        length = len(self.keys[size])
-        owner = np.full(length, self.block["block"])
         if size == self.order:
-            return owner, self.occurrences[size]
-        longer = self.totals(size + 1)
-        owned = np.flatnonzero((longer.owner == self.block["block"]) & (longer.count > 0))
+            return [self.occurrences[size]]
+        length, longer = len(self.keys[size]), self.totals(size + 1)
+        owned = np.flatnonzero(self._answers[size + 1].owned & (longer.count > 0))
         prefixes, suffixes = self.prefixes[size + 1][owned], self.suffixes[size + 1][owned]
         mass = np.bincount(prefixes, longer.count[owned], length).astype(np.int64)
-        counts = [owner, np.bincount(suffixes, minlength=length), np.bincount(prefixes, minlength=length), mass]
+        counts = [np.bincount(suffixes, minlength=length), np.bincount(prefixes, minlength=length), mass]
         return [*counts, self.occurrences[1]] if size == 1 else counts
 
     def totals(self, size: int) -> Counts:
-        if size not in self._totals:
-            self._totals[size] = Counts(*corpus_totals(self.own_counts(size), self.block[f"answers_{size}"]))
-        return self._totals[size]
+        if size not in self._answers:
+            self._answers[size] = read_answers(self.own_counts(size), self.block[f"answers_{size}"])
+        return Counts(*self._answers[size].totals)
 
 
 def _ask(block: dict, size: int, order: int) -> tuple[np.ndarray, Values]:
@@ -137,7 +134,7 @@ def _ask(block: dict, size: int, order: int) -> tuple[np.ndarray, Values]:
 
 
 def _merge(groups: Groups, shares: Values) -> Values:
-    return [groups.least(shares[0]), *map(groups.total, shares[1:])]
+    return list(map(groups.total, shares))
 
 
 def _summarize(totals: Values) -> list[int]:

@@ -27,7 +27,7 @@ from firstsight.llm.signatures import (
     min_hashes,
     shingle_sets,
 )
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
+from firstsight.llm.tallies import Values, block_rows, into_blocks, read_answers, tally
 from firstsight.operators.joins import join_on, narrow_to
 
 # Small enough for a slab's shingles to stay in the processor's cache through all permutations.
@@ -109,7 +109,7 @@ def _meetings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
 
     def meet(block: dict) -> Columns:
         doc_ids, key_numbers, _, holders = indexed(block)
-        first_holders, holder_counts = (total[key_numbers] for total in corpus_totals(holders, block["answers"]))
+        first_holders, holder_counts = (total[key_numbers] for total in read_answers(holders, block["answers"]).totals)
         shared = holder_counts > 1
         shared[~index.may_have_partner(shared)] = False
         docs, groups = np.nonzero(shared)[0], first_holders[shared]

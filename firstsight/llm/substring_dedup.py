@@ -19,7 +19,7 @@ from firstsight.functions.frames import stack
 from firstsight.llm.arrays import Groups, ranges, run_starts
 from firstsight.llm.batches import Columns, map_rows, map_slabs
 from firstsight.llm.corpus import one_row_per_id, settle
-from firstsight.llm.tallies import Values, block_rows, corpus_totals, into_blocks, tally
+from firstsight.llm.tallies import Values, block_rows, into_blocks, read_answers, tally
 from firstsight.llm.words import WORD_PATTERN, Words, ngram_hashes
 from firstsight.operators.joins import join_on, narrow_to
 
@@ -76,7 +76,7 @@ def _walks(docs: DataFrame, k: int, bits: int) -> DataFrame:
 
     def walks(block: dict) -> Columns:
         edges = edges_of(block)
-        earliest = corpus_totals(edges.firsts, block["answers"])
+        earliest = read_answers(edges.firsts, block["answers"]).totals
         sources, source_offsets = (column[edges.groups.inverse] for column in earliest)
         repeated = np.flatnonzero(sources < edges.doc_ids)
         coordinates = [column[repeated] for column in (edges.doc_ids, edges.offsets, sources, source_offsets)]

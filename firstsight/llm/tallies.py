@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ Values = Sequence[np.ndarray]
 Ask = Callable[[dict], tuple[np.ndarray, Values]]
 
 
+class Answers(NamedTuple):
+    """The corpus-wide ``totals`` of a block's keys. Each key is ``owned`` by exactly one of the blocks that hold it."""
+
+    totals: Values
+    owned: np.ndarray
+
+
 def into_blocks(
     frame: DataFrame,
     count_keys: Callable[[pa.RecordBatch], int],
@@ -62,7 +70,7 @@ class Tally:
     final_answers: DataFrame
 
     def attach(self, blocks: DataFrame, into: str = "answers") -> DataFrame:
-        """Give each block its answers, for ``corpus_totals``."""
+        """Give each block its answers, for ``read_answers``."""
         in_key_order = F.sort_array(F.collect_list(F.struct("shard", "parcel")))["parcel"]
         gathered = self.answers.repartition("block").groupBy("block").agg(in_key_order.alias(into))
         return blocks.join(gathered.hint("merge"), "block", "left")
@@ -101,9 +109,13 @@ def tally(
 
         def answer(inbox: dict) -> Columns:
             groups, values, cuts = layout.opened(inbox)
-            totals = corpus_totals(merge(groups, values), inbox.get("answers"))
+            totals, owned = read_answers(merge(groups, values), inbox.get("answers"))
             # Most keys occur in one block only, so answering with what differs leaves mostly zeros.
-            parcels = pack([own ^ total[groups.inverse] for own, total in zip(values, totals)], cuts)
+            for own, total in zip(values, totals):
+                own ^= total[groups.inverse]
+            owned_elsewhere = np.ones(cuts[-1], np.int64)
+            owned_elsewhere[groups.examples[owned]] = 0
+            parcels = pack([*values, owned_elsewhere], cuts)
             summaries = [summarize(totals)] + [None] * (len(parcels) - 1)
             return [inbox["block"]] * len(parcels), [sent["block"] for sent in inbox["asked"]], parcels, summaries
 
@@ -152,9 +164,12 @@ class Layout:
         return (zone << 32) // self.zones << 32
 
 
-def corpus_totals(own: Values, answers: list[bytes] | None) -> Values:
-    """The totals of a block's keys, from the values that it asked with and its answers."""
-    return [values ^ change for values, change in zip(own, unpack(answers)[0])] if answers else own
+def read_answers(own: Values, answers: list[bytes] | None) -> Answers:
+    """Decode a block's answers with the values that it asked with."""
+    if not answers:
+        return Answers(own, np.ones(len(own[0]), bool))
+    (*changes, owned_elsewhere), _ = unpack(answers)
+    return Answers([values ^ change for values, change in zip(own, changes)], owned_elsewhere == 0)
 
 
 def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from firstsight.llm.arrays import Groups
 from firstsight.llm.batches import map_rows, slab_bounds
 from firstsight.llm.corpus import one_row_per_id
-from firstsight.llm.tallies import block_rows, corpus_totals, into_blocks, pack, tally, unpack
+from firstsight.llm.tallies import block_rows, into_blocks, pack, read_answers, tally, unpack
 from firstsight.llm.words import WORD_PATTERN, Words
 from tests.compare import rows_of
 from tests.llm.corpora import documents
@@ -63,12 +63,15 @@ def test_each_block_learns_the_corpus_counts_of_its_words(spark, fan_out):
     def counted(block):
         words = Words(block_rows(block)["text"])
         groups = Groups(words.hashes())
-        return words.spelled(groups.examples).split(), corpus_totals([groups.sizes], block["answers"])[0]
+        answers = read_answers([groups.sizes], block["answers"])
+        return words.spelled(groups.examples).split(), *answers.totals, answers.owned
 
     blocks = into_blocks(documents(spark, enumerate(texts)).select("text"), lambda rows: 4 * len(rows), block_bytes=500)
     totals = tally(blocks, ask, merge, lambda counts: [len(counts[0])], keys_per_shard=40, fan_out=fan_out)
     expected = Counter(" ".join(texts[:-1]).split())
-    assert set(rows_of(map_rows(totals.attach(blocks), counted, "word string, total bigint"))) == set(expected.items())
+    found = map_rows(totals.attach(blocks), counted, "word string, total bigint, owned boolean").collect()
+    assert {(row.word, row.total) for row in found} == set(expected.items())
+    assert sorted(row.word for row in found if row.owned) == sorted(expected)
     assert totals.summary(1) == [len(expected)]
 
 
