@@ -54,6 +54,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the values, and the values in that order.
+
+    Hashes are sorted with their index in place of their lowest bits, which is several times faster than ``argsort``.
+    That has to take over only if those bits mattered.
+    """
+    if values.dtype == np.uint64:
+        low_bits = np.uint64((1 << len(values).bit_length()) - 1)
+        order = (np.sort(values & ~low_bits | np.arange(len(values), dtype=np.uint64)) & low_bits).view(np.int64)
+        ordered = values[order]
+        if (ordered[1:] >= ordered[:-1]).all():
+            return order, ordered
+    order = np.argsort(values)
+    return order, values[order]
+
+
 class Groups:
     """The distinct ``keys`` of an array in ascending order, with their ``sizes``.
 
@@ -61,8 +77,7 @@ class Groups:
     """
 
     def __init__(self, values: np.ndarray):
-        order = np.argsort(values)
-        ordered = values[order]
+        order, ordered = _sorted(values)
         starts = run_starts(ordered)
         self.keys = ordered[starts]
         self.examples = order[starts]

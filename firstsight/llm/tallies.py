@@ -180,8 +180,9 @@ def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:
     for plane, number in zip(planes, used):
         plane[:] = columns[number // 8].view(np.uint8)[number % 8 :: 8]
     compress = zstandard.ZstdCompressor(level=1).compress
+    layout = np.append(len(columns), bits_used).tobytes()
     return [
-        compress(np.array([end - start, len(columns), *bits_used], np.int64).tobytes() + planes[:, start:end].tobytes())
+        compress(b"".join([(end - start).tobytes(), layout, planes[:, start:end].ravel()]))
         for start, end in pairwise(cuts)
     ]
 

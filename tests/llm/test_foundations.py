@@ -34,6 +34,11 @@ def test_every_byte_of_a_long_word_counts():
     assert len(set(Words(pa.array(variants)).hashes())) == 100
 
 
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    groups = Groups(np.array([2**63 + 1, 2**63, 2**63 + 1, 5], np.uint64))
+    assert (groups.inverse.tolist(), groups.sizes.tolist()) == ([2, 1, 2, 0], [1, 1, 2])
+
+
 def test_slabs_cover_all_rows_and_stay_near_their_size():
     texts = pa.array(["x" * 100] * 500 + [None, "y" * 50_000, ""])
     slabs = list(slab_bounds(texts, 10_000))
