@@ -39,7 +39,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 4
         results = [_delete_runs(text, found or [], min_lines, min_chars) for text, found in pairs]
         return rows["doc_id"], *map(list, zip(*results))
 
-    return map_slabs(docs.join(settle(per_doc, "copies"), "doc_id", "left"), shortened, RESULT)
+    # The copies grow with the corpus and take far more room in memory than on disk, so they are never broadcast.
+    return map_slabs(docs.join(settle(per_doc, "copies").hint("merge"), "doc_id", "left"), shortened, RESULT)
 
 
 def _repeated_stretches(docs: DataFrame) -> DataFrame:
