@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firstsight.llm.arrays import offsets_of
 from firstsight.llm.batches import Columns, as_lists, map_slabs, with_computed
-from firstsight.llm.prefix_table import Memo, PrefixTable, Vocabulary
+from firstsight.llm.prefix_table import PrefixTable, Vocabulary
 
 # The split pattern of the public 50,000-token byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,7 @@ class Tokenizer:
         self.pattern = regex.compile(pattern)
         if self.pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
-        self._memo_bytes = 0
+        self._memo, self._memo_bytes = {}, 0
 
     def __reduce__(self):
         return Tokenizer, (self.ranks, self.pattern.pattern)
@@ -56,10 +56,6 @@ class Tokenizer:
     def _table(self) -> PrefixTable:
         return PrefixTable(Vocabulary(self.ranks))
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(self._encode_piece)
-
     @cached_property
     def _spellings(self) -> pa.Array:
         """Each id's bytes, and null for the ids in gaps and the first beyond the last."""
@@ -72,6 +68,7 @@ class Tokenizer:
         table.append(data)
         # A piece that is itself a token counts as that token, even if no merges lead to it.
         packed = array("i", [self.ranks[data]] if data in self.ranks else table.tokens()).tobytes()
+        self._memo[piece] = packed
         self._memo_bytes += MEMO_ENTRY_BYTES + len(data) + len(packed)
         return packed
 
@@ -79,7 +76,8 @@ class Tokenizer:
         if self._memo_bytes > MEMO_BYTES:
             self._memo.clear()
             self._memo_bytes = 0
-        return np.frombuffer(b"".join(map(self._memo.__getitem__, pieces)), np.int32)
+        known = self._memo.get
+        return np.frombuffer(b"".join([known(piece) or self._encode_piece(piece) for piece in pieces]), np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = (self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist())
@@ -120,6 +118,16 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(encoded, "token_ids", lambda ids: [tokenizer.decode(ids)], "decoded binary")
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> Columns:
+        token_ids = tokenizer.encode(texts)
+        return token_ids, tokenizer.decode(token_ids)
+
+    return with_computed(docs, "text", both, "token_ids array<int>, decoded binary")
+
+
 def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Put ``replacement`` for the characters ``start`` up to ``end`` of each ``text`` with its ``token_ids``.
 

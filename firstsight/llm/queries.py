@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.llm.byte_pairs import Tokenizer, decode_tokens, encode_texts, read_ranks
+from firstsight.llm.byte_pairs import Tokenizer, read_ranks, round_trip
 from firstsight.llm.corpus import for_text_work, in_fold, read_table
 from firstsight.llm.decontamination import flag_contaminated
 from firstsight.llm.exact_dedup import exact_duplicates
@@ -47,9 +47,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = standard_tokenizer(tokenizer_dir)
-    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer)
-    return decode_tokens(encoded.drop("text"), tokenizer).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return round_trip(docs, standard_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
