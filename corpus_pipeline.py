@@ -8,7 +8,7 @@ input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.llm.byte_pairs import decode_tokens, encode_texts
+from firstsight.llm.byte_pairs import round_trip
 from firstsight.llm.corpus import for_text_work, read_table
 from firstsight.llm.decontamination import drop_contaminated
 from firstsight.llm.exact_dedup import drop_exact_duplicates
@@ -42,9 +42,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding is ``lossless``. Null is empty."""
-    tokenizer = standard_tokenizer()
     texts = for_text_work(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    return decode_tokens(encode_texts(texts, tokenizer), tokenizer).select(
+    return round_trip(texts, standard_tokenizer()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
