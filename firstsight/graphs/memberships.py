@@ -23,10 +23,21 @@ def _holds_at(time: datetime) -> Column:
     return F.coalesce(F.max_by(F.col("operation") == "member_added", order), F.lit(False))
 
 
+def affected_accounts(own: DataFrame, nested: DataFrame) -> DataFrame:
+    """Each ``source`` among the accounts' ``own`` links from which a link that holds ``now`` only can be reached."""
+    added = F.col("now") & ~F.col("before")
+    downwards = nested.where("now").select(F.col("target").alias("source"), F.col("source").alias("target"))
+    # With one common origin, the closure is the set of groups below the added links and not a set of pairs.
+    changed = nested.where(added).select(F.lit("").alias("source"), F.col("source").alias("target")).distinct()
+    below = transitive_closure(downwards, first_links=changed).select("target")
+    return stack([own.where(added), own.where("now").join(below, "target", "left_semi")]).select("source")
+
+
 def nested_group_new_access(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The groups that an account belongs to now but did not at midnight, with the fewest links as ``depth``.
 
-    Only the graph of groups is iterated over, for both times together. Accounts are joined to it once.
+    Access can be gained only over a link that was added today. So the search goes back from these links to the accounts
+    below them, and then up from those accounts alone, for both times together.
     """
     changes = filled(MEMBERSHIP_CHANGES.read(spark, data_dir), ["group_name", "target_user_name"])
     links = (
@@ -36,13 +47,15 @@ def nested_group_new_access(spark: SparkSession, data_dir: str, clock: RunClock
     )
     links = materialize(links.where(F.col("before") | F.col("now")), "memberships")
 
-    def links_of(kind: str) -> DataFrame:
-        of_kind = links.where(F.col("member_kind") == kind)
-        by_time = of_kind.unpivot(["source", "target"], ["before", "now"], "at", "holds")
-        return by_time.where("holds").select("at", "source", "target")
+    def by_time(chosen: DataFrame) -> DataFrame:
+        both = chosen.unpivot(["source", "target"], ["before", "now"], "at", "holds")
+        return both.where("holds").select("at", "source", "target")
 
-    direct = links_of("account").toDF("at", "account", "target")
-    enclosing = transitive_closure(links_of("group"), ["at"])
+    own, nested = (links.where(F.col("member_kind") == kind) for kind in ("account", "group"))
+    affected = own.join(affected_accounts(own, nested), "source", "left_semi")
+    direct = materialize(by_time(affected).toDF("at", "account", "target"), "affected")
+    entered = direct.select("at", F.col("target").alias("source"))
+    enclosing = transitive_closure(by_time(nested), ["at"], by_time(nested).join(entered, entered.columns, "left_semi"))
     inherited = join_on(direct.withColumnRenamed("target", "source"), enclosing, ["at", "source"])
     memberships = (
         stack([direct.withColumn("depth", F.lit(0)), inherited])

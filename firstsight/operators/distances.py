@@ -3,114 +3,124 @@
 Expanding neighbourhoods through a hub would pair everyone who links to it with everyone it links to. So paths
 are split into two kinds, and the shorter result is taken:
 
-* Paths through one of the best-linked nodes. Each of these hubs is one bit of a word, and a few passes over
-  the links tell every node which hubs it reaches, and is reached from, in how many links.
-* All other paths, by meeting in the middle in the graph without hubs. Each pair is searched from its cheaper
-  end, and only as deep as could still beat its path through a hub.
+* Paths through a hub. Each hub is one bit, of as many 64-bit words as it takes, and a few passes over the links
+  tell every node which hubs it reaches, and is reached from, in how many links.
+* All other paths, by meeting in the middle in the graph without hubs. Each pair is searched from its cheaper end,
+  and only as deep as could still beat its best path. Only pairs without any of three links look for one of four.
 
 Both directions are handled together: a step with ``outward`` false follows a link backwards.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.frames import stack
 from firstsight.functions.keys import any_of
 from firstsight.operators.joins import join_on
+from firstsight.operators.ranking import number_rows
 from firstsight.scratch import materialize
 
 MAX_DISTANCE = 4
-HUB_COUNT = 64
+HUBS_PER_WORD = 64
 PLACE = ["outward", "node"]
+PAIR = ["source", "target"]
 
 
-def short_distances(pairs: DataFrame, links: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
+def short_distances(pairs: DataFrame, links: DataFrame, hub_paths: float | None = None) -> DataFrame:
     """Add to distinct ``source``-``target`` pairs the fewest links between them; null beyond ``MAX_DISTANCE``.
 
-    ``links`` is read several times, so it should be materialized.
+    A node is a hub if at least ``hub_paths`` two-link paths lead through it. By default that is from where a word of
+    such nodes saves more than the pass over the links that it costs. Both inputs should be materialized.
     """
-    if hub_count > HUB_COUNT:
-        raise ValueError(f"a word has room for {HUB_COUNT} hubs")
+    pairs = pairs.select(PAIR)
     steps = stack(
         links.select(F.lit(outward).alias("outward"), F.col(start).alias("node"), F.col(end).alias("next"))
         for outward, start, end in ((True, "source", "target"), (False, "target", "source"))
     )
-    hubs = F.broadcast(materialize(_hubs(steps, hub_count), "hubs"))
+    hubs = materialize(_hubs(steps, links.count() / HUBS_PER_WORD if hub_paths is None else hub_paths), "hubs")
     plain_steps = materialize(
         steps.join(hubs, "node", "left_anti").join(hubs.withColumnRenamed("node", "next"), "next", "left_anti"), "steps"
     )
-    labels = materialize(_labels(steps, plain_steps, hubs), "labels")
-    bounded = materialize(_through_hubs(pairs, labels), "pairs")
-    found = stack([bounded, _avoiding_hubs(bounded, plain_steps)])
-    return found.groupBy("source", "target").agg(F.min("distance").alias("distance"))
 
+    def shortest(*found: DataFrame) -> DataFrame:
+        return stack(found).groupBy(PAIR).agg(F.min("distance").alias("distance"), F.max("outward").alias("outward"))
 
-def _hubs(steps: DataFrame, hub_count: int) -> DataFrame:
-    """The nodes that the most two-link paths lead through, each with its ``bit``."""
+    labels = materialize(_labels(steps, hubs), "labels")
+    best = shortest(_cheaper_ends(pairs, plain_steps), _through_hubs(pairs, labels))
+    for longest in (MAX_DISTANCE - 1, MAX_DISTANCE):
+        best = materialize(best, "pairs")
+        best = shortest(best, _avoiding_hubs(best, plain_steps, longest))
+    return best.drop("outward")
+
+
+def _hubs(steps: DataFrame, hub_paths: float) -> DataFrame:
+    """Each hub with its ``word`` and its ``bit`` there."""
     through = F.count_if("outward").cast("double") * F.count_if(~F.col("outward"))
-    top = steps.groupBy("node").agg(through.alias("paths")).orderBy(F.desc("paths"), "node").limit(hub_count)
-    position = F.row_number().over(Window.orderBy("node")) - 1
-    return top.select("node", F.call_function("shiftleft", F.lit(1).cast("long"), position).alias("bit"))
+    hubs = steps.groupBy("node").agg(through.alias("paths")).where(F.col("paths") >= hub_paths)
+    return number_rows(hubs, ["node"], "number").selectExpr(
+        "node", f"(number - 1) DIV {HUBS_PER_WORD} AS word", f"shiftleft(1L, int(number % {HUBS_PER_WORD})) AS bit"
+    )
 
 
-def _labels(steps: DataFrame, plain_steps: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Per direction and node: ``hubs_at[k]``, the hubs k steps away, and the ``cost`` of two steps past hubs."""
+def _labels(steps: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Per direction, node and word that it reaches a hub of: ``hubs_at[k]``, the hubs k steps away."""
     levels = [f"at_{k}" for k in range(MAX_DISTANCE + 1)]
-    masks = own = hubs.select(F.explode(F.lit([True, False])).alias("outward"), "node", F.col("bit").alias(levels[0]))
+    directions = F.explode(F.lit([True, False])).alias("outward")
+    masks = own = hubs.select(directions, "node", "word", F.col("bit").alias(levels[0]))
     for k in range(1, MAX_DISTANCE + 1):
-        one_further = masks.select(*PLACE, *levels[:k]).toDF("outward", "next", *levels[1 : k + 1])
+        one_further = masks.select(*PLACE, "word", *levels[:k]).toDF("outward", "next", "word", *levels[1 : k + 1])
         masks = (
             stack([own, join_on(steps, one_further, ["outward", "next"])])
-            .groupBy(PLACE)
+            .groupBy(*PLACE, "word")
             .agg(*[F.bit_or(level).alias(level) for level in levels[: k + 1]])
         )
-    degrees = plain_steps.groupBy("outward", F.col("node").alias("next")).agg(F.count("*").alias("degree"))
-    costs = join_on(plain_steps, degrees, ["outward", "next"], "left").select(
-        *PLACE, (F.coalesce("degree", F.lit(0)) + 1).alias("cost")
-    )
-    return (
-        stack([masks, costs])
-        .groupBy(PLACE)
-        .agg(F.array(*[F.bit_or(level) for level in levels]).alias("hubs_at"), F.sum("cost").alias("cost"))
-    )
+    return masks.select(*PLACE, "word", F.array(*levels).alias("hubs_at"))
 
 
 def _through_hubs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each pair's ``distance`` through a hub, and the cost of searching from either end."""
-    for end, outward in (("source", True), ("target", False)):
-        label = labels.where(F.col("outward") == outward).select("node", "hubs_at", "cost")
-        pairs = join_on(pairs, label.toDF(end, f"{end}_hubs", f"{end}_cost"), [end], "left")
+    """Each pair's ``distance`` through the hubs of each word."""
+    onward = labels.where("outward").selectExpr("node AS source", "word", "hubs_at AS source_hubs")
+    back = labels.where("NOT outward").selectExpr("node AS target", "word", "hubs_at AS target_hubs")
 
     def share_a_hub(distance: int):
         splits = range(distance + 1)
         return any_of(F.col("source_hubs")[k].bitwiseAND(F.col("target_hubs")[distance - k]) != 0 for k in splits)
 
     shortest = F.coalesce(*[F.when(share_a_hub(distance), distance) for distance in range(1, MAX_DISTANCE + 1)])
-    return pairs.select("source", "target", "source_cost", "target_cost", shortest.alias("distance"))
+    labelled = join_on(join_on(pairs, onward, ["source"]), back, ["target", "word"])
+    return labelled.select(*PAIR, shortest.alias("distance"))
 
 
-def _avoiding_hubs(pairs: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per pair and meeting point, with the ``distance`` over that point."""
-    outward = F.col("source_cost") <= F.col("target_cost")
-    searches = pairs.dropna(subset=["source_cost", "target_cost"]).where(F.isnull("distance") | (F.col("distance") > 1))
-    searches = searches.select(
-        "source",
-        "target",
-        outward.alias("outward"),
+def _cheaper_ends(pairs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Whether two steps ``outward`` from the source cost less than two back from the target; null at a dead end."""
+    degrees = steps.groupBy("outward", F.col("node").alias("next")).agg(F.count("*").alias("degree"))
+    onward = join_on(steps, degrees, ["outward", "next"], "left")
+    costs = onward.groupBy(PLACE).agg(F.sum(F.coalesce("degree", F.lit(0)) + 1).alias("cost"))
+    for end, outward in (("source", True), ("target", False)):
+        own = costs.where(F.col("outward") == outward).select("node", "cost")
+        pairs = join_on(pairs, own.toDF(end, f"{end}_cost"), [end], "left")
+    return pairs.select(*PAIR, (F.col("source_cost") <= F.col("target_cost")).alias("outward"))
+
+
+def _avoiding_hubs(pairs: DataFrame, steps: DataFrame, longest: int) -> DataFrame:
+    """One row per pair and meeting point on a path of up to ``longest`` links, with the ``distance`` over it."""
+    outward, is_last_round = F.col("outward"), longest == MAX_DISTANCE
+    unsettled = F.isnull("distance") if is_last_round else F.isnull("distance") | (F.col("distance") > 1)
+    searches = pairs.where(outward.isNotNull() & unsettled).select(
+        *PAIR,
+        "outward",
         F.when(outward, F.col("source")).otherwise(F.col("target")).alias("near"),
         F.when(outward, F.col("target")).otherwise(F.col("source")).alias("far"),
         F.coalesce(F.col("distance") - 2, F.lit(2)).alias("near_radius"),
-        F.when(F.isnull("distance"), 2).otherwise(1).alias("far_radius"),
-    )
-    centres = searches.select("outward", "near", "near_radius").union(
-        searches.select(~F.col("outward"), "far", "far_radius")
+        F.lit(longest - 2).alias("far_radius"),
     )
+    centres = searches.select("outward", "near", "near_radius").union(searches.select(~outward, "far", "far_radius"))
     around = _surroundings(centres.toDF("outward", "centre", "radius"), steps)
     near_side = around.toDF("outward", "near", "meeting", "near_steps")
-    far_side = around.withColumn("outward", ~F.col("outward")).toDF("outward", "far", "meeting", "far_steps")
+    far_side = around.withColumn("outward", ~outward).toDF("outward", "far", "meeting", "far_steps")
     rings = searches.withColumn("near_steps", F.explode(F.sequence(F.lit(0), "near_radius")))
     met = join_on(join_on(rings, near_side, ["outward", "near", "near_steps"]), far_side, ["outward", "far", "meeting"])
-    return met.select("source", "target", (F.col("near_steps") + F.col("far_steps")).alias("distance"))
+    return met.select(*PAIR, (F.col("near_steps") + F.col("far_steps")).alias("distance"))
 
 
 def _surroundings(centres: DataFrame, steps: DataFrame) -> DataFrame:

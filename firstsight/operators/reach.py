@@ -1,8 +1,7 @@
-"""What can be reached from where, over paths of any length. Each step extends only what the last one found."""
+"""What can be reached from where, over paths of any length. Each step extends and writes only what is new."""
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +13,18 @@ from firstsight.operators.timejoins import join_following
 from firstsight.scratch import materialize
 
 
-def transitive_closure(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Every ``source`` and ``target`` joined by distinct links of one scope, with the fewest links as ``depth``."""
-    reached = frontier = materialize(links.select(*scope, "source", "target", F.lit(1).alias("depth")), "closure")
-    onward = reached.select(*scope, F.col("source").alias("via"), "target")
-    for depth in count(2):
-        if frontier.isEmpty():
-            return reached
-        extended = join_on(frontier.withColumnRenamed("target", "via"), onward, [*scope, "via"])
-        paths = stack([reached, extended.withColumn("depth", F.lit(depth))])
-        reached = materialize(paths.groupBy(*scope, "source", "target").agg(F.min("depth").alias("depth")), "closure")
-        frontier = reached.where(F.col("depth") == depth)
+def transitive_closure(links: DataFrame, scope: Sequence[str] = (), first_links: DataFrame | None = None) -> DataFrame:
+    """Every ``source`` and ``target`` joined by distinct links of one scope, with the fewest links as ``depth``.
+
+    With ``first_links``, only the paths that begin with one of those are followed. ``links`` is read at every step.
+    """
+    pair = [*scope, "source", "target"]
+    onward = links.select(*scope, F.col("source").alias("via"), "target")
+    found = [materialize((links if first_links is None else first_links).select(pair), "closure")]
+    while not found[-1].isEmpty():
+        extended = join_on(found[-1].withColumnRenamed("target", "via"), onward, [*scope, "via"])
+        found.append(materialize(join_on(extended.select(pair).distinct(), stack(found), pair, "left_anti"), "closure"))
+    return stack(pairs.withColumn("depth", F.lit(depth)) for depth, pairs in enumerate(found, start=1))
 
 
 def timed_reach(hops: DataFrame, scope: Sequence[str], max_pause: timedelta) -> DataFrame:
@@ -37,41 +37,26 @@ def timed_reach(hops: DataFrame, scope: Sequence[str], max_pause: timedelta) ->
     """
     hops = materialize(hops.select(*scope, "source", "target", "ts").distinct(), "hops")
     departures = hops.withColumnRenamed("source", "node")
+    place = [*scope, "origin", "node", "slot"]
 
-    def arrivals(taken: DataFrame, length: int) -> DataFrame:
-        return taken.select(
-            *scope,
-            "origin",
-            F.col("target").alias("node"),
-            slot_number(F.col("ts"), max_pause).alias("slot"),
-            F.col("ts").alias("first_ts"),
-            F.col("ts").alias("last_ts"),
-            F.lit(length).alias("hops"),
-        )
-
-    def merged(rows: DataFrame, length: int) -> DataFrame:
-        earlier = F.col("hops") < length
-        span = F.struct(F.min("first_ts"), F.max("last_ts"))
-        span_before = F.struct(F.min(F.when(earlier, F.col("first_ts"))), F.max(F.when(earlier, F.col("last_ts"))))
-        spans = rows.groupBy(*scope, "origin", "node", "slot").agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min("hops").alias("hops"),
-            (span != span_before).alias("widened"),
-        )
-        return materialize(spans, "reach")
+    def spans(taken: DataFrame) -> DataFrame:
+        slot = slot_number(F.col("ts"), max_pause).alias("slot")
+        arrivals = taken.groupBy(*scope, "origin", F.col("target").alias("node"), slot)
+        return arrivals.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
-    state = merged(arrivals(hops.withColumnRenamed("source", "origin"), 1), 1)
-    for length in count(2):
-        frontier = state.where("widened")
-        if frontier.isEmpty():
-            break
-        taken = join_following(frontier, departures, [*scope, "node"], "first_ts", "ts", max_pause).where(
+    found = [materialize(spans(hops.withColumnRenamed("source", "origin")), "reach")]
+    while not found[-1].isEmpty():
+        taken = join_following(found[-1], departures, [*scope, "node"], "first_ts", "ts", max_pause).where(
             (F.col("ts") > F.col("first_ts")) & (F.col("ts") <= F.col("last_ts") + F.lit(max_pause))
         )
-        state = merged(stack([state, arrivals(taken, length)]), length)
+        known = stack(found).groupBy(place).agg(F.min("first_ts").alias("since"), F.max("last_ts").alias("until"))
+        widening = join_on(spans(taken), known, place, "left").where(
+            "since IS NULL OR first_ts < since OR last_ts > until"
+        )
+        found.append(materialize(widening.drop("since", "until"), "reach"))
     return (
-        state.where(F.col("origin") != F.col("node"))
+        stack(frontier.withColumn("hops", F.lit(length)) for length, frontier in enumerate(found, start=1))
+        .where(F.col("origin") != F.col("node"))
         .groupBy(*scope, "origin", "node")
         .agg(F.min("hops").alias("hops"), F.min("first_ts").alias("reached_at"))
     )

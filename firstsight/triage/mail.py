@@ -30,13 +30,13 @@ def anomaly_digest_by_actor(spark: SparkSession, data_dir: str, clock: RunClock
     A line holds one entry per new pair of a single day: neither repeats nor known recipients enter the list.
     """
     pairs = key_presence(filled(MAIL.read(spark, data_dir), MAIL_PAIR), MAIL_PAIR, clock.baseline, clock.today)
-    new_pair = F.when(F.isnull("last_seen"), F.struct("ts", "recipient_address"))
-    senders = pairs.groupBy("sender_address").agg(
-        F.sort_array(F.collect_list(new_pair)).alias("new_pairs"),
-        F.count("ts").alias("today_recipients"),
-        F.count("last_seen").alias("baseline_recipients"),
+    pairs = materialize(pairs, "mail-pairs")
+    in_order = F.sort_array(F.collect_list(F.struct("ts", "recipient_address")))
+    lists = pairs.where(F.isnull("last_seen")).groupBy("sender_address").agg(in_order.alias("new_pairs"))
+    counts = pairs.groupBy("sender_address").agg(
+        F.count("ts").alias("today_recipients"), F.count("last_seen").alias("baseline_recipients")
     )
-    return senders.where(F.size("new_pairs") > 0).select(
+    return lists.join(counts, "sender_address").select(
         "sender_address",
         F.col("new_pairs.recipient_address").alias("new_recipients"),
         F.get("new_pairs.ts", 0).alias("first_ts"),

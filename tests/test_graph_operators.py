@@ -8,11 +8,13 @@ from itertools import pairwise, permutations
 import pytest
 
 from firstsight.functions.frames import local_frame
+from firstsight.graphs.memberships import affected_accounts
 from firstsight.operators.communities import communities
 from firstsight.operators.components import connected_components
-from firstsight.operators.distances import HUB_COUNT, MAX_DISTANCE, short_distances
+from firstsight.operators.distances import MAX_DISTANCE, short_distances
 from firstsight.operators.pagerank import pagerank
 from firstsight.operators.reach import timed_reach, transitive_closure
+from firstsight.scratch import materialize
 from tests.compare import in_order, rows_of
 from tests.tables import at
 
@@ -51,19 +53,50 @@ def test_closure_has_the_fewest_links_and_ends_on_cycles(spark):
     assert rows_of(transitive_closure(local_frame(spark, links, LINK))) == in_order(expected)
 
 
-@pytest.mark.parametrize("hub_count", [0, 3, HUB_COUNT])
-def test_distances_are_exact_however_many_nodes_count_as_hubs(spark, hub_count):
+@pytest.mark.parametrize("hub_paths", [math.inf, 100, 0])
+def test_distances_are_exact_however_many_nodes_count_as_hubs(spark, hub_paths):
     links = random_links(4, 110, 260)
     nodes = [*sorted({node for link in links for node in link})[::2], "stranger"]
     depths = {node: depths_from(node, links) for node in nodes}
     pairs = list(permutations(nodes, 2))
     found = ((source, target, depths[source].get(target, math.inf)) for source, target in pairs)
     expected = in_order((source, target, depth if depth <= MAX_DISTANCE else None) for source, target, depth in found)
-    distances = short_distances(local_frame(spark, pairs, LINK), local_frame(spark, links, LINK), hub_count)
+    distances = short_distances(local_frame(spark, pairs, LINK), local_frame(spark, links, LINK), hub_paths)
     assert rows_of(distances) == expected
     assert {row[2] for row in expected} == {1, 2, 3, 4, None}
 
 
+def test_five_hundred_hubs_keep_intermediate_tables_linear_in_the_links(spark, monkeypatch):
+    links = [(f"from{hub}-{n}", f"hub{hub}") for hub in range(500) for n in range(20)]
+    links += [(f"hub{hub}", f"to{hub}-{n}") for hub in range(500) for n in range(20)]
+    pairs = [(f"from{hub}-{n}", f"to{hub - n % 2}-{n}") for hub in range(500) for n in range(20)]
+    sizes = []
+
+    def measured(frame, label):
+        stored = materialize(frame, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("firstsight.operators.distances.materialize", measured)
+    found = short_distances(*(materialize(local_frame(spark, rows, LINK)) for rows in (pairs, links)))
+    assert rows_of(found.groupBy("distance").count()) == [(2, 5000), (None, 5000)]
+    assert max(sizes) <= 2 * len(links)
+
+
+def test_only_accounts_below_an_added_link_are_searched_for_new_access(spark):
+    def links(*rows):
+        return local_frame(spark, rows, f"{LINK}, before boolean, now boolean")
+
+    nested = links(("team", "unit", True, True), ("unit", "vault", False, True), ("club", "hall", True, True))
+    own = links(
+        ("inherits", "team", True, True),
+        ("joined", "club", False, True),
+        ("left", "team", True, False),
+        ("elsewhere", "club", True, True),
+    )
+    assert rows_of(affected_accounts(own, nested)) == [("inherits",), ("joined",)]
+
+
 def test_timed_reach_follows_only_chains_in_time_order(spark):
     chance, pause = random.Random(5), timedelta(hours=1)
     times = [at("06:00") + timedelta(minutes=20 * step) for step in range(15)]
