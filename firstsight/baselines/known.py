@@ -1,14 +1,16 @@
 """Decide what each product's recent keys are compared with: a month table, or the raw month."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.baselines.month_tables import MonthStore
-from firstsight.clock import Period, RunClock, within
+from firstsight.clock import Period, within
 from firstsight.functions.frames import local_frame, stack, stack_or_empty
 from firstsight.plans.rulebook import RuleBook, Source
 from firstsight.plans.scans import per_rule
@@ -20,6 +22,9 @@ BASELINE_KEY = ["baseline_no", "anomaly_code", "key_values"]
 KNOWN_KEY_SCHEMA = "baseline_no int, anomaly_code string, key_values array<string>"
 ASSIGNMENT_SCHEMA = "anomaly_code string, product string, baseline_no int, baseline_from string, cold_start boolean"
 
+# The period in which a source's rows count as known.
+MonthOf = Callable[[Source], Period]
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -40,21 +45,19 @@ class Baselines:
     parts: Sequence[Baseline]
 
     @classmethod
-    def resolve(cls, book: RuleBook, clock: RunClock, months: MonthStore | None = None) -> "Baselines":
+    def resolve(cls, book: RuleBook, now: datetime, month_of: MonthOf, months: MonthStore | None) -> "Baselines":
         """All products of a class share its month table. Without one, each is judged by its own raw month."""
 
-        def of_class(anomaly_class: str) -> list[Baseline]:
-            def baseline(products: Sequence[str], origin: str, rows: DataFrame) -> Baseline:
-                return Baseline(anomaly_class, products, origin, rows, rows.isEmpty())
-
-            def of_product(product: str) -> Baseline:
-                sources = book.sources_of(anomaly_class, product)
-                return baseline([product], "source", _raw(book, sources, clock.baseline))
+        def from_sources(anomaly_class: str, product: str | None) -> Baseline:
+            rows = stack(_raw(book, book.sources_of(anomaly_class, product), lambda source: [month_of(source)]))
+            products = book.products_of(anomaly_class) if product is None else [product]
+            return Baseline(anomaly_class, products, "source", rows, rows.isEmpty())
 
-            stored = _from_month_table(book, anomaly_class, clock, months) if months else None
-            if stored is None:
-                return run_concurrently(book.spark, of_product, book.products_of(anomaly_class))
-            return [baseline(book.products_of(anomaly_class), "month_table", stored)]
+        def of_class(anomaly_class: str) -> list[Baseline]:
+            if months is None or anomaly_class not in book.month_tables:
+                products = book.products_of(anomaly_class)
+                return run_concurrently(book.spark, partial(from_sources, anomaly_class), products)
+            return [_from_month_table(book, anomaly_class, now, month_of, months) or from_sources(anomaly_class, None)]
 
         return cls(book, [part for parts in run_concurrently(book.spark, of_class, book.classes) for part in parts])
 
@@ -85,23 +88,26 @@ class Baselines:
         return keyed.join(F.broadcast(assignments), ["anomaly_code", "product"])
 
 
-def _raw(book: RuleBook, sources: Sequence[Source], period: Period) -> DataFrame:
-    return stack(
-        within(source.feed.rows(book.store), period).select(*book.key_columns(source.anomaly_class))
+def _raw(book: RuleBook, sources: Sequence[Source], periods_of: Callable[[Source], list[Period]]) -> list[DataFrame]:
+    return [
+        within(source.feed.rows(book.store), *periods).select(*book.key_columns(source.anomaly_class))
         for source in sources
-    )
+        if (periods := periods_of(source))
+    ]
 
 
-def _from_month_table(book: RuleBook, anomaly_class: str, clock: RunClock, months: MonthStore) -> DataFrame | None:
-    """The class's newest build, topped up with the events that came after it; ``None`` if no build can serve."""
-    table = months.table_of(book, anomaly_class)
-    if table is None:
-        return None
-    columns = book.key_columns(anomaly_class)
-    build = table.newest(clock.run_time, columns)
+def _from_month_table(
+    book: RuleBook, anomaly_class: str, now: datetime, month_of: MonthOf, months: MonthStore
+) -> Baseline | None:
+    """The newest build that does not reach beyond the month, topped up from the events; ``None`` if none can serve."""
+    sources = book.sources_of(anomaly_class)
+    month = min(map(month_of, sources), key=lambda period: period.end)
+    build = months.newest_keys(book, anomaly_class, min(now, Period.of_day(month.end.date()).end))
     if build is None:
         log.warning("no usable build of the month table of %s; reading its sources instead", anomaly_class)
         return None
-    known = build.known_in(clock.baseline).select(*columns)
-    missing = build.missing_from(clock.baseline)
-    return known.unionByName(_raw(book, book.sources_of(anomaly_class), missing)) if missing else known
+    known = build.known_in(month).select(*book.key_columns(anomaly_class))
+    rows = stack([known, *_raw(book, sources, lambda source: build.missing_from(month_of(source)))])
+    surely_filled = not build.is_empty and build.covers.start >= month.start
+    is_empty = not surely_filled and rows.isEmpty()
+    return Baseline(anomaly_class, book.products_of(anomaly_class), "month_table", rows, is_empty)

@@ -1,6 +1,7 @@
 """The nightly job: condense the trailing month of each class into its month table."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
@@ -23,6 +24,7 @@ from firstsight.sinks.tables import VersionedTable
 NIGHTLY_BUILD = time(2, 0)
 RETENTION = timedelta(days=1)
 BUILD_LABEL = "%Y%m%dT%H%M%S%f"
+KEYS_SUFFIX = "_keys"
 
 MONTH_ROWS_SCHEMA = (
     "anomaly_class string, product string, source_table string, carried_values array<string>, "
@@ -32,65 +34,101 @@ MONTH_ROWS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Build:
-    """The stored rows of one build, which reach up to the midnight ``until``."""
+    """The stored rows of one build, which ``covers`` a period that ends at a midnight."""
 
     rows: DataFrame
-    until: datetime
+    covers: Period
+    sources_id: str | None
+    is_empty: bool
 
     def known_in(self, month: Period) -> DataFrame:
         """A key is known while its last occurrence is inside the month, however long ago it first occurred."""
         return self.rows.where(F.col("last_occurrence") >= moment(month.start))
 
-    def missing_from(self, month: Period) -> Period | None:
-        """The end of the month that the build does not cover, if there is one."""
-        return Period(max(self.until + TICK, month.start), month.end) if self.until < month.end else None
+    def missing_from(self, month: Period) -> list[Period]:
+        """The start and the end of the month, as far as the build does not cover them."""
+        before = Period(month.start, min(self.covers.start - TICK, month.end))
+        after = Period(max(self.covers.end + TICK, month.start), month.end)
+        return [period for period in (before, after) if period.start <= period.end]
 
 
-class MonthTable:
-    """Builds of a condensed month, one partition each. A build becomes visible only once it is complete."""
+class MonthTable(ABC):
+    """Builds of a condensed month. A build becomes visible only once it is complete."""
+
+    @abstractmethod
+    def add(self, rows: DataFrame, built_at: datetime) -> None:
+        """Append a build. Adding the same build again takes the place of the first copy."""
+
+    @abstractmethod
+    def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
+        """Remove the builds that are ``retention`` old or older. No row is rewritten."""
+
+    @abstractmethod
+    def builds(self) -> list[datetime]:
+        """When the stored builds were made, oldest first."""
+
+    @abstractmethod
+    def read(self, built_at: datetime) -> DataFrame:
+        """The rows of one build."""
+
+    def newest(self, now: datetime, columns: Sequence[str]) -> Build | None:
+        """The latest build made up to ``now``, provided that it has all the columns."""
+        built_at = max((built_at for built_at in self.builds() if built_at <= now), default=None)
+        rows = self.read(built_at) if built_at else None
+        if rows is None or not {*columns, "month_start"} <= set(rows.columns):
+            return None
+        clock, facts = RunClock(built_at), rows.select("month_start", "sources_id").first()
+        start, sources_id = facts or (clock.baseline.start, None)
+        return Build(rows, Period(start, clock.midnight), sources_id, is_empty=facts is None)
+
+
+class FolderMonthTable(MonthTable):
+    """Each build is a partition of a versioned table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._table = VersionedTable(spark, path, schema, partition_by="build")
 
     def add(self, rows: DataFrame, built_at: datetime) -> None:
-        """Append a build. Adding the same build again takes the place of the first copy."""
         self._table.replace_partition(rows.withColumn("built_at", moment(built_at)), built_at.strftime(BUILD_LABEL))
 
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
-        """Remove the builds that are ``retention`` old or older. No row is rewritten."""
         expired = [built_at.strftime(BUILD_LABEL) for built_at in self.builds() if built_at <= now - retention]
         if expired:
             self._table.drop_partitions(expired)
 
     def builds(self) -> list[datetime]:
-        """When the stored builds were made, oldest first."""
         return [datetime.strptime(label, BUILD_LABEL) for label in self._table.partitions()]
 
     def read(self, built_at: datetime | None = None) -> DataFrame:
         """One build, or all of them."""
         return self._table.read([built_at.strftime(BUILD_LABEL)] if built_at else None)
 
-    def newest(self, now: datetime, columns: Sequence[str]) -> Build | None:
-        """The latest build made up to ``now``, provided that it has all the columns."""
-        built_at = max((built_at for built_at in self.builds() if built_at <= now), default=None)
-        if built_at is None:
-            return None
-        rows = self.read(built_at)
-        return Build(rows, RunClock(built_at).midnight) if set(columns) <= set(rows.columns) else None
-
 
 @dataclass(frozen=True)
 class MonthStore:
-    """The folder that holds the month tables. It is all that the nightly job and detection share."""
+    """Where the month tables are, which is all that the nightly job and detection share.
+
+    ``open_table`` gives one class's part of a table: classes carry different columns, but may name the same table.
+    """
 
-    root: str
+    open_table: Callable[[str, str], MonthTable]
 
-    def table_of(self, book: RuleBook, anomaly_class: str) -> MonthTable | None:
-        """Classes carry different columns, so each has its own folder even if they name the same table."""
-        if anomaly_class not in book.month_tables:
-            return None
-        folder = child_path(self.root, book.month_tables[anomaly_class])
-        return MonthTable(book.spark, child_path(folder, anomaly_class))
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> "MonthStore":
+        return cls(lambda name, of_class: FolderMonthTable(spark, child_path(child_path(root, name), of_class)))
+
+    def table_of(self, book: RuleBook, anomaly_class: str) -> MonthTable:
+        return self.open_table(book.month_tables[anomaly_class], anomaly_class)
+
+    def keys_of(self, book: RuleBook, anomaly_class: str) -> MonthTable:
+        """The table without its context columns, which can make it nearly as long as the month itself."""
+        return self.open_table(book.month_tables[anomaly_class] + KEYS_SUFFIX, anomaly_class)
+
+    def newest_keys(self, book: RuleBook, anomaly_class: str, now: datetime) -> Build | None:
+        """The latest build up to ``now`` that has the class's key columns, from the shorter table if both have it."""
+        tables = self.keys_of(book, anomaly_class), self.table_of(book, anomaly_class)
+        latest = max(tables, key=lambda table: [built_at for built_at in table.builds() if built_at <= now][-1:])
+        return latest.newest(now, book.key_columns(anomaly_class))
 
 
 def condense(book: RuleBook, anomaly_class: str, period: Period, previous: Build | None = None) -> DataFrame:
@@ -102,8 +140,7 @@ def condense(book: RuleBook, anomaly_class: str, period: Period, previous: Build
     carried = book.carried_columns(anomaly_class)
     group = [*SOURCE_ID, *carried]
     if previous:
-        missing = previous.missing_from(period)
-        added = [condense(book, anomaly_class, missing)] if missing else []
+        added = [condense(book, anomaly_class, missing) for missing in previous.missing_from(period)]
         return merge_occurrences(stack([previous.known_in(period), *added]), group)
     events = scan_sources(
         book,
@@ -127,14 +164,16 @@ def build_month_tables(book: RuleBook, clock: RunClock, months: MonthStore, incr
         carried = book.carried_columns(anomaly_class)
         sources_id = short_digest(book.sources_of(anomaly_class))
         previous = table.newest(clock.run_time, carried) if incremental else None
-        if previous and previous.rows.where(F.col("sources_id") == sources_id).isEmpty():
+        if previous and previous.sources_id != sources_id:
             previous = None
-        labels = {
-            "uuid": stable_id(moment(clock.run_time), *SOURCE_ID, F.array(*carried)),
-            "sources_id": F.lit(sources_id),
-        }
-        table.add(condense(book, anomaly_class, month, previous).withColumns(labels), clock.run_time)
+        labels = {"month_start": moment(month.start), "sources_id": F.lit(sources_id)}
+        uuid = stable_id(moment(clock.run_time), *SOURCE_ID, F.array(*carried))
+        table.add(condense(book, anomaly_class, month, previous).withColumns({"uuid": uuid, **labels}), clock.run_time)
+        keys, key_table = book.key_columns(anomaly_class), months.keys_of(book, anomaly_class)
+        if keys != carried:
+            key_table.add(merge_occurrences(table.read(clock.run_time), keys).withColumns(labels), clock.run_time)
         table.expire(clock.run_time)
+        key_table.expire(clock.run_time)
 
     run_concurrently(book.spark, build, book.classes_with_month_table)
 
@@ -162,7 +201,7 @@ def baseline_build(
 ) -> DataFrame:
     """Condense the past month of every source into its class's month table, and return what was stored."""
     book = load_rulebook(spark, data_dir)
-    months = MonthStore(output or scratch_path(spark, "month-tables"))
+    months = MonthStore.under(spark, output or scratch_path(spark, "month-tables"))
     build_month_tables(book, clock, months)
     return stored_builds(book, clock, months)
 
@@ -175,8 +214,9 @@ def baseline_build_incremental(
     Last night's tables are built first if ``output`` does not exist yet.
     """
     book = load_rulebook(spark, data_dir)
-    months = MonthStore(output or scratch_path(spark, "month-tables"))
-    if not Folder(spark, months.root).exists():
+    output = output or scratch_path(spark, "month-tables")
+    months = MonthStore.under(spark, output)
+    if not Folder(spark, output).exists():
         build_month_tables(book, clock.earlier(timedelta(days=1)).at(NIGHTLY_BUILD), months)
     build_month_tables(book, clock, months, incremental=True)
     return stored_builds(book, clock, months).drop("uuid")

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.baselines.month_tables import MonthTable
+from firstsight.baselines.month_tables import FolderMonthTable
 from firstsight.clock import Period, RunClock, within
 from firstsight.functions.frames import stack, text_columns
 from firstsight.functions.keys import any_of
@@ -21,7 +21,7 @@ DEFAULT_LAST_BUILD = RunClock(datetime(2025, 3, 29, 2, 0))
 DEFAULT_ROLL = RunClock(datetime(2025, 3, 27, 12, 0))
 
 
-def refresh(table: MonthTable, events: DataFrame, keys: Sequence[str], clock: RunClock) -> DataFrame:
+def refresh(table: FolderMonthTable, events: DataFrame, keys: Sequence[str], clock: RunClock) -> DataFrame:
     """Append a new build, then remove the expired ones. Returns one row that says what changed."""
     table.add(occurrences(within(events, clock.baseline), keys), clock.run_time)
     builds = table.builds()
@@ -55,7 +55,7 @@ def baseline_refresh_retention(
     """Rebuild the remote access baseline on successive nights, keeping each build for a day; one row per build."""
     attempts = VPN_ATTEMPTS.read(spark, data_dir)
     schema = f"{text_columns(ACCOUNT_ADDRESS)}, {OCCURRENCE_COLUMNS}, built_at timestamp_ntz"
-    table = MonthTable(spark, output or scratch_path(spark, "remote-month"), schema)
+    table = FolderMonthTable(spark, output or scratch_path(spark, "remote-month"), schema)
     return stack([refresh(table, attempts, ACCOUNT_ADDRESS, night) for night in clock.series(nights, ONE_DAY)])
 
 

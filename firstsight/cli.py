@@ -4,22 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from zoneinfo import ZoneInfo
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.clock import RunClock
+from firstsight.clock import DAY, RunClock
 from firstsight.deployment import ARCHIVE_PREFIX, CATALOGS, CatalogAccess, Deployment
-from firstsight.functions.times import moment
+from firstsight.functions.frames import stack
+from firstsight.functions.times import moment, zone_named
 from firstsight.jobs import JOBS
 from firstsight.scratch import scratch_scope
 from firstsight.session import build_session
-from firstsight.settings import SITE_ZONE
+from firstsight.settings import DEFAULT_ZONE, Domains
 from firstsight.sinks.anomalies import REVIEW_ORDERS, review_order
 from firstsight.sinks.tables import superseded_versions
 from firstsight.sources.configs import MONTH, REALTIME, WRITE
+from firstsight.sources.files import DEFAULT_ENCODING
+from firstsight.sources.rules import DEFAULT_DELIMITER
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -41,15 +44,15 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def baseline(spark: SparkSession, options: argparse.Namespace) -> None:
     """Condense the past month into the month tables. Schedule it once a night."""
-    _deployment(spark, options).build_baseline(RunClock(options.run_time), options.incremental, options.keys_only)
+    _deployment(spark, options).build_baseline(_clock(options), options.incremental, options.keys_only)
 
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all rules on what arrived since the last run. Schedule it every few minutes."""
-    clock = RunClock(options.run_time, baseline_until=options.baseline_until)
+    clock = replace(_clock(options), baseline_until=options.baseline_until)
     sink = _deployment(spark, options).detect(clock, options.write_to_catalogs)
     if options.show:
-        raised = sink.read(clock.day).where(F.col("run_time") == moment(clock.run_time))
+        raised = stack(map(sink.read, (clock.day - DAY, clock.day))).where(F.col("run_time") == moment(clock.run_time))
         raised.orderBy(review_order(options.show)).select("ts", "anomaly", "product", "key_values").show(truncate=False)
 
 
@@ -60,11 +63,11 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the never-seen rules on the files that arrive in a folder of event tables, until midnight. Start it daily."""
-    clock = RunClock(options.run_time)
+    clock = _clock(options)
     job = _deployment(spark, options).stream(clock)
     if not job.book.sources:
         raise SystemExit("nothing to watch: no never-seen rule has a source with a baseline")
-    rest_of_day = clock.midnight + timedelta(days=1) - _now()
+    rest_of_day = clock.midnight + DAY - _site_time(None, options.zone)
     if not options.once and rest_of_day > timedelta(0):
         job.run_for(rest_of_day, timedelta(seconds=options.every))
     job.catch_up()
@@ -73,14 +76,14 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job by name on a folder of tables, and show or save its result."""
     job = JOBS[options.job]
-    clock = RunClock(options.run_time) if options.run_time else None
-    given = {"clock": clock, "output": options.output, "day": options.day}
+    clock = RunClock(_site_time(options.run_time, options.zone))
+    domains = options.domains and Domains(*map(str.lower, options.domains))
+    given = {"clock": options.run_time and clock, "output": options.output, "day": options.day, "domains": domains}
     arguments = {name: value for name, value in given.items() if value is not None}
     accepted = inspect.signature(job).parameters
     if unknown := sorted(arguments.keys() - accepted.keys()):
         raise SystemExit(f"{options.job} takes no {' and no '.join(unknown)}")
-    if "clock" in accepted:
-        arguments.setdefault("clock", RunClock(_now()))
+    arguments |= {name: value for name, value in (("clock", clock), ("zone", options.zone)) if name in accepted}
     result = job(spark, options.data, **arguments)
     if options.save:
         result.write.parquet(options.save)
@@ -90,7 +93,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old table versions that can be deleted. Nothing is deleted."""
-    for path in superseded_versions(spark, options.folder):
+    for path in superseded_versions(spark, options.folder, options.oldest_day):
         print(path)
 
 
@@ -102,17 +105,24 @@ def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
         config_files={name: path for name, path in paths.items() if path},
         events=options.events,
         state=options.state,
-        catalogs=CatalogAccess(options.catalog_plugin, dict(options.catalog_option), options.time_column),
+        catalogs=CatalogAccess(
+            options.catalog_plugin, dict(options.catalog_option), options.time_column, options.months_in_catalogs
+        ),
+        encoding=options.encoding,
+        delimiter=options.delimiter,
+        zone=options.zone,
+        exemptions=options.exemptions,
     )
 
 
-def _now() -> datetime:
-    return datetime.now(ZoneInfo(SITE_ZONE)).replace(tzinfo=None)
+def _clock(options: argparse.Namespace) -> RunClock:
+    return RunClock(_site_time(options.run_time, options.zone), month_from=options.month_from)
 
 
-def _site_time(text: str) -> datetime:
-    given = datetime.fromisoformat(text)
-    return given.astimezone(ZoneInfo(SITE_ZONE)).replace(tzinfo=None) if given.tzinfo else given
+def _site_time(given: datetime | None, zone: str) -> datetime:
+    """A time, by default the present, as the site's clocks show it. One without an offset already is."""
+    time = given or datetime.now(UTC)
+    return time.astimezone(zone_named(zone)).replace(tzinfo=None) if time.tzinfo else time
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -120,10 +130,21 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _deployment_options() -> argparse.ArgumentParser:
+def _time_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     add = parser.add_argument
-    add("--rules", required=True, help="the semicolon-separated rule file")
+    add("--run-time", type=datetime.fromisoformat, help="ISO 8601 site time; the default is now")
+    add("--zone", default=DEFAULT_ZONE, help="the site's time zone, as a region or an offset")
+    return parser
+
+
+def _deployment_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_time_options()])
+    add = parser.add_argument
+    add("--rules", required=True, help="the rule file")
+    add("--delimiter", default=DEFAULT_DELIMITER, help="the character between the cells of a rule")
+    add("--encoding", default=DEFAULT_ENCODING, help="the encoding of the rule and configuration files")
+    add("--exemptions", help="a Parquet table of actors whose anomalies the detect command hides")
     add("--sources", required=True, help="JSON configuration of the event sources")
     add("--month-tables", help="JSON configuration of the month tables")
     add("--anomaly-tables", help="JSON configuration of the anomaly tables")
@@ -134,7 +155,8 @@ def _deployment_options() -> argparse.ArgumentParser:
         help=f"a folder of tables, {ARCHIVE_PREFIX}FOLDER or {CATALOGS}; further ones are standbys",
     )
     add("--state", required=True, help="shared folder for month tables, marks and anomalies")
-    add("--run-time", type=_site_time, default=_now(), help="ISO 8601 site time; the default is now")
+    add("--month-from", choices=["midnight", "run_time"], default="midnight", help="where the month is counted from")
+    add("--months-in-catalogs", action="store_true", help="keep month tables in their database, not in --state")
     add("--catalog-plugin", help="connector class for each database; without it, the session's catalog is used")
     add("--catalog-option", type=_setting, action="append", default=[], metavar="NAME=TEMPLATE")
     add("--time-column", default="ts", help="what catalog tables call the arrival time")
@@ -170,14 +192,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--every", type=int, default=300, metavar="SECONDS", help="how often to look for new files")
     add("--once", action="store_true", help="process what has arrived, then stop")
 
-    add = command(run)
+    add = command(run, _time_options())
     add("job", choices=sorted(JOBS), metavar="JOB", help=", ".join(sorted(JOBS)))
     add("--data", required=True, help="the folder of tables")
-    add("--run-time", type=_site_time, help="ISO 8601 site time; the default is now")
+    add("--domains", nargs=2, metavar=("MAIL", "LOGON"), help="for jobs that tell the site's accounts from others")
     add("--day", type=date.fromisoformat, help="for jobs that store by day: the one day to compute again")
     add("--output", help="where a job that stores tables keeps them")
     add("--save", help="write the result to this new Parquet folder instead of showing its first rows")
 
     add = command(superseded)
     add("folder", help="a state or output folder")
+    add("--oldest-day", type=date.fromisoformat, default=date.min, help="also list streams' working rows before it")
     return parser

@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from typing import Literal
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.keys import all_of, any_of
 from firstsight.functions.quoting import time_literal
-from firstsight.functions.times import EPOCH, LATENESS_LIMIT, MINUTE, months_before
-from firstsight.settings import DEFAULT_RUN_TIME, SITE_ZONE
+from firstsight.functions.times import EPOCH, LATENESS_LIMIT, MINUTE, months_before, zone_named
+from firstsight.settings import DEFAULT_RUN_TIME
 
 TICK = timedelta(microseconds=1)
-# Where ``ts`` is computed from a stored instant, that instant is kept under this name.
+DAY = timedelta(days=1)
+# Where ``ts`` is computed from a stored instant, that is kept under this name, with the ``zone`` as metadata.
 ARRIVAL_INSTANT = "ts_instant"
 
 
@@ -73,11 +74,11 @@ class Period:
         start, end = self.bounds
         return F.expr(f"event_minute BETWEEN {(start - EPOCH) // MINUTE} AND {(end - EPOCH) // MINUTE}")
 
-    def holds_instant(self) -> Column:
+    def holds_instant(self, zone: str) -> Column:
         """Whether an ``ARRIVAL_INSTANT`` can lie in the period, even if a bound is in an hour that clocks repeat."""
 
         def readings(bound: datetime) -> list[datetime]:
-            return [bound.replace(tzinfo=ZoneInfo(SITE_ZONE), fold=fold).astimezone(UTC) for fold in (0, 1)]
+            return [bound.replace(tzinfo=zone_named(zone), fold=fold).astimezone(UTC) for fold in (0, 1)]
 
         tests = []
         if self.start:
@@ -89,11 +90,7 @@ class Period:
 
 ALL_TIME = Period()
 # The columns by which storage can skip rows outside a period, as it cannot by ``ts`` itself.
-INDEX_TESTS = {
-    "event_day": Period.holds_day,
-    "event_minute": Period.holds_minute,
-    ARRIVAL_INSTANT: Period.holds_instant,
-}
+INDEX_TESTS = {"event_day": Period.holds_day, "event_minute": Period.holds_minute}
 
 
 def within(events: DataFrame, *periods: Period) -> DataFrame:
@@ -101,11 +98,10 @@ def within(events: DataFrame, *periods: Period) -> DataFrame:
 
     The bounds are repeated for each index column that the table has. Rows that were stored without it are kept.
     """
-    indexed = [
-        F.isnull(column) | any_of(map(test, periods))
-        for column, test in INDEX_TESTS.items()
-        if column in events.columns
-    ]
+    tests = {column: test for column, test in INDEX_TESTS.items() if column in events.columns}
+    if ARRIVAL_INSTANT in events.columns and (zone := events.schema[ARRIVAL_INSTANT].metadata.get("zone")):
+        tests[ARRIVAL_INSTANT] = partial(Period.holds_instant, zone=zone)
+    indexed = [F.isnull(column) | any_of(map(test, periods)) for column, test in tests.items()]
     return events.where(all_of([any_of(period.holds() for period in periods), *indexed]))
 
 
@@ -114,7 +110,8 @@ class RunClock:
     """A run time and the lengths of the periods counted back from it.
 
     The baseline normally stops at midnight, so a key that is new today stays new all day. With
-    ``baseline_until="recent_window"`` it reaches up to the recent window instead.
+    ``baseline_until="recent_window"`` it reaches up to what the run reads instead. Its month is counted back from the
+    run time or, with ``month_from="midnight"``, from midnight, which gives all runs of a day the same baseline.
     """
 
     run_time: datetime
@@ -122,6 +119,7 @@ class RunClock:
     lateness_limit: timedelta = LATENESS_LIMIT
     baseline_months: int = 1
     baseline_until: Literal["midnight", "recent_window"] = "midnight"
+    month_from: Literal["run_time", "midnight"] = "run_time"
 
     def earlier(self, by: timedelta) -> "RunClock":
         return replace(self, run_time=self.run_time - by)
@@ -145,8 +143,16 @@ class RunClock:
     @property
     def baseline(self) -> Period:
         """What counts as known. Late rows count too."""
-        end = self.midnight if self.baseline_until == "midnight" else self.recent.start - TICK
-        return Period(months_before(self.run_time, self.baseline_months), end)
+        return self.known_before(self.recent.start)
+
+    def known_before(self, unread_from: datetime, day: date | None = None) -> Period:
+        """The baseline for the rows from ``unread_from`` on that belong to a day, by default the run's own."""
+        midnight = datetime.combine(day or self.day, time.min)
+        anchor = self.run_time if self.month_from == "run_time" and midnight == self.midnight else midnight
+        end = midnight if self.baseline_until == "midnight" else unread_from - TICK
+        if day:
+            end = min(max(end, midnight), midnight + DAY)
+        return Period(months_before(anchor, self.baseline_months), end)
 
     def since(self, start: datetime) -> Period:
         """Rows from ``start`` to the run time whose event is not too old to be worth an alert."""
@@ -154,7 +160,9 @@ class RunClock:
 
     @property
     def recent(self) -> Period:
-        return self.since(self.run_time - self.recent_length)
+        """Where the baseline reaches up to this window, the moment of the run before belongs to that run alone."""
+        start = self.run_time - self.recent_length
+        return self.since(start if self.baseline_until == "midnight" else start + TICK)
 
     def unread(self, mark: datetime | None) -> Period:
         """What to read of a source: all from its mark on, or the recent window if it has none.

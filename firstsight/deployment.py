@@ -3,32 +3,40 @@
 This is what the command line drives, and what a scheduler's Python task would call.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.baselines.catalog_months import catalog_months
 from firstsight.baselines.month_tables import MonthStore, build_month_tables
-from firstsight.clock import RunClock
+from firstsight.clock import INDEX_TESTS, RunClock
 from firstsight.detection.catalog_runs import catalog_sink
+from firstsight.detection.continuous import ContinuousJob
+from firstsight.detection.exemptions import ExemptingSink
 from firstsight.detection.failover import with_failover
-from firstsight.detection.job import DetectionJob, Findings
+from firstsight.detection.job import Findings
 from firstsight.folders import child_path
 from firstsight.functions.quoting import quoted
 from firstsight.intake.archive import ArchiveStore
 from firstsight.plans.reports import quarantine_rejected
 from firstsight.plans.rulebook import UNROUTED, RuleBook
 from firstsight.scratch import scratch_scope
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sinks.anomalies import AnomalySink, RoutedAnomalies
 from firstsight.sinks.marks import MarkTable
 from firstsight.sources.catalogs import CatalogStore, configured_connections, own_catalog, register_catalog
 from firstsight.sources.configs import read_config_files
+from firstsight.sources.files import DEFAULT_ENCODING
 from firstsight.sources.marks import Marks, marks_in_files, read_mark_files
-from firstsight.sources.rules import read_rule_file
+from firstsight.sources.rules import DEFAULT_DELIMITER, read_rule_file
 from firstsight.sources.stores import EventStore, FolderStore
 from firstsight.streaming.job import StreamStore
-from firstsight.streaming.novelty import RuleBookStream
+from firstsight.streaming.rulebook import RuleBookStream
+
+log = logging.getLogger(__name__)
 
 CATALOGS = "catalogs"
 ARCHIVE_PREFIX = "archive:"
@@ -36,11 +44,15 @@ ARCHIVE_PREFIX = "archive:"
 
 @dataclass(frozen=True)
 class CatalogAccess:
-    """How to reach the configured databases. Without a ``plugin``, they are those of the session's own catalog."""
+    """How to reach the configured databases. Without a ``plugin``, they are those of the session's own catalog.
+
+    With ``holds_months``, the month tables are kept there and not in the state folder.
+    """
 
     plugin: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     time_column: str = "ts"
+    holds_months: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,7 +60,10 @@ class Deployment:
     """``config_files`` gives the path of each configuration by its name.
 
     Each of ``events`` is a folder of tables, ``archive:FOLDER`` or ``catalogs``. The first is the primary store, and
-    the others are standbys for the baseline and detection jobs.
+    the others are standbys for the baseline and detection jobs. Any table that the configuration names can be a source.
+
+    ``encoding`` is that of the rule and configuration files, and ``zone`` the site's, as a region or an offset.
+    ``exemptions`` is a Parquet table of actors whose anomalies are hidden.
     """
 
     spark: SparkSession
@@ -57,10 +72,16 @@ class Deployment:
     events: Sequence[str]
     state: str
     catalogs: CatalogAccess = field(default_factory=CatalogAccess)
+    encoding: str = DEFAULT_ENCODING
+    delimiter: str = DEFAULT_DELIMITER
+    zone: str = DEFAULT_ZONE
+    exemptions: str | None = None
 
     @property
     def months(self) -> MonthStore:
-        return MonthStore(child_path(self.state, "months"))
+        if self.catalogs.holds_months:
+            return catalog_months(self._catalog_store())
+        return MonthStore.under(self.spark, child_path(self.state, "months"))
 
     @property
     def marks(self) -> MarkTable:
@@ -68,8 +89,8 @@ class Deployment:
 
     def rejected_rules(self) -> DataFrame:
         """Check the rule file, quarantine its rejected lines, and list them."""
-        lines = read_rule_file(self.spark, self.rule_file)
-        checked = self._sources(self._store(self.events[0])).check(lines)
+        lines = self._rule_lines()
+        checked = self._sources(self._store(self.events[0])).check(lines, self.delimiter)
         quarantine_rejected(checked, lines, child_path(self.state, "rejected_rules"))
         return checked.where(F.isnotnull("problem")).select("line_no", "anomaly_code", "problem")
 
@@ -83,22 +104,22 @@ class Deployment:
         with_failover(self._stores(), build)
 
     def detect(self, clock: RunClock, write_to_catalogs: bool = False) -> AnomalySink:
-        """One run of the detection job. Returns the tables that it wrote to."""
+        """One run of the detection job, however long ago the last one was. Returns the tables that it wrote to."""
 
-        def find(store: EventStore) -> tuple[DetectionJob, Findings]:
-            book = self._book(store)
-            job = DetectionJob(book, self._sink(book, write_to_catalogs), self.marks, self.months)
-            return job, job.find(clock).computed()
+        def find(store: EventStore) -> tuple[ContinuousJob, Findings]:
+            book = self._book(store).with_class_context()
+            job = ContinuousJob(book, self._sink(book, write_to_catalogs), self.marks, self.months)
+            return job, job.find(clock)
 
         with scratch_scope(self.spark):
             job, findings = with_failover(self._stores(), find).result
-            job.commit(findings, clock)
+            job.commit(findings)
         return job.sink
 
     def adopt_marks(self, folder: str) -> Marks:
         """Take over the marks in a folder of JSON files, unless later ones are stored."""
         tables = {source.mark_key for source in self._sources(self._store(self.events[0])).sources}
-        return self.marks.advance(marks_in_files(read_mark_files(self.spark, folder, tables)))
+        return self.marks.advance(marks_in_files(read_mark_files(self.spark, folder, tables), self.zone))
 
     def stream(self, clock: RunClock) -> RuleBookStream:
         """The continuous job for the clock's day, on a primary store that is a folder of tables."""
@@ -108,17 +129,32 @@ class Deployment:
         folder = child_path(self.state, f"stream-{clock.day}")
         return RuleBookStream(self._book(store), StreamStore(self.spark, store.data_dir), folder, clock)
 
+    def _rule_lines(self) -> DataFrame:
+        return read_rule_file(self.spark, self.rule_file, self.encoding)
+
+    def _configs(self) -> DataFrame:
+        return read_config_files(self.spark, self.config_files, self.encoding)
+
     def _sources(self, store: EventStore) -> RuleBook:
-        return RuleBook.configured(store, read_config_files(self.spark, self.config_files))
+        return RuleBook.configured(store, self._configs())
 
     def _book(self, store: EventStore) -> RuleBook:
-        return self._sources(store).with_rule_file(read_rule_file(self.spark, self.rule_file)).require_rules()
+        book = self._sources(store).with_rule_file(self._rule_lines(), self.delimiter).require_rules()
+        if isinstance(store, FolderStore):
+            for table in sorted({source.feed.table for source in book.watched_sources}):
+                if INDEX_TESTS.keys().isdisjoint(store.table(table).columns):
+                    log.warning("%s has no time index, so every run scans all of it", table)
+        return book
 
     def _sink(self, book: RuleBook, in_catalogs: bool) -> AnomalySink:
         folder = child_path(self.state, "anomalies")
         if in_catalogs:
-            return catalog_sink(book, self._catalog_store(), child_path(folder, UNROUTED))
-        return RoutedAnomalies.under(book, folder)
+            sink = catalog_sink(book, self._catalog_store(), child_path(folder, UNROUTED))
+        else:
+            sink = RoutedAnomalies.under(book, folder)
+        if self.exemptions is None:
+            return sink
+        return ExemptingSink.before(sink, self.spark.read.parquet(self.exemptions), child_path(self.state, "hidden"))
 
     def _stores(self) -> dict[str, EventStore]:
         return {location: self._store(location) for location in self.events}
@@ -126,11 +162,11 @@ class Deployment:
     def _store(self, location: str) -> EventStore:
         if location.startswith(ARCHIVE_PREFIX):
             return ArchiveStore(self.spark, location.removeprefix(ARCHIVE_PREFIX))
-        return self._catalog_store() if location == CATALOGS else FolderStore(self.spark, location)
+        return self._catalog_store() if location == CATALOGS else FolderStore(self.spark, location, any_table=True)
 
     def _catalog_store(self) -> CatalogStore:
         if self.catalogs.plugin is None:
-            return CatalogStore(self.spark, quoted, self.catalogs.time_column)
-        for connection in configured_connections(read_config_files(self.spark, self.config_files)):
+            return CatalogStore(self.spark, quoted, self.catalogs.time_column, self.zone)
+        for connection in configured_connections(self._configs()):
             register_catalog(self.spark, connection, self.catalogs.plugin, self.catalogs.options)
-        return CatalogStore(self.spark, own_catalog, self.catalogs.time_column)
+        return CatalogStore(self.spark, own_catalog, self.catalogs.time_column, self.zone)

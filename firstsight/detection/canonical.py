@@ -18,7 +18,7 @@ from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import key_presence
 from firstsight.scratch import materialize
-from firstsight.settings import MAIL_DOMAIN
+from firstsight.settings import DEFAULT_DOMAINS, Domains
 from firstsight.sources.feeds import (
     ACCOUNT_ADDRESS,
     ACCOUNT_HOST,
@@ -58,14 +58,16 @@ def vpn_new_networks(spark: SparkSession, data_dir: str, clock: RunClock = DEFAU
     return join_on(presence.where(F.isnull("last_seen")).drop("last_seen"), usage, ["network"])
 
 
-def mail_new_outside_domains(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+def mail_new_outside_domains(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, domains: Domains = DEFAULT_DOMAINS
+) -> DataFrame:
     """Outside domains that exchanged mail with the company today but with nobody in it all month."""
     sender, recipient = F.col("sender_address"), F.col("recipient_address")
-    inbound = F.col("recipient_domain") == MAIL_DOMAIN
+    inbound = F.col("recipient_domain") == domains.mail
     crossing = (
         MAIL.read(spark, data_dir)
         .withColumns({"sender_domain": mail_domain(sender), "recipient_domain": mail_domain(recipient)})
-        .where(inbound != (F.col("sender_domain") == MAIL_DOMAIN))
+        .where(inbound != (F.col("sender_domain") == domains.mail))
         .withColumn("outside_domain", F.when(inbound, F.col("sender_domain")).otherwise(F.col("recipient_domain")))
     )
     records = within(crossing, clock.today).select(
@@ -86,12 +88,14 @@ def mail_new_outside_domains(spark: SparkSession, data_dir: str, clock: RunClock
     return today.join(known, "outside_domain", "left_anti")
 
 
-def dormant_account_return(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+def dormant_account_return(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, domains: Domains = DEFAULT_DOMAINS
+) -> DataFrame:
     """Accounts that got in today after a month without any logon or remote access: returners and newcomers."""
     entries = pooled(FolderStore(spark, data_dir), WINDOWS_LOGONS, UNIX_LOGONS, VPN_GRANTS)
     history = Period(end=clock.baseline.end)
     spellings = key_presence(entries, ["target_user_name", "source_table"], history, clock.today)
-    accounts = spellings.groupBy(company_account("target_user_name").alias("account")).agg(
+    accounts = spellings.groupBy(company_account("target_user_name", domains).alias("account")).agg(
         F.min(F.when(F.isnotnull("ts"), F.struct("ts", "source_table"))).alias("first_today"),
         F.max("last_seen").alias("last_seen"),
     )

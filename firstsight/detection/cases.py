@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, RunClock, within
-from firstsight.functions.frames import text_columns
+from firstsight.functions.frames import stack, text_columns
 from firstsight.functions.times import moment
 from firstsight.operators.joins import join_on
 from firstsight.scratch import materialize, scratch_path
-from firstsight.sinks.tables import VersionedTable
+from firstsight.sinks.tables import UpsertTable, VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, UNIX_ATTEMPTS
 
 CASE_COLUMNS = (
@@ -31,23 +31,25 @@ MERGED_BY = {
 class CaseTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table = VersionedTable(spark, path, f"{text_columns(keys)}, {CASE_COLUMNS}")
+        table = VersionedTable(spark, path, f"{text_columns(keys)}, {CASE_COLUMNS}")
+        lowest = [column for column, merge in MERGED_BY.items() if merge is F.min]
+        self._cases = UpsertTable(table, keys, lowest, highest=[column for column in MERGED_BY if column not in lowest])
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._cases.read().select(*self._keys, *MERGED_BY)
 
     def upsert(self, alerts: DataFrame, run_time: datetime) -> None:
-        """Merge in one run's ``first_ts``, ``last_ts`` and ``records`` per key.
+        """Merge in one run's ``first_ts``, ``last_ts`` and ``records`` per key. Only these cases are written.
 
-        Runs are applied in time order, so one that is not newer than the table has been applied before.
+        Runs are applied in time order, so a case that is as new as the run has had it applied before.
         """
-        cases = self.read()
         run = moment(run_time)
-        if not cases.where(F.col("latest_run") >= run).isEmpty():
-            return
-        opened = alerts.withColumns({"opened_run": run, "latest_run": run, "runs": F.lit(1)})
+        opened = materialize(alerts.withColumns({"opened_run": run, "latest_run": run, "runs": F.lit(1)}), "alerts")
+        stored = self._cases.read(near=opened).withColumn("applied", F.col("latest_run") >= run)
         merged = [merge(column).alias(column) for column, merge in MERGED_BY.items()]
-        self._table.replace(cases.unionByName(opened).groupBy(self._keys).agg(*merged))
+        is_due = F.bool_or(F.isnull("applied")) & (F.count_if("applied") == 0)
+        self._cases.upsert(stack([stored, opened]).groupBy(self._keys).agg(*merged, is_due.alias("due")).where("due"))
+        self._cases.compact()
 
 
 def anomaly_case_upsert(

@@ -1,39 +1,50 @@
-"""Detection that reads events from, and appends anomalies to, databases registered with Spark."""
+"""Both jobs on databases registered with Spark: events, month tables and anomalies all go by qualified name."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firstsight.baselines.catalog_months import catalog_months
+from firstsight.baselines.month_tables import NIGHTLY_BUILD, build_month_tables
 from firstsight.clock import DEFAULT_CLOCK, RunClock
 from firstsight.detection.job import find_anomalies
-from firstsight.detection.runs import count_by_destination
 from firstsight.folders import Folder, child_path
-from firstsight.functions.keys import short_digest
+from firstsight.functions.keys import look_up, short_digest
 from firstsight.functions.quoting import quoted
 from firstsight.plans.rulebook import UNROUTED, RuleBook, load_rulebook
+from firstsight.plans.scans import RULE_KEY
+from firstsight.plans.validation import LISTLIKE
 from firstsight.scratch import scratch_path
 from firstsight.session import run_concurrently
-from firstsight.sinks.anomalies import ANOMALY_SCHEMA, AnomalyTable, RoutedAnomalies
+from firstsight.sinks.anomalies import AnomalyTable, RoutedAnomalies
 from firstsight.sinks.tables import CatalogTable
-from firstsight.sources.catalogs import CatalogStore
+from firstsight.sources.catalogs import CatalogStore, Connection, configured_connections
 from firstsight.sources.configs import CATALOG_SUFFIX
-from firstsight.sources.stores import table_path
+from firstsight.sources.stores import read_table, table_path
 
 
-def catalog_sink(book: RuleBook, store: CatalogStore, unrouted_path: str) -> RoutedAnomalies:
-    """Send anomalies to ``database.table`` in the store's catalogs. Those without a destination go to a folder."""
+def catalog_sink(book: RuleBook, store: CatalogStore, unrouted_path: str | None = None) -> RoutedAnomalies:
+    """Send anomalies to ``database.table`` in the store's catalogs.
 
-    def open_table(destination: str) -> AnomalyTable:
-        if destination == UNROUTED:
-            return AnomalyTable.at(book.spark, unrouted_path)
+    Those without a destination go to a folder if one is given, and else to ``unrouted.anomalies``.
+    """
+
+    def open_table(destination: str, schema: str) -> AnomalyTable:
+        if destination == UNROUTED and unrouted_path:
+            return AnomalyTable.at(book.spark, unrouted_path, schema)
         database, _, table = destination.partition(".")
-        return AnomalyTable(CatalogTable(book.spark, store.qualified_name(table, database), ANOMALY_SCHEMA, "run_day"))
+        name = store.qualified_name(table or "anomalies", database)
+        return AnomalyTable(CatalogTable(book.spark, name, schema, "run_day"))
 
     return RoutedAnomalies(book, open_table)
 
 
-def register_parquet_databases(book: RuleBook, data_dir: str, warehouse: str) -> CatalogStore:
-    """Register each database of the book once in the session's catalog, with Parquet as the column store.
+def register_parquet_databases(
+    book: RuleBook, connections: Sequence[Connection], data_dir: str, warehouse: str
+) -> CatalogStore:
+    """Register each database once in the session's catalog, with its address, and with Parquet as the column store.
 
     Event tables stay where they are and new tables go under ``warehouse``. The namespaces carry a tag of both
     folders, so that several sites can be registered side by side.
@@ -41,12 +52,15 @@ def register_parquet_databases(book: RuleBook, data_dir: str, warehouse: str) ->
     spark = book.spark
     tag = short_digest(data_dir, warehouse)
     store = CatalogStore(spark, lambda database: quoted(f"{database}{CATALOG_SUFFIX}_{tag}"))
-    tables = sorted({source.mark_key for source in book.sources})
-    destinations = {book.destination(rule, product) for rule, product in book.applications} - {UNROUTED}
-
-    for database in {name for name, _ in tables} | {name.partition(".")[0] for name in destinations}:
-        location = {"location": child_path(warehouse, database)}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.namespace(database)} LOCATION :location", args=location)
+    destinations = {book.destination(rule, product).partition(".")[0] for rule, product in book.applications}
+    named_by_rules_only = destinations - {connection.database for connection in connections}
+    for connection in [*connections, *map(Connection, named_by_rules_only)]:
+        address = {"host": connection.host or "", "port": connection.port or ""}
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {store.namespace(connection.database)} LOCATION :location "
+            "WITH DBPROPERTIES ('host' = :host, 'port' = :port)",
+            args={"location": child_path(warehouse, connection.database), **address},
+        )
 
     def declare(database_and_table: tuple[str, str]) -> None:
         database, table = database_and_table
@@ -55,18 +69,23 @@ def register_parquet_databases(book: RuleBook, data_dir: str, warehouse: str) ->
             schema = book.store.table(table, database).schema
             spark.catalog.createTable(store.qualified_name(table, database), location, "parquet", schema)
 
-    run_concurrently(spark, declare, tables)
+    run_concurrently(spark, declare, {source.mark_key for source in book.sources})
     return store
 
 
 def external_store_catalogs(
     spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:
-    """Run all rules through qualified table names alone, and count the anomalies that each table then holds."""
-    warehouse = output or scratch_path(spark, "warehouse")
+    """One day's cycle through qualified table names alone: build the month tables, detect, and read the anomalies."""
     book = load_rulebook(spark, data_dir)
-    store = register_parquet_databases(book, data_dir, warehouse)
-    book = replace(book, store=store)
-    sink = catalog_sink(book, store, child_path(warehouse, UNROUTED))
-    sink.write(find_anomalies(book, clock).anomalies, clock.day)
-    return count_by_destination(sink.read())
+    connections = configured_connections(read_table(spark, data_dir, "source_configs"))
+    store = register_parquet_databases(book, connections, data_dir, output or scratch_path(spark, "warehouse"))
+    book, months = replace(book, store=store), catalog_months(store)
+    build_month_tables(book, clock.at(min(NIGHTLY_BUILD, clock.run_time.time())), months)
+
+    book = book.with_class_context().only(LISTLIKE)
+    sink = catalog_sink(book, store)
+    sink.write(find_anomalies(book, clock, months=months).anomalies, clock.day)
+    month_tables = {rule.code: book.month_tables.get(rule.anomaly_class) for rule in book.rules}
+    month_table = look_up(month_tables, F.col("anomaly_code")).alias("month_table")
+    return sink.read().select(*RULE_KEY, "ts", month_table, "destination")

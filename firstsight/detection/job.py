@@ -1,20 +1,22 @@
 """The frequent job: read what arrived since the marks, match the rules, store anomalies, then move the marks."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.baselines.known import Baselines
 from firstsight.baselines.month_tables import MonthStore
-from firstsight.clock import RunClock
+from firstsight.clock import Period, RunClock
 from firstsight.detection.matchers import MATCHERS, RecentKeys
 from firstsight.folders import child_path
 from firstsight.functions.frames import collect_bounded, local_frame, stack
 from firstsight.functions.keys import hash_first, stable_id
 from firstsight.functions.times import moment
-from firstsight.plans.rulebook import RuleBook
+from firstsight.plans.rulebook import RuleBook, Source
 from firstsight.plans.scans import RULE_KEY, rule_rows_by_source
 from firstsight.scratch import materialize, scratch_scope
 from firstsight.session import side_by_side
@@ -27,31 +29,35 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Findings:
-    """A run's anomalies, and the marks to save once they are stored. Both stem from the same read."""
+    """A run's anomalies of some ``days``, and the marks to save once they are stored. Both stem from the same read."""
 
     anomalies: DataFrame
     marks: Marks
+    days: Sequence[date]
 
     def computed(self) -> "Findings":
         """The same findings, no longer dependent on the event store."""
-        return Findings(materialize(self.anomalies, "anomalies"), self.marks)
-
-
-def read_recent(book: RuleBook, clock: RunClock, marks: Marks) -> RecentKeys:
-    """Read each source from its mark and reduce the events to keys."""
-    keys = (
-        rule_rows_by_source(book, lambda source: [clock.unread(marks.get(source.mark_key))])
-        .groupBy(*hash_first(RULE_KEY), *MARK_KEY)
-        .agg(
-            F.min(F.struct("ts", "source_table", "record_id", "context_values")).alias("earliest"),
-            F.max("ts").alias("newest"),
-        )
+        return replace(self, anomalies=materialize(self.anomalies, "anomalies"))
+
+
+def reduce_to_keys(rule_rows: DataFrame) -> DataFrame:
+    """One stored row per rule, source, key and ``period_start``, with its ``earliest`` event and ``newest`` time."""
+    keys = rule_rows.groupBy(*hash_first(RULE_KEY), *MARK_KEY, "period_start").agg(
+        F.min(F.struct("ts", "source_table", "record_id", "context_values")).alias("earliest"),
+        F.max("ts").alias("newest"),
     )
-    keys = materialize(keys.drop("key_hash"), "recent-keys")
-    totals = keys.groupBy(MARK_KEY).agg(F.max("newest").alias("newest"), F.count("*").alias("size"))
-    tables = collect_bounded(totals, "source tables")
-    newest = {(row.database_name, row.source_table): row.newest for row in tables}
-    return RecentKeys(keys, sum(row.size for row in tables), newest)
+    return materialize(keys.drop("key_hash"), "recent-keys")
+
+
+def match_rules(recent: RecentKeys, baselines: Baselines) -> list[DataFrame]:
+    return [match(recent, baselines.only(kind)) for kind, match in MATCHERS.items() if baselines.book.only(kind).rules]
+
+
+def as_anomalies(spark: SparkSession, matches: list[DataFrame], clock: RunClock, uuid: Column) -> DataFrame:
+    """Matches in the ``ANOMALY_SCHEMA``. Their ``run_day`` is the day of the period that they were judged in."""
+    none = local_frame(spark, [], ANOMALY_SCHEMA)
+    labels = {"run_time": moment(clock.run_time), "run_day": F.col("period_start").cast("date")}
+    return stack([none, *matches]).withColumns(labels).withColumn("uuid", uuid).to(none.schema)
 
 
 def find_anomalies(
@@ -61,25 +67,31 @@ def find_anomalies(
     months: MonthStore | None = None,
     alert_every_run: bool = False,
 ) -> Findings:
-    """Match all rules of the book for one run, without changing any stored state.
+    """Match all rules on each source's unread rows as one window, without changing any stored state.
 
     An anomaly's ``uuid`` depends on its rule, product, key and day, so a sink keeps it once a day however
     many runs find it. With ``alert_every_run`` it depends on the run time instead of the day.
     """
-    recent, baselines = side_by_side(
-        book.spark, lambda: read_recent(book, clock, marks or {}), lambda: Baselines.resolve(book, clock, months)
-    )
-    log.info("run at %s read %d keys from %d tables", clock.run_time, recent.size, len(recent.newest))
-    no_anomalies = local_frame(book.spark, [], ANOMALY_SCHEMA)
-    if recent.size == 0:
-        return Findings(no_anomalies, {})
-    matches = [match(recent, baselines.only(kind)) for kind, match in MATCHERS.items() if book.only(kind).rules]
-    anomalies = (
-        stack([no_anomalies, *matches])
-        .withColumns({"run_time": moment(clock.run_time), "run_day": F.lit(clock.day)})
-        .withColumn("uuid", stable_id(*RULE_KEY, "run_time" if alert_every_run else "run_day"))
-    )
-    return Findings(anomalies.to(no_anomalies.schema), recent.newest)
+
+    def unread(source: Source) -> Period:
+        return clock.unread((marks or {}).get(source.mark_key))
+
+    def read() -> tuple[RecentKeys, Marks]:
+        rows = rule_rows_by_source(book, lambda source: [unread(source)])
+        keys = reduce_to_keys(rows.withColumn("period_start", moment(clock.midnight)))
+        totals = keys.groupBy(MARK_KEY).agg(F.max("newest").alias("newest"), F.count("*").alias("size"))
+        tables = collect_bounded(totals, "source tables")
+        newest = {(row.database_name, row.source_table): row.newest for row in tables}
+        return RecentKeys(keys, sum(row.size for row in tables)), newest
+
+    def known() -> Baselines:
+        return Baselines.resolve(book, clock.run_time, lambda source: clock.known_before(unread(source).start), months)
+
+    (recent, reached), baselines = side_by_side(book.spark, read, known)
+    log.info("run at %s read %d keys from %d tables", clock.run_time, recent.size, len(reached))
+    matches = match_rules(recent, baselines) if recent.size else []
+    uuid = stable_id(*RULE_KEY, "run_time" if alert_every_run else "run_day")
+    return Findings(as_anomalies(book.spark, matches, clock, uuid), reached, [clock.day])
 
 
 @dataclass(frozen=True)
@@ -107,11 +119,12 @@ class DetectionJob:
     def find(self, clock: RunClock) -> Findings:
         return find_anomalies(self.book, clock, self.marks.load(), self.months, self.alert_every_run)
 
-    def commit(self, findings: Findings, clock: RunClock) -> Marks:
+    def commit(self, findings: Findings) -> Marks:
         """Store the anomalies, then move the marks and return them."""
-        self.sink.write(findings.anomalies, clock.day)
+        for day in findings.days:
+            self.sink.write(findings.anomalies.where(F.col("run_day") == day), day)
         return self.marks.advance(findings.marks)
 
     def run(self, clock: RunClock) -> Marks:
         with scratch_scope(self.book.spark):
-            return self.commit(self.find(clock), clock)
+            return self.commit(self.find(clock))

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from firstsight.baselines.known import BASELINE_KEY, Baselines
 from firstsight.operators.joins import join_on, narrow_to
 from firstsight.operators.novelty import never_seen
-from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, with_rule_details
+from firstsight.plans.scans import RULE_KEY, with_rule_details
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
-from firstsight.sources.marks import Marks
 
 
 @dataclass(frozen=True)
 class RecentKeys:
-    """What one run read: ``size`` rows, one per rule, source and key, each with its ``earliest`` event."""
+    """What one run read: ``size`` rows, one per rule, source, key and period, each with its ``earliest`` event."""
 
     rows: DataFrame
     size: int
-    newest: Marks
 
 
 def match_never_seen(recent: RecentKeys, baselines: Baselines) -> DataFrame:
@@ -29,18 +27,17 @@ def match_never_seen(recent: RecentKeys, baselines: Baselines) -> DataFrame:
     """
     candidates = baselines.assign(recent.rows).where(~F.col("cold_start"))
     unseen = never_seen(candidates, baselines.keys(), BASELINE_KEY, at_most=recent.size)
-    pooled = unseen.groupBy(*RULE_KEY, "baseline_from").agg(F.min("earliest").alias("earliest"))
-    return with_rule_details(pooled, baselines.book).select(
-        "*", "earliest.ts", "earliest.record_id", "earliest.context_values"
-    )
+    pooled = unseen.groupBy(*RULE_KEY, "period_start", "baseline_from").agg(F.min("earliest").alias("earliest"))
+    return with_rule_details(pooled, baselines.book).select("*", "earliest.*")
 
 
 def match_threshold(recent: RecentKeys, baselines: Baselines) -> DataFrame:
-    """Actors with at least the rule's threshold of distinct recent keys, beside their number in the baseline."""
+    """Actors with at least the rule's threshold of distinct keys in a period, beside their number in the baseline."""
     actor = ["baseline_no", "anomaly_code", "target_value"]
+    no_context = dict.fromkeys(["context_fields", "context_values"], F.array().cast("array<string>"))
     flagged = (
         with_rule_details(baselines.assign(recent.rows), baselines.book)
-        .groupBy(*RULE_SCOPE, "baseline_no", "target_value", "target_field", "anomaly", "threshold", "baseline_from")
+        .groupBy(*actor, "product", "period_start", "target_field", "anomaly", "threshold", "baseline_from")
         .agg(F.count_distinct("key_values").alias("recent_keys"), F.min("earliest.ts").alias("ts"))
         .where(F.col("recent_keys") >= F.col("threshold"))
     )
@@ -49,7 +46,7 @@ def match_threshold(recent: RecentKeys, baselines: Baselines) -> DataFrame:
     return (
         join_on(flagged, usual, actor, "left")
         .fillna({"baseline_keys": 0})
-        .withColumns({"key_fields": F.array("target_field"), "key_values": F.array("target_value")})
+        .withColumns({"key_fields": F.array("target_field"), "key_values": F.array("target_value"), **no_context})
     )
 
 

@@ -1,5 +1,6 @@
 """Single runs of the detection job."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,20 @@ from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.scratch import scratch_path
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sinks.anomalies import AnomalyTable, RoutedAnomalies, as_columns
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.marks import marks_in_files
 from firstsight.sources.stores import FolderStore, read_table
 
 REPORTED = [*RULE_KEY, "anomaly", "target_value", "ts"]
+# The columns that analysts search anomalies by.
+SEARCHED_COLUMNS = (
+    *MAIL_PAIR,
+    *MAIL_CONTEXT,
+    *"target_user_name attacker_user_name device_host logon_type attacker_address target_address".split(),
+    *"operation source_region group_name".split(),
+)
 
 
 def detect_first_run(
@@ -36,12 +45,16 @@ def detect_first_run(
 
 
 def detect_resume_from_marks(
-    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Catch up after a stop: read each source from the mark in its ``saved_marks`` files, if one is readable."""
     book = load_rulebook(spark, data_dir).only(LISTLIKE)
     job = DetectionJob.in_folder(book, output or scratch_path(spark, "detection"))
-    job.marks.advance(marks_in_files(read_table(spark, data_dir, "saved_marks")))
+    job.marks.advance(marks_in_files(read_table(spark, data_dir, "saved_marks"), zone))
     job.run(clock)
     return job.sink.read().select(*REPORTED)
 
@@ -52,7 +65,7 @@ def detect_with_month_table(
     """One day's cycle: build the month tables at night, then detect against them instead of the raw month."""
     book = load_rulebook(spark, data_dir)
     output = output or scratch_path(spark, "daily-cycle")
-    months = MonthStore(child_path(output, "months"))
+    months = MonthStore.under(spark, child_path(output, "months"))
     build_month_tables(book, clock.at(min(NIGHTLY_BUILD, clock.run_time.time())), months)
     job = DetectionJob.in_folder(book.only(LISTLIKE), output, months)
     job.run(clock)
@@ -62,7 +75,8 @@ def detect_with_month_table(
 def detect_without_repeats(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Run all never-seen rules against a baseline that reaches up to the recent window.
 
-    A key is then new in a single run of the day, also for a consumer that keeps no anomaly table to compare with.
+    The window leaves out its first moment, which the run before has read. A key is then new in a single run, also for a
+    consumer that keeps no anomaly table to compare with.
     """
     book = load_rulebook(spark, data_dir).only(LISTLIKE).without_context()
     return find_anomalies(book, replace(clock, baseline_until="recent_window")).anomalies.select(*REPORTED)
@@ -101,3 +115,22 @@ def anomaly_sink_routing(
     sink = RoutedAnomalies.under(book, output or scratch_path(spark, "destinations"))
     sink.write(find_anomalies(book, clock).anomalies, clock.day)
     return count_by_destination(sink.read())
+
+
+def anomaly_tables_named_columns(
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    columns: Sequence[str] = SEARCHED_COLUMNS,
+) -> DataFrame:
+    """Store one run's never-seen anomalies with all that their class carries, and read these ``columns`` back.
+
+    Which columns a table has follows from the rule file. One that a rule's class does not carry is null.
+    """
+    book = load_rulebook(spark, data_dir).with_class_context().only(LISTLIKE)
+    sink = RoutedAnomalies.under(book, output or scratch_path(spark, "destinations"))
+    sink.write(find_anomalies(book, clock).anomalies, clock.day)
+    stored = sink.read()
+    named = [name if name in stored.columns else F.lit(None).cast("string").alias(name) for name in columns]
+    return stored.select(*RULE_SCOPE, "source_table", "record_id", "anomaly", "ts", *named, "uuid")

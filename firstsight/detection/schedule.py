@@ -15,6 +15,7 @@ from firstsight.functions.frames import collect_bounded, local_frame
 from firstsight.plans.rulebook import RuleBook, Source, load_sources
 from firstsight.plans.scans import SOURCE_ID, SOURCE_SCHEMA, scan_sources
 from firstsight.scratch import scratch_path
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sinks.anomalies import as_columns
 from firstsight.sinks.marks import MarkTable
 from firstsight.sources.feeds import ACCOUNT_HOST, MAIL, MAIL_PAIR, WINDOWS_EVENTS
@@ -24,7 +25,7 @@ from firstsight.sources.stores import FolderStore, read_table
 
 def _condensed_month(book: RuleBook, first: RunClock, folder: str) -> MonthStore:
     """Build the month table once, so that no run of a series scans the raw month."""
-    months = MonthStore(child_path(folder, "months"))
+    months = MonthStore.under(book.spark, child_path(folder, "months"))
     build_month_tables(book, first.at(time.min), months)
     return months
 
@@ -79,11 +80,15 @@ def detect_restart_after_failure(
 
 
 def marks_advance(
-    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = DEFAULT_CLOCK,
+    output: str | None = None,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """For each source: its saved mark, the backlog of rows since then, and the mark stored after reading them."""
     book = load_sources(spark, data_dir)
-    saved = marks_in_files(read_table(spark, data_dir, "saved_marks"))
+    saved = marks_in_files(read_table(spark, data_dir, "saved_marks"), zone)
     marks = {source.mark_key: saved[source.mark_key] for source in book.sources if source.mark_key in saved}
 
     def backlog(source: Source) -> DataFrame:

@@ -1,14 +1,10 @@
 -- uses: routes
-WITH anomalies AS (
-    SELECT anomaly_code, product, target_value, min(ts) AS ts
-    FROM unknown_rows WHERE is_recent GROUP BY anomaly_code, product, target_value, key_values
-    UNION ALL
-    SELECT anomaly_code, product, target_value, min(ts)
-    FROM rule_rows WHERE rule_kind = 'aggregate' AND is_recent
-    GROUP BY anomaly_code, product, target_value, threshold HAVING count(DISTINCT key_values) >= threshold
+WITH unknown AS (
+    SELECT *
+    FROM rule_rows LEFT JOIN month_tables USING (anomaly_class)
+    WHERE rule_kind = 'listlike'
+    QUALIFY bool_or(in_baseline) OVER (PARTITION BY anomaly_code, coalesce(month_table, product))
+        AND NOT bool_or(in_baseline) OVER (PARTITION BY anomaly_code, coalesce(month_table, product), key_values)
 )
-SELECT
-    destination, anomaly_code, product,
-    count(*) AS anomalies, count(DISTINCT [target_value]) AS actors, max(ts) AS newest_ts
-FROM anomalies JOIN routes USING (anomaly_code, product)
-GROUP BY ALL
+SELECT anomaly_code, product, key_values, min(ts) AS ts, month_table, destination
+FROM unknown JOIN routes USING (anomaly_code, product) WHERE is_recent GROUP BY ALL

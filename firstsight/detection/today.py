@@ -1,15 +1,36 @@
-"""All never-seen anomalies since midnight, which triage and tuning start from."""
+"""All anomalies since midnight, which triage and tuning start from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firstsight.clock import RunClock
+from firstsight.functions.frames import stack
+from firstsight.functions.times import slot_start
 from firstsight.operators.novelty import new_today
 from firstsight.plans.rulebook import RuleBook
-from firstsight.plans.scans import RULE_KEY, rule_rows, with_rule_details, without_cold_products
-from firstsight.plans.validation import LISTLIKE
+from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details, without_cold_products
+from firstsight.plans.validation import AGGREGATE, LISTLIKE
 
 
 def todays_anomalies(book: RuleBook, clock: RunClock) -> DataFrame:
     """One row per rule, product and key that is new today, with its earliest ``ts`` and the rule's details."""
     book = without_cold_products(book.only(LISTLIKE), clock.baseline)
     return with_rule_details(new_today(rule_rows(book, clock.baseline, clock.today), RULE_KEY, clock), book)
+
+
+def todays_bursts(book: RuleBook, clock: RunClock) -> DataFrame:
+    """One row per aggregate rule, product, actor and ``slot_start`` of today in which the threshold is reached."""
+    book = book.only(AGGREGATE)
+    slot = slot_start(F.col("ts"), clock.recent_length).alias("slot_start")
+    return (
+        with_rule_details(rule_rows(book, clock.today), book)
+        .groupBy(*RULE_SCOPE, "target_value", slot, "target_field", "anomaly", "threshold")
+        .agg(F.count_distinct("key_values").alias("recent_keys"), F.min("ts").alias("ts"))
+        .where(F.col("recent_keys") >= F.col("threshold"))
+        .withColumns({"key_fields": F.array("target_field"), "key_values": F.array("target_value")})
+    )
+
+
+def todays_alerts(book: RuleBook, clock: RunClock) -> DataFrame:
+    """What rules of both kinds raise today, without context. A never-seen key has no ``slot_start``."""
+    return stack([todays_anomalies(book.without_context(), clock), todays_bursts(book, clock)])

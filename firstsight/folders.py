@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -32,6 +32,10 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute_path(self) -> str:
         return self._file_system.makeQualified(self._location).toString()
 
@@ -50,12 +54,32 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def newest_versions(self) -> Iterator["Folder"]:
+        """The numbered subfolders, newest first. Each costs time only when it is reached."""
+        in_order = self._file_system.globStatus(self._location.suffix(f"/{VERSION_PREFIX}*"))
+        for position in reversed(range(len(in_order))):
+            yield Folder(self.spark, f"{self.path}/{in_order[position].getPath().getName()}")
+
     def next_version(self) -> "Folder":
         """The first numbered subfolder after all that exist, finished or not."""
-        taken = self.names(VERSION_PREFIX)
-        number = int(taken[-1].removeprefix(VERSION_PREFIX)) + 1 if taken else 1
+        last = next(self.newest_versions(), None)
+        number = int(last.name.removeprefix(VERSION_PREFIX)) + 1 if last else 1
         return Folder(self.spark, f"{self.path}/{VERSION_PREFIX}{number:09d}")
 
+    def size(self) -> tuple[int, int]:
+        """The bytes and the number of all files within."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getLength(), summary.getFileCount()
+
+    def read_file(self, name: str) -> bytes:
+        with closing(self._file_system.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._file_system.create(self._location.suffix(f"/{name}"), False)) as stream:
+            stream.write(content)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator["Folder"]:
         """Make a subfolder with a new, random name, and remove it when the block ends."""

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firstsight.settings import LOGON_DOMAIN, MAIL_DOMAIN
+from firstsight.settings import Domains
 
 PLACEHOLDERS = ("", "-")
 IPV4_WITH_OPTIONAL_PORT = r"\A(\d{1,3}\.\d{1,3}\.\d{1,3})\.\d{1,3}(?::\d+)?\z"
@@ -26,9 +26,9 @@ def bare_account(name: Column | str) -> Column:
     return F.substring_index(F.substring_index(folded(name), "\\", -1), "@", 1)
 
 
-def company_account(name: Column | str) -> Column:
+def company_account(name: Column | str, domains: Domains) -> Column:
     """An account without the company's own domain. Other domains stay, as they mean other people."""
-    affixes = rf"\A{re.escape(LOGON_DOMAIN)}\\|@{re.escape(MAIL_DOMAIN)}\z"
+    affixes = rf"\A{re.escape(domains.logon)}\\|@{re.escape(domains.mail)}\z"
     return F.regexp_replace(folded(name), affixes, "")
 
 

@@ -1,8 +1,9 @@
 """Wall-clock time arithmetic that gives the same result in every session time zone."""
 
 import calendar
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, tzinfo
 from typing import TypeVar
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def slot_number(ts: Column, length: timedelta) -> Column:
     return F.floor(seconds_between(moment(EPOCH), ts) / length.total_seconds())
 
 
+def slot_start(ts: Column, length: timedelta) -> Column:
+    """The start of the clock-aligned slot that a time falls into."""
+    return moment(EPOCH) + slot_number(ts, length) * F.lit(length)
+
+
+def zone_named(name: str) -> tzinfo:
+    """A zone by its region, such as ``Asia/Tashkent``, or by its offset, such as ``+05:00``."""
+    return datetime.strptime(name, "%z").tzinfo if name.startswith(("+", "-")) else ZoneInfo(name)
+
+
 def with_time_index(rows: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``event_day``, to partition a stored table by, and ``event_minute``, to skip files within a day by.
 

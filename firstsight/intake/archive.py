@@ -11,7 +11,7 @@ from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
 from firstsight.functions.times import event_day, with_time_index
 from firstsight.scratch import scratch_path
 from firstsight.sinks.tables import AppendTable
-from firstsight.sources.schemas import EVENT_SCHEMAS
+from firstsight.sources.schemas import EVENT_SCHEMAS, EVENT_TABLES
 from firstsight.sources.stores import EVENT_ID, EventStore, FolderStore
 
 OVERLAP = timedelta(hours=6)
@@ -28,17 +28,25 @@ class ArchiveStore(EventStore):
     def _rows(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def offers(self, table: str, database: str | None = None) -> bool:
+        return super().offers(table) or not self.table(table).isEmpty()
+
     def table(self, table: str, database: str | None = None) -> DataFrame:
+        """A table that is not declared has all of the archive's columns."""
         rows = self._rows.where(F.col("source_table") == table)
+        if table not in EVENT_SCHEMAS:
+            return rows.drop("source_table")
         return rows.select(*EVENT_SCHEMAS[table].names, "event_minute", "event_day")
 
 
-def load_archive(store: EventStore, path: str, deliveries: Sequence[Period]) -> DataFrame:
+def load_archive(
+    store: EventStore, path: str, deliveries: Sequence[Period], tables: Sequence[str] = EVENT_TABLES
+) -> DataFrame:
     """Merge deliveries, which may overlap, into the archive, and count what it holds per table and day of theirs.
 
     Copies of a row share its ``ts``, so a delivery is compared with its own period only. No stored file is rewritten.
     """
-    events = store.all_events()
+    events = store.all_events(tables)
     archive = AppendTable(store.spark, path, with_time_index(events).schema, "event_day", ["source_table", "ts"])
     for delivery in deliveries:
         archive.append_new(with_time_index(within(events, delivery).distinct()), EVENT_ID, among=[delivery])
@@ -60,6 +68,7 @@ def event_archive_load(
     clock: RunClock = DEFAULT_CLOCK,
     output: str | None = None,
     day: date | None = None,
+    tables: Sequence[str] = EVENT_TABLES,
 ) -> DataFrame:
     """Load all history up to this morning into the archive, then all from yesterday evening on.
 
@@ -67,4 +76,4 @@ def event_archive_load(
     """
     whole = [Period(end=clock.midnight + OVERLAP - TICK), Period(clock.midnight - OVERLAP)]
     deliveries = [Period.of_day(day)] if day else whole
-    return load_archive(FolderStore(spark, data_dir), output or scratch_path(spark, "archive"), deliveries)
+    return load_archive(FolderStore(spark, data_dir), output or scratch_path(spark, "archive"), deliveries, tables)

@@ -1,15 +1,26 @@
 """Every job that can be run by name on a folder of tables, as ``job(spark, data_dir)``."""
 
 from firstsight.baselines import daily_summaries, edits, month_tables, refresh, sketches
-from firstsight.detection import backfill, canonical, cases, catalog_runs, guards, rarity, runs, schedule
+from firstsight.detection import (
+    backfill,
+    canonical,
+    cases,
+    catalog_runs,
+    continuous,
+    exemptions,
+    guards,
+    rarity,
+    runs,
+    schedule,
+)
 from firstsight.graphs import correspondence, logons, memberships
 from firstsight.intake import accounting, archive, lateness, profiles
 from firstsight.models import outliers, peers, triage
 from firstsight.plans import reports
 from firstsight.sources import configs, rules
-from firstsight.streaming import ingest, novelty, summaries, threshold, tunnels, windows
+from firstsight.streaming import ingest, novelty, rulebook, summaries, threshold, tunnels
 from firstsight.triage import directory, mail, overview, sequences
-from firstsight.tuning import backtests, design, sizing
+from firstsight.tuning import backtests, changes, design, sizing
 
 JOBS = {
     job.__name__: job
@@ -32,6 +43,8 @@ JOBS = {
         canonical.dormant_account_return,
         cases.anomaly_case_upsert,
         catalog_runs.external_store_catalogs,
+        continuous.detect_around_the_clock,
+        exemptions.rule_exemptions,
         guards.cold_start_guard,
         guards.repeat_alert_suppression,
         rarity.rare_pair_alerts,
@@ -44,6 +57,7 @@ JOBS = {
         runs.mail_new_recipients,
         runs.threshold_rules,
         runs.anomaly_sink_routing,
+        runs.anomaly_tables_named_columns,
         schedule.detect_scheduled_runs,
         schedule.detect_restart_after_failure,
         schedule.marks_advance,
@@ -71,12 +85,12 @@ JOBS = {
         ingest.stream_ingest_routing,
         novelty.stream_new_recipients,
         novelty.stream_rolling_novelty,
-        novelty.stream_all_rules,
+        rulebook.stream_all_rules,
+        rulebook.stream_window_alerts,
         summaries.stream_five_minute_occurrence,
         summaries.stream_baseline_upsert,
         threshold.stream_sliding_threshold,
         tunnels.stream_vpn_logon_match,
-        windows.stream_window_alerts,
         directory.grant_before_new_host,
         directory.unit_peer_novelty,
         mail.anomaly_actor_context,
@@ -92,6 +106,7 @@ JOBS = {
         backtests.novelty_recurrence,
         backtests.threshold_calibration,
         backtests.rule_review_outcomes,
+        changes.rule_change_impact,
         design.candidate_key_novelty,
         design.rule_overlap,
         sizing.baseline_size_report,

@@ -3,73 +3,120 @@
 The model is the empirical distribution of all account-days with anomalies, in two factors: how often exactly this
 set of rules fires together, and, for each of these rules, how often it fires at least this many times. The score
 is the resulting surprise in bits. Tail frequencies as outlier scores follow Li et al., "ECOD", 2022.
+
+While a product's baseline is only days long, nearly every key is new. Each day is therefore compared with the days of
+like maturity: those with one day of history, with two or three, with four to seven, and all others.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.clock import ALL_TIME
 from firstsight.folders import child_path
+from firstsight.functions.frames import stack
 from firstsight.functions.names import company_account, is_named
-from firstsight.operators.daily import new_key_days
+from firstsight.functions.times import event_day, is_timely, slot_number
+from firstsight.operators.daily import in_days_baseline, new_key_days
 from firstsight.operators.joins import join_on
 from firstsight.operators.ranking import number_rows
-from firstsight.plans.rulebook import RuleBook, load_rulebook
-from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, with_rule_details
-from firstsight.plans.validation import LISTLIKE
+from firstsight.plans.rulebook import ACCOUNT_FIELDS, Rule, RuleBook, load_rulebook
+from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows, rule_rows_by_source, with_rule_details
+from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.scratch import materialize, scratch_path
+from firstsight.settings import DEFAULT_DOMAINS, Domains
 from firstsight.sinks.tables import stored_as
 
 ACCOUNT_DAY = ["account", "event_day"]
-# In a product's first days nearly every key is new, which says nothing about the account.
-WARM_UP_DAYS = 7
-
-
-def daily_anomaly_counts(book: RuleBook) -> DataFrame:
-    """Per account, day and never-seen rule whose actor is an account: the ``anomalies`` it would have raised."""
-    book = book.only(LISTLIKE).where(lambda rule: rule.targets_an_account)
-    unseen = with_rule_details(new_key_days(rule_rows(book, ALL_TIME), RULE_KEY), book)
-    counts = unseen.groupBy(*RULE_SCOPE, company_account("target_value").alias("account"), "event_day")
-    counts = materialize(counts.agg(F.count_if("timely").alias("anomalies")), "daily-anomalies")
-    starts = counts.groupBy(RULE_SCOPE).agg(F.min("event_day").alias("first_day"))
-    return (
-        counts.join(F.broadcast(starts), RULE_SCOPE)
-        .where(F.datediff("event_day", "first_day") >= WARM_UP_DAYS)
-        .where(is_named(F.col("account")) & (F.col("anomalies") > 0))
-        .groupBy(*ACCOUNT_DAY, "anomaly_code")
-        .agg(F.sum("anomalies").alias("anomalies"))
-    )
+ALERT = [*RULE_SCOPE, "event_day", "actor"]
+# Maturity is the binary logarithm of a product's days of history, up to this. Aggregate rules need no history.
+MATURE = 3
+SLOT = timedelta(minutes=5)
+
+
+def _new_keys(book: RuleBook) -> DataFrame:
+    """An ``ALERT`` per new key and day. If the target is no account, that of the key's first event stands in."""
+
+    def carried_accounts(rule: Rule) -> list[str]:
+        return [name for name in ACCOUNT_FIELDS if name in (*rule.key_fields, *rule.context_fields)]
+
+    direct = book.where(lambda rule: rule.targets_an_account)
+    targeted = with_rule_details(new_key_days(rule_rows(direct, ALL_TIME), RULE_KEY), direct)
+    others = book.where(lambda rule: not rule.targets_an_account and carried_accounts(rule))
+    others = replace(others, rules=[replace(rule, context_fields=carried_accounts(rule)[:1]) for rule in others.rules])
+    first = F.min(F.when(is_timely(), F.struct("ts", F.col("context_values")[0].alias("actor"))))
+    carried = new_key_days(rule_rows_by_source(others, lambda _: [ALL_TIME]), RULE_KEY, first["actor"].alias("actor"))
+    return stack([targeted.withColumnRenamed("target_value", "actor"), carried]).where("timely").select(ALERT)
+
+
+def _bursts(book: RuleBook) -> DataFrame:
+    """An ``ALERT`` per slot in which an account reaches a threshold.
+
+    A rule with another target, such as an address that tries many accounts, has no one account to charge.
+    """
+    book = book.where(lambda rule: rule.targets_an_account)
+    rows = with_rule_details(rule_rows(book, ALL_TIME).where(is_timely()), book)
+    cell = [*RULE_SCOPE, event_day(), F.col("target_value").alias("actor"), slot_number(F.col("ts"), SLOT), "threshold"]
+    cells = rows.groupBy(cell).agg(F.count_distinct("key_values").alias("recent_keys"))
+    return cells.where("recent_keys >= threshold").select(ALERT)
+
+
+def _maturities(book: RuleBook) -> DataFrame:
+    """The ``maturity`` of each rule, product and day whose baseline is not empty."""
+    days = rule_rows(book, ALL_TIME).groupBy(*RULE_SCOPE, event_day()).agg(F.min("ts").alias("first_arrival"))
+    history = F.datediff("event_day", F.min("event_day").over(Window.partitionBy(RULE_SCOPE)))
+    maturity = F.least(F.floor(F.log2(F.greatest(history, F.lit(1)) + 0.5)), F.lit(MATURE))
+    judged = days.withColumns({"warm": in_days_baseline(RULE_SCOPE, until="event_day"), "maturity": maturity})
+    return judged.where("warm").select(*RULE_SCOPE, "event_day", "maturity")
+
+
+def daily_anomaly_counts(book: RuleBook, domains: Domains) -> DataFrame:
+    """Per account, day and rule of either kind: the ``anomalies`` that it would have raised, and their ``maturity``.
+
+    The broadcast side has one row per rule, product and day.
+    """
+    listlike = book.only(LISTLIKE)
+    new_keys = _new_keys(listlike).join(F.broadcast(_maturities(listlike)), [*RULE_SCOPE, "event_day"])
+    alerts = stack([new_keys, _bursts(book.only(AGGREGATE)).withColumn("maturity", F.lit(MATURE))])
+    counts = alerts.groupBy(company_account("actor", domains).alias("account"), "event_day", "anomaly_code")
+    counts = counts.agg(F.count("*").alias("anomalies"), F.min("maturity").alias("maturity"))
+    return materialize(counts, "anomaly-counts").where(is_named(F.col("account")))
 
 
 def volume_surprise(counts: DataFrame) -> DataFrame:
-    """Per rule and number of ``anomalies``, the ``volume_bits`` of reaching that number once the rule fires."""
-    rule = Window.partitionBy("anomaly_code")
-    tail_share = F.sum("count").over(rule.orderBy(F.desc("anomalies"))) / F.sum("count").over(rule)
-    histogram = counts.groupBy("anomaly_code", "anomalies").count()
-    return histogram.select("anomaly_code", "anomalies", F.log2(1 / tail_share).alias("volume_bits"))
+    """Per rule, maturity and number of ``anomalies``, the ``volume_bits`` of reaching that once the rule fires."""
+    alike = Window.partitionBy("anomaly_code", "maturity")
+    tail_share = F.sum("count").over(alike.orderBy(F.desc("anomalies"))) / F.sum("count").over(alike)
+    histogram = counts.groupBy("anomaly_code", "maturity", "anomalies").count()
+    return histogram.withColumn("volume_bits", F.log2(1 / tail_share)).drop("count")
 
 
 def mix_surprise(account_days: DataFrame) -> DataFrame:
-    """Per set of ``rule_codes``, the ``mix_bits`` of just these rules firing for one account on one day."""
-    return account_days.groupBy("rule_codes").agg(F.log2(account_days.count() / F.count("*")).alias("mix_bits"))
+    """Per maturity and set of ``rule_codes``, the ``mix_bits`` of just these rules firing for an account on a day."""
+    totals = account_days.groupBy("maturity").agg(F.count("*").alias("total"))
+    mixes = account_days.groupBy("maturity", "rule_codes").count().join(F.broadcast(totals), "maturity")
+    return mixes.select("maturity", "rule_codes", F.log2(F.col("total") / F.col("count")).alias("mix_bits"))
 
 
 def rank_account_days(counts: DataFrame, model_folder: str) -> DataFrame:
     """Learn and store both factors from materialized ``counts``, then score and rank every account-day."""
     volumes = stored_as(volume_surprise(counts), child_path(model_folder, "volumes"))
     account_days = (
-        join_on(counts, volumes, ["anomaly_code", "anomalies"])
+        join_on(counts, volumes, ["anomaly_code", "maturity", "anomalies"])
         .groupBy(ACCOUNT_DAY)
         .agg(
             F.sum("anomalies").alias("anomalies"),
             F.sort_array(F.collect_set("anomaly_code")).alias("rule_codes"),
             F.max_by("anomaly_code", F.struct("volume_bits", "anomaly_code")).alias("leading_rule"),
             F.sum("volume_bits").alias("volume_bits"),
+            F.min("maturity").alias("maturity"),
         )
     )
     account_days = materialize(account_days, "account-days")
     mixes = stored_as(mix_surprise(account_days), child_path(model_folder, "mixes"))
-    scored = join_on(account_days, mixes, ["rule_codes"]).select(
+    scored = join_on(account_days, mixes, ["maturity", "rule_codes"]).select(
         *ACCOUNT_DAY,
         "anomalies",
         "rule_codes",
@@ -79,7 +126,9 @@ def rank_account_days(counts: DataFrame, model_folder: str) -> DataFrame:
     return number_rows(scored, [F.desc("score"), *ACCOUNT_DAY], "outlier_rank")
 
 
-def account_day_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def account_day_outliers(
+    spark: SparkSession, data_dir: str, output: str | None = None, domains: Domains = DEFAULT_DOMAINS
+) -> DataFrame:
     """Every account-day with anomalies, most unusual first, with its rules and the one that stands out most."""
-    counts = materialize(daily_anomaly_counts(load_rulebook(spark, data_dir)), "anomaly-counts")
+    counts = daily_anomaly_counts(load_rulebook(spark, data_dir), domains)
     return rank_account_days(counts, output or scratch_path(spark, "outlier-model"))

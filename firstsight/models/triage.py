@@ -19,7 +19,7 @@ from firstsight.functions.times import event_day, moment
 from firstsight.operators.daily import new_key_days
 from firstsight.operators.joins import join_on, narrow_to
 from firstsight.scratch import materialize, scratch_path
-from firstsight.settings import MAIL_DOMAIN
+from firstsight.settings import DEFAULT_DOMAINS, Domains
 from firstsight.sinks.tables import stored_as
 from firstsight.sources.feeds import MAIL, MAIL_PAIR
 from firstsight.sources.reviews import mail_labels
@@ -32,15 +32,15 @@ ROWS_PER_TRAINING_TASK = 100_000
 UNINFORMED_SCORE = 0.5
 
 
-def _own_features() -> dict[str, Column]:
+def _own_features(domains: Domains = DEFAULT_DOMAINS) -> dict[str, Column]:
     """What a record says about itself."""
     return {
         "hour": F.hour("ts"),
         "weekend": F.weekday(event_day()) >= 5,
         "bytes": F.col("total_bytes"),
         "sent": F.col("event_id") == "SEND",
-        "from_inside": mail_domain(F.col("sender_address")) == MAIL_DOMAIN,
-        "to_inside": mail_domain(F.col("recipient_address")) == MAIL_DOMAIN,
+        "from_inside": mail_domain(F.col("sender_address")) == domains.mail,
+        "to_inside": mail_domain(F.col("recipient_address")) == domains.mail,
         "sender_length": F.length("sender_address"),
     }
 
@@ -66,7 +66,7 @@ def mail_alerts(mail: DataFrame) -> DataFrame:
     return join_on(narrow_to(records, unseen, pair_day).distinct(), unseen, pair_day, "left_semi")
 
 
-def alert_features(alerts: DataFrame, mail: DataFrame) -> DataFrame:
+def alert_features(alerts: DataFrame, mail: DataFrame, domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
     """``record_id``, ``ts`` and the numeric features of materialized alerts.
 
     A facet's familiarity is the number of days on which it occurred in the two weeks before the alert's day, so
@@ -79,7 +79,7 @@ def alert_features(alerts: DataFrame, mail: DataFrame) -> DataFrame:
     history = mail.select(facet_rows, event_day()).distinct()
     history = history.withColumn("days", F.count("*").over(days_before.rangeBetween(-FAMILIARITY_DAYS, -1)))
 
-    own = {name: F.coalesce(value.cast("double"), F.lit(-1.0)) for name, value in _own_features().items()}
+    own = {name: F.coalesce(value.cast("double"), F.lit(-1.0)) for name, value in _own_features(domains).items()}
     described = alerts.withColumns(own).select("record_id", "ts", "event_day", *own, facet_rows)
     familiarity = [F.max(F.when(F.col("facet") == at, F.col("days"))).alias(name) for at, name in enumerate(facets)]
     return join_on(described, history, facet_day).groupBy("record_id", "ts", *own).agg(*familiarity)
@@ -117,6 +117,7 @@ def alert_triage_model(
     clock: RunClock = DEFAULT_CLOCK,
     output: str | None = None,
     held_out: timedelta = timedelta(weeks=2),
+    domains: Domains = DEFAULT_DOMAINS,
 ) -> DataFrame:
     """Train on the alerts and verdicts up to ``held_out`` before today, then score each later alert from 0 to 1.
 
@@ -128,7 +129,7 @@ def alert_triage_model(
     is_later = F.col("ts") >= moment(cutoff)
     labels = mail_labels(spark, data_dir, until=cutoff - TICK)
     alerts = mail_alerts(mail).join(labels, "record_id", "left").where(is_later | F.isnotnull("malicious"))
-    features = materialize(alert_features(materialize(alerts, "alerts"), mail), "alert-features")
+    features = materialize(alert_features(materialize(alerts, "alerts"), mail, domains), "alert-features")
 
     model = train(features.where(~is_later).join(labels, "record_id"))
     if model is None:

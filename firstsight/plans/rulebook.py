@@ -14,7 +14,7 @@ from firstsight.plans.validation import LISTLIKE, RESERVED_COLUMNS, check_rules
 from firstsight.session import run_concurrently, side_by_side
 from firstsight.sources.configs import MONTH, REALTIME, SHARED_PRODUCT, WRITE, configured_tables
 from firstsight.sources.feeds import Feed
-from firstsight.sources.rules import parse_rules
+from firstsight.sources.rules import DEFAULT_DELIMITER, parse_rules
 from firstsight.sources.stores import EventStore, FolderStore, read_table
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ class RuleBook:
             if row.config_name == REALTIME and store.offers(row.table_name, row.database_name):
                 sources.append(Source.from_row(row))
             elif row.config_name == REALTIME:
-                log.info("%s is not an event table; skipped", qualified)
+                log.warning("%s is not an event table of this store; skipped", qualified)
             elif row.config_name == MONTH and row.product == SHARED_PRODUCT:
                 month_tables.setdefault(row.anomaly_class, qualified)
             elif row.config_name == WRITE:
@@ -112,9 +112,9 @@ class RuleBook:
         source = Source(rule.anomaly_class, feed.table, feed)
         return cls(store, [source], [rule], month_tables={rule.anomaly_class: f"{rule.code}_month"})
 
-    def check(self, rule_lines: DataFrame) -> DataFrame:
+    def check(self, rule_lines: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
         """Every line of a rule file, parsed, with its ``rule_kind`` and ``problem``."""
-        rules, columns = side_by_side(self.spark, lambda: parse_rules(rule_lines), self._usable_columns)
+        rules, columns = side_by_side(self.spark, lambda: parse_rules(rule_lines, delimiter), self._usable_columns)
         return check_rules(rules, columns)
 
     def _usable_columns(self) -> dict[str, list[str]]:
@@ -129,9 +129,9 @@ class RuleBook:
             common[source.anomaly_class] = common.get(source.anomaly_class, columns) & columns
         return {name: sorted(columns) for name, columns in common.items()}
 
-    def with_rule_file(self, rule_lines: DataFrame) -> "RuleBook":
+    def with_rule_file(self, rule_lines: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> "RuleBook":
         """Take the valid rules of a file, in line order. One bad rule does not stop the others."""
-        lines = sorted(collect_bounded(self.check(rule_lines), "rules"), key=lambda line: line.line_no)
+        lines = sorted(collect_bounded(self.check(rule_lines, delimiter), "rules"), key=lambda line: line.line_no)
         for line in lines:
             if line.problem:
                 log.info("rule line %d skipped: %s", line.line_no, line.problem)
@@ -153,6 +153,15 @@ class RuleBook:
         """The same rules, carrying their keys only."""
         return replace(self, rules=[replace(rule, context_fields=()) for rule in self.rules])
 
+    def with_class_context(self) -> "RuleBook":
+        """The same rules, each carrying every column that some rule of its class carries."""
+
+        def widened(rule: Rule) -> Rule:
+            others = [name for name in self.carried_columns(rule.anomaly_class) if name not in rule.key_fields]
+            return replace(rule, context_fields=others)
+
+        return replace(self, rules=[widened(rule) for rule in self.rules])
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark

@@ -33,6 +33,7 @@ RESERVED_COLUMNS = {
     "uuid",
     "sources_id",
     "built_at",
+    "month_start",
     "build",
     "version",
 }

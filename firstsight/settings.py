@@ -1,16 +1,24 @@
-"""Facts about the monitored site."""
+"""Defaults for the facts about a monitored site. Every job that needs one takes it as a parameter."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-# Event times are wall-clock times in this zone, stored without an offset.
-SITE_ZONE = "Europe/Moscow"
-
-# Accounts appear as ``name``, ``LOGON_DOMAIN\name`` and ``name@MAIL_DOMAIN``.
-MAIL_DOMAIN = "quorvale.example"
-LOGON_DOMAIN = "quorvale"
+# Event times are wall-clock times in the site's zone, stored without an offset.
+DEFAULT_ZONE = "Europe/Moscow"
 
 # What logon records hold instead of an address when the logon did not come over the network.
 LOCAL_ADDRESSES = ("127.0.0.1", "::1", "-")
 
-# Run time of a job that is called without a clock. The command line uses the present moment instead.
+# Run time of a job that is called without a clock. The command line and ``Deployment`` never use it.
 DEFAULT_RUN_TIME = datetime(2025, 3, 31, 12, 0)
+
+
+@dataclass(frozen=True)
+class Domains:
+    """The site's own accounts appear as ``name``, ``logon\\name`` and ``name@mail``. Both are given in lower case."""
+
+    mail: str
+    logon: str
+
+
+DEFAULT_DOMAINS = Domains(mail="quorvale.example", logon="quorvale")

@@ -1,4 +1,4 @@
-"""Anomaly tables. Keys and context are kept as lists, so rules with different columns can share a table."""
+"""Anomaly tables. Keys and context are kept as lists, and in destinations also as columns under their own names."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from firstsight.clock import Period
 from firstsight.folders import child_path
-from firstsight.functions.frames import collect_bounded, local_frame, stack_or_empty
+from firstsight.functions.frames import as_struct, collect_bounded, local_frame, stack_or_empty, text_columns
+from firstsight.functions.quoting import quoted, text_literal
 from firstsight.plans.rulebook import Rule, RuleBook
 from firstsight.plans.scans import RULE_KEY, RULE_SCOPE
 from firstsight.scratch import materialize
@@ -21,7 +22,7 @@ ANOMALY_SCHEMA = (
     "uuid string, anomaly_code string, anomaly string, product string, target_value string, "
     "key_fields array<string>, key_values array<string>, context_fields array<string>, context_values array<string>, "
     "ts timestamp_ntz, record_id bigint, recent_keys bigint, baseline_keys bigint, baseline_from string, "
-    "run_time timestamp_ntz, run_day date"
+    "source_table string, period_start timestamp_ntz, run_time timestamp_ntz, run_day date"
 )
 REVIEW_ORDERS = ("newest", "actor")
 
@@ -41,8 +42,8 @@ class AnomalyTable:
     table: Appendable
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "AnomalyTable":
-        return cls(AppendTable(spark, path, ANOMALY_SCHEMA, day_column="run_day"))
+    def at(cls, spark: SparkSession, path: str, schema: str = ANOMALY_SCHEMA) -> "AnomalyTable":
+        return cls(AppendTable(spark, path, schema, day_column="run_day"))
 
     def write(self, anomalies: DataFrame, run_day: date) -> None:
         self.table.append_new(anomalies, ["uuid"], among=[Period.of_day(run_day)])
@@ -53,34 +54,51 @@ class AnomalyTable:
 
 @dataclass(frozen=True)
 class RoutedAnomalies:
-    """One table per destination that the rule book names. ``open_table`` gives the table of a destination."""
+    """One table per destination that the rule book names. ``open_table`` gives it for a destination and a schema.
+
+    Beside the ``ANOMALY_SCHEMA``, a table has a text column for each column that a class routed there carries.
+    """
 
     book: RuleBook
-    open_table: Callable[[str], AnomalyTable]
+    open_table: Callable[[str, str], AnomalyTable]
 
     @classmethod
     def under(cls, book: RuleBook, root: str) -> "RoutedAnomalies":
-        return cls(book, lambda destination: AnomalyTable.at(book.spark, child_path(root, destination)))
+        return cls(book, lambda name, schema: AnomalyTable.at(book.spark, child_path(root, name), schema))
 
     def write(self, anomalies: DataFrame, run_day: date) -> None:
         spark = self.book.spark
         routes = local_frame(spark, self._routes(), "anomaly_code string, product string, destination string")
         routed = materialize(anomalies.join(F.broadcast(routes), RULE_SCOPE), "routed-anomalies")
+        by_name = "map_from_arrays(key_fields || context_fields, key_values || context_values)"
 
         def deliver(destination: str) -> None:
-            self.open_table(destination).write(routed.where(F.col("destination") == destination), run_day)
+            named = [f"{by_name}[{text_literal(name)}] AS {quoted(name)}" for name in self._carried(destination)]
+            own = routed.where(F.col("destination") == destination)
+            self._table(destination).write(own.selectExpr("*", *named), run_day)
 
         addressed = collect_bounded(routed.select("destination").distinct(), "destinations")
         run_concurrently(spark, deliver, [row.destination for row in addressed])
 
     def read(self, run_day: date | None = None) -> DataFrame:
         def labelled(destination: str) -> DataFrame:
-            return self.open_table(destination).read(run_day).withColumn("destination", F.lit(destination))
+            return self._table(destination).read(run_day).withColumn("destination", F.lit(destination))
 
         destinations = sorted({destination for _, _, destination in self._routes()})
         tables = run_concurrently(self.book.spark, labelled, destinations)
         return stack_or_empty(self.book.spark, tables, f"{ANOMALY_SCHEMA}, destination string")
 
+    def _table(self, destination: str) -> AnomalyTable:
+        named = text_columns(self._carried(destination))
+        return self.open_table(destination, f"{ANOMALY_SCHEMA}, {named}" if named else ANOMALY_SCHEMA)
+
+    def _carried(self, destination: str) -> list[str]:
+        """A column whose name the anomaly table uses itself is kept in the lists only."""
+        book, taken = self.book, {*as_struct(ANOMALY_SCHEMA).names, "destination"}
+        routed = (rule for rule, product in book.applications if book.destination(rule, product) == destination)
+        names = {name for rule in routed for name in book.carried_columns(rule.anomaly_class)}
+        return sorted(name for name in names if name.lower() not in taken)
+
     def _routes(self) -> list[tuple[str, str, str]]:
         return [(rule.code, product, self.book.destination(rule, product)) for rule, product in self.book.applications]
 

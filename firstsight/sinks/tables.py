@@ -1,10 +1,12 @@
 """Parquet and catalog tables with the few repeatable writes that the jobs need. One writer per table."""
 
+import json
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,15 @@ from firstsight.clock import ALL_TIME, Period
 from firstsight.folders import VERSION_PREFIX, Folder
 from firstsight.functions.frames import as_struct, local_frame
 from firstsight.functions.keys import any_of
+from firstsight.operators.joins import narrow_to
 
 COMPLETE_MARKER = "_COMPLETE"
+# In a version of a partitioned table: which version holds each partition. In that of another: its size when written.
+PARTITION_LIST, WRITTEN_SIZE = "_PARTITIONS", "_SIZE"
+# Beyond this many appended files, each further one counts as this many bytes, as it does when Spark plans a scan.
+FREE_FILES, FILE_COST = 64, 4 << 20
+# Ends the name of a table in which a stream keeps rows only to match later ones with.
+WORKING_SUFFIX = "-working"
 # Hadoop stages a write's files under this number, and commits all that it finds there.
 ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
@@ -87,15 +96,23 @@ class CatalogTable(Appendable):
     spark: SparkSession
     name: str
     schema: StructType | str
-    day_column: str
+    day_column: str | None = None
 
     def read(self, periods: Sequence[Period] = (ALL_TIME,)) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
             return local_frame(self.spark, [], self.schema)
-        return self.spark.table(self.name).where(any_of(period.holds_day(self.day_column) for period in periods))
+        rows = self.spark.table(self.name)
+        return rows.where(any_of(period.holds_day(self.day_column) for period in periods)) if self.day_column else rows
 
     def append(self, rows: DataFrame) -> None:
-        rows.to(as_struct(self.schema)).write.mode("append").saveAsTable(self.name)
+        """Columns that the table lacks are added to it, and those that only the table has are left null."""
+        rows = rows.to(as_struct(self.schema))
+        if self.spark.catalog.tableExists(self.name):
+            stored = self.spark.table(self.name).columns
+            if missing := StructType([field for field in as_struct(self.schema) if field.name not in stored]):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+            rows = rows.to(self.spark.table(self.name).schema)
+        rows.write.mode("append").saveAsTable(self.name)
 
 
 @dataclass(frozen=True)
@@ -117,7 +134,7 @@ class VersionedTable:
 
     def partitions(self) -> list[str]:
         """The values of the partitions that have files, as sorted text."""
-        return sorted(value for value, folder in self._live_folders().items() if Folder(self.spark, folder).names())
+        return sorted(self._live_folders())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         live = self._live_folders()
@@ -152,55 +169,69 @@ class VersionedTable:
             raise ValueError("a partitioned table is written by replacing partitions")
         current = next(self._complete_versions(), None)
         if current is None:
-            self.replace(rows)
+            first = Folder(self.spark, self.path).next_version()
+            _writer(rows).parquet(first.path)
+            self._publish(first, size=(0, 0))
         else:
             _writer(rows).mode("append").parquet(current.path)
 
+    def has_doubled(self) -> bool:
+        """Whether more has been appended since the table was last replaced than it held then."""
+        current = next(self._complete_versions(), None)
+        if current is None:
+            return False
+        (size, files), (first_size, first_files) = current.size(), json.loads(current.read_file(WRITTEN_SIZE))
+        return size + max(files - first_files - FREE_FILES, 0) * FILE_COST > 2 * first_size
+
     def superseded(self) -> list[str]:
         """The version folders that no read needs any more, for the storage's clean-up job.
 
-        A version that only drops a partition is needed for as long as an older one holds that partition. Versions from
-        the newest complete one on are never listed, since they may be in the making.
+        Versions from the newest complete one on are never listed, since they may be in the making.
         """
-        versions = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names(VERSION_PREFIX)]
-        newest = next((version.path for version in self._complete_versions()), "")
-        needed = [live for live, *older in self._folders().values() if older or Folder(self.spark, live).names()]
-        return [path for path in versions if path < newest and not any(live.startswith(path) for live in needed)]
+        current = next(self._complete_versions(), None)
+        if current is None:
+            return []
+        needed = set(self._holders().values()) if current.holds(PARTITION_LIST) else set()
+        names = Folder(self.spark, self.path).names(VERSION_PREFIX)
+        return [f"{self.path}/{name}" for name in names if name < current.name and name not in needed]
 
     def _complete_versions(self) -> Iterator[Folder]:
-        """Newest first."""
-        root = Folder(self.spark, self.path)
-        for name in reversed(root.names(VERSION_PREFIX)):
-            if root.holds(f"{name}/{COMPLETE_MARKER}"):
-                yield Folder(self.spark, f"{self.path}/{name}")
-
-    def _folders(self) -> dict[str, list[str]]:
-        """By partition value, the folders that hold the partition. The first is the one in force."""
-        folders = {}
-        for version in self._complete_versions():
-            if self.partition_by is None:
-                return {"": [version.path]}
-            for name in version.names(f"{self.partition_by}="):
-                folders.setdefault(name.partition("=")[2], []).append(f"{version.path}/{name}")
-        return folders
+        versions = Folder(self.spark, self.path).newest_versions()
+        return (version for version in versions if version.holds(COMPLETE_MARKER))
+
+    def _holders(self) -> dict[str, str]:
+        """By partition value, the version that holds it. The newest version knows, so older ones are not visited."""
+        current = next(self._complete_versions(), None)
+        return json.loads(current.read_file(PARTITION_LIST)) if current else {}
 
     def _live_folders(self) -> dict[str, str]:
-        return {value: folders[0] for value, folders in self._folders().items()}
+        if self.partition_by is None:
+            return {"": version.path for version in islice(self._complete_versions(), 1)}
+        return {value: f"{self.path}/{name}/{self.partition_by}={value}" for value, name in self._holders().items()}
 
-    def _publish(self, version: Folder, partitions: Iterable[object]) -> None:
-        for value in partitions:
-            version.add_folder(f"{self.partition_by}={value}")
+    def _publish(self, version: Folder, dropped: Iterable[object] = (), size: Sequence[int] | None = None) -> None:
+        if self.partition_by is None:
+            version.add_file(WRITTEN_SIZE, json.dumps(size or version.size()).encode())
+        else:
+            gone = set(map(str, dropped))
+            holders = {value: name for value, name in self._holders().items() if value not in gone}
+            holders |= {name.partition("=")[2]: version.name for name in version.names(f"{self.partition_by}=")}
+            version.add_file(PARTITION_LIST, json.dumps(holders).encode())
         version.add_marker(COMPLETE_MARKER)
 
 
-def superseded_versions(spark: SparkSession, path: str) -> list[str]:
-    """The superseded folders of all versioned tables at or below ``path``."""
-    folder = Folder(spark, path)
-    versions = folder.names(VERSION_PREFIX)
-    if not versions:
-        return [old for name in folder.subfolders() for old in superseded_versions(spark, f"{path}/{name}")]
-    partitions = (name for version in versions for name in Folder(spark, f"{path}/{version}").names() if "=" in name)
-    return VersionedTable(spark, path, partition_by=next(partitions, "").partition("=")[0] or None).superseded()
+def superseded_versions(spark: SparkSession, path: str, oldest_day: date = date.min) -> list[str]:
+    """The superseded folders of all versioned tables at or below ``path``.
+
+    Also listed are the days before ``oldest_day`` of streams' working tables. Once these are deleted, a row that still
+    arrives for such a day is no longer matched with the rows that came before it.
+    """
+    names = Folder(spark, path).subfolders()
+    if any(name.startswith(VERSION_PREFIX) for name in names):
+        return VersionedTable(spark, path).superseded()
+    if path.endswith(WORKING_SUFFIX):
+        return [f"{path}/{name}" for name in names if "event_day=" < name < f"event_day={oldest_day}"]
+    return [old for name in names for old in superseded_versions(spark, f"{path}/{name}", oldest_day)]
 
 
 def stored_as(rows: DataFrame, path: str) -> DataFrame:
@@ -226,10 +257,16 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         self.table.append(rows.select(*self.keys, *self.lowest, *self.highest))
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those with the keys of ``near``; the others are then dropped while scanning."""
+        rows = self.table.read() if near is None else narrow_to(self.table.read(), near, self.keys)
         merged = [F.min(name).alias(name) for name in self.lowest] + [F.max(name).alias(name) for name in self.highest]
-        return self.table.read().groupBy(*self.keys).agg(*merged)
+        return rows.groupBy(*self.keys).agg(*merged)
 
     def compact(self, keep: Column | None = None) -> None:
-        """Store one row per key, deleting those that fail ``keep``."""
-        self.table.replace(self.read() if keep is None else self.read().where(keep))
+        """Store one row per key, deleting those that fail ``keep``, if the table has doubled since that was last done.
+
+        All rewriting together thus costs no more than twice what was upserted, however large the table is.
+        """
+        if self.table.has_doubled():
+            self.table.replace(self.read() if keep is None else self.read().where(keep))

@@ -11,7 +11,7 @@ from firstsight.functions.frames import collect_bounded
 from firstsight.functions.keys import key_hash
 from firstsight.functions.quoting import quoted
 from firstsight.functions.times import wall_clock
-from firstsight.settings import SITE_ZONE
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sources.configs import CATALOG_SUFFIX
 from firstsight.sources.schemas import COMMON_FIELDS, require_common_fields
 from firstsight.sources.stores import EventStore
@@ -72,10 +72,13 @@ class CatalogStore(EventStore):
     well to break ties and to recognise copies.
     """
 
-    def __init__(self, spark: SparkSession, namespace: Namespace = own_catalog, time_column: str = "ts"):
+    def __init__(
+        self, spark: SparkSession, namespace: Namespace = own_catalog, time_column: str = "ts", zone: str = DEFAULT_ZONE
+    ):
         super().__init__(spark)
         self.namespace = namespace
         self.time_column = time_column
+        self.zone = zone
 
     def qualified_name(self, table: str, database: str) -> str:
         return f"{self.namespace(database)}.{quoted(table)}"
@@ -88,8 +91,8 @@ class CatalogStore(EventStore):
         types = dict(rows.dtypes)
         common = {column.name for column in COMMON_FIELDS}
         if types.get("ts") == "timestamp":
-            rows = rows.withColumn(ARRIVAL_INSTANT, F.col("ts"))
-        zoned = {name: wall_clock(F.col(quoted(name)), SITE_ZONE) for name in types if types[name] == "timestamp"}
+            rows = rows.select("*", F.col("ts").alias(ARRIVAL_INSTANT, metadata={"zone": self.zone}))
+        zoned = {name: wall_clock(F.col(quoted(name)), self.zone) for name in types if types[name] == "timestamp"}
         texts = {name: F.col(quoted(name)).cast("string") for name in types.keys() - common if types[name] != "string"}
         rows = rows.withColumns(zoned).withColumns(texts)
         if "record_id" not in types:

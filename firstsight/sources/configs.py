@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.functions.frames import stack
+from firstsight.functions.frames import local_frame
+from firstsight.sources.files import DEFAULT_ENCODING, read_text_file
+from firstsight.sources.schemas import CONTROL_SCHEMAS
 from firstsight.sources.stores import read_table
 
 REALTIME, MONTH, WRITE = "realtime", "month", "write"
@@ -21,12 +23,10 @@ CATALOG_SUFFIX = "_read"
 DOCUMENT_TYPE = "map<string, map<string, struct<database: variant, tables: map<string, map<string, variant>>>>>"
 
 
-def read_config_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_config_files(spark: SparkSession, paths: Mapping[str, str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """One row of ``config_name`` and ``config_text`` per file."""
-    return stack(
-        spark.read.text(path, wholetext=True).select(F.lit(name), "value").toDF("config_name", "config_text")
-        for name, path in paths.items()
-    )
+    texts = [(name, read_text_file(spark, path, encoding).removeprefix("\ufeff")) for name, path in paths.items()]
+    return local_frame(spark, texts, CONTROL_SCHEMAS["source_configs"])
 
 
 def _is_text(value: Column) -> Column:

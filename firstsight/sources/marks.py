@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import collect_bounded, stack_or_empty, text_columns
 from firstsight.functions.times import wall_clock
-from firstsight.settings import SITE_ZONE
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sources.configs import CATALOG_SUFFIX
 
 Marks = Mapping[tuple[str, str], datetime]
@@ -33,7 +33,7 @@ def read_mark_files(spark: SparkSession, folder: str, tables: Iterable[tuple[str
     return stack_or_empty(spark, found, text_columns([*MARK_KEY, "file_text"]))
 
 
-def marks_in_files(files: DataFrame, zone: str = SITE_ZONE) -> Marks:
+def marks_in_files(files: DataFrame, zone: str = DEFAULT_ZONE) -> Marks:
     """The latest readable time among JSON mark files, as site time. Empty and damaged files are passed over."""
     text = F.try_variant_get(F.try_parse_json("file_text"), "$.last_occurrence", "string")
     with_seconds = F.regexp_replace(text, MINUTES_BEFORE_OFFSET, "$1:00")

@@ -1,11 +1,14 @@
-"""The rule file: one semicolon-separated rule per line, below a header."""
+"""The rule file: one rule per line, below a header. Cells are separated by semicolons, or by another delimiter."""
 
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.functions.frames import local_frame
 from firstsight.functions.keys import look_up
+from firstsight.sources.files import DEFAULT_ENCODING, read_text_file
+from firstsight.sources.schemas import CONTROL_SCHEMAS
 from firstsight.sources.stores import read_table
 
 # The header's usual titles, in their usual order, with the names that their cells have once loaded.
@@ -35,13 +38,15 @@ COLUMN_ALIASES = {
     "saddr": "attacker_address",
 }
 
-CELL_AND_SEPARATOR = r'( *+"(?:[^"]++|"")*+" *+|[^;]*+);'
+DEFAULT_DELIMITER = ";"
+CELL_AND_DELIMITER = r'( *+"(?:[^"]++|"")*+" *+|[^{0}]*+){0}'
 QUOTED_CELL = r'\A"(?:[^"]++|"")*+"\z'
 THRESHOLD_DIGITS = r"\A[0-9]{1,9}\z"
 
 
-def _cells(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(CELL_AND_SEPARATOR)), _cell_value)
+def _cells(line: Column, delimiter: str) -> Column:
+    pattern = CELL_AND_DELIMITER.format(rf"\x{{{ord(delimiter):x}}}")
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(pattern)), _cell_value)
 
 
 def _cell_value(raw: Column) -> Column:
@@ -60,18 +65,19 @@ def _column_list(cell: Column) -> Column:
     return F.array_distinct(F.array_remove(names, ""))
 
 
-def _titles(lines: DataFrame) -> list[str]:
-    header = lines.where(F.col("line_no") == 1).select(_cells(F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)))).first()
+def _titles(lines: DataFrame, delimiter: str) -> list[str]:
+    cells = _cells(F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)), delimiter)
+    header = lines.where(F.col("line_no") == 1).select(cells).first()
     return [title or "" for title in header[0]] if header else list(RULE_COLUMNS)
 
 
-def parse_rules(lines: DataFrame) -> DataFrame:
+def parse_rules(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
     """Turn ``line_no`` and ``line_text`` into ``line_no``, the ``RULE_COLUMNS`` and ``fits_header``.
 
     The header, line 1, says which cell is which; a column that it lacks is null. Every other line that is not blank
     gives a row, whether it is a usable rule or not.
     """
-    titles = _titles(lines)
+    titles = _titles(lines, delimiter)
     readers = {
         "key_fields": _column_list,
         "target_field": _column_name,
@@ -87,16 +93,16 @@ def parse_rules(lines: DataFrame) -> DataFrame:
 
     rules = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
     return (
-        rules.withColumn("cells", _cells(F.col("line_text")))
+        rules.withColumn("cells", _cells(F.col("line_text"), delimiter))
         .select("line_no", *columns, F.size("cells") == len(titles))
         .toDF("line_no", *RULE_COLUMNS.values(), "fits_header")
     )
 
 
-def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 rule file as ``line_no`` and ``line_text``."""
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
-    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line_text"))
+def read_rule_file(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """The lines of a rule file as ``line_no`` and ``line_text``."""
+    lines = re.split(r"\r?\n", read_text_file(spark, path, encoding))
+    return local_frame(spark, enumerate(lines, start=1), CONTROL_SCHEMAS["rule_lines"])
 
 
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ EVENT_TABLES = tuple(EVENT_SCHEMAS)
 # The tables that steer detection or comment on it. Unlike an event table, they have no columns of a site's own.
 CONTROL_SCHEMAS = {
     "rule_lines": "line_no bigint, line_text string",
+    "proposed_rule_lines": "line_no bigint, line_text string",
+    "rule_exemptions": "exemption_id bigint, anomaly_code string, actor string, valid_until timestamp_ntz",
     "source_configs": "config_name string, config_text string",
     "saved_marks": "file_name string, database_name string, source_table string, file_text string",
     "mail_reviews": "review_id bigint, record_id bigint, reviewed_at timestamp_ntz, verdict string",

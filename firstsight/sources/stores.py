@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.folders import child_path
+from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import stack
 from firstsight.session import run_concurrently
 from firstsight.sources.schemas import CONTROL_SCHEMAS, EVENT_TABLES, require_common_fields
@@ -46,13 +46,18 @@ class FolderStore(EventStore):
     """Parquet tables in one folder, whatever database the configuration places them in.
 
     A store lists each table's files once, so all steps of a run see the same rows. Make one per run.
+    With ``any_table``, every table in the folder can be a source, and not only the declared ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, any_table: bool = False):
         super().__init__(spark)
         self.data_dir = data_dir
+        self.any_table = any_table
         self._opened: dict[str, DataFrame] = {}
 
+    def offers(self, table: str, database: str | None = None) -> bool:
+        return super().offers(table) or self.any_table and Folder(self.spark, table_path(self.data_dir, table)).exists()
+
     def table(self, table: str, database: str | None = None) -> DataFrame:
         if table not in self._opened:
             rows = read_table(self.spark, self.data_dir, table)

@@ -6,8 +6,13 @@ batch reads only the part that it touches. Each batch is first aggregated, which
 """
 
 import math
+import threading
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +24,13 @@ from firstsight.functions.frames import collect_bounded
 from firstsight.functions.times import EPOCH, MINUTE, in_seconds
 from firstsight.scratch import scratch_scope
 from firstsight.sources.schemas import EVENT_SCHEMAS
-from firstsight.sources.stores import EventStore
+from firstsight.sources.stores import EventStore, read_table
 
 FILES_PER_BATCH = 1000
-BATCHES_PER_COMPACTION = 12
 
 
 class StreamStore(EventStore):
-    """The tables of a folder as streams of their files, read with the declared schemas."""
+    """The tables of a folder as streams of their files, with the declared schemas or else those already stored."""
 
     def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH):
         super().__init__(spark)
@@ -36,20 +40,24 @@ class StreamStore(EventStore):
     def table(self, table: str, database: str | None = None) -> DataFrame:
         # Written as a pattern, the name may be that of a single file as well as of a folder.
         pattern = f"{self.data_dir.rstrip('/')}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(EVENT_SCHEMAS[table]).options(**self.options)
+        schema = EVENT_SCHEMAS.get(table) or read_table(self.spark, self.data_dir, table).schema
+        reader = self.spark.readStream.schema(schema).options(**self.options)
         return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
     """Applies a stream, batch by batch, to tables under ``folder``, where its read position is kept too.
 
-    Spark saves the position after a batch is applied and replays the batch if it stops in between.
+    Spark saves the position after a batch is applied and replays the batch if it stops in between. ``later_streams``
+    are those that a job has gained since its first start. Each has its own position, and their batches take turns.
     """
 
-    def __init__(self, events: DataFrame, folder: str):
+    def __init__(self, events: DataFrame, folder: str, *later_streams: DataFrame):
         self.spark = events.sparkSession
         self.events = events
         self.folder = folder
+        self._streams = {"position": events} | {f"position-{n}": more for n, more in enumerate(later_streams, start=1)}
+        self._applying = threading.Lock()
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,33 +68,41 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def compact(self) -> None:
-        """Tidy the job's tables, for jobs that need it."""
+        """Tidy the job's tables after a batch, for jobs that need it."""
 
     def path(self, name: str) -> str:
         return child_path(self.folder, name)
 
     def run_for(self, duration: timedelta, every: timedelta) -> None:
         """Look for new rows at an interval, then stop. A batch that is cut short is replayed at the next start."""
-        query = self._start(processingTime=in_seconds(every))
-        try:
-            query.awaitTermination(math.ceil(duration.total_seconds()))
-        finally:
-            query.stop()
+        deadline = time.monotonic() + duration.total_seconds()
+        with self._running(processingTime=in_seconds(every)) as queries:
+            for query in cycle(queries):
+                wait = min(deadline - time.monotonic(), every.total_seconds())
+                if wait <= 0 or query.awaitTermination(math.ceil(wait)):
+                    break
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the saved position, stop, and return the result."""
-        self._start(availableNow=True).awaitTermination()
-        self.compact()
+        with self._running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
         return self.result()
 
-    def _start(self, **trigger) -> StreamingQuery:
-        writer = self.events.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path("position")).start()
+    @contextmanager
+    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as running:
+            queries = []
+            for position, events in self._streams.items():
+                if events.isStreaming:
+                    writer = events.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+                    queries.append(writer.option("checkpointLocation", self.path(position)).start())
+                    running.callback(queries[-1].stop)
+            yield queries
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
+        with self._applying, scratch_scope(self.spark):
             self.apply(batch, batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             self.compact()
 
 

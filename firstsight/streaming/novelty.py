@@ -1,39 +1,29 @@
 """Never-seen detection on streams."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.clock import DEFAULT_CLOCK, TICK, Period, RunClock, within
-from firstsight.folders import child_path
 from firstsight.functions.frames import stack, text_columns
-from firstsight.functions.keys import short_digest, stable_id
+from firstsight.functions.keys import stable_id
 from firstsight.functions.times import is_timely, months_before
 from firstsight.operators.daily import in_days_baseline, key_months, with_day_has_baseline
-from firstsight.operators.novelty import OCCURRENCE_COLUMNS, never_seen, occurrences
-from firstsight.plans.rulebook import RuleBook, load_rulebook
-from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, rule_rows, with_rule_details, without_cold_products
-from firstsight.plans.validation import LISTLIKE
+from firstsight.operators.novelty import never_seen
 from firstsight.scratch import materialize, scratch_path
-from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
+from firstsight.sinks.tables import AppendTable, VersionedTable
 from firstsight.sources.feeds import ACCOUNT_ADDRESS, MAIL, MAIL_PAIR, VPN_ATTEMPTS
-from firstsight.sources.stores import EventStore
 from firstsight.streaming.job import StreamJob, StreamStore
 
 
-def _after_baseline(clock: RunClock) -> Period:
-    return Period(clock.baseline.end + TICK)
+def live_rows(events: DataFrame, clock: RunClock) -> DataFrame:
+    """The timely rows that came after the baseline."""
+    return within(events, Period(clock.baseline.end + TICK)).where(is_timely())
 
 
-def live_keys(book: RuleBook, live: EventStore, clock: RunClock) -> DataFrame:
-    """``RULE_KEY`` and ``ts`` for each rule and each timely row of ``live`` that came after the baseline."""
-    return rule_rows(replace(book, store=live), _after_baseline(clock)).where(is_timely()).drop("end_time")
-
-
-def _stored_once(keys: DataFrame, path: str) -> DataFrame:
+def stored_once(keys: DataFrame, path: str) -> DataFrame:
     """The distinct keys as they were stored at the first start, so that a restart uses the same baseline."""
     table = VersionedTable(keys.sparkSession, path, keys.schema)
     if not table.exists():
@@ -41,12 +31,6 @@ def _stored_once(keys: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def fixed_baseline(book: RuleBook, clock: RunClock, folder: str) -> DataFrame:
-    """The month's distinct ``RULE_KEY``, stored at the first start and again if the rules or sources have changed."""
-    path = child_path(folder, f"baseline-{short_digest(book.rules, book.sources)}")
-    return _stored_once(rule_rows(book, clock.baseline).select(RULE_KEY), path)
-
-
 class NewKeyAlerts(StreamJob):
     """Append one alert per key that a fixed month of ``history`` lacks, from the first timely row that shows it."""
 
@@ -61,9 +45,8 @@ class NewKeyAlerts(StreamJob):
     ):
         self.keys = list(keys)
         self.details = ["ts", "record_id", *context]
-        live = within(events, _after_baseline(clock)).where(is_timely())
-        super().__init__(live.select(*self.keys, *self.details), folder)
-        self.baseline = _stored_once(within(history, clock.baseline).select(self.keys), self.path("baseline"))
+        super().__init__(live_rows(events, clock).select(*self.keys, *self.details), folder)
+        self.baseline = stored_once(within(history, clock.baseline).select(self.keys), self.path("baseline"))
         self.cold_start = self.baseline.isEmpty()
         self.alerts = AppendTable(self.spark, self.path("anomalies"), self._identified(self.events).schema)
 
@@ -75,40 +58,14 @@ class NewKeyAlerts(StreamJob):
             return
         earliest = batch.groupBy(self.keys).agg(F.min(F.struct(*self.details)).alias("earliest"))
         candidates = materialize(earliest.select(*self.keys, "earliest.*"), "batch")
-        unseen = never_seen(candidates, self.baseline, self.keys)
-        self.alerts.append_new(self._identified(unseen), ["uuid"])
+        # Past alerts count as known. Like the baseline, they are filtered by the batch's keys and not shuffled.
+        known = stack([self.baseline, self.alerts.read().select(self.keys)])
+        self.alerts.append(self._identified(never_seen(candidates, known, self.keys)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class RuleBookStream(StreamJob):
-    """Run all never-seen rules on the streams of ``live``, against a fixed month of the book's own store."""
-
-    def __init__(self, book: RuleBook, live: EventStore, folder: str, clock: RunClock = DEFAULT_CLOCK):
-        self.book = without_cold_products(book.only(LISTLIKE), clock.baseline)
-        super().__init__(live_keys(self.book, live, clock), folder)
-        self.baseline = fixed_baseline(self.book, clock, folder)
-        schema = f"{RULE_KEY_SCHEMA}, {OCCURRENCE_COLUMNS}, anomaly string"
-        self.anomalies = UpsertTable(
-            VersionedTable(self.spark, self.path("anomalies"), schema),
-            keys=[*RULE_KEY, "anomaly"],
-            lowest=["first_occurrence"],
-            highest=["last_occurrence"],
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = materialize(occurrences(batch, RULE_KEY), "batch")
-        unseen = never_seen(candidates, self.baseline, RULE_KEY)
-        self.anomalies.upsert(with_rule_details(unseen, self.book))
-
-    def compact(self) -> None:
-        self.anomalies.compact()
-
-    def result(self) -> DataFrame:
-        return self.anomalies.read().withColumnRenamed("first_occurrence", "ts")
-
-
 class RollingNovelty(StreamJob):
     """Compare each day with the month before it, learning the baseline from the stream itself.
 
@@ -174,12 +131,3 @@ def stream_rolling_novelty(spark: SparkSession, data_dir: str, output: str | Non
     """Find each day's new remote access addresses in a stream that delivers whole days in date order."""
     attempts = VPN_ATTEMPTS.rows(StreamStore(spark, data_dir, files_per_batch=None))
     return RollingNovelty(attempts, output or scratch_path(spark, "rolling-novelty"), ACCOUNT_ADDRESS).catch_up()
-
-
-def stream_all_rules(
-    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
-) -> DataFrame:
-    """Stream every source through all never-seen rules; with the same ``output`` it resumes where it stopped."""
-    book = load_rulebook(spark, data_dir)
-    job = RuleBookStream(book, StreamStore(spark, data_dir), output or scratch_path(spark, "rule-stream"), clock)
-    return job.catch_up() if job.book.sources else job.result()

@@ -1,13 +1,7 @@
 -- uses: rules
-WITH watched AS (
-    SELECT ts, is_timely
-    FROM rule_rows WHERE rule_kind = 'listlike'
-    QUALIFY bool_or(in_baseline) OVER (PARTITION BY anomaly_code, product)
-)
 SELECT
     time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, anomaly_code, product, key_values,
     min(ts) AS first_occurrence, max(ts) AS last_occurrence
 FROM unknown_rows
 WHERE ts > '2025-03-31 00:00:00' AND is_timely
-    AND window_start + INTERVAL 5 MINUTE <= (SELECT max(ts) - INTERVAL 1 MINUTE FROM watched WHERE is_timely)
 GROUP BY ALL

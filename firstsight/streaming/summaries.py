@@ -1,15 +1,16 @@
 """Occurrence summaries that streams keep current."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.functions.frames import text_columns
-from firstsight.functions.times import is_timely, month_earlier
+from firstsight.functions.frames import collect_bounded, stack, text_columns
+from firstsight.functions.times import is_timely, month_earlier, slot_number, slot_start
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
-from firstsight.scratch import scratch_path
-from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
+from firstsight.scratch import materialize, scratch_path
+from firstsight.sinks.tables import UpsertTable, VersionedTable
 from firstsight.sources.feeds import ACCOUNT_HOST, ACCOUNT_HOST_TYPE, UNIX_ATTEMPTS, WINDOWS_EVENTS, pooled
 from firstsight.streaming.job import StreamJob, StreamStore
 
@@ -17,27 +18,39 @@ from firstsight.streaming.job import StreamJob, StreamStore
 class WindowSummaries(StreamJob):
     """First and last occurrence and the number of timely rows per key and tumbling window.
 
-    Each batch appends its own share of a window, so a row that is weeks out of order costs no more than any other.
+    The table has one row per key and window, and is divided into parts of ``part_length``. A batch replaces the parts
+    that it touches, all at once. The busier the stream, the shorter the parts should be.
     """
 
-    def __init__(self, events: DataFrame, folder: str, keys: Sequence[str], window: str = "5 minutes"):
+    def __init__(
+        self,
+        events: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        window: timedelta = timedelta(minutes=5),
+        part_length: timedelta = timedelta(days=1),
+    ):
         self.keys = ["window_start", *keys]
-        timely = events.where(is_timely())
-        super().__init__(timely.select(F.window("ts", window).start.alias("window_start"), *keys, "ts"), folder)
+        timely = events.where(is_timely()).select(slot_start(F.col("ts"), window).alias("window_start"), *keys, "ts")
+        super().__init__(timely.withColumn("part", slot_number(F.col("window_start"), part_length)), folder)
         columns = f"window_start timestamp_ntz, {text_columns(keys)}, {OCCURRENCE_COLUMNS}, row_count bigint"
-        self.shares = AppendTable(
-            self.spark, self.path("summaries"), f"{columns}, batch_id bigint, event_day date", "event_day"
-        )
+        schema = f"{columns}, batch_id bigint, part bigint"
+        self.summaries = VersionedTable(self.spark, self.path("summaries"), schema, "part")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shares = occurrences(batch, self.keys, F.count("*").alias("row_count"))
-        labels = {"batch_id": F.lit(batch_id).cast("long"), "event_day": F.col("window_start").cast("date")}
-        self.shares.append(shares.withColumns(labels))
+        group = [*self.keys, "part"]
+        merged = occurrences(batch, group, F.count("*").alias("row_count"))
+        if parts := set(self.summaries.partitions()):
+            fresh = materialize(merged, "batch")
+            touched = {str(row.part) for row in collect_bounded(fresh.select("part").distinct(), "parts")}
+            stored = self.summaries.read(touched & parts)
+            if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+                return
+            merged = merge_occurrences(stack([stored, fresh]), group, F.sum("row_count").alias("row_count"))
+        self.summaries.replace(merged.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
-        # A replayed batch appends exact copies of its shares, which must count once.
-        shares = self.shares.read().distinct()
-        return merge_occurrences(shares, self.keys, F.sum("row_count").alias("row_count"))
+        return self.summaries.read().drop("batch_id", "part")
 
 
 class LiveBaseline(StreamJob):

@@ -10,7 +10,7 @@ from firstsight.functions.times import MINUTE, in_seconds, is_timely, with_time_
 from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, merge_occurrences, occurrences
 from firstsight.scratch import materialize, scratch_path
-from firstsight.sinks.tables import AppendTable, UpsertTable, VersionedTable
+from firstsight.sinks.tables import WORKING_SUFFIX, AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.feeds import WINDOWS_FAILURES
 from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 
@@ -28,7 +28,7 @@ class SlidingThreshold(StreamJob):
         super().__init__(filled(events, [actor, counted]).where(is_timely()).select(actor, counted, "ts"), folder)
         self.actor, self.counted, self.threshold = actor, counted, threshold
         sighting = f"{text_columns([actor, counted])}, {OCCURRENCE_COLUMNS}, event_minute bigint, event_day date"
-        self.sightings = AppendTable(self.spark, self.path("sightings"), sighting, "event_day")
+        self.sightings = AppendTable(self.spark, self.path("sightings" + WORKING_SUFFIX), sighting, "event_day")
         alert = f"window_start timestamp_ntz, {text_columns([actor])}, distinct_values bigint, {OCCURRENCE_COLUMNS}"
         self.alerts = UpsertTable(
             VersionedTable(self.spark, self.path("alerts"), alert),

@@ -9,7 +9,7 @@ from firstsight.functions.frames import filled, stack
 from firstsight.functions.times import with_time_index
 from firstsight.operators.timejoins import join_following
 from firstsight.scratch import materialize, scratch_path
-from firstsight.sinks.tables import AppendTable
+from firstsight.sinks.tables import WORKING_SUFFIX, AppendTable
 from firstsight.sources.feeds import VPN_GRANTS, WINDOWS_LOGONS
 from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 
@@ -44,7 +44,8 @@ class TunnelMatches(StreamJob):
         ]
         super().__init__(with_time_index(stack(both)), folder)
         self.max_delay = max_delay
-        self.arrived = AppendTable(self.spark, self.path("arrived"), self.events.schema, "event_day", ["side"])
+        working = self.path("arrived" + WORKING_SUFFIX)
+        self.arrived = AppendTable(self.spark, working, self.events.schema, "event_day", ["side"])
         self.matches = AppendTable(self.spark, self.path("matches"), MATCH_SCHEMA, "event_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

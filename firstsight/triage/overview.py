@@ -17,6 +17,7 @@ from firstsight.operators.sessions import number_sessions
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY
 from firstsight.scratch import scratch_path
+from firstsight.settings import DEFAULT_DOMAINS, Domains
 from firstsight.sinks.anomalies import review_order
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -42,12 +43,14 @@ def anomalies_by_actor(spark: SparkSession, data_dir: str, clock: RunClock = DEF
     return number_rows(listed, review_order("actor"), "queue_position")
 
 
-def cross_class_actor_alerts(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+def cross_class_actor_alerts(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, domains: Domains = DEFAULT_DOMAINS
+) -> DataFrame:
     """People who are the actor of anomalies in more than one event class today."""
     book = load_rulebook(spark, data_dir).where(lambda rule: rule.targets_an_account)
     accounts = (
         todays_anomalies(book, clock)
-        .groupBy(company_account("target_value").alias("account"))
+        .groupBy(company_account("target_value", domains).alias("account"))
         .agg(
             F.size(F.collect_set("anomaly_class")).cast("long").alias("classes"),
             F.count("*").alias("anomalies"),

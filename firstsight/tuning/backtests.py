@@ -1,11 +1,11 @@
 """Replay rules over the past, to see what they would have raised and what became of it."""
 
-from datetime import timedelta
+from datetime import time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstsight.clock import ALL_TIME, DEFAULT_CLOCK, Period, RunClock
+from firstsight.clock import ALL_TIME, DAY, DEFAULT_CLOCK, TICK, Period, RunClock
 from firstsight.functions.times import event_day, is_timely, slot_number
 from firstsight.operators.daily import active_key_days, in_days_baseline, with_day_has_baseline, with_is_new
 from firstsight.operators.joins import narrow_to
@@ -39,15 +39,17 @@ def novelty_recurrence(
     """Per never-seen rule and product: the anomalies of the day ``age`` ago, and how many came back on a later day.
 
     A rule whose new keys mostly turn into habits reports routine change, such as new staff, and not incidents.
+    The whole day is judged, by the month before its first midnight.
     """
-    then = clock.earlier(age)
-    afterwards = Period(then.midnight + timedelta(days=1), clock.run_time)
+    then = clock.earlier(age).at(time.min)
+    day = Period(then.midnight + TICK, then.midnight + DAY)
+    afterwards = Period(day.end + TICK, clock.run_time)
     book = without_cold_products(load_rulebook(spark, data_dir).only(LISTLIKE), then.baseline)
     keys = (
         rule_rows(book, Period(then.baseline.start, clock.run_time))
         .groupBy(RULE_KEY)
         .agg(
-            (F.bool_or(then.today.holds()) & ~F.bool_or(then.baseline.holds())).alias("was_new"),
+            (F.bool_or(day.holds() & is_timely()) & ~F.bool_or(then.baseline.holds())).alias("was_new"),
             F.bool_or(afterwards.holds()).alias("came_back"),
         )
     )

@@ -9,9 +9,9 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from firstsight.sources.schemas import EVENT_TABLES
+from firstsight.sources.schemas import CONTROL_SCHEMAS, EVENT_TABLES
 
-TABLES = (*EVENT_TABLES, "mail_reviews", "rule_lines", "source_configs", "saved_marks")
+TABLES = (*EVENT_TABLES, *CONTROL_SCHEMAS)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

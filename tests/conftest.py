@@ -45,16 +45,22 @@ def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str
     change(before)
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Seven weeks of a small company's logs."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Ten times as much, enough to judge estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -172,10 +172,20 @@ def _reviews(chance: random.Random) -> Iterator[dict]:
         }
 
 
+def _exemptions(chance: random.Random) -> Iterator[dict]:
+    for exemption_id in chance.sample(range(300), 300):
+        yield {
+            "exemption_id": exemption_id,
+            "anomaly_code": chance.choice(["M1", "M2", "L1", "L3", "V1", "l1", None]),
+            "actor": _pick(chance, chance.choice([ACCOUNTS, MAILBOXES])),
+            "valid_until": _time(chance) if chance.random() < 0.9 else None,
+        }
+
+
 def configure(site: Site) -> Site:
     names = ("file_name", "database_name", "source_table", "file_text")
     site.add("saved_marks", (dict(zip(names, (f"{number}.json", *file))) for number, file in enumerate(MARK_FILES)))
-    return site.configure(RULES, **CONFIGS)
+    return site.configure(RULES, **CONFIGS).completed()
 
 
 def populate(site: Site, seed: int = 1) -> Site:
@@ -185,4 +195,4 @@ def populate(site: Site, seed: int = 1) -> Site:
         rows = list(_events(chance, values))
         chance.shuffle(rows)
         site.add(table, rows[::2]).add(table, rows[1::2])
-    return configure(site.add("mail_reviews", _reviews(chance)))
+    return configure(site.add("mail_reviews", _reviews(chance)).add("rule_exemptions", _exemptions(chance)))

@@ -21,6 +21,10 @@ SCHEMAS = {
         {"review_id": "int64", "record_id": "int64", "reviewed_at": "timestamp[us]", "verdict": "string"}
     ),
     "rule_lines": pa.schema({"line_no": "int64", "line_text": "string"}),
+    "proposed_rule_lines": pa.schema({"line_no": "int64", "line_text": "string"}),
+    "rule_exemptions": pa.schema(
+        {"exemption_id": "int64", "anomaly_code": "string", "actor": "string", "valid_until": "timestamp[us]"}
+    ),
     "source_configs": pa.schema({"config_name": "string", "config_text": "string"}),
     "saved_marks": pa.schema(dict.fromkeys(["file_name", "database_name", "source_table", "file_text"], "string")),
 }
@@ -72,9 +76,14 @@ class Site:
         pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
         return self
 
+    def set_rules(self, rules: Sequence[str], table: str = "rule_lines") -> "Site":
+        lines = [{"line_no": number, "line_text": text} for number, text in enumerate([RULE_HEADER, *rules], start=1)]
+        self.folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(lines, SCHEMAS[table]), self.folder / f"{table}.parquet")
+        return self
+
     def configure(self, rules: Sequence[str], **configs: Mapping | str) -> "Site":
-        lines = enumerate([RULE_HEADER, *rules], start=1)
-        self.add("rule_lines", ({"line_no": number, "line_text": text} for number, text in lines))
+        self.set_rules(rules)
         texts = {name: config if isinstance(config, str) else json.dumps(config) for name, config in configs.items()}
         return self.add("source_configs", ({"config_name": name, "config_text": text} for name, text in texts.items()))
 

@@ -28,8 +28,8 @@ NIGHT_BEFORE = RunClock(at("03-30 02:00"))
 
 
 @pytest.fixture
-def months(output):
-    return MonthStore(output)
+def months(spark, output):
+    return MonthStore.under(spark, output)
 
 
 def logon_book(spark, site, rule=NEW_HOST, feed=WINDOWS_EVENTS):

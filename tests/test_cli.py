@@ -1,7 +1,10 @@
 """The command line, run on the example configuration."""
 
+import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from firstsight.cli import main
@@ -10,7 +13,7 @@ from firstsight.jobs import JOBS
 from firstsight.scratch import shared_folder
 from firstsight.sinks.tables import VersionedTable
 from tests.compare import rows_of
-from tests.tables import at, letter, logon
+from tests.tables import RULE_HEADER, Site, at, event, letter, logon, stored_in
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -72,19 +75,42 @@ def test_validation_fails_only_for_a_file_with_a_bad_rule(command, tmp_path, cap
 @pytest.fixture
 def databases(spark, events):
     """The example's databases in the session's catalog."""
-    for database in ("events", "findings"):
+    for database in ("events", "months", "findings"):
         spark.sql(f"CREATE DATABASE {database}")
     for folder in events.folder.iterdir():
         spark.catalog.createTable(f"events.{folder.stem}", str(folder))
     yield
-    for database in ("events", "findings"):
+    for database in ("events", "months", "findings"):
         spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def test_detection_reads_from_and_appends_to_databases(spark, command, databases):
+def test_both_jobs_read_from_and_append_to_databases(spark, command, databases):
+    in_databases = ["--events", "catalogs", "--months-in-catalogs"]
     for _ in range(2):
-        assert command("detect", "--events", "catalogs", "--write-to-catalogs", "--run-time", "2025-03-31T11:00") == 0
-    assert rows_of(spark.table("findings.mail"), "key_values") == [(["ann", "cy"],)]
+        assert command("baseline", *in_databases, "--run-time", "2025-03-31T02:00") == 0
+        assert command("detect", *in_databases, "--write-to-catalogs", "--run-time", "2025-03-31T11:00") == 0
+    assert set(rows_of(spark.table("months.mail"), "sender_address", "recipient_address")) == {("ann", "bob")}
+    assert rows_of(spark.table("findings.mail"), "recipient_address", "baseline_from") == [("cy", "month_table")]
+
+
+def test_another_site_has_its_own_table_files_zone_and_exemptions(spark, tmp_path, output):
+    swipes = [("03-10 09:00", "ann", "front"), ("11:56", "ann", "vault"), ("11:57", "robot", "vault")]
+    rows = [event(time, badge=badge, door=door) for time, badge, door in swipes]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "door_swipes.parquet")
+    Site(tmp_path).add("rule_exemptions", [{"exemption_id": 1, "anomaly_code": "D1", "actor": "robot"}])
+    rule = "Двери|D1|Новая дверь||списочная|badge, door|badge|badge, door|found|doors|"
+    (tmp_path / "rules").write_text(f"{RULE_HEADER.replace(';', '|')}\n{rule}", "cp1251")
+    sources = {"Двери": {"Reader": stored_in("events", door_swipes={})}}
+    (tmp_path / "sources").write_text(json.dumps(sources, ensure_ascii=False), "cp1251")
+    site = [f"--{name}={tmp_path / name}" for name in ("rules", "sources")]
+    site += [f"--events={tmp_path}", f"--state={output}", f"--exemptions={tmp_path}/rule_exemptions.parquet"]
+    site += ["--encoding=cp1251", "--delimiter=|", "--zone=+05:00", "--run-time=2025-03-31T07:00Z"]
+
+    assert main(["detect", *site], spark) == main(["watch", *site], spark) == 0
+    stored = spark.read.parquet(f"{output}/anomalies/found.doors")
+    assert rows_of(stored, "anomaly", "badge", "door") == [("Новая дверь", "ann", "vault")]
+    streamed = VersionedTable(spark, f"{output}/stream-2025-03-31/anomalies").read()
+    assert rows_of(streamed, "key_values") == [(["ann", "vault"],), (["robot", "vault"],)]
 
 
 def test_detection_without_any_source_is_an_error_and_not_a_quiet_run(command):

@@ -25,7 +25,9 @@ def times_in(spark, period, times, end_time=at("12:00")):
         (DEFAULT_CLOCK.gap, "00:00:00.000001", "11:54:59.999999"),
         (DEFAULT_CLOCK.unread(at("03-29 08:00")), "03-29 08:00", "12:00"),
         (DEFAULT_CLOCK.unread(None), "11:55", "12:00"),
-        (replace(DEFAULT_CLOCK, baseline_until="recent_window").baseline, "02-28 12:00", "11:54:59.999999"),
+        (replace(DEFAULT_CLOCK, baseline_until="recent_window").baseline, "02-28 12:00", "11:55"),
+        (replace(DEFAULT_CLOCK, baseline_until="recent_window").recent, "11:55:00.000001", "12:00"),
+        (replace(DEFAULT_CLOCK, month_from="midnight").baseline, "02-28 00:00", "00:00"),
     ],
 )
 def test_period_includes_both_bounds_and_nothing_beyond(spark, period, first, last):

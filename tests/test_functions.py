@@ -1,6 +1,7 @@
 """Column expressions and frame helpers."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from firstsight.functions.keys import key_hash, stable_id
 from firstsight.functions.names import bare_account, company_account, is_named, mail_domain, network_of, short_host
 from firstsight.functions.quoting import quoted, text_literal
 from firstsight.functions.times import moment, seconds_between
+from firstsight.settings import Domains
 from tests.tables import at
 
 
@@ -22,7 +24,10 @@ def applied(spark, function, values):
     ("function", "cases"),
     [
         (bare_account, {" CORP\\Ann ": "ann", "a\\b\\Ö@x@y": "ö", "ann": "ann", "@x": "", None: None}),
-        (company_account, {"QUORVALE\\Ann": "ann", "ann@Quorvale.example ": "ann", "other\\ann": "other\\ann"}),
+        (
+            partial(company_account, domains=Domains("corp.example", "corp")),
+            {"CORP\\Ann": "ann", "ann@Corp.example ": "ann", "other\\ann": "other\\ann"},
+        ),
         (short_host, {" H1.quorvale.example": "h1", "h2": "h2", ".x": ""}),
         (mail_domain, {'"a@b"@FAR.example ': "far.example", "cut@ ": None, "nobody": None, None: None}),
         (network_of, {"10.2.3.4": "10.2.3.0/24", "10.02.3.4:80": "10.02.3.0/24", "1.2.3.4\n": "1.2.3.4\n", "": ""}),

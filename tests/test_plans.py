@@ -67,7 +67,7 @@ def test_a_backlog_too_large_to_broadcast_as_hashes_gives_the_same_result(book,
 
 
 def test_month_table_spares_detection_the_raw_month(book, output):
-    book, months = book.where(lambda rule: rule.anomaly_class == "Groups"), MonthStore(output)
+    book, months = book.where(lambda rule: rule.anomaly_class == "Groups"), MonthStore.under(book.spark, output)
     build_month_tables(book, DEFAULT_CLOCK.at(NIGHTLY_BUILD), months)
     assert scans_of(plan_of(find_anomalies(book, DEFAULT_CLOCK).anomalies), "group_actions")
     assert not scans_of(plan_of(find_anomalies(book, DEFAULT_CLOCK, months=months).anomalies), "group_actions")

@@ -1,5 +1,6 @@
 """Every job that has a plain SQL statement returns just what that statement does."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -22,7 +23,8 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         assert_matches_sql(JOBS[name](spark, data_dir), SPECS[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(params["name"], params["tables"]) for params in selected]
+    present = SITES if "TEST_DATA_DIR" in os.environ else ("odd_dir",)
+    cases = [(params["name"], params["tables"]) for params in selected if params["tables"] in present]
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     yield {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
@@ -30,10 +32,12 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize("tables", SITES)
 @pytest.mark.parametrize("name", SPECS)
-def test_job_matches_its_statement(comparisons, name, tables):
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    request.getfixturevalue(tables)
     comparisons[name, tables].result()
 
 
 def test_only_estimates_and_models_lack_a_statement():
     inexact = {name for name, job in JOBS.items() if name.startswith("approx_") or ".models." in job.__module__}
-    assert JOBS.keys() - SPECS.keys() == inexact
+    # The statements know one rule file, so a change of files is compared with the difference of two of their results.
+    assert JOBS.keys() - SPECS.keys() == inexact | {"rule_change_impact"}

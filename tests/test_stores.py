@@ -21,7 +21,7 @@ from firstsight.functions.times import event_day
 from firstsight.intake.archive import ArchiveStore, event_archive_load, load_archive
 from firstsight.intake.lateness import late_row_quarantine
 from firstsight.plans.rulebook import RuleBook
-from firstsight.settings import SITE_ZONE
+from firstsight.settings import DEFAULT_ZONE
 from firstsight.sources.catalogs import CatalogStore, Connection, configured_connections, register_catalog
 from firstsight.sources.feeds import MAIL, WINDOWS_EVENTS, Feed
 from firstsight.sources.schemas import CONTROL_SCHEMAS, SchemaMismatch
@@ -100,7 +100,7 @@ def test_database_at_two_addresses_is_refused(spark):
 
 
 def test_catalog_table_may_hold_instants_and_numbers_and_lack_record_ids(spark, output):
-    instants = [at(time).replace(tzinfo=ZoneInfo(SITE_ZONE)) for time in ("03-10 09:00", "11:56")]
+    instants = [at(time).replace(tzinfo=ZoneInfo(DEFAULT_ZONE)) for time in ("03-10 09:00", "11:56")]
     rows = [(instant, instant, "ann", address) for address, instant in enumerate(instants)]
     schema = "`timestamp` timestamp, end_time timestamp, target_user_name string, attacker_address bigint"
     local_frame(spark, rows, schema).write.saveAsTable("default.gateway_view", path=output)

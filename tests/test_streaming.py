@@ -8,21 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from firstsight.jobs import JOBS
-from firstsight.sinks.tables import VersionedTable
+from firstsight.sinks.tables import VersionedTable, superseded_versions
 from firstsight.sources.feeds import WINDOWS_EVENTS
 from firstsight.specs import LIBRARY_ROOT, load_specs
 from firstsight.streaming.job import StreamStore
-from firstsight.streaming.novelty import stream_all_rules, stream_new_recipients, stream_rolling_novelty
-from firstsight.streaming.summaries import LiveBaseline
+from firstsight.streaming.novelty import stream_new_recipients, stream_rolling_novelty
+from firstsight.streaming.rulebook import stream_all_rules, stream_window_alerts
+from firstsight.streaming.summaries import LiveBaseline, stream_baseline_upsert, stream_five_minute_occurrence
 from firstsight.streaming.threshold import stream_sliding_threshold
-from firstsight.streaming.windows import stream_window_alerts
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, files_in, rows_of
 from tests.tables import access, at, letter, logon, stored_in
 
 SPECS = load_specs(LIBRARY_ROOT)
 HISTORY = letter("03-10 09:00", "ann", "bob")
 MAIL_RULE = "Mail;M1;New pair;;listlike;{0};sender_address;{0};;;".format("sender_address,recipient_address")
 MAIL_SOURCE = {"Mail": {"Hub": stored_in("events", mail_tracking={})}}
+LOGON_RULE = "Logons;L1;New host;;listlike;duser,dhost;duser;duser,dhost;;;"
+BOTH_SOURCES = {
+    **MAIL_SOURCE,
+    "Logons": {"Desks": stored_in("events", windows_logons={}), "Shells": stored_in("events", unix_logons={})},
+}
 
 
 def forget_last_commit(output: str) -> None:
@@ -78,7 +83,7 @@ def test_rule_added_between_starts_gets_a_baseline_of_its_own(spark, site, outpu
     site.configure([MAIL_RULE], realtime=MAIL_SOURCE).add("mail_tracking", [HISTORY])
     stream_all_rules(spark, site.path, output=output)
     added = "Mail;M2;New sender;;listlike;sender_address;sender_address;sender_address;;;"
-    site.add("rule_lines", [{"line_no": 3, "line_text": added}]).add("mail_tracking", [letter("09:00", "ann", "cy")])
+    site.set_rules([MAIL_RULE, added]).add("mail_tracking", [letter("09:00", "ann", "cy")])
     assert rows_of(stream_all_rules(spark, site.path, output=output), "anomaly_code") == [("M1",)]
 
 
@@ -89,16 +94,63 @@ def test_stream_without_a_baseline_raises_nothing(spark, site, job):
     assert job(spark, site.path).isEmpty()
 
 
-def test_window_is_reported_once_when_it_closes(spark, site, output):
+def test_stream_restarts_after_its_rules_and_products_change(spark, site, output):
+    def restart():
+        return rows_of(stream_all_rules(spark, site.path, output=output), "product", "key_values")
+
+    site.configure([MAIL_RULE], realtime=BOTH_SOURCES).add("mail_tracking", [HISTORY, letter("08:00", "ann", "cy")])
+    site.add("windows_logons", [logon("03-10 09:00", "ann", "h1"), logon("08:00", "ann", "h2")])
+    site.add("unix_logons", [logon("08:00", "ann", "u2")])
+    mail, desk = ("Hub", ["ann", "cy"]), ("Desks", ["ann", "h2"])
+    assert restart() == [mail]
+
+    site.set_rules([MAIL_RULE, LOGON_RULE])
+    assert restart() == [desk, mail]
+
+    site.set_rules([LOGON_RULE]).add("mail_tracking", [letter("09:00", "ann", "no longer watched")])
+    site.add("unix_logons", [logon("03-10 09:00", "ann", "u1")]).add("windows_logons", [logon("09:00", "ann", "h3")])
+    assert restart() == [desk, ("Desks", ["ann", "h3"]), mail, ("Shells", ["ann", "u2"])]
+
+
+def test_windows_include_the_newest_and_those_of_a_lagging_source(spark, site, output):
     def windows():
-        return rows_of(stream_window_alerts(spark, site.path, output=output), "window_start", "last_occurrence")
+        found = stream_window_alerts(spark, site.path, output=output)
+        return rows_of(found, "product", "window_start", "last_occurrence")
 
-    site.configure([MAIL_RULE], realtime=MAIL_SOURCE)
+    site.configure([MAIL_RULE, LOGON_RULE], realtime=BOTH_SOURCES).add("unix_logons", [])
     site.add("mail_tracking", [HISTORY, letter("09:04", "ann", None), letter("09:07", "ann", None)])
-    assert windows() == [(at("09:00"), at("09:04"))]
+    site.add("windows_logons", [logon("03-10 09:00", "ann", "h1")])
+    assert windows() == [("Hub", at("09:00"), at("09:04")), ("Hub", at("09:05"), at("09:07"))]
     forget_last_commit(output)
-    site.add("mail_tracking", [letter("09:09:59.999999", "ann", None), letter("09:11", "ann", "bob")])
-    assert windows() == [(at("09:00"), at("09:04")), (at("09:05"), at("09:09:59.999999"))]
+    site.add("windows_logons", [logon("09:04", "ann", "h2")]).add("mail_tracking", [letter("09:09", "ann", None)])
+    lagging = ("Desks", at("09:00"), at("09:04"))
+    assert windows() == [lagging, ("Hub", at("09:00"), at("09:04")), ("Hub", at("09:05"), at("09:09"))]
+
+
+def test_stored_summaries_are_merged_and_other_days_are_not_rewritten(spark, site, output):
+    site.add("windows_logons", [logon("03-10 09:00", "ann", "h1"), logon("09:01", "ann", "h1")])
+    stream_five_minute_occurrence(spark, site.path, output)
+    before = files_in(output)
+    site.add("windows_logons", [logon("09:02", "ann", "h1")])
+    stream_five_minute_occurrence(spark, site.path, output)
+    forget_last_commit(output)
+    stream_five_minute_occurrence(spark, site.path, output)
+    stored = VersionedTable(spark, f"{output}/summaries", partition_by="part").read()
+    assert rows_of(stored, "window_start", "row_count") == [(at("03-10 09:00"), 1), (at("09:00"), 2)]
+    (written,) = files_in(output).keys() - before.keys()
+    assert pq.read_metadata(written).num_rows == 1
+
+
+def test_small_update_of_a_baseline_writes_only_itself_and_a_large_one_compacts(spark, site, output):
+    def deliver(time, hosts):
+        site.add("windows_logons", [logon(time, "ann", f"host {number}") for number in hosts])
+        stream_baseline_upsert(spark, site.path, output)
+        return files_in(output).keys()
+
+    before = deliver("01-10 09:00", range(3000))
+    assert sum(pq.read_metadata(file).num_rows for file in deliver("01-11 09:00", [0]) - before) == 1
+    deliver("09:00", range(3000, 10_000))
+    assert VersionedTable(spark, f"{output}/baseline").read().count() == 7000
 
 
 def test_rolling_baseline_survives_restarts_and_forgets_idle_pairs(spark, site, output):
@@ -124,6 +176,8 @@ def test_burst_across_midnight_and_batches_is_counted_together(spark, site, outp
     assert deliver("00:02:59", "cde").isEmpty()
     burst = (at("03-30 23:58"), "10.0.0.1", 5, at("03-30 23:58"), at("00:02:59"))
     assert rows_of(deliver("03-30 23:58", "abc")) == [burst]
+    listed = superseded_versions(spark, output, oldest_day=date(2025, 3, 31))
+    assert [Path(path).name for path in listed if "version=" not in path] == ["event_day=2025-03-30"]
 
 
 def test_running_job_takes_a_backlog_in_batches_and_stops_on_time(spark, site, output):

@@ -82,8 +82,8 @@ def test_deleting_the_superseded_versions_changes_no_table(spark, output, rows):
     parted.replace(rows((5, "c")))
     Path(whole.path, "version=000000004").mkdir()
 
-    # The drop of d can go once d itself is gone. The drop of b must stay, as the first version still holds an old b.
-    for listed in (5, 1, 0):
+    # Of the partitioned table, only the versions that hold a and c stay. The old b beside a does not come back.
+    for listed in (7, 0):
         old = superseded_versions(spark, output)
         assert len(old) == listed
         for path in old:
