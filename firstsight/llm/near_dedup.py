@@ -2,8 +2,9 @@
 
 1. Documents with the same set are reduced to one.
 2. Signatures that share an index key meet in the group of that key's first document. No close pair can fail to meet.
-3. Within these groups, signatures within the distance are connected into clusters of candidates.
-4. Within each cluster, sets that reach the similarity are connected into the final components.
+3. Documents with too many shingles of their own to reach the similarity leave again. Boilerplate brings in many.
+4. Within the groups, signatures within the distance are connected into clusters of candidates.
+5. Within each cluster, sets that reach the similarity are connected into the final components.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.llm.arrays import Groups, run_starts
+from firstsight.llm.arrays import Groups, offsets_of, run_starts, segment_sums
 from firstsight.llm.batches import Columns, map_rows, map_slabs
 from firstsight.llm.corpus import one_row_per_id, settle
 from firstsight.llm.group_links import TILE_BYTES, components, links_within
@@ -28,6 +29,7 @@ from firstsight.llm.signatures import (
     shingle_sets,
 )
 from firstsight.llm.tallies import Values, block_rows, into_blocks, read_answers, tally
+from firstsight.llm.words import Words
 from firstsight.operators.joins import join_on, narrow_to
 
 # Small enough for a slab's shingles to stay in the processor's cache through all permutations.
@@ -45,7 +47,7 @@ def near_duplicates(
     link right at the threshold is missed once in a million, and closer ones far more rarely. A null text, or one
     without words, is linked with nothing. Ids are treated as in ``one_row_per_id``, and no other column is read.
     """
-    index = HammingIndex.for_similarity(similarity)
+    index, threshold = HammingIndex.for_similarity(similarity), Fraction(similarity).limit_denominator(1_000_000)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     schema = "doc_id bigint, n_shingles bigint, set_id binary, payload binary"
     sketched = map_slabs(docs, partial(_sketches, size=shingle_words), schema, slab_bytes=SKETCH_SLAB_BYTES)
@@ -55,6 +57,8 @@ def near_duplicates(
     signatures = distinct.select("doc_id", "payload")
 
     meetings = settle(_meetings(signatures, index), "meetings")
+    met = narrow_to(docs, meetings.select("doc_id").distinct(), ["doc_id"])
+    meetings = settle(meetings.join(_mostly_shared(met, shingle_words, threshold), "doc_id"), "meetings")
     near = links_within(meetings.withColumn("bytes", F.lit(SIGNATURE_BYTES)), signatures, index.matcher, tile_bytes)
     ends = components(near).select(F.col("component").alias("group"), F.explode(F.array("node", "component")))
     centralities = meetings.groupBy("doc_id").agg(F.max("centrality").alias("centrality"))
@@ -66,7 +70,7 @@ def near_duplicates(
 
     sets = map_slabs(narrow_to(docs, clustered, ["doc_id"]), full_sets, "doc_id bigint, payload binary, bytes bigint")
     candidates = settle(sets.join(clustered, "doc_id"), "shingles")
-    confirm = partial(jaccard_matcher, threshold=Fraction(similarity).limit_denominator(1_000_000))
+    confirm = partial(jaccard_matcher, threshold=threshold)
     similar = links_within(candidates.drop("payload"), candidates.select("doc_id", "payload"), confirm, tile_bytes)
 
     linked = distinct.join(components(similar), F.col("doc_id") == F.col("node"), "left")
@@ -120,3 +124,28 @@ def _meetings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     blocks = into_blocks(signatures, lambda rows: len(rows) * index.key_count, "payload", SIGNATURE_BLOCK_BYTES)
     answered = tally(blocks, lambda block: indexed(block)[2:], merge).attach(blocks)
     return map_rows(answered, meet, "group bigint, doc_id bigint, centrality bigint")
+
+
+def _mostly_shared(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """The ids of the documents of whose shingles at least that share occurs in some other. No others can be linked."""
+
+    def shingled(block: dict) -> tuple[pa.Array, np.ndarray, Groups]:
+        rows = block_rows(block)
+        sets = shingle_sets(rows["text"], size)
+        return rows["doc_id"], offsets_of(list(map(len, sets))), Groups(np.concatenate(sets))
+
+    def ask(block: dict) -> tuple[np.ndarray, Values]:
+        *_, shingles = shingled(block)
+        return shingles.keys, [np.minimum(shingles.sizes, 2)]
+
+    def merge(shingles: Groups, holders: Values) -> Values:
+        return [np.minimum(shingles.total(holders[0]), 2)]
+
+    def passing(block: dict) -> Columns:
+        doc_ids, offsets, shingles = shingled(block)
+        (holders,) = read_answers([np.minimum(shingles.sizes, 2)], block["answers"]).totals
+        shared = segment_sums(holders[shingles.inverse] > 1, offsets)
+        return [doc_ids.filter(threshold.denominator * shared >= threshold.numerator * np.diff(offsets))]
+
+    blocks = into_blocks(docs, lambda rows: len(Words(rows["text"])))
+    return map_rows(tally(blocks, ask, merge).attach(blocks), passing, "doc_id bigint")
