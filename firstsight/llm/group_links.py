@@ -20,6 +20,10 @@ from firstsight.operators.components import connected_components
 from firstsight.operators.joins import join_on
 
 TILE_BYTES = 2 << 20
+# The first round copies only the centre, so its slices can be this many times smaller at next to no cost.
+FIRST_ROUND_DIVISOR = 16
+# The second copies each member once per slice. It divides a group that would fit one slice into this many at most.
+SPREAD = 4
 LINKS_PER_TASK = 1_000_000
 
 # From the payloads of a tile, a test of one member against several others.
@@ -32,17 +36,21 @@ def links_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, tile
     ``members`` has ``group``, ``doc_id``, ``centrality`` and the ``bytes`` of the document's ``payload``.
     """
 
-    def slices(chosen: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(chosen, F.col("bytes")).otherwise(0)) / tile_bytes), F.count_if(chosen))
+    def slices(chosen: Column, size: float) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, F.col("bytes")).otherwise(0)) / size), F.count_if(chosen))
+
+    def spread_slices(chosen: Column) -> Column:
+        return F.greatest(slices(chosen, tile_bytes), F.least(slices(chosen, tile_bytes / SPREAD), F.lit(SPREAD)))
 
     def own_slice(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre")
-    groups = members.groupBy("group").agg(slices(F.lit(True)).alias("slices"), centre, F.count("*").alias("size"))
+    first_slices = F.least(slices(F.lit(True), tile_bytes / FIRST_ROUND_DIVISOR), F.count("*") - 1)
+    groups = members.groupBy("group").agg(first_slices.alias("slices"), centre)
     is_centre = F.col("doc_id") == F.col("centre")
     tiles = F.when(is_centre, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own_slice("slices")))
-    seats = join_on(members, groups.where("size > 1"), ["group"]).select(
+    seats = join_on(members, groups.where("slices > 0"), ["group"]).select(
         "group", "doc_id", "bytes", "slices", "centre", F.col("doc_id").alias("root"), F.explode(tiles).alias("tile")
     )
     found = settle(_forests(seats, payloads, matcher).where("doc_id != root OR slices > 1"), "forests")
@@ -50,11 +58,13 @@ def links_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, tile
     divided = found.where((F.col("slices") > 1) & ~is_centre)
     is_loose = F.col("root") != F.col("centre")
     if not divided.where(is_loose).isEmpty():
-        # Slices of loose members come first. Each meets every slice; two slices of settled members need not meet.
-        groups = divided.groupBy("group").agg(slices(is_loose).alias("loose"), slices(~is_loose).alias("settled"))
+        # Slices of loose members come first. Each meets every other; two slices of settled members need not meet.
+        counts = spread_slices(is_loose).alias("loose"), spread_slices(~is_loose).alias("settled")
+        groups = divided.groupBy("group").agg(*counts)
         total = F.col("loose") + F.col("settled")
         own = F.when(is_loose, own_slice("loose")).otherwise(F.col("loose") + own_slice("settled"))
         partners = F.sequence(F.lit(0), F.when(is_loose, total).otherwise(F.col("loose")) - 1)
+        partners = F.filter(partners, lambda other: (other != own) | (total == 1))
         tiles = F.transform(partners, lambda other: F.least(own, other) * total + F.greatest(own, other))
         unsettled = join_on(divided, groups.where("loose > 0"), ["group"])
         seats = unsettled.select(*found.columns, F.explode(tiles).alias("tile"))

@@ -60,7 +60,7 @@ def test_a_shuffled_chain_is_one_component(spark):
     assert sorted(rows_of(found)) == [(node, 0) for node in range(1, 500)]
 
 
-@pytest.mark.parametrize("tile_bytes", [2 << 20, 6000], ids=["whole groups", "tiles"])
+@pytest.mark.parametrize("tile_bytes", [64 << 20, 100_000, 6000], ids=["whole groups", "few tiles", "many tiles"])
 def test_components_equal_brute_force(spark, tile_bytes):
     chance, base, passage, road = random.Random(12), prose("base", 100), prose("passage", 60), prose("road", 300)
     docs = [replaced(base, chance.sample(range(100), chance.randint(1, 4)), f"v{number}") for number in range(90)]
