@@ -91,13 +91,14 @@ def train_quality_model(
     """Learn ``label`` (0 or 1) from the ``text`` of the documents that ``labels`` lists by ``doc_id``.
 
     Of more than ``max_examples`` labelled ids, that many are drawn by hash. Null ids and labels are passed over, and an
-    id with several labels gets the lowest.
+    id with several rows counts once, with its lowest label and its greatest text.
     """
     draw = F.xxhash64("doc_id")
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     sample = settle(known.orderBy(draw).limit(max_examples), "labels")
     shards = max(1, math.ceil(sample.count() / EXAMPLES_PER_SHARD))
-    texts = narrow_to(docs.select("doc_id", "text"), sample, ["doc_id"], at_most=max_examples)
+    drawn = narrow_to(docs.select("doc_id", "text"), sample, ["doc_id"], at_most=max_examples)
+    texts = drawn.groupBy("doc_id").agg(F.max("text").alias("text"))
     vectors = with_computed(texts, "text", _sparse_vectors, "features array<int>, strengths array<float>").drop("text")
     examples = vectors.join(sample, "doc_id").withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards))})
 

@@ -63,7 +63,8 @@ def test_odd_rows_are_scored_by_their_text(spark, examples):
 
 
 def test_the_sample_of_examples_is_bounded(examples):
-    assert train_quality_model(*examples).example_count == 90
+    docs, labels = examples
+    assert train_quality_model(docs.union(docs), labels).example_count == 90
     assert 19 <= train_quality_model(*examples, max_examples=20).example_count <= 20
 
 
