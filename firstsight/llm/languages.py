@@ -141,22 +141,24 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, priors: np.ndarray, penalty
     firsts = offsets[longest_first]
     still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
 
-    # For each step, label and text: how far the best path that ends in this label is behind the best of all.
-    deficits = []
+    # For each label and word, step by step: how far the best path that ends in this label is behind the best of all.
+    deficits, done = np.empty((len(priors), len(scores)), scores.dtype), 0
     carried = np.repeat(priors[:, None], len(firsts), axis=1)
     for step, count in enumerate(still_running):
         paths = carried[:, :count] + scores.take(firsts[:count] + step, axis=0).T
         paths -= paths.max(axis=0)
-        deficits.append(paths)
-        carried = np.maximum(paths, -penalty)
+        deficits[:, done : done + count] = paths
+        carried, done = np.maximum(paths, -penalty), done + count
 
     labels, current, lanes = np.zeros(len(scores), np.int64), np.zeros(len(firsts), np.int64), np.arange(len(firsts))
     begun = 0
-    for step, count in reversed(list(enumerate(still_running))):
-        from_best = deficits[step][current[:count], lanes[:count]] < -penalty
+    for step in reversed(range(len(still_running))):
+        count = still_running[step]
+        paths, done = deficits[:, done - count : done], done - count
+        from_best = paths[current[:count], lanes[:count]] < -penalty
         from_best[begun:], begun = True, count
         if len(changed := from_best.nonzero()[0]):
-            current[changed] = deficits[step][:, changed].argmax(axis=0)
+            current[changed] = paths[:, changed].argmax(axis=0)
         labels[firsts[:count] + step] = current[:count]
     return labels
 
