@@ -15,6 +15,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" says what an element comes with, not what it is.
+STATE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*", re.IGNORECASE)
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -120,7 +122,7 @@ class Page:
 
 def _names(attributes: dict[str, str]) -> tuple[str, ...]:
     given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return tuple(part.lower() for part in NAME_PART.findall(given))
+    return tuple(part.lower() for part in NAME_PART.findall(STATE_NAME.sub("", given)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

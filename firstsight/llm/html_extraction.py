@@ -88,7 +88,7 @@ def _text_lengths(elements: list[Element], blocks: list[Block]) -> Counter:
 def _furniture(page: Page, lengths: Counter) -> set[Element]:
     """The elements that are, or lie in, furniture.
 
-    A wrapper such as "with-sidebar" is none if it holds the main element, or a headline and most of the page's text.
+    A wrapper such as "sidebar-layout" is none if it holds the main element, or a headline and most of the page's text.
     Nor is the header of an article.
     """
     holds_main, holds_headline = set(), set()

@@ -26,8 +26,9 @@ LAYOUTS = {
         <h1>{TITLE}</h1><p class="byline">By our staff</p></header>{BODY}<footer>Filed under ports.</footer></article>
         <section id="comments">{f"<article><p>{REMARK}</p></article>" * 30}</section></main>
         <aside><p>{REMARK * 9}</p></aside><form><p>{NOTICE}</p><input></form><footer><p>{NOTICE}</p></footer>""",
-    "telling names": f"""<body class="has-sidebar"><div id="cookieBar"><p>{NOTICE}</p></div><div class="with-sidebar">
-        <div class="post"><h1>{TITLE}</h1><div class="text">{BODY}<div class="ad-slot">{REMARK}</div></div></div>
+    "telling names": f"""<body class="has-sidebar"><div id="cookieBar"><p>{NOTICE}</p></div>
+        <div class="sidebar-layout"><div class="post"><h1>{TITLE}</h1>
+        <div class="text with-ads">{BODY}<div class="ad-slot">{REMARK}</div></div></div>
         <div class="sidebar"><p>{REMARK}</p></div></div>""",
     "meaningless names": f"""<div class="qa">{LINKS}</div><div class="qb"><p>{NOTICE}</p></div><div class="qc">
         <h1>{TITLE}</h1>{BODY}<div class="qd">Buy boats now!</div>{LINKS}</div>
