@@ -7,7 +7,7 @@ stores just what punctual runs would have.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from firstsight.plans.scans import RULE_KEY, RULE_SCOPE, rule_rows_by_source
 from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.scratch import scratch_path
 from firstsight.session import run_concurrently
-from firstsight.sources.marks import MARK_KEY
+from firstsight.sources.marks import MARK_KEY, Marks
 
 # How long after a mark more rows with that very time may still turn up in a store.
 SETTLING_TIME = timedelta(hours=1)
@@ -45,36 +45,37 @@ class ContinuousJob(DetectionJob):
 
     def find(self, clock: RunClock) -> Findings:
         marks, spark = self.marks.load(), self.book.spark
-        starts = {source.id: clock.unread(marks.get(source.mark_key)).start for source in self.book.sources}
+        starts = {key: clock.unread(marks.get(key)).start for key in {source.mark_key for source in self.book.sources}}
         keys = reduce_to_keys(self._unread_rows(clock, starts)).withColumn("day", F.col("period_start").cast("date"))
         totals = keys.groupBy(*MARK_KEY, "anomaly_code", "day").agg(F.max("newest").alias("newest"), F.count("*"))
         found = sorted(collect_bounded(totals, "rules, tables and days"), key=lambda row: row.newest)
 
         def judge(day: date) -> list[DataFrame]:
             def month_of(source: Source) -> Period:
-                return clock.known_before(starts[source.id], day)
+                return clock.known_before(starts[source.mark_key], day)
 
             own = [row for row in found if row.day == day]
             book = self.book.where(lambda rule: any(row.anomaly_code == rule.code for row in own))
             recent = RecentKeys(keys.where(F.col("day") == day), size=sum(row[-1] for row in own))
             return match_rules(recent, Baselines.resolve(book, clock.run_time, month_of, self.months))
 
-        days = sorted({row.day for row in found})
+        days = sorted({row.day for row in found if row.newest >= starts[row.database_name, row.source_table]})
         matches = [match for of_day in run_concurrently(spark, judge, days) for match in of_day]
         # A mark is read again by the next run. For a source that fell silent, that would reopen a past day for ever.
         closed = min(clock.midnight, clock.run_time - SETTLING_TIME)
         reached = {(row.database_name, row.source_table): row.newest + TICK * (row.newest <= closed) for row in found}
         return Findings(as_anomalies(spark, matches, clock, period_id()), reached, days).computed()
 
-    def _unread_rows(self, clock: RunClock, starts: dict[tuple, datetime]) -> DataFrame:
+    def _unread_rows(self, clock: RunClock, starts: Marks) -> DataFrame:
         """Aggregate rules go back to the start of the slot, which the run before may have cut in two."""
         slot = clock.recent_length
 
         def since_mark(source: Source) -> list[Period]:
-            return [Period(starts[source.id], clock.run_time)]
+            return [Period(starts[source.mark_key], clock.run_time)]
 
         def whole_slots(source: Source) -> list[Period]:
-            return [Period(starts[source.id] - (starts[source.id] - EPOCH) % slot, clock.run_time)]
+            start = starts[source.mark_key]
+            return [Period(start - (start - EPOCH) % slot, clock.run_time)]
 
         daily = rule_rows_by_source(self.book.only(LISTLIKE), since_mark)
         slotted = rule_rows_by_source(self.book.only(AGGREGATE).without_context(), whole_slots)

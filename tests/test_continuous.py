@@ -71,6 +71,14 @@ def test_thresholds_count_per_slot_on_any_schedule(spark, site, output, times):
     }
 
 
+def test_a_source_that_fell_silent_does_not_keep_its_last_day_open(spark, site, output):
+    site.add("mail_tracking", [HISTORY, letter("03-30 11:58", "ann", "cy")])
+    book = mail_book(spark, site)
+    job = ContinuousJob.in_folder(replace(book, rules=[NEW_RECIPIENT, replace(WIDE_MAILING, code="wide")]), output)
+    assert after_runs(job, "03-30 12:00", "09:00").count() == 1
+    assert job.find(RunClock(at("09:05"))).days == []
+
+
 def test_a_month_that_starts_before_its_build_is_topped_up_and_read_from_the_keys_alone(spark, site, output):
     letters = [HISTORY, letter("02-28 01:30", "ann", "cy"), letter("00:58", "ann", "cy"), letter("00:58", "ann", "dee")]
     book, months = mail_book(spark, site.add("mail_tracking", letters)), MonthStore.under(spark, output)
