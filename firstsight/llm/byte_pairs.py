@@ -1,6 +1,7 @@
 """Encode texts as byte-level BPE tokens, keep them encoded through edits, and decode them. Nothing is shuffled."""
 
 import base64
+import gc
 import os
 from array import array
 from bisect import bisect_left
@@ -54,6 +55,8 @@ class Tokenizer:
 
     @cached_property
     def _table(self) -> PrefixTable:
+        # The matcher of a worker's previous task is cyclic garbage, which would otherwise stay beside the new one.
+        gc.collect()
         return PrefixTable(Vocabulary(self.ranks))
 
     @cached_property
