@@ -8,7 +8,7 @@ from html import unescape
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | [!?][^>]*+>?
-           | (script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*+(?<!/)> .*? (?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*+(?<!/)> (.*?) (?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
          )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -59,12 +59,16 @@ class Block:
     text: str
     link_length: int
 
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.link_length > len(self.text)
+
 
 class Page:
-    """The ``blocks`` of a page in order, and its block ``elements``, each after its parent."""
+    """The ``title`` of a page, its ``blocks`` in order, and its block ``elements``, each after its parent."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element("", (), None)], []
+        self.title, self.elements, self.blocks = "", [Element("", (), None)], []
         # For each open tag: the block element that its text belongs to, and whether that text is linked, or mute.
         self._open = [("", self.elements[0], False, False)]
         self._open_counts, self._pieces, self._link_length = Counter(), [], 0
@@ -72,11 +76,13 @@ class Page:
         for markup in MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()
-            _, closing, tag, attributes = markup.groups()
+            raw_tag, raw_text, closing, tag, attributes = markup.groups()
             if closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title" and not self.title:
+                self.title = " ".join(unescape(raw_text).split())
         self._add_text(html[position:])
         self._end_block()
 

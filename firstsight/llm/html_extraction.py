@@ -7,14 +7,14 @@ al., "Web news extraction via path ratios", 2013. Each page is judged alone, so
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firstsight.llm.batches import Columns, with_computed
-from firstsight.llm.html_blocks import PROSE_TAGS, Block, Element, Page
+from firstsight.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, Page
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
@@ -29,7 +29,13 @@ FURNITURE_NAMES = frozenset(
 )
 # Tags and roles that mark the article itself, and the factors for text within them and for text under the headline.
 ARTICLE_MARKS = frozenset(("article", "main"))
-ARTICLE_WEIGHT, HEADLINE_WEIGHT = 4, 3
+ARTICLE_WEIGHT, HEADLINE_WEIGHT = 4, 6
+# Words that make a header that of the article, as in "entry-header".
+ARTICLE_NAMES = frozenset("article content entry post story".split())
+# The factor for a path whose containers repeat and all come with a link, as comments and teasers do.
+RECORD_WEIGHT = 0.2
+# A headline that has no more than this many blocks with it, such as a date and a lead, may be just the article's head.
+HEAD_BLOCKS = 2
 # The share of a container's score that reaches into a named box within it, unless that box holds one of these tags.
 BOX_SHARE = 0.35
 EXHIBIT_TAGS = frozenset(("blockquote", "figure", "pre", "table"))
@@ -51,25 +57,30 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     page = Page(html)
-    lengths = _text_lengths(page.elements, page.blocks)
-    furniture = _furniture(page, lengths)
+    furniture = _furniture(page, _text_lengths(page.elements, page.blocks))
     blocks = [block for block in page.blocks if block.element not in furniture]
-    headline = next((block for block in blocks if block.element.tag == "h1"), None)
-    story = _story(headline, _text_lengths(page.elements, blocks)) if headline else None
+    if not blocks:
+        return ""
+    headline = _headline(page.title, blocks)
+    story = _story(headline, page.elements, blocks) if headline else None
     announced = _within(page.elements, lambda element: element is story)
     marked = _within(page.elements, lambda element: not ARTICLE_MARKS.isdisjoint((element.tag, *element.names)))
+    with_link = {_container(block.element) for block in blocks if block.is_link}
 
     def weight(block: Block) -> int:
         return ARTICLE_WEIGHT ** (block.element in marked) * HEADLINE_WEIGHT ** (block.element in announced)
 
-    paths, by_path = _tag_paths(page.elements), defaultdict(list)
+    paths, by_path = _tag_paths(page.elements, story), defaultdict(list)
     for block in blocks:
         by_path[paths[block.element]].append(block)
-    fused = {path: _fused_ratios(own) * max(map(weight, own)) for path, own in by_path.items()}
+    fused = {path: _fused_ratios(own, with_link) * max(map(weight, own)) for path, own in by_path.items()}
+    best = max(fused, key=fused.get)
     inherited = _smoothed(page.elements, paths, by_path, fused)
-    limit = threshold * max(fused.values(), default=0)
+    first, last = by_path[best][0], by_path[best][-1]
+    spine = _spine([headline, first, last] if first.element in announced and story.parent else [first, last])
+    inherited |= {path: fused[best] - fused[path] for path, own in by_path.items() if _flows_in(own[0].element, spine)}
     scores = {path: fused[path] + inherited[path] * _unlinked_share(own) for path, own in by_path.items()}
-    chosen = {block.element for block in blocks if 0 < limit <= scores[paths[block.element]]}
+    chosen = {block.element for block in blocks if 0 < threshold * fused[best] <= scores[paths[block.element]]}
     if chosen & announced:
         chosen.add(headline.element)
     return "\n".join(block.text for block in blocks if block.element in chosen)
@@ -101,7 +112,8 @@ def _furniture(page: Page, lengths: Counter) -> set[Element]:
 
     def is_furniture(element: Element) -> bool:
         signs = FURNITURE_NAMES.intersection(element.names) | FURNITURE_TAGS.intersection([element.tag])
-        if not signs or signs == {"header"} and element in in_article or element in holds_main:
+        of_article = element in in_article or not ARTICLE_NAMES.isdisjoint(element.names)
+        if not signs or signs == {"header"} and of_article or element in holds_main:
             return False
         dominant = element.tag in ("div", "form", "section") and 2 * lengths[element] > lengths[page.elements[0]]
         return not (element in holds_headline and (dominant or element.tag == "article"))
@@ -109,21 +121,61 @@ def _furniture(page: Page, lengths: Counter) -> set[Element]:
     return _within(page.elements, is_furniture)
 
 
-def _story(headline: Block, lengths: Counter) -> Element:
+def _headline(title: str, blocks: list[Block]) -> Block | None:
+    """The heading that makes up much of the page's title, or else the longest first-level one. Logos are links."""
+
+    def in_title(block: Block) -> bool:
+        return 3 * len(block.text) > len(title) and block.text in title
+
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    candidates = (block for block in headings if block.element.tag == "h1" or in_title(block))
+    return max(candidates, key=lambda block: (not block.is_link, len(block.text) << in_title(block)), default=None)
+
+
+def _story(headline: Block, elements: list[Element], blocks: list[Block]) -> Element:
     """The element around the headline that holds what it announces."""
-    element = headline.element
-    while element.parent and element.tag not in ARTICLE_MARKS and lengths[element] <= 2 * len(headline.text):
+    story, lengths = headline.element, _text_lengths(elements, blocks)
+    while story.parent and story.tag not in ARTICLE_MARKS and lengths[story] <= 2 * len(headline.text):
+        story = story.parent
+    if story.parent is None or story.tag in ARTICLE_MARKS:
+        return story
+    inside = _within(elements, lambda element: element is story)
+    places = [place for place, block in enumerate(blocks) if block.element in inside]
+    following = [block for block in blocks[places[-1] + 1 :] if not block.is_link][:2]
+    containers = [_container(block.element) for block in following]
+    runs_on = len(containers) == 2 and containers[0] is containers[1] and story.parent in _lineage(containers[0])
+    return story.parent if runs_on and len(places) <= 1 + HEAD_BLOCKS else story
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    """An element and those around it, from the inside out."""
+    while element:
+        yield element
         element = element.parent
-    return element
 
 
-def _tag_paths(elements: list[Element]) -> dict[Element, int]:
-    """Number the root-to-leaf paths. Containers are told apart by their names or, without any, by what they hold."""
+def _spine(blocks: list[Block]) -> set[Element]:
+    """The elements that connect the containers of some blocks, up to the innermost one that holds them all."""
+    lineages = [list(_lineage(_container(block.element))) for block in blocks]
+    around_all = set.intersection(*map(set, lineages))
+    return set().union(*lineages) - around_all | {lineages[0][-len(around_all)]}
+
+
+def _flows_in(element: Element, spine: set[Element]) -> bool:
+    """Whether an element is prose that stands directly in the spine, as a lead does before the body."""
+    return element.tag in PROSE_TAGS and _container(element) in spine
+
+
+def _tag_paths(elements: list[Element], story: Element | None) -> dict[Element, int]:
+    """Number the root-to-leaf paths.
+
+    Containers are told apart by their names or, without any, by what they hold. The story is like no other.
+    """
     numbers, paths = {}, {None: -1}
     for element in elements:
         is_container = element.tag not in PROSE_TAGS or element.tag in ("section", "td")
         kind = (element.names or frozenset(element.child_tags)) if is_container else ()
-        paths[element] = numbers.setdefault((paths[element.parent], element.tag, kind), len(numbers))
+        paths[element] = numbers.setdefault((paths[element.parent], element.tag, kind, element is story), len(numbers))
     return paths
 
 
@@ -149,16 +201,17 @@ def _unlinked_share(blocks: list[Block]) -> float:
     return 1 - sum(block.link_length for block in blocks) / sum(len(block.text) for block in blocks)
 
 
-def _fused_ratios(blocks: list[Block]) -> float:
+def _fused_ratios(blocks: list[Block], with_link: set[Element]) -> float:
     """The geometric mean of a path's text and punctuation per node and per container, less its share of links.
 
     An article has many paragraphs in one container, whereas each comment or teaser has a container to itself.
     """
     length = sum(len(block.text) - block.link_length for block in blocks)
     marks = 1 + sum(len(PUNCTUATION.findall(block.text)) for block in blocks)
-    containers = len({_container(block.element) for block in blocks})
-    ratios = length / len(blocks), marks / len(blocks), length / containers, marks / containers
-    return prod(ratios) ** (1 / len(ratios)) * _unlinked_share(blocks)
+    containers = {_container(block.element) for block in blocks}
+    ratios = length / len(blocks), marks / len(blocks), length / len(containers), marks / len(containers)
+    are_records = len(containers) > 1 and containers <= with_link
+    return prod(ratios) ** (1 / len(ratios)) * _unlinked_share(blocks) * RECORD_WEIGHT**are_records
 
 
 def _smoothed(elements: list[Element], paths: dict, by_path: dict, fused: dict[int, float]) -> dict[int, float]:

@@ -8,6 +8,7 @@ import pytest
 from firstsight.llm.html_extraction import extract_main_text, main_text
 from firstsight.llm.queries import page_texts
 from tests.llm.corpora import by_id, documents, sample_table
+from tests.llm.page_layouts import NAMINGS, PageMaker
 
 TITLE = "The harbour opens again"
 PARAGRAPHS = [
@@ -48,6 +49,24 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == [TITLE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_nearly_all_composed_pages_give_exactly_their_article(naming):
+    pages = [PageMaker(seed, naming).page() for seed in range(1000, 1300)]
+    assert sum(main_text(page.html).split("\n") == page.blocks for page in pages) >= 0.97 * len(pages)
+
+
+def test_a_long_lead_beside_the_headline_does_not_outweigh_the_body():
+    lead = " ".join([PARAGRAPHS[0]] * 3)
+    page = f"<div><div><h1>{TITLE}</h1><p>{lead}</p></div><div>{BODY}</div></div><div><p>{NOTICE}</p></div>"
+    assert main_text(page).split("\n") == [TITLE, lead, *PARAGRAPHS]
+
+
+def test_a_short_article_outweighs_long_comments():
+    remarks = f'<div><p><a href="/">A reader</a></p><p>{REMARK * 5}</p></div>' * 20
+    page = f"<div><div><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</p></div><div><h3>Readers say</h3>{remarks}</div></div>"
+    assert main_text(page).split("\n") == [TITLE, PARAGRAPHS[0]]
+
+
 def test_short_parts_of_the_article_are_kept_with_it():
     parts = "<h2>Costs</h2><ul><li>Stone<li>Steel</ul><blockquote><p>At last</p></blockquote>"
     parts += '<table><tr><td>9<td>10</table><div class="code"><pre>x  = 1</pre></div>'
