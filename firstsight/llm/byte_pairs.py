@@ -5,7 +5,7 @@ import gc
 import os
 from array import array
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
@@ -23,6 +23,15 @@ from firstsight.llm.prefix_table import PrefixTable, Vocabulary
 
 # The split pattern of the public 50,000-token byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that came after Unicode 16, by code point. To tiktoken they are signs, so they split as such.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+NEWER_PATTERN = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", points) for points in NEWER_CHARACTERS) + "]"
 # Every task gets the vocabulary; this many tokens make some 20 MB.
 RANK_LIMIT = 1_000_000
 # What a task may spend on remembering encoded pieces, and about what a piece takes besides its text and tokens.
@@ -82,9 +91,18 @@ class Tokenizer:
         known = self._memo.get
         return np.frombuffer(b"".join([known(piece) or self._encode_piece(piece) for piece in pieces]), np.int32)
 
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The matches of the pattern in each text; none in a null one."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        with_signs = pc.replace_substring_regex(texts, NEWER_PATTERN, "\N{REPLACEMENT CHARACTER}")
+        for text, stand_in in zip(texts.to_pylist(), with_signs.to_pylist()):
+            if text == stand_in:
+                yield self.pattern.findall(text, concurrent=False)
+            else:
+                yield [text[piece.start() : piece.end()] for piece in self.pattern.finditer(stand_in)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces = (self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist())
-        encoded = list(map(self._encode_pieces, pieces))
+        encoded = list(map(self._encode_pieces, self.split(texts)))
         return as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -94,9 +112,8 @@ class Tokenizer:
         offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
         return pc.binary_join(as_lists(tokens, offsets), b"")
 
-    def encode_again(self, old_text: str, old_ids: list[int], new_text: str) -> list[int]:
-        """The ids of a changed text. Only the pieces from the first to the last that differ are encoded."""
-        old, new = self.pattern.findall(old_text), self.pattern.findall(new_text)
+    def encode_again(self, old: list[str], old_ids: list[int], new: list[str]) -> list[int]:
+        """The ids of a changed text's pieces. Only those from the first to the last that differ are encoded."""
         head = _common_length(old, new)
         tail = _common_length(old[head:][::-1], new[head:][::-1])
         borders = list(accumulate((len(self._table.vocabulary.spellings[token]) for token in old_ids), initial=0))
@@ -139,8 +156,8 @@ def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def edited(rows: pa.RecordBatch) -> Columns:
-        old_texts, old_ids, texts = (rows[name].to_pylist() for name in ("old_text", "token_ids", "text"))
-        return rows["doc_id"], texts, list(map(tokenizer.encode_again, old_texts, old_ids, texts))
+        old, new = tokenizer.split(rows["old_text"]), tokenizer.split(rows["text"])
+        return rows["doc_id"], rows["text"], list(map(tokenizer.encode_again, old, rows["token_ids"].to_pylist(), new))
 
     text = F.coalesce("text", F.lit(""))
     start = F.greatest(F.coalesce("start", F.length(text)), F.lit(0)).cast("int")

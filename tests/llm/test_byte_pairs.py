@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -30,13 +31,20 @@ def merged(tokenizer):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(text=st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])) | st.text("ab's 0-\n\t\x1c\x85  "))
+@given(text=st.text(st.characters(codec="utf-8")) | st.text("ab's 0-\n\t\x1c\x85  "))
 def test_prefix_tables_give_what_merging_does(tokenizer, merged, text):
     ids = tokenizer.encode(pa.array([text]))
     assert ids.to_pylist() == [merged(text)]
     assert tokenizer.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_in_tiktoken(pattern):
+    text = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    (pieces,) = Tokenizer(SINGLE_BYTES, pattern).split(pa.array([text]))
+    assert "".join(pieces).encode() == bytes(merging_encoder(SINGLE_BYTES, pattern)(text))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ranks_need_not_follow_the_order_of_training(seed):
     chance = random.Random(seed)
