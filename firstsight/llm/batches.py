@@ -1,4 +1,7 @@
-"""Run array code over a table in slabs of bounded size, so that a task's memory does not depend on its input."""
+"""Run array code over a table in slabs of bounded size, so that a task's memory does not depend on its input.
+
+The code gets its texts as valid UTF-8: damaged bytes are read as U+FFFD, as Spark's own string functions read them.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -30,6 +33,17 @@ def slab_bounds(values: pa.Array, slab_bytes: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
+def repaired(values: pa.Array) -> pa.Array:
+    """Texts with U+FFFD in place of any bytes that are not UTF-8. Other values stay as they are."""
+    if values.type in (pa.string(), pa.large_string()):
+        try:
+            values.validate(full=True)
+        except pa.ArrowInvalid:
+            damaged = values.cast(pa.large_binary()).to_pylist()
+            return pa.array([None if text is None else text.decode(errors="replace") for text in damaged], values.type)
+    return values
+
+
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -58,7 +72,9 @@ def map_slabs(
     """Replace each slab of rows by any number of new rows."""
 
     def each_slab(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (compute(batch[rows]) for batch in batches for rows in slab_bounds(batch[sized_by], slab_bytes))
+        for batch in batches:
+            for rows in slab_bounds(batch[sized_by], slab_bytes):
+                yield compute(as_batch(map(repaired, batch[rows].columns), batch.schema))
 
     return map_batches(frame, each_slab, schema)
 
@@ -80,7 +96,7 @@ def computed(source: str, compute: Callable[[pa.Array], Columns], schema: str, s
     def each_slab(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for rows in slab_bounds(values, slab_bytes):
-                yield as_batch(compute(values[rows]), arrow_schema).to_struct_array()
+                yield as_batch(compute(repaired(values[rows])), arrow_schema).to_struct_array()
 
     # The function is deterministic, but the optimizer would then run it again for each use of its result.
     return F.arrow_udf(each_slab, struct).asNondeterministic()(quoted(source))
