@@ -18,6 +18,7 @@ from firstsight.llm.arrays import GOLDEN, Groups, offsets_of, owners, run_starts
 from firstsight.llm.batches import Columns, as_lists, map_slabs, with_computed
 from firstsight.llm.corpus import settle
 from firstsight.llm.scripts import NO_LETTER, SCRIPT_COUNT, script_table
+from firstsight.llm.viterbi import viterbi
 from firstsight.llm.words import SPACE, Words
 
 UNDETERMINED = "und"
@@ -134,35 +135,6 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
     return with_computed(docs, "text", identify, RESULT, LABELLING_BUDGET // max(len(profiles.languages), 4))
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, priors: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels with the best sum of ``scores`` (word by label) less penalties. All texts advance in step."""
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts = offsets[longest_first]
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
-
-    # For each label and word, step by step: how far the best path that ends in this label is behind the best of all.
-    deficits, done = np.empty((len(priors), len(scores)), scores.dtype), 0
-    carried = np.repeat(priors[:, None], len(firsts), axis=1)
-    for step, count in enumerate(still_running):
-        paths = carried[:, :count] + scores.take(firsts[:count] + step, axis=0).T
-        paths -= paths.max(axis=0)
-        deficits[:, done : done + count] = paths
-        carried, done = np.maximum(paths, -penalty), done + count
-
-    labels, current, lanes = np.zeros(len(scores), np.int64), np.zeros(len(firsts), np.int64), np.arange(len(firsts))
-    begun = 0
-    for step in reversed(range(len(still_running))):
-        count = still_running[step]
-        paths, done = deficits[:, done - count : done], done - count
-        from_best = paths[current[:count], lanes[:count]] < -penalty
-        from_best[begun:], begun = True, count
-        if len(changed := from_best.nonzero()[0]):
-            current[changed] = paths[:, changed].argmax(axis=0)
-        labels[firsts[:count] + step] = current[:count]
-    return labels
-
-
 def _feature_counts(texts: pa.Array, script_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spellings = Spellings(Words(texts), script_of)
     weights = np.repeat(spellings.groups.sizes.astype(float), np.diff(spellings.offsets))

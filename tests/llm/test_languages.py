@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from firstsight.llm.arrays import offsets_of
-from firstsight.llm.languages import identify_languages, learn_languages, viterbi
+from firstsight.llm.languages import identify_languages, learn_languages
 from firstsight.llm.queries import language_labels
+from firstsight.llm.viterbi import viterbi
 from tests.llm.corpora import by_id, documents, sample_table
 
 LABELLED = "lang string, text string"
@@ -37,6 +38,15 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
         assert value(labels[start:end], start) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0.0, 3.0, 1000.0])
+@pytest.mark.parametrize("lane", [1, 7, 64])
+def test_cutting_texts_into_lanes_changes_no_label(penalty, lane):
+    offsets, priors = offsets_of([300, 0, 64, 1, 129]), np.log([0.5, 0.3, 0.2])
+    scores = np.random.default_rng(2).normal(size=(offsets[-1], 3))
+    whole = viterbi(scores, offsets, priors, penalty, lane=300)
+    assert viterbi(scores, offsets, priors, penalty, lane).tolist() == whole.tolist()
+
+
 def test_mixed_text_is_cut_into_spans(spark, profiles):
     parts = [("de", GERMAN), ("en", f"{ENGLISH} Stadt {ENGLISH}"), ("ru", "незнакомое"), ("ja", JAPANESE)]
     text = "12 " + "\n".join(part for _, part in parts)
