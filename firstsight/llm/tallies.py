@@ -6,8 +6,10 @@ It then sends each shard of the key range one row with a packed array, and gets
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,8 +25,11 @@ from firstsight.llm.corpus import settle
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_000_000
-# Parcels then hold some hundreds of keys at least, and three levels serve a thousand million shards.
-FAN_OUT = 1024
+# A full block's parcels then hold some seventy keys and are a tenth larger in sum than a few big ones, whereas a level
+# of relays would store every key a second time. One such level serves 67 million shards.
+FAN_OUT = 8192
+# A parcel starts with its numbers of rows and columns.
+PARCEL_SHAPE = struct.Struct("<IB")
 PARCELS = "shard int, block bigint, parcel binary"
 ANSWERS = f"{PARCELS}, summary array<bigint>"
 
@@ -175,26 +180,31 @@ def read_answers(own: Values, answers: list[bytes] | None) -> Answers:
 def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:
     """Compress the rows between each two cuts, byte plane by byte plane and without planes that are all zero."""
     bits_used = np.array([np.bitwise_or.reduce(column) for column in columns], np.int64)
-    used = np.flatnonzero(bits_used.view(np.uint8))
+    mask = np.packbits(bits_used.view(np.uint8)).tobytes()
+    used = list(zip(*_used_planes(mask)))
     planes = np.empty((len(used), len(columns[0])), np.uint8)
-    for plane, number in zip(planes, used):
-        plane[:] = columns[number // 8].view(np.uint8)[number % 8 :: 8]
+    for plane, (column, byte) in zip(planes, used):
+        plane[:] = columns[column].view(np.uint8)[byte::8]
     compress = zstandard.ZstdCompressor(level=1).compress
-    layout = np.append(len(columns), bits_used).tobytes()
     return [
-        compress(b"".join([(end - start).tobytes(), layout, planes[:, start:end].ravel()]))
-        for start, end in pairwise(cuts)
+        compress(PARCEL_SHAPE.pack(end - start, len(columns)) + mask + planes[:, start:end].tobytes())
+        for start, end in pairwise(cuts.tolist())
     ]
 
 
 def unpack(parcels: list[bytes]) -> tuple[Values, np.ndarray]:
     """The columns of some parcels end to end, and the cuts between the parcels."""
     contents = list(map(zstandard.ZstdDecompressor().decompress, parcels))
-    shapes = np.array([np.frombuffer(content, np.int64, 2) for content in contents])
-    cuts, width = offsets_of(shapes[:, 0]), shapes[0, 1]
+    lengths, (width, *_) = zip(*map(PARCEL_SHAPE.unpack_from, contents))
+    cuts, header = offsets_of(lengths), PARCEL_SHAPE.size + width
     table = np.zeros((width, cuts[-1], 8), np.uint8)
-    for content, (start, end) in zip(contents, pairwise(cuts)):
-        used = np.flatnonzero(np.frombuffer(content, np.uint8, 8 * width, offset=16))
-        planes = np.frombuffer(content, np.uint8, offset=16 + 8 * width).reshape(len(used), end - start)
-        table[used // 8, start:end, used % 8] = planes
+    for content, (start, end) in zip(contents, pairwise(cuts.tolist())):
+        column, byte = _used_planes(content[PARCEL_SHAPE.size : header])
+        table[column, start:end, byte] = np.ndarray((len(column), end - start), np.uint8, content, header)
     return list(table.view(np.int64)[..., 0]), cuts
+
+
+@lru_cache
+def _used_planes(mask: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The column and the byte of each plane in a parcel, from a mask with one bit per plane."""
+    return np.divmod(np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8))), 8)
