@@ -9,7 +9,7 @@ import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ KEYS_PER_SHARD = 1_000_000
 # of relays would store every key a second time. One such level serves 67 million shards.
 FAN_OUT = 8192
 # A parcel starts with its numbers of rows and columns.
-PARCEL_SHAPE = struct.Struct("<IB")
+PARCEL_SHAPE = "<IB"
 PARCELS = "shard int, block bigint, parcel binary"
 ANSWERS = f"{PARCELS}, summary array<bigint>"
 
@@ -187,7 +187,7 @@ def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:
         plane[:] = columns[column].view(np.uint8)[byte::8]
     compress = zstandard.ZstdCompressor(level=1).compress
     return [
-        compress(PARCEL_SHAPE.pack(end - start, len(columns)) + mask + planes[:, start:end].tobytes())
+        compress(struct.pack(PARCEL_SHAPE, end - start, len(columns)) + mask + planes[:, start:end].tobytes())
         for start, end in pairwise(cuts.tolist())
     ]
 
@@ -195,16 +195,15 @@ def pack(columns: Values, cuts: np.ndarray) -> list[bytes]:
 def unpack(parcels: list[bytes]) -> tuple[Values, np.ndarray]:
     """The columns of some parcels end to end, and the cuts between the parcels."""
     contents = list(map(zstandard.ZstdDecompressor().decompress, parcels))
-    lengths, (width, *_) = zip(*map(PARCEL_SHAPE.unpack_from, contents))
-    cuts, header = offsets_of(lengths), PARCEL_SHAPE.size + width
+    lengths, (width, *_) = zip(*(struct.unpack_from(PARCEL_SHAPE, content) for content in contents))
+    cuts, mask_start, used_planes = offsets_of(lengths), struct.calcsize(PARCEL_SHAPE), cache(_used_planes)
     table = np.zeros((width, cuts[-1], 8), np.uint8)
     for content, (start, end) in zip(contents, pairwise(cuts.tolist())):
-        column, byte = _used_planes(content[PARCEL_SHAPE.size : header])
-        table[column, start:end, byte] = np.ndarray((len(column), end - start), np.uint8, content, header)
+        column, byte = used_planes(content[mask_start : mask_start + width])
+        table[column, start:end, byte] = np.ndarray((len(column), end - start), np.uint8, content, mask_start + width)
     return list(table.view(np.int64)[..., 0]), cuts
 
 
-@lru_cache
 def _used_planes(mask: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The column and the byte of each plane in a parcel, from a mask with one bit per plane."""
     return np.divmod(np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8))), 8)
