@@ -1,7 +1,7 @@
 """Exemptions: actors, such as robots and service accounts, that analysts have excused from a rule."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from firstsight.detection.today import todays_alerts
 from firstsight.folders import child_path
 from firstsight.functions.frames import filled, stack
 from firstsight.functions.times import moment
+from firstsight.operators.joins import join_on, with_match_flag
 from firstsight.operators.timejoins import asof_join
 from firstsight.plans.rulebook import load_rulebook
 from firstsight.plans.scans import RULE_KEY
@@ -86,3 +87,21 @@ def rule_exemptions(
     hidden = F.isnotnull("exemption_id").alias("hidden")
     stored = stack([sink.read(clock.day), sink.hidden.read(clock.day)])
     return stored.select(*RULE_KEY, "ts", F.col("target_value").alias("actor"), hidden, "exemption_id")
+
+
+def exemption_expiry_preview(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, notice: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """The exemptions in force that end within ``notice``, so that analysts can renew or drop them in time.
+
+    ``alerts_today`` counts today's alerts of an exemption's rule and actor, which shows what its end would let through.
+    It ``is_renewed`` if another entry for them lasts beyond the notice. Entries without a rule or actor are left out.
+    """
+    keys, horizon = ["anomaly_code", "actor"], moment(clock.run_time + notice)
+    exemptions = filled(read_table(spark, data_dir, "rule_exemptions"), keys)
+    ending = exemptions.where(F.col("valid_until").between(moment(clock.run_time), horizon))
+    lasting = exemptions.where(F.isnull("valid_until") | (F.col("valid_until") > horizon)).select(keys).distinct()
+    alerts = todays_alerts(load_rulebook(spark, data_dir), clock).withColumnRenamed("target_value", "actor")
+    counts = alerts.groupBy(keys).agg(F.count("*").alias("alerts_today"))
+    counted = join_on(ending.select("exemption_id", *keys, "valid_until"), counts, keys, "left")
+    return with_match_flag(counted.fillna({"alerts_today": 0}), lasting, keys, "is_renewed")

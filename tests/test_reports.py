@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from firstsight.clock import RunClock
-from firstsight.detection.exemptions import rule_exemptions
+from firstsight.detection.exemptions import exemption_expiry_preview, rule_exemptions
 from firstsight.detection.runs import anomaly_tables_named_columns, detect_without_repeats
 from firstsight.intake.accounting import source_volume_check
 from firstsight.models.outliers import account_day_outliers
@@ -67,6 +67,15 @@ def test_the_smallest_exemption_still_in_force_hides_an_alert(spark, morning, ou
     assert rows_of(report, "exemption_id", "hidden_alerts") == [(1, 1), (2, 1), (3, 0), (4, 0)]
 
 
+def test_exemptions_that_end_within_a_week_are_listed_with_what_they_hide(spark, morning):
+    entries = [(1, "host", "bob", at("12:00")), (2, "host", "ann", at("04-07 12:00")), (3, "host", "ann", None)]
+    entries += [(4, "many", "bob", at("11:59")), (5, "many", "cy", at("04-01 00:00")), (6, "many", None, at("13:00"))]
+    names = ("exemption_id", "anomaly_code", "actor", "valid_until")
+    morning.add("rule_exemptions", (dict(zip(names, entry)) for entry in entries))
+    ending = exemption_expiry_preview(spark, morning.path)
+    assert rows_of(ending, "exemption_id", "alerts_today", "is_renewed") == [(1, 2, False), (2, 1, True), (5, 0, False)]
+
+
 def test_only_changes_that_alter_alerts_have_an_impact(spark, morning):
     reordered = "Logons;host;Renamed;;listlike;dhost,duser;dhost;dhost,duser,saddr;;;"
     added = "Logons;who;New account;;listlike;duser;duser;duser;;;"
