@@ -23,6 +23,7 @@ from firstsight.sinks.tables import superseded_versions
 from firstsight.sources.configs import MONTH, REALTIME, WRITE
 from firstsight.sources.files import DEFAULT_ENCODING
 from firstsight.sources.rules import DEFAULT_DELIMITER
+from firstsight.streaming.job import run_for
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -62,15 +63,16 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the never-seen rules on the files that arrive in a folder of event tables, until midnight. Start it daily."""
+    """Run all rules on the files that arrive in a folder of event tables, until midnight. Start it daily."""
     clock = _clock(options)
-    job = _deployment(spark, options).stream(clock)
-    if not job.book.sources:
-        raise SystemExit("nothing to watch: no never-seen rule has a source with a baseline")
+    jobs = _deployment(spark, options).streams(clock)
+    if not jobs:
+        raise SystemExit("nothing to watch: there is no aggregate rule, and no source has a baseline")
     rest_of_day = clock.midnight + DAY - _site_time(None, options.zone)
     if not options.once and rest_of_day > timedelta(0):
-        job.run_for(rest_of_day, timedelta(seconds=options.every))
-    job.catch_up()
+        run_for(jobs, rest_of_day, timedelta(seconds=options.every))
+    for job in jobs:
+        job.catch_up()
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -34,7 +34,7 @@ from firstsight.sources.marks import Marks, marks_in_files, read_mark_files
 from firstsight.sources.rules import DEFAULT_DELIMITER, read_rule_file
 from firstsight.sources.stores import EventStore, FolderStore
 from firstsight.streaming.job import StreamStore
-from firstsight.streaming.rulebook import RuleBookStream
+from firstsight.streaming.rulebook import RuleBookStream, RuleKeyStream, ThresholdRuleStream
 
 log = logging.getLogger(__name__)
 
@@ -121,13 +121,17 @@ class Deployment:
         tables = {source.mark_key for source in self._sources(self._store(self.events[0])).sources}
         return self.marks.advance(marks_in_files(read_mark_files(self.spark, folder, tables), self.zone))
 
-    def stream(self, clock: RunClock) -> RuleBookStream:
-        """The continuous job for the clock's day, on a primary store that is a folder of tables."""
+    def streams(self, clock: RunClock) -> list[RuleKeyStream]:
+        """The clock's day's continuous job for each kind of rule that has a source to watch in the primary folder."""
         store = self._store(self.events[0])
         if not isinstance(store, FolderStore):
             raise ValueError("only a folder of tables can be read as a stream")
-        folder = child_path(self.state, f"stream-{clock.day}")
-        return RuleBookStream(self._book(store), StreamStore(self.spark, store.data_dir), folder, clock)
+        book, live = self._book(store), StreamStore(self.spark, store.data_dir)
+        jobs = [
+            RuleBookStream(book, live, child_path(self.state, f"stream-{clock.day}"), clock),
+            ThresholdRuleStream(book, live, child_path(self.state, f"threshold-stream-{clock.day}"), clock),
+        ]
+        return [job for job in jobs if job.book.watched_sources]
 
     def _rule_lines(self) -> DataFrame:
         return read_rule_file(self.spark, self.rule_file, self.encoding)

@@ -45,6 +45,7 @@ JOBS = {
         catalog_runs.external_store_catalogs,
         continuous.detect_around_the_clock,
         exemptions.rule_exemptions,
+        exemptions.exemption_expiry_preview,
         guards.cold_start_guard,
         guards.repeat_alert_suppression,
         rarity.rare_pair_alerts,
@@ -87,6 +88,7 @@ JOBS = {
         novelty.stream_rolling_novelty,
         rulebook.stream_all_rules,
         rulebook.stream_window_alerts,
+        rulebook.stream_threshold_rules,
         summaries.stream_five_minute_occurrence,
         summaries.stream_baseline_upsert,
         threshold.stream_sliding_threshold,

@@ -9,10 +9,10 @@ import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
-from itertools import cycle
+from itertools import chain, cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,24 +73,16 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return child_path(self.folder, name)
 
-    def run_for(self, duration: timedelta, every: timedelta) -> None:
-        """Look for new rows at an interval, then stop. A batch that is cut short is replayed at the next start."""
-        deadline = time.monotonic() + duration.total_seconds()
-        with self._running(processingTime=in_seconds(every)) as queries:
-            for query in cycle(queries):
-                wait = min(deadline - time.monotonic(), every.total_seconds())
-                if wait <= 0 or query.awaitTermination(math.ceil(wait)):
-                    break
-
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the saved position, stop, and return the result."""
-        with self._running(availableNow=True) as queries:
+        with self.running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
         return self.result()
 
     @contextmanager
-    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+    def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Start the job's streams with this trigger, and stop them when the block ends."""
         with ExitStack() as running:
             queries = []
             for position, events in self._streams.items():
@@ -106,6 +98,20 @@ class StreamJob(ABC):
             self.compact()
 
 
+def run_for(jobs: Sequence[StreamJob], duration: timedelta, every: timedelta) -> None:
+    """Look for new rows at an interval, then stop; if one job fails, all stop.
+
+    A batch that is cut short is replayed at the next start.
+    """
+    deadline = time.monotonic() + duration.total_seconds()
+    with ExitStack() as running:
+        started = [running.enter_context(job.running(processingTime=in_seconds(every))) for job in jobs]
+        for query in cycle(chain(*started)):
+            wait = min(deadline - time.monotonic(), every.total_seconds())
+            if wait <= 0 or query.awaitTermination(math.ceil(wait)):
+                break
+
+
 def vicinity(batch: DataFrame, reach: timedelta = timedelta(0)) -> list[Period]:
     """For each day of a batch with a time index, the period that lies within ``reach`` of its rows.
 

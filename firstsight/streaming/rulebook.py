@@ -12,26 +12,63 @@ from firstsight.folders import Folder, child_path
 from firstsight.functions.frames import stack_or_empty
 from firstsight.functions.keys import any_of, short_digest
 from firstsight.functions.quoting import quoted
-from firstsight.functions.times import slot_start
+from firstsight.functions.times import slot_start, with_time_index
+from firstsight.operators.joins import join_on
 from firstsight.operators.novelty import OCCURRENCE_COLUMNS, never_seen, occurrences
 from firstsight.plans.rulebook import RuleBook, load_rulebook
 from firstsight.plans.scans import RULE_KEY, RULE_KEY_SCHEMA, rule_rows, with_rule_details, without_cold_products
-from firstsight.plans.validation import LISTLIKE
+from firstsight.plans.validation import AGGREGATE, LISTLIKE
 from firstsight.scratch import materialize, scratch_path
-from firstsight.sinks.tables import COMPLETE_MARKER, UpsertTable, VersionedTable
+from firstsight.sinks.tables import COMPLETE_MARKER, WORKING_SUFFIX, AppendTable, UpsertTable, VersionedTable
 from firstsight.sources.stores import EventStore
-from firstsight.streaming.job import StreamJob, StreamStore
+from firstsight.streaming.job import StreamJob, StreamStore, vicinity
 from firstsight.streaming.novelty import live_rows, stored_once
 
 TABLE_LIST = "tables.json"
+BURST_KEY = ["slot_start", "anomaly_code", "product", "target_value"]
+BURST_SCHEMA = (
+    "slot_start timestamp_ntz, anomaly_code string, product string, target_value string, "
+    "anomaly string, ts timestamp_ntz, recent_keys bigint"
+)
 
 
-class RuleBookStream(StreamJob):
+class RuleKeyStream(StreamJob):
+    """A job whose batches hold ``ts`` and ``RULE_KEY`` for each timely row of ``live`` and each rule of its class.
+
+    Rules may change between starts: a table that is read already goes on from its position, and any other is read
+    from the end of the baseline.
+    """
+
+    def __init__(self, book: RuleBook, live: EventStore, folder: str, clock: RunClock):
+        self.book = book
+
+        def keys_of(tables: Sequence[str]) -> DataFrame:
+            keyed = (self._keys(table, live_rows(live.table(table), clock)) for table in tables)
+            return stack_or_empty(book.spark, keyed, f"ts timestamp_ntz, {RULE_KEY_SCHEMA}")
+
+        wanted = {source.feed.table for source in book.watched_sources}
+        first, *later = _table_groups(Folder(book.spark, child_path(folder, "tables")), wanted) or [[]]
+        super().__init__(keys_of(first), folder, *map(keys_of, later))
+
+    def _keys(self, table: str, events: DataFrame) -> DataFrame:
+        """``ts`` and ``RULE_KEY`` for each row, source and rule, from one pass over the table."""
+        sources = [source for source in self.book.watched_sources if source.feed.table == table]
+        accepted = [source.feed.accepts(events.columns) for source in sources]
+        entries = [
+            F.when(test, F.struct(F.lit(rule.code), F.lit(source.product), F.array(*map(quoted, rule.key_fields))))
+            for source, test in zip(sources, accepted)
+            for rule in self.book.rules_of(source.anomaly_class)
+        ]
+        keyed = F.inline(F.array(*entries).cast(f"array<struct<{RULE_KEY_SCHEMA}>>"))
+        wanted = events.where(any_of(accepted)) if sources else events
+        return wanted.select("ts", keyed).where(F.isnotnull("anomaly_code"))
+
+
+class RuleBookStream(RuleKeyStream):
     """Run all never-seen rules on the streams of ``live``, against a fixed month of the book's own store.
 
     There is one anomaly per key or, with ``window``, per key and clock-aligned window. A window is never closed, so
-    sources may lag behind one another by any time. Rules may change between starts: a table that is read already
-    goes on from its position, and any other is read from the end of the baseline.
+    sources may lag behind one another by any time.
     """
 
     def __init__(
@@ -42,16 +79,8 @@ class RuleBookStream(StreamJob):
         clock: RunClock = DEFAULT_CLOCK,
         window: timedelta | None = None,
     ):
-        self.book = without_cold_products(book.only(LISTLIKE), clock.baseline)
+        super().__init__(without_cold_products(book.only(LISTLIKE), clock.baseline), live, folder, clock)
         self.periods = {"window_start": slot_start(F.col("ts"), window)} if window else {}
-
-        def keys_of(tables: Sequence[str]) -> DataFrame:
-            keyed = (self._keys(table, live_rows(live.table(table), clock)) for table in tables)
-            return stack_or_empty(book.spark, keyed, f"ts timestamp_ntz, {RULE_KEY_SCHEMA}")
-
-        wanted = {source.feed.table for source in self.book.sources}
-        first, *later = _table_groups(Folder(book.spark, child_path(folder, "tables")), wanted) or [[]]
-        super().__init__(keys_of(first), folder, *map(keys_of, later))
         month = rule_rows(self.book, clock.baseline).select(RULE_KEY)
         self.baseline = stored_once(month, self.path(f"baseline-{short_digest(self.book.rules, self.book.sources)}"))
         periods = "".join(f"{name} timestamp_ntz, " for name in self.periods)
@@ -63,19 +92,6 @@ class RuleBookStream(StreamJob):
             highest=["last_occurrence"],
         )
 
-    def _keys(self, table: str, events: DataFrame) -> DataFrame:
-        """``ts`` and ``RULE_KEY`` for each row, source and rule, from one pass over the table."""
-        sources = [source for source in self.book.sources if source.feed.table == table]
-        accepted = [source.feed.accepts(events.columns) for source in sources]
-        entries = [
-            F.when(test, F.struct(F.lit(rule.code), F.lit(source.product), F.array(*map(quoted, rule.key_fields))))
-            for source, test in zip(sources, accepted)
-            for rule in self.book.rules_of(source.anomaly_class)
-        ]
-        keyed = F.inline(F.array(*entries).cast(f"array<struct<{RULE_KEY_SCHEMA}>>"))
-        wanted = events.where(any_of(accepted)) if sources else events
-        return wanted.select("ts", keyed).where(F.isnotnull("anomaly_code"))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         candidates = materialize(occurrences(batch.withColumns(self.periods), [*self.periods, *RULE_KEY]), "batch")
         unseen = never_seen(candidates, self.baseline, RULE_KEY)
@@ -88,6 +104,39 @@ class RuleBookStream(StreamJob):
         return self.anomalies.read()
 
 
+class ThresholdRuleStream(RuleKeyStream):
+    """Run all aggregate rules on the streams of ``live``: one anomaly per rule, product, actor and clock-aligned slot.
+
+    Each batch stores its distinct keys and recounts only the slots of its own actors. An anomaly is raised as soon as
+    the threshold is reached, and rows that come later, in any order, raise its count.
+    """
+
+    def __init__(self, book: RuleBook, live: EventStore, folder: str, clock: RunClock = DEFAULT_CLOCK):
+        super().__init__(book.only(AGGREGATE), live, folder, clock)
+        self.slot = clock.recent_length
+        sighting = f"slot_start timestamp_ntz, {RULE_KEY_SCHEMA}, ts timestamp_ntz, event_minute bigint, event_day date"
+        self.sightings = AppendTable(self.spark, self.path("sightings" + WORKING_SUFFIX), sighting, "event_day")
+        table = VersionedTable(self.spark, self.path("anomalies"), BURST_SCHEMA)
+        self.anomalies = UpsertTable(table, BURST_KEY, lowest=["anomaly", "ts"], highest=["recent_keys"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        per_slot = batch.groupBy(slot_start(F.col("ts"), self.slot).alias("slot_start"), *RULE_KEY)
+        fresh = materialize(with_time_index(per_slot.agg(F.min("ts").alias("ts")), "slot_start"), "batch")
+        self.sightings.append(fresh)
+
+        touched = with_rule_details(fresh, self.book).select(BURST_KEY).distinct()
+        nearby = with_rule_details(self.sightings.read(vicinity(fresh)), self.book)
+        bursts = join_on(nearby, touched, BURST_KEY, "left_semi").groupBy(*BURST_KEY, "anomaly", "threshold")
+        counts = bursts.agg(F.count_distinct("key_values").alias("recent_keys"), F.min("ts").alias("ts"))
+        self.anomalies.upsert(counts.where(F.col("recent_keys") >= F.col("threshold")))
+
+    def compact(self) -> None:
+        self.anomalies.compact()
+
+    def result(self) -> DataFrame:
+        return self.anomalies.read()
+
+
 def _table_groups(record: Folder, wanted: set[str]) -> list[list[str]]:
     """The tables of each of a job's streams, as recorded, with one more group for any that are newly wanted.
 
@@ -119,3 +168,11 @@ def stream_window_alerts(
     book, output = load_rulebook(spark, data_dir), output or scratch_path(spark, "window-alerts")
     job = RuleBookStream(book, StreamStore(spark, data_dir), output, clock, window=clock.recent_length)
     return job.catch_up().drop("anomaly")
+
+
+def stream_threshold_rules(
+    spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Stream every source through all aggregate rules: the actors that reach a threshold in a slot since midnight."""
+    book, output = load_rulebook(spark, data_dir), output or scratch_path(spark, "threshold-stream")
+    return ThresholdRuleStream(book, StreamStore(spark, data_dir), output, clock).catch_up()

@@ -11,9 +11,9 @@ from firstsight.jobs import JOBS
 from firstsight.sinks.tables import VersionedTable, superseded_versions
 from firstsight.sources.feeds import WINDOWS_EVENTS
 from firstsight.specs import LIBRARY_ROOT, load_specs
-from firstsight.streaming.job import StreamStore
+from firstsight.streaming.job import StreamStore, run_for
 from firstsight.streaming.novelty import stream_new_recipients, stream_rolling_novelty
-from firstsight.streaming.rulebook import stream_all_rules, stream_window_alerts
+from firstsight.streaming.rulebook import stream_all_rules, stream_threshold_rules, stream_window_alerts
 from firstsight.streaming.summaries import LiveBaseline, stream_baseline_upsert, stream_five_minute_occurrence
 from firstsight.streaming.threshold import stream_sliding_threshold
 from tests.compare import assert_matches_sql, files_in, rows_of
@@ -184,7 +184,21 @@ def test_running_job_takes_a_backlog_in_batches_and_stops_on_time(spark, site, o
     for host in ("h1", "h2"):
         site.add("windows_logons", [logon("09:00", "ann", host)])
     job = LiveBaseline(WINDOWS_EVENTS.rows(StreamStore(spark, site.path, files_per_batch=1)), output, ["device_host"])
-    job.run_for(timedelta(seconds=2), every=timedelta(seconds=1))
+    run_for([job], timedelta(seconds=2), every=timedelta(seconds=1))
     assert not spark.streams.active
     assert rows_of(job.catch_up(), "device_host") == [("h1",), ("h2",)]
     assert (Path(output) / "position" / "commits" / "1").exists()
+
+
+def test_a_burst_that_arrives_in_parts_is_one_anomaly_per_slot(spark, site, output):
+    def deliver(*visits):
+        site.add("windows_logons", [logon(*visit) for visit in visits])
+        found = stream_threshold_rules(spark, site.path, output=output)
+        return sorted(rows_of(found, "slot_start", "target_value", "ts", "recent_keys"))
+
+    rule = "Logons;L2;Many hosts;;aggregate;duser,dhost;duser;duser,dhost;;;2"
+    site.configure([rule], realtime={"Logons": {"Desks": stored_in("events", windows_logons={})}})
+    assert deliver(("09:03", "ann", "h1"), ("09:04", "ann", "h1"), ("09:05", "ann", "h2"), ("11:00", None, "h1")) == []
+    nameless = (at("11:00"), None, at("11:00"), 2)
+    assert deliver(("09:02", "ann", "h2"), ("11:01", None, None)) == [(at("09:00"), "ann", at("09:02"), 2), nameless]
+    assert deliver(("09:00", "ann", "h3"), ("09:02", "ann", "h2")) == [(at("09:00"), "ann", at("09:00"), 3), nameless]
