@@ -44,13 +44,21 @@ ENDED_BY = {
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` are the words of its class, id, role and item property, without numbers."""
+    """A block element. ``names`` are the words of its class, id, role and item property, without numbers.
+
+    If it only structures running text, ``flows_in`` is the nearest element around it that does more.
+    """
 
     tag: str
     names: tuple[str, ...]
     parent: "Element | None"
     child_tags: set[str] = field(default_factory=set)
     block_count: int = 0
+    flows_in: "Element | None" = None
+
+    def __post_init__(self):
+        if self.tag in PROSE_TAGS and self.tag != "td" and not self.names:
+            self.flows_in = self.parent.flows_in or self.parent
 
 
 @dataclass(slots=True)

@@ -78,7 +78,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     inherited = _smoothed(page.elements, paths, by_path, fused)
     first, last = by_path[best][0], by_path[best][-1]
     spine = _spine([headline, first, last] if first.element in announced and story.parent else [first, last])
-    inherited |= {path: fused[best] - fused[path] for path, own in by_path.items() if _flows_in(own[0].element, spine)}
+    inherited |= {path: fused[best] - fused[path] for path, own in by_path.items() if _on_spine(own[0].element, spine)}
     scores = {path: fused[path] + inherited[path] * _unlinked_share(own) for path, own in by_path.items()}
     chosen = {block.element for block in blocks if 0 < threshold * fused[best] <= scores[paths[block.element]]}
     if chosen & announced:
@@ -161,7 +161,7 @@ def _spine(blocks: list[Block]) -> set[Element]:
     return set().union(*lineages) - around_all | {lineages[0][-len(around_all)]}
 
 
-def _flows_in(element: Element, spine: set[Element]) -> bool:
+def _on_spine(element: Element, spine: set[Element]) -> bool:
     """Whether an element is prose that stands directly in the spine, as a lead does before the body."""
     return element.tag in PROSE_TAGS and _container(element) in spine
 
@@ -192,9 +192,7 @@ def _container(element: Element) -> Element:
     """The element in which a block stands together with the rest of its text."""
     if element.parent and not element.child_tags and element.block_count == 1:
         element = element.parent
-    while element.tag in PROSE_TAGS and element.tag != "td" and not element.names:
-        element = element.parent
-    return element
+    return element.flows_in or element
 
 
 def _unlinked_share(blocks: list[Block]) -> float:

@@ -85,6 +85,10 @@ def test_pages_without_an_article(page):
     assert main_text(page) == ("<" if page == "<" else "")
 
 
+def test_thousands_of_unclosed_sections_are_one_article():
+    assert main_text("<section><p>On, and on.</p>" * 30_000) == "\n".join(["On, and on."] * 30_000)
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "Deep down." + "</b>" * 20_000, "<p>Again, and again.</p>" * 50_000
     rows = [(1, None, "old"), (None, "<p>Hi.", None), (2, deep, "old"), (2, deep, "old"), (3, long, "old")]
