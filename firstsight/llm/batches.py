@@ -56,6 +56,14 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts end to end, and their offsets. A null text has none."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def map_batches(frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str):
     """``mapInArrow`` for a function that yields plain columns."""
     arrow_schema = to_arrow_schema(as_struct(schema))

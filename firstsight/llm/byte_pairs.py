@@ -3,11 +3,8 @@
 import base64
 import gc
 import os
-from array import array
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -19,24 +16,14 @@ from pyspark.sql import functions as F
 
 from firstsight.llm.arrays import offsets_of
 from firstsight.llm.batches import Columns, as_lists, map_slabs, with_computed
-from firstsight.llm.prefix_table import PrefixTable, Vocabulary
-
-# The split pattern of the public 50,000-token byte-level vocabularies. No token spans two of its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The letters and digits that came after Unicode 16, by code point. To tiktoken they are signs, so they split as such.
-NEWER_CHARACTERS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
-    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
-    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
-    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
-    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-""".split()
-NEWER_PATTERN = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", points) for points in NEWER_CHARACTERS) + "]"
+from firstsight.llm.pieces import SPLIT_PATTERN, split_pieces
+from firstsight.llm.prefix_arrays import PrefixArrays
+from firstsight.llm.prefix_table import NO_TOKEN, PrefixTable, Vocabulary
+
 # Every task gets the vocabulary; this many tokens make some 20 MB.
 RANK_LIMIT = 1_000_000
-# What a task may spend on remembering encoded pieces, and about what a piece takes besides its text and tokens.
-MEMO_BYTES = 80 << 20
-MEMO_ENTRY_BYTES = 140
+# Pieces up to this length are encoded side by side. Longer ones are too few to share the cost of a step.
+SHORT_PIECE_BYTES = 24
 
 
 def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
@@ -46,21 +33,19 @@ def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Ranks and a split pattern. Each task builds its own tables from them, and encodes a recurring piece once."""
+    """Ranks and a split pattern. Each task builds its own tables from them."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         if len(set(ranks.values())) < len(ranks) or not all(0 <= rank < RANK_LIMIT for rank in ranks.values()):
             raise ValueError(f"ranks must be distinct and from 0 to {RANK_LIMIT - 1}")
-        self.ranks = dict(ranks)
-        self.pattern = regex.compile(pattern)
-        if self.pattern.groups:
+        if regex.compile(pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
-        self._memo, self._memo_bytes = {}, 0
+        self.ranks, self.pattern = dict(ranks), pattern
 
     def __reduce__(self):
-        return Tokenizer, (self.ranks, self.pattern.pattern)
+        return Tokenizer, (self.ranks, self.pattern)
 
     @cached_property
     def _table(self) -> PrefixTable:
@@ -68,42 +53,44 @@ class Tokenizer:
         gc.collect()
         return PrefixTable(Vocabulary(self.ranks))
 
+    @cached_property
+    def _arrays(self) -> PrefixArrays:
+        return PrefixArrays(self.ranks)
+
     @cached_property
     def _spellings(self) -> pa.Array:
         """Each id's bytes, and null for the ids in gaps and the first beyond the last."""
         by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data, table = piece.encode(), self._table
-        table.clear()
-        table.append(data)
+    def _encode_alone(self, piece: str) -> list[int]:
+        self._table.clear()
+        self._table.append(piece.encode())
+        return self._table.tokens()
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each list of pieces. A recurring piece is encoded once."""
+        flat = pieces.flatten().dictionary_encode()
+        distinct = flat.dictionary
         # A piece that is itself a token counts as that token, even if no merges lead to it.
-        packed = array("i", [self.ranks[data]] if data in self.ranks else table.tokens()).tobytes()
-        self._memo[piece] = packed
-        self._memo_bytes += MEMO_ENTRY_BYTES + len(data) + len(packed)
-        return packed
-
-    def _encode_pieces(self, pieces: Sequence[str]) -> np.ndarray:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo.clear()
-            self._memo_bytes = 0
-        known = self._memo.get
-        return np.frombuffer(b"".join([known(piece) or self._encode_piece(piece) for piece in pieces]), np.int32)
-
-    def split(self, texts: pa.Array) -> Iterator[list[str]]:
-        """The matches of the pattern in each text; none in a null one."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        with_signs = pc.replace_substring_regex(texts, NEWER_PATTERN, "\N{REPLACEMENT CHARACTER}")
-        for text, stand_in in zip(texts.to_pylist(), with_signs.to_pylist()):
-            if text == stand_in:
-                yield self.pattern.findall(text, concurrent=False)
-            else:
-                yield [text[piece.start() : piece.end()] for piece in self.pattern.finditer(stand_in)]
+        own_ids = pc.index_in(distinct.cast(pa.binary()), self._spellings).fill_null(NO_TOKEN).to_numpy()
+        is_token, is_short = own_ids != NO_TOKEN, pc.binary_length(distinct).to_numpy() <= SHORT_PIECE_BYTES
+        whole, short, long = map(np.flatnonzero, (is_token, ~is_token & is_short, ~is_token & ~is_short))
+        encodings = [
+            as_lists(own_ids[whole], np.arange(len(whole) + 1)),
+            self._arrays.tokens(distinct.take(short)),
+            pa.array(map(self._encode_alone, distinct.take(long).to_pylist()), pa.list_(pa.int32())),
+        ]
+        places = np.argsort(np.concatenate([whole, short, long]), kind="stable")
+        ids = pa.concat_arrays(encodings).take(places[flat.indices.to_numpy()])
+        return as_lists(ids.values, ids.offsets.to_numpy()[pieces.offsets.to_numpy()])
+
+    def split(self, texts: pa.Array) -> pa.Array:
+        """The list of the pattern's matches in each text; none in a null one."""
+        return split_pieces(texts, self.pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = list(map(self._encode_pieces, self.split(texts)))
-        return as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
+        return self._encode_pieces(self.split(texts))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -112,13 +99,20 @@ class Tokenizer:
         offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
         return pc.binary_join(as_lists(tokens, offsets), b"")
 
-    def encode_again(self, old: list[str], old_ids: list[int], new: list[str]) -> list[int]:
-        """The ids of a changed text's pieces. Only those from the first to the last that differ are encoded."""
-        head = _common_length(old, new)
-        tail = _common_length(old[head:][::-1], new[head:][::-1])
-        borders = list(accumulate((len(self._table.vocabulary.spellings[token]) for token in old_ids), initial=0))
-        before, after = (bisect_left(borders, len("".join(old[:cut]).encode())) for cut in (head, len(old) - tail))
-        return old_ids[:before] + self._encode_pieces(new[head : len(new) - tail]).tolist() + old_ids[after:]
+    def encode_again(self, old_texts: pa.Array, old_ids: pa.Array, texts: pa.Array) -> list[list[int]]:
+        """The ids of changed texts. Only their pieces from the first to the last that differ are encoded."""
+        token_bytes = pc.binary_length(self._spellings).fill_null(0).to_numpy()
+        heads, changes, tails = [], [], []
+        for old, ids, new in zip(self.split(old_texts).to_pylist(), old_ids.to_pylist(), self.split(texts).to_pylist()):
+            head = _common_length(old, new)
+            tail = _common_length(old[head:][::-1], new[head:][::-1])
+            cuts = [len("".join(old[:cut]).encode()) for cut in (head, len(old) - tail)]
+            before, after = np.searchsorted(offsets_of(token_bytes[ids]), cuts)
+            heads.append(ids[:before])
+            changes.append(new[head : len(new) - tail])
+            tails.append(ids[after:])
+        encoded = self._encode_pieces(pa.array(changes, pa.list_(pa.large_string()))).to_pylist()
+        return [head + changed + tail for head, changed, tail in zip(heads, encoded, tails)]
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -156,8 +150,7 @@ def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def edited(rows: pa.RecordBatch) -> Columns:
-        old, new = tokenizer.split(rows["old_text"]), tokenizer.split(rows["text"])
-        return rows["doc_id"], rows["text"], list(map(tokenizer.encode_again, old, rows["token_ids"].to_pylist(), new))
+        return rows["doc_id"], rows["text"], tokenizer.encode_again(rows["old_text"], rows["token_ids"], rows["text"])
 
     text = F.coalesce("text", F.lit(""))
     start = F.greatest(F.coalesce("start", F.length(text)), F.lit(0)).cast("int")

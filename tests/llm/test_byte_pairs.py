@@ -4,11 +4,13 @@ import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firstsight.llm.byte_pairs import SPLIT_PATTERN, Tokenizer, apply_edits, decode_tokens, encode_texts
+from firstsight.llm.byte_pairs import Tokenizer, apply_edits, decode_tokens, encode_texts
+from firstsight.llm.pieces import SPLIT_PATTERN, matched_pieces, standard_pieces
 from firstsight.llm.prefix_table import PrefixTable, Vocabulary
 from firstsight.llm.queries import standard_tokenizer, token_round_trip
 from tests.llm.corpora import by_id, documents, sample_table
@@ -41,11 +43,29 @@ def test_prefix_tables_give_what_merging_does(tokenizer, merged, text):
 @pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_character_is_classed_as_in_tiktoken(pattern):
     text = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
-    (pieces,) = Tokenizer(SINGLE_BYTES, pattern).split(pa.array([text]))
+    (pieces,) = Tokenizer(SINGLE_BYTES, pattern).split(pa.array([text])).to_pylist()
     assert "".join(pieces).encode() == bytes(merging_encoder(SINGLE_BYTES, pattern)(text))
 
 
-@pytest.mark.parametrize("seed", range(5))
+@settings(database=None, deadline=None, max_examples=500)
+@given(texts=st.lists(st.none() | st.text("'strevmld \n\xa0é7-") | st.text("'sl "), max_size=6))
+def test_splitting_texts_together_gives_the_matches_in_each(texts):
+    sliced = pa.array(["it'", *texts, "s"], pa.string())[1:-1]
+    assert standard_pieces(sliced).to_pylist() == [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
+
+
+@pytest.mark.parametrize("neighbour", "a7-")
+def test_every_character_ends_a_piece_where_the_pattern_says(neighbour):
+    texts = pa.array([neighbour.join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()])
+    assert standard_pieces(texts).equals(matched_pieces(texts, SPLIT_PATTERN))
+
+
+def test_pieces_of_every_length_are_encoded_alike(tokenizer, merged):
+    texts = [(unit * 70)[:length] for unit in ("-", "=-", " ", "0", "thestate", "日本語") for length in range(70)]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(merged, texts))
+
+
+@pytest.mark.parametrize("seed", range(25))
 def test_ranks_need_not_follow_the_order_of_training(seed):
     chance = random.Random(seed)
     tokens = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(30))
