@@ -64,10 +64,21 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _release_memory() -> None:
+    """Give back what a task has freed. Its worker lives on, and Arrow's and numpy's allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str):
     """``mapInArrow`` for a function that yields plain columns."""
     arrow_schema = to_arrow_schema(as_struct(schema))
-    return frame.mapInArrow(lambda batches: (as_batch(columns, arrow_schema) for columns in compute(batches)), schema)
+
+    def each_result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
+
+    return frame.mapInArrow(each_result, schema)
 
 
 def map_slabs(
@@ -105,6 +116,7 @@ def computed(source: str, compute: Callable[[pa.Array], Columns], schema: str, s
         for values in batches:
             for rows in slab_bounds(values, slab_bytes):
                 yield as_batch(compute(repaired(values[rows])), arrow_schema).to_struct_array()
+        _release_memory()
 
     # The function is deterministic, but the optimizer would then run it again for each use of its result.
     return F.arrow_udf(each_slab, struct).asNondeterministic()(quoted(source))
