@@ -13,26 +13,31 @@ from firstsight.llm.words import WHITE_SPACE
 from firstsight.operators.joins import join_on
 
 RESULT = "doc_id bigint, text string, n_lines bigint, n_removed bigint, runs array<struct<line: int, length: int>>"
+# Found in a trimmed line of more than one word: white space, or four letters of a script that is written without it.
+SEVERAL_WORDS = r"[\s\h]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{4}"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40, min_docs: int = 3) -> DataFrame:
     """Delete each maximal run of lines that also starts earlier and reaches ``min_lines`` or ``min_chars``.
 
-    Earlier means in a smaller ``doc_id`` or further up in the same document, so the first copy stays. A short line
-    such as "Yes." therefore goes only as part of a longer repeat. White space around a line does not count; blank lines
-    are not numbered, do not interrupt a run and always stay.
+    Earlier means in a smaller ``doc_id`` or further up in the same document, so the first copy stays. Shorter runs
+    lose their boilerplate: each line of several words that at least ``min_docs`` documents hold goes as a run of its
+    own. A short word such as "Yes." therefore goes only as part of a longer repeat. White space around a line does not
+    count; blank lines are not numbered, do not interrupt a run and always stay.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the deleted ``runs``, which may overlap.
     A null text becomes empty. Ids are treated as in ``one_row_per_id``, and no other column is read.
     """
     docs = one_row_per_id(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    stretches = settle(_repeated_stretches(docs), "stretches")
+    lines = settle(_lines(docs, min_chars), "lines")
+    stretches = settle(_repeated_stretches(lines), "stretches")
     # However often a stretch is copied whole, the suffix array holds it once.
     earliest = stretches.groupBy("symbols").agg(F.min(F.struct(*SEQUENCE)).alias("first"))
     sequences = settle(earliest.select("first.*", "symbols"), "sequences")
     whole = stretches.join(sequences, SEQUENCE, "left_anti").select(*SEQUENCE, F.size("symbols"))
-    copies = earlier_copies(sequences).union(whole)
-    per_doc = copies.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("position", "length"))).alias("copies"))
+    copies = earlier_copies(sequences).union(whole).withColumn("boilerplate", F.lit(0))
+    copies = copies.union(_later_boilerplate(lines, min_docs).selectExpr("*", "1 AS length", "1 AS boilerplate"))
+    per_doc = copies.groupBy("doc_id").agg(F.collect_list(F.array("position", "length", "boilerplate")).alias("copies"))
 
     def shortened(rows: pa.RecordBatch) -> Columns:
         pairs = zip(rows["text"].to_pylist(), rows["copies"].to_pylist())
@@ -43,11 +48,24 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 4
     return map_slabs(docs.join(settle(per_doc, "copies").hint("merge"), "doc_id", "left"), shortened, RESULT)
 
 
-def _repeated_stretches(docs: DataFrame) -> DataFrame:
-    """The sequences of line ids between lines that occur only once, which no repeat can contain."""
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each line's id ``symbol``, and whether it is a ``phrase``: several words, but fewer than ``min_chars``."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     numbered = docs.select("doc_id", F.posexplode(F.array_remove(trimmed, "")).alias("position", "line"))
-    lines = settle(numbered.select("doc_id", "position", F.unhex(F.sha2("line", 256)).alias("symbol")), "lines")
+    phrase = (F.length("line") < min_chars) & F.col("line").rlike(SEVERAL_WORDS)
+    return numbered.select("doc_id", "position", F.unhex(F.sha2("line", 256)).alias("symbol"), phrase.alias("phrase"))
+
+
+def _later_boilerplate(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The ``doc_id`` and ``position`` of all but the first copy of each phrase that ``min_docs`` documents hold."""
+    phrases, place = lines.where("phrase"), F.struct("doc_id", "position")
+    spread = phrases.groupBy("symbol").agg(F.count_distinct("doc_id").alias("docs"), F.min(place).alias("first"))
+    common = join_on(phrases, spread.where(F.col("docs") >= min_docs), ["symbol"])
+    return common.where(place > F.col("first")).select("doc_id", "position")
+
+
+def _repeated_stretches(lines: DataFrame) -> DataFrame:
+    """The sequences of line ids between lines that occur only once, which no repeat can contain."""
     repeated = join_on(lines, lines.groupBy("symbol").count().where("count > 1"), ["symbol"], "left_semi")
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
     symbols = F.sort_array(F.collect_list(F.struct("position", "symbol")))["symbol"]
@@ -60,9 +78,9 @@ def _delete_runs(text: str, copies: list[list[int]], min_lines: int, min_chars:
     sizes = {at: size for at, line in enumerate(lines) if (size := len(line.strip(WHITE_SPACE)))}
     filled, chars = list(sizes), list(accumulate(sizes.values(), initial=0))
     runs, deleted, reached = [], set(), 0
-    for start, length in copies:
+    for start, length, boilerplate in sorted(copies, key=lambda copy: (copy[0], -copy[1])):
         end = start + length
-        if end > reached and (length >= min_lines or chars[end] - chars[start] >= min_chars):
+        if end > reached and (boilerplate or length >= min_lines or chars[end] - chars[start] >= min_chars):
             runs.append((start, length))
             deleted.update(filled[max(start, reached) : end])
             reached = end

@@ -59,12 +59,35 @@ def test_deleted_lines_equal_brute_force(spark):
         if length >= 3 or len("".join(docs[doc][at : at + length])) >= 40
         for line in range(at, at + length)
     }
+    boilerplate = [(doc, at) for doc, lines in enumerate(docs) for at, line in enumerate(lines) if line == choices[2]]
+    deleted.update(boilerplate[1:])
     found = by_id(remove_repeated_runs(documents(spark, enumerate(map("\n".join, docs)))))
     for doc, lines in enumerate(docs):
         kept = [text for line, text in enumerate(lines) if (doc, line) not in deleted]
         assert found[doc][1:4] == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_short_footers_of_many_documents_stay_only_in_the_first(spark):
+    # The pages and their footers are made up for the test.
+    footers = ["All rights reserved.", "Contact us\nLog in", "版权所有", "Read\u00a0more"]
+    pages = {doc: f"Yes.\nbody {doc}\n{footers[doc % 4]}" for doc in range(100)}
+    expected = {doc: text if doc < 4 else f"Yes.\nbody {doc}" for doc, text in pages.items()}
+    cases = [
+        ("Home\nin three", "Home\nin three"),
+        ("Home\n in three\r", "Home"),
+        ("in three\nbetween\nin three", "between"),
+        ("in two\nfirst\nin two", "in two\nfirst\nin two"),
+        ("in two\nsecond", "in two\nsecond"),
+        (f"Log in\n{LONG_LINE}", LONG_LINE),
+        (f"Log in\n{LONG_LINE}", ""),
+    ]
+    for doc, (text, kept) in enumerate(cases, 100):
+        pages[doc], expected[doc] = text, kept
+    found = by_id(remove_repeated_runs(documents(spark, pages.items())))
+    assert {doc: row.text for doc, row in found.items()} == expected
+    assert [found[doc][2:] for doc in (4, 5, 106)] == [(3, 1, [(2, 1)]), (4, 2, [(2, 1), (3, 1)]), (2, 2, [(0, 2)])]
+
+
 def test_odd_rows(spark):
     many_lines = "\n".join(f"line {number}" for number in range(100_000))
     rows = [(1, None), (2, "\n \n"), (3, "x\ny\nz"), (3, "x\ny\nz"), (None, "x\ny\nz"), (4, "new\n x\r\n\ny\nz\nx\ny")]
